@@ -1,21 +1,29 @@
 """Submitting independent Spark actions side by side, so that none waits for another's last task."""
 
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
-
 _MOST_AT_ONCE = 8
 
 
-def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
+class ActionPool(ThreadPoolExecutor):
+    """Threads whose Spark jobs stay in the caller's job group. Leaving the block waits for them."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(_MOST_AT_ONCE)
+        self._spark = spark
+
+    def start(self, action: Callable[[], Any]) -> Future:
+        """Run ``action`` as soon as a thread is free."""
+        return self.submit(inheritable_thread_target(self._spark)(action))
+
+
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list[Any]:
     """The results of ``actions``, in order. A failure is raised once all of them have ended."""
-    if len(actions) <= 1:
-        return [action() for action in actions]
-    with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with ActionPool(spark) as pool:
+        running = [pool.start(action) for action in actions]
     return [action.result() for action in running]

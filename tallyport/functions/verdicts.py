@@ -109,9 +109,13 @@ class Tolerance:
         return _grade(
             (unpriced[self.zero], ZERO_INVOICED),
             *_same_or_blank(invoiced, declared, BLANK_DECLARED),
-            (self.test(invoiced, declared, literal(self.limit)), EQUAL),
+            (self.accepts(invoiced, declared), EQUAL),
         )
 
+    def accepts(self, a: Sql, b: Sql) -> Sql:
+        """Whether two numbers are within the tolerance."""
+        return self.test(a, b, literal(self.limit))
+
 
 @dataclass(frozen=True)
 class SameClass:

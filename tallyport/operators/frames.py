@@ -36,4 +36,6 @@ def stack(*frames: DataFrame) -> DataFrame:
 def values(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[Value]]) -> DataFrame:
     """A small constant table, such as the rows that a report must have even without data."""
     tuples = ", ".join("(" + ", ".join(map(literal, row)) + ")" for row in rows)
+    if not tuples:
+        return values(spark, columns, [[None] * len(columns)]).limit(0)
     return spark.sql(f"SELECT * FROM VALUES {tuples} AS constants({', '.join(columns)})")

@@ -6,7 +6,8 @@ before it. The operators count the groups first, so their input should be cheap
 Rows are sorted ascending by the expressions in ``order``, nulls last, which must leave no ties.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,20 @@ BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _SLICES_PER_SHUFFLE_PARTITION = 4
 
 
+class _Scan(NamedTuple):
+    """A window function, and how to continue it from one slice into the next.
+
+    ``summary`` aggregates a slice, ``carry`` aggregates the ``_summary`` of the earlier slices, and
+    ``combine`` joins that ``_carry`` with the function's ``_local`` value within the slice.
+    """
+
+    function: Sql
+    summary: Sql
+    carry: Sql = "sum(_summary)"
+    combine: Sql = "coalesce(_carry, 0) + _local"
+    frame: str = UP_TO_HERE
+
+
 def over(keys: Sequence[str], order: Sequence[Sql] = (), frame: str = "") -> Sql:
     """The ``OVER`` clause of a window by ``keys``, ascending by ``order`` with nulls last."""
     ordering = "ORDER BY " + ", ".join(f"{item} NULLS LAST" for item in order) if order else ""
@@ -36,50 +51,57 @@ def number_rows(
     name: str,
     cluster_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Add each row's position in its group, from 1, as the bigint column ``name``.
+    """Add each row's position in its group, from 1, as column ``name``.
 
     ``cluster_by`` names some of the keys. Shuffling by them alone lets a following aggregate over
     those keys do without a shuffle of its own.
     """
-    return _accumulate(
-        rows, keys, order, name, lambda window: f"bigint(row_number() {window})", "1", cluster_by
-    )
+    return _scan(rows, keys, order, name, _Scan("row_number()", "count(*)"), cluster_by)
 
 
 def running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Sql], value: Sql, name: str
 ) -> DataFrame:
     """Add the sum of the non-null ``value`` over each row and those before it in its group."""
-    return _accumulate(rows, keys, order, name, lambda window: f"sum({value}) {window}", value)
+    return _scan(rows, keys, order, name, _Scan(f"sum({value})", f"sum({value})"))
+
+
+def previous_value(
+    rows: DataFrame, keys: Sequence[str], order: Sql, value: Sql, name: str
+) -> DataFrame:
+    """Add the ``value`` of the row before each row in its group. Neither it nor ``order`` is null."""
+    lag = _Scan(
+        f"lag({value})", f"max_by({value}, {order})", "last(_summary)", "coalesce(_local, _carry)", ""
+    )
+    return _scan(rows, keys, [order], name, lag)
 
 
-def _accumulate(
+def _scan(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Sql],
     name: str,
-    so_far: Callable[[Sql], Sql],
-    value: Sql,
+    scan: _Scan,
     cluster_by: Sequence[str] = (),
 ) -> DataFrame:
-    whole_group = {name: so_far(over(keys, order, UP_TO_HERE))}
+    whole_group = {name: f"{scan.function} {over(keys, order, scan.frame)}"}
     crowded = crowded_groups(rows, keys)
     if crowded is None:
         return derive(rows.repartition(*cluster_by) if cluster_by else rows, **whole_group)
 
     sliced = _slice(rows.where(crowded), keys, order)
     slice_keys = [*keys, "_slice"]
-    offsets = project(
-        summarize(sliced, slice_keys, _subtotal=f"sum({value})"),
+    carries = project(
+        summarize(sliced, slice_keys, _summary=scan.summary),
         *slice_keys,
-        _offset=f"coalesce(sum(_subtotal) {over(keys, ['_slice'], BEFORE_HERE)}, 0)",
+        _carry=f"{scan.carry} {over(keys, ['_slice'], BEFORE_HERE)}",
     )
-    large = derive(
-        attach(sliced, offsets, slice_keys, "inner", nulls_match=True),
-        **{name: f"_offset + {so_far(over(slice_keys, order, UP_TO_HERE))}"},
+    continued = derive(
+        attach(sliced, carries, slice_keys, "inner", nulls_match=True),
+        _local=f"{scan.function} {over(slice_keys, order, scan.frame)}",
     )
-    small = derive(rows.where(f"NOT {crowded}"), **whole_group)
-    return small.unionByName(large.drop("_slice", "_offset"))
+    large = project(continued, *rows.columns, **{name: scan.combine})
+    return derive(rows.where(f"NOT {crowded}"), **whole_group).unionByName(large)
 
 
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[Sql]) -> DataFrame:

@@ -1,5 +1,7 @@
 """From the seller's raw invoice table to clean invoice lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tallyport.functions.numbers import truncate_quantity
@@ -22,18 +24,23 @@ def clean_invoices(invoices: DataFrame, profiles: Profiles = PROFILES) -> DataFr
     )
 
 
-def period_invoices(invoices: DataFrame, declared: DataFrame, masters: DataFrame) -> DataFrame:
-    """The clean lines whose invoice number is among ``declared``, with their master codes.
+def declared_invoices(invoices: DataFrame, declared: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The lines whose invoice number is among ``declared``, once for each ``scope`` it is in.
 
     The number may be declared in any country, so an invoice that is cleared in the wrong one is
-    still audited. A product that has no classification keeps its line, with a null code.
+    still audited.
     """
-    numbers = project(declared, "invoice_no").distinct()
-    return attach(attach(invoices, numbers, ["invoice_no"], "semi"), masters, PRODUCT_KEY)
+    numbers = project(declared, *scope, "invoice_no").distinct()
+    return attach(invoices, numbers, ["invoice_no"], "inner" if scope else "semi")
+
+
+def classify(invoices: DataFrame, masters: DataFrame) -> DataFrame:
+    """Add ``master_hts``. A product that has no classification keeps its line, with a null code."""
+    return attach(invoices, masters, PRODUCT_KEY)
 
 
 def stage_invoices(invoices: DataFrame, declared: DataFrame, masters: DataFrame) -> DataFrame:
-    """All clean lines, with those of ``period_invoices`` marked ``in_period`` and classified."""
+    """All clean lines, with those of ``declared_invoices`` marked ``in_period`` and classified."""
     numbers = project(declared, "invoice_no", in_period="true").distinct()
     marked = derive(attach(invoices, numbers, ["invoice_no"]), in_period="in_period IS NOT NULL")
     return attach(marked, derive(masters, in_period="true"), [*PRODUCT_KEY, "in_period"])

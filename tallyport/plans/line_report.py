@@ -9,7 +9,7 @@ from tallyport.functions.verdicts import INVOICE_FAULTS
 from tallyport.operators.frames import project
 from tallyport.plans.entries import add_entry_values
 from tallyport.plans.pricing import price_pairs
-from tallyport.profiles import CHECKS, CLASS_CHECK, FIELD_CHECKS, Profiles, by_country
+from tallyport.profiles import CHECKS, CLASS_CHECK, FIELD_CHECKS, CountryProfile, Profiles, by_country
 from tallyport.storage.scratch import materialize
 
 # The number ranges of sales invoices and credit notes; other documents are not audited.
@@ -23,16 +23,11 @@ def check_columns() -> list[str]:
     return columns
 
 
-def report_columns(profiles: Profiles) -> list[str]:
-    """The report's columns. The shipping reference appears only where rates depend on it."""
-    return [
-        *("country", "entry_no", "end_user", "entry_date"),
-        *("invoice_number_gts", "invoice_number_cusres"),
-        *check_columns(),
-        *("fee", CLASS_CHECK.other, CLASS_CHECK.column),
-        *(["ship_ref"] if any(profile.special_codes for profile in profiles) else []),
-        *("end_user_count", "declared_row_id"),
-    ]
+REPORT_COLUMNS = (
+    *("country", "entry_no", "end_user", "entry_date", "invoice_number_gts", "invoice_number_cusres"),
+    *check_columns(),
+    *("fee", CLASS_CHECK.other, CLASS_CHECK.column, "ship_ref", "end_user_count", "declared_row_id"),
+)
 
 
 def line_report(
@@ -49,7 +44,7 @@ def line_report(
     or another kind of document.
     """
     priced = price_pairs(pairs, tariffs, special_tariffs, profiles)
-    columns = [*scope, *report_columns(profiles)]
+    columns = [*scope, *REPORT_COLUMNS]
     needed = materialize(project(priced, *(c for c in priced.columns if c in columns)))
     audited = add_entry_values(needed, profiles, scope).where(
         any_of(f"startswith(invoice_number_cusres, {literal(kind)})" for kind in AUDITED_DOCUMENTS)
@@ -77,3 +72,8 @@ def any_verdict(labels: Iterable[str]) -> Sql:
 def broker_view(report: DataFrame) -> DataFrame:
     """The rows that a broker can act on: those without a fault on the seller's side."""
     return report.where(f"NOT {any_verdict(INVOICE_FAULTS)}")
+
+
+def country_layout(report: DataFrame, profile: CountryProfile) -> DataFrame:
+    """One country's report, which shows the shipping reference only if rates depend on it."""
+    return report if profile.special_codes else report.drop("ship_ref")

@@ -15,13 +15,7 @@ from tallyport.sources.classification import read_classification
 from tallyport.sources.tables import Tables
 from tallyport.storage.scratch import materialize
 
-_NOT_AUDITED = ("source_file", "airway_bill", "statistical_value_cu", "logistics_charge", "vat_usd")
-
-
-def special_tariffs_for(tables: Tables, profiles: Profiles) -> DataFrame | None:
-    """The special tariff, which is an input only if one of ``profiles`` has special codes."""
-    needed = any(profile.special_codes for profile in profiles)
-    return tables["special_tariffs"] if needed else None
+_NOT_AUDITED = ("airway_bill", "statistical_value_cu", "logistics_charge", "vat_usd", "in_period")
 
 
 class MonthlyAudit:
@@ -38,13 +32,13 @@ class MonthlyAudit:
         """Raw ``columns`` of every declared line, with headers filled down."""
         return declarations.filled_lines(self.tables["declarations"], *columns)
 
-    def clean(self, *columns: str) -> DataFrame:
-        """Clean ``columns`` and the entry date of the dated lines, one row per ``row_id``."""
+    def declared(self, *columns: str) -> DataFrame:
+        """Clean ``columns`` and the entry date of the dated lines of all countries and dates."""
         return declarations.clean_lines(self.filled(*dict.fromkeys((*columns, "entry_date"))))
 
-    def clean_in_period(self, *columns: str) -> DataFrame:
-        """The rows of ``clean`` that lie in the period, in any country."""
-        return self.clean(*columns).where(self.period.covers("entry_date"))
+    def declared_in_period(self, *columns: str) -> DataFrame:
+        """The rows of ``declared`` that lie in the period."""
+        return self.declared(*columns).where(self.period.covers("entry_date"))
 
     @cached_property
     def period(self) -> Period:
@@ -52,9 +46,10 @@ class MonthlyAudit:
         return find_period(self.tables["declarations"])
 
     @cached_property
-    def classification(self) -> DataFrame:
-        """The product rows of all classification pages."""
-        return read_classification(self.tables["classification_pages"])
+    def special_tariffs(self) -> DataFrame | None:
+        """The special tariff, which is an input only if an audited country has special codes."""
+        needed = any(profile.special_codes for profile in self.profiles)
+        return self.tables["special_tariffs"] if needed else None
 
     @cached_property
     def master_codes(self) -> DataFrame:
@@ -63,24 +58,39 @@ class MonthlyAudit:
         return master_codes(read_classification(pages))
 
     @cached_property
-    def invoices(self) -> DataFrame:
+    def invoiced(self) -> DataFrame:
         """The audited countries' clean invoice lines of all dates."""
         return invoices.clean_invoices(self.tables["invoices"], self.profiles)
 
     @cached_property
-    def pairs(self) -> DataFrame:
-        """The period's declared and invoiced lines, aligned one to one."""
+    def auditable(self) -> DataFrame:
+        """The staged declared lines of all countries and dates, with the columns that are audited."""
+        filled = self.filled(*declarations.STAGED_COLUMNS)
+        staged = declarations.stage_declarations(filled, self.tables["origin_map"], Period())
+        return staged.drop(*_NOT_AUDITED)
+
+    @cached_property
+    def sides(self) -> tuple[DataFrame, DataFrame]:
+        """The period's staged declared lines, of any country, and its classified invoice lines."""
         declared, masters = run_together(
-            self.tables.spark, [self._period_declarations, lambda: materialize(self.master_codes)]
+            self.tables.spark,
+            [
+                lambda: materialize(self.auditable.where(self.period.covers("entry_date"))),
+                lambda: materialize(self.master_codes),
+            ],
         )
-        invoiced = invoices.period_invoices(self.invoices, declared, masters)
-        return align_lines(declared.where(in_countries(self.profiles)), materialize(invoiced))
+        invoiced = invoices.classify(invoices.declared_invoices(self.invoiced, declared), masters)
+        return declared, materialize(invoiced)
+
+    @cached_property
+    def pairs(self) -> DataFrame:
+        """The period's declared and invoiced lines, aligned one to one."""
+        return align_lines(*(side.where(in_countries(self.profiles)) for side in self.sides))
 
     @cached_property
     def lines(self) -> DataFrame:
         """The full line report."""
-        special = special_tariffs_for(self.tables, self.profiles)
-        return line_report(self.pairs, self.tables["tariffs"], special, self.profiles)
+        return line_report(self.pairs, self.tables["tariffs"], self.special_tariffs, self.profiles)
 
     @cached_property
     def broker_lines(self) -> DataFrame:
@@ -95,12 +105,7 @@ class MonthlyAudit:
     @cached_property
     def shipments(self) -> DataFrame:
         """The shipment report."""
-        declared = self.clean("country", "invoice_no", "airway_bill")
+        declared = self.declared("country", "invoice_no", "airway_bill")
         return shipments.shipment_report(
-            self.receipts, self.invoices, declared, self.period, self.profiles
+            self.receipts, self.invoiced, declared, self.period, self.profiles
         )
-
-    def _period_declarations(self) -> DataFrame:
-        filled = self.filled(*declarations.STAGED_COLUMNS)
-        staged = declarations.stage_declarations(filled, self.tables["origin_map"], self.period)
-        return materialize(staged.where("in_period").drop("in_period", *_NOT_AUDITED))

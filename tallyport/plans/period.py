@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tallyport.functions.dates import iso_week, month_start, parse_day_first, period_label
 from tallyport.functions.sql import Sql, literal
-from tallyport.operators.frames import project, summarize
+from tallyport.operators.frames import derive, project, summarize
 from tallyport.profiles import in_countries
 
 
@@ -47,18 +47,21 @@ class Period:
         return f"({moment} >= {start} AND {moment} <= {end})"
 
 
-def find_period(declarations: DataFrame) -> Period:
-    """The period of raw ``declarations``, over all countries.
+def declared_months(declarations: DataFrame) -> list[Period]:
+    """The observed days of each month of raw ``declarations``, over all countries, in order.
 
     Filling dates down only repeats dates that are written somewhere, so the written ones suffice.
     """
-    written = project(declarations, "entry_date").distinct()
-    days = project(written, day=parse_day_first("entry_date")).where("day IS NOT NULL")
-    spellings_per_month = 31 * 4
-    latest = [row.day for row in days.orderBy("day", ascending=False).take(spellings_per_month)]
-    if not latest:
-        return Period()
-    return Period(min(day for day in latest if day >= latest[0].replace(day=1)), latest[0])
+    written = declarations.where("entry_date IS NOT NULL")
+    days = project(written, day=parse_day_first("entry_date"))
+    months = summarize(derive(days, month=month_start("day")), ["month"], start="min(day)", end="max(day)")
+    return [Period(start, end) for month, start, end in sorted(filter(all, months.collect()))]
+
+
+def find_period(declarations: DataFrame) -> Period:
+    """The latest of the ``declared_months``."""
+    months = declared_months(declarations)
+    return months[-1] if months else Period()
 
 
 def periods_by_scope(dated_lines: DataFrame) -> DataFrame:

@@ -28,13 +28,13 @@ _HTML_ROW = "<tr> <td>%s</td> <td>%d</td><td>%d</td><td>%d</td></tr>"
 
 
 def scorecard(
-    broker_lines: DataFrame, profiles: Profiles = PROFILES, months: Sequence[date] = ()
+    broker_lines: DataFrame, profiles: Profiles = PROFILES, months: Sequence[date] | None = None
 ) -> DataFrame:
     """Count the verdicts per country and check; a country without lines gets zeros.
 
     With ``months``, the lines carry a ``month_start`` and each month gets its own scorecard.
     """
-    axes = {"month_start": months} if months else {}
+    axes = {} if months is None else {"month_start": months}
     axes["country"] = country_codes(profiles)
     keys = list(axes)
     graded = [check.column for check in CHECKS]

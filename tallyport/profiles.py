@@ -23,7 +23,7 @@ from tallyport.functions.verdicts import (
 
 WITHIN_TEN = Tolerance(within_amount, 10)
 WITHIN_THREE_PERCENT = Tolerance(within_percent, 3)
-_PRICE_WITHIN_TEN = replace(WITHIN_TEN, zero=Zero.AGAINST_VALUE_OR_BLANK)
+PRICE_WITHIN_TEN = replace(WITHIN_TEN, zero=Zero.AGAINST_VALUE_OR_BLANK)
 _PRICE_WITHIN_THREE_PERCENT = replace(WITHIN_THREE_PERCENT, zero=Zero.AGAINST_VALUE_OR_BLANK)
 _TAX_WITHIN_TEN = replace(WITHIN_TEN, zero=Zero.AGAINST_VALUE)
 
@@ -59,14 +59,14 @@ FIELD_CHECKS = (
     _check("incoterms", SameText()),
     _check("currency", SameText()),
     _check("hts", SameText()),
-    _check("line_amount", _PRICE_WITHIN_TEN),
-    _check("total_inv_amt", _PRICE_WITHIN_TEN),
+    _check("line_amount", PRICE_WITHIN_TEN),
+    _check("total_inv_amt", PRICE_WITHIN_TEN),
     _check("duty_rate", same_number),
     _check("duty", same_number),
     _check("vat_rate", same_number),
     _check("vat", same_number),
     _check("line_qty", same_number),
-    _check("unit_price", _PRICE_WITHIN_TEN),
+    _check("unit_price", PRICE_WITHIN_TEN),
 )
 CLASS_CHECK = Check("hts_class", "hts_gts", "master_hts", SameClass())
 CHECKS = (*FIELD_CHECKS, CLASS_CHECK)

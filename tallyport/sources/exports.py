@@ -50,6 +50,12 @@ def export_lines(sheet_rows: DataFrame) -> DataFrame:
     return project(lines, "file_name", "row_no", **fields)
 
 
+def as_declarations(sheet_rows: DataFrame) -> DataFrame:
+    """The same lines in the form of the raw declarations table, numbered within their file."""
+    lines = export_lines(sheet_rows)
+    return project(lines, "bigint(row_no) AS row_id", "file_name AS source_file", *EXPORT_COLUMNS)
+
+
 def rejected_exports(sheet_rows: DataFrame) -> DataFrame:
     """The files that give no lines because they are damaged or in no known layout."""
     reason = case(

@@ -24,6 +24,12 @@ class Tables:
             self._opened[name] = conform(stored, name)
         return self._opened[name]
 
+    def replacing(self, name: str, rows: DataFrame) -> "Tables":
+        """These tables with ``rows`` standing in for table ``name``."""
+        tables = Tables(self.spark, self._folder)
+        tables._opened = self._opened | {name: conform(rows, name)}
+        return tables
+
     def location(self, name: str) -> str:
         """Where table ``name`` is stored."""
         return f"{self._folder}/{name}.parquet"

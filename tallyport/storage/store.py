@@ -9,16 +9,19 @@ writer at a time; the later of two overlapping writers fails.
 import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyport.concurrency import run_together
-from tallyport.operators.frames import derive, project
+from tallyport.concurrency import ActionPool
+from tallyport.functions.sql import Sql
+from tallyport.operators.frames import derive, project, summarize
 from tallyport.operators.joins import attach
 from tallyport.schemas import ddl
 from tallyport.storage.files import Folder
+from tallyport.storage.scratch import materialize
 
 _CSV = {"header": "true", "escape": '"', "lineSep": "\n"}
 _WRITE_OPTIONS = {
@@ -70,14 +73,20 @@ class Store:
         """The folders and files that make up table ``name`` now."""
         return [self.folder.locate(path) for path in self.tables[name].paths]
 
+    def replace(self, **tables: DataFrame) -> None:
+        """Replace the named tables, all at once."""
+        with self.revise() as revision:
+            for name, rows in tables.items():
+                revision.replace(name, rows)
+
     @contextmanager
     def revise(self) -> Iterator["Revision"]:
-        """Gather changes; on leaving the block, write them side by side and commit them as one."""
+        """Write the changes made in the block side by side, and commit them as one at its end."""
         self._refresh()
-        revision = Revision(self)
-        yield revision
-        written = run_together(self.spark, list(revision.writes.values()))
-        tables = self.tables | dict(zip(revision.writes, written))
+        with ActionPool(self.spark) as pool:
+            revision = Revision(self, pool)
+            yield revision
+        tables = self.tables | {name: write.result() for name, write in revision.writes.items()}
         manifest = {
             "tables": {name: table._asdict() for name, table in tables.items()},
             "notes": self.notes | revision.notes,
@@ -108,16 +117,17 @@ class Store:
 class Revision:
     """Changes to a store, at most one per table. ``notes`` are committed along with them."""
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, pool: ActionPool):
         self._store = store
-        self.writes: dict[str, Callable[[], _Table]] = {}
+        self._pool = pool
+        self.writes: dict[str, Future[_Table]] = {}
         self.notes: dict[str, Any] = {}
 
     def replace(
         self, name: str, rows: DataFrame, *, by: str | None = None, file_format: str = "parquet"
     ) -> None:
         """Make ``rows`` the whole table, in a folder per value of column ``by`` if it is given."""
-        self._plan(name, lambda: self._write(name, rows, by, file_format))
+        self._start(name, lambda: self._write(name, rows, by, file_format))
 
     def replace_parts(self, name: str, rows: DataFrame, by: str, parts: Sequence[object]) -> None:
         """Replace the rows whose column ``by`` is one of ``parts``, such as countries or months."""
@@ -128,7 +138,7 @@ class Revision:
             others = [path for path in self._paths(name) if not _in_parts(path, parts)]
             return fresh._replace(paths=[*others, *filter(self._store.folder.exists, folders)])
 
-        self._plan(name, write)
+        self._start(name, write)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
@@ -137,7 +147,7 @@ class Revision:
             fresh = self._write(name, rows)
             return fresh._replace(paths=self._paths(name) + fresh.paths)
 
-        self._plan(name, write)
+        self._start(name, write)
 
     def merge(
         self, name: str, rows: DataFrame, keys: Sequence[str], outdated: DataFrame | None = None
@@ -154,7 +164,20 @@ class Revision:
             stale = self._store._scan(fresh) if outdated is None else outdated
             return fresh._replace(paths=self._without(name, stale, keys) + fresh.paths)
 
-        self._plan(name, write)
+        self._start(name, write)
+
+    def accumulate(self, name: str, rows: DataFrame, keys: Sequence[str], /, **measures: Sql) -> None:
+        """Fold ``rows`` into a table with one row per key.
+
+        Each of ``measures`` aggregates the column of its own name, in a way that can be repeated on
+        its own results, as a sum or a maximum can.
+        """
+        folded = summarize(rows, keys, **measures)
+        if name in self._store:
+            arrived = materialize(folded)
+            stored = attach(self._store.read(name), arrived, keys, "semi", nulls_match=True)
+            folded = summarize(stored.unionByName(arrived), keys, **measures)
+        self.merge(name, folded, keys)
 
     def _without(self, name: str, stale: DataFrame, keys: Sequence[str]) -> list[str]:
         """The paths of a copy of the table that lacks the keys of ``stale``."""
@@ -185,7 +208,7 @@ class Revision:
     def _paths(self, name: str) -> list[str]:
         return self._store.tables[name].paths if name in self._store else []
 
-    def _plan(self, name: str, write: Callable[[], _Table]) -> None:
+    def _start(self, name: str, write: Callable[[], _Table]) -> None:
         if name in self.writes:
             raise ValueError(f"table {name} is already being changed")
-        self.writes[name] = write
+        self.writes[name] = self._pool.start(write)
