@@ -1,11 +1,10 @@
 """Parsing and exact rounding of amounts. Money is decimal throughout, never floating point."""
 
-from tallyport.functions.sql import Sql, case, matches
-from tallyport.functions.text import before_last, trim_space
+from tallyport.functions.sql import Sql, case, literal, matches
 from tallyport.schemas import MONEY, MONEY_SUM, RATE
 
 _NUMBER_TEXT = r" *[+-]?\d+(\.\d+)?([eE][+-]?0*\d{1,4})? *"
-_WHOLE_NUMBER = r"[+-]?\d+"
+_WHOLE_UNITS = r"\A[\h\v]*+([+-]?\d++)(?:\.[^.]*+|[\h\v]*+)\z"
 
 
 def is_number(text: Sql) -> Sql:
@@ -20,8 +19,7 @@ def to_number(text: Sql, kind: str = MONEY) -> Sql:
 
 def truncate_quantity(text: Sql) -> Sql:
     """The whole units in a padded quantity such as ``' 2.960 '``."""
-    units = before_last(trim_space(text), ".")
-    return case((matches(units, _WHOLE_NUMBER), f"try_cast({units} AS bigint)"))
+    return f"try_cast(regexp_extract({text}, {literal(_WHOLE_UNITS)}, 1) AS bigint)"
 
 
 def whole_quantity(quantity: Sql) -> Sql:

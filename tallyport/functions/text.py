@@ -42,13 +42,14 @@ def before_last(text: Sql, delimiter: str) -> Sql:
 
 def normalize_product(text: Sql) -> Sql:
     """A product number without its option. A second application would cut it further."""
-    return before_last(before_last(text, "#"), " ")
+    cut = before_last(before_last(text, "#"), " ")
+    return f"if(contains({text}, '#') OR contains({text}, ' '), {cut}, {text})"
 
 
 def normalize_currency(text: Sql) -> Sql:
     """The seller's currency in the spelling that brokers use."""
     trimmed = trim_space(text)
-    return f"if({trimmed} = 'US Dollar', 'USD', {trimmed})"
+    return f"if({text} = 'USD' OR {trimmed} = 'US Dollar', 'USD', {trimmed})"
 
 
 def hts_prefix(code: Sql) -> Sql:

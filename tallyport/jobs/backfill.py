@@ -9,8 +9,10 @@ from tallyport.concurrency import run_together
 from tallyport.functions.dates import month_start
 from tallyport.functions.sql import one_of
 from tallyport.operators.frames import derive
-from tallyport.plans.invoices import classify, declared_invoices
+from tallyport.plans.declarations import AUDITED_COLUMNS, clean_lines, filled_lines
+from tallyport.plans.invoices import classify
 from tallyport.plans.line_report import broker_view, line_report
+from tallyport.plans.lookups import map_origin
 from tallyport.plans.monthly import MonthlyAudit
 from tallyport.plans.pairs import align_lines
 from tallyport.plans.period import declared_months
@@ -29,19 +31,22 @@ def backfill_scorecards(tables: Tables, store: Store, months: Sequence[date] | N
     Each month is audited as if it were the period. The month is simply part of every key.
     """
     raw = MonthlyAudit(tables)
+    periods = declared_months(tables["declarations"])
     if months is None:
-        months = [period.month for period in declared_months(tables["declarations"])]
+        months = [period.month for period in periods]
     months = sorted({month.replace(day=1) for month in months})
+    first_row = min((period.first_row for period in periods if period.month in months), default=None)
 
-    dated = derive(raw.auditable, month_start=month_start("entry_date"))
+    clean = clean_lines(filled_lines(tables["declarations"], *AUDITED_COLUMNS, first_row=first_row))
+    dated = derive(clean, month_start=month_start("entry_date")).where(one_of("month_start", months))
     declared, masters = run_together(
         tables.spark,
         [
-            lambda: materialize(dated.where(one_of("month_start", months))),
+            lambda: materialize(map_origin(dated, tables["origin_map"])),
             lambda: materialize(raw.master_codes),
         ],
     )
-    invoiced = materialize(classify(declared_invoices(raw.invoiced, declared, _SCOPE), masters))
+    invoiced = materialize(classify(raw.invoiced_for(declared, _SCOPE), masters))
     pairs = align_lines(declared.where(in_countries()), invoiced, _SCOPE)
     lines = line_report(pairs, tables["tariffs"], raw.special_tariffs, PROFILES, _SCOPE)
     with store.revise() as revision:

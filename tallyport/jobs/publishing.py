@@ -12,6 +12,7 @@ from tallyport.plans.monthly import MonthlyAudit
 from tallyport.plans.period import Period
 from tallyport.plans.scorecards import digest, scorecard
 from tallyport.profiles import Profiles, country_codes
+from tallyport.schemas import InputError
 from tallyport.storage.scratch import materialize
 from tallyport.storage.store import Store
 
@@ -40,10 +41,10 @@ def publish(audited: Store, published: Store, profiles: Profiles) -> None:
     """
     countries = country_codes(profiles)
     if missing := [country for country in countries if country not in audited.notes]:
-        raise LookupError(f"no audit to publish for {', '.join(missing)}")
+        raise InputError(f"no audit to publish for {', '.join(missing)}")
     periods = {audited.notes[country]["period"] for country in countries}
     if len(periods) > 1:
-        raise ValueError(f"cannot publish audits of different periods together: {sorted(periods)}")
+        raise InputError(f"cannot publish audits of different periods together: {sorted(periods)}")
 
     with published.revise() as revision:
         for profile in profiles:

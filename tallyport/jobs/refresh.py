@@ -7,8 +7,10 @@ from tallyport.functions.sql import case, literal, one_of
 from tallyport.functions.verdicts import DIFFERENT
 from tallyport.operators.frames import derive, project, stack, summarize, values
 from tallyport.operators.joins import attach
-from tallyport.plans.invoices import classify, declared_invoices
+from tallyport.plans.declarations import AUDITED_COLUMNS, clean_lines, filled_lines
+from tallyport.plans.invoices import classify
 from tallyport.plans.line_report import any_verdict, line_report
+from tallyport.plans.lookups import map_origin
 from tallyport.plans.monthly import MonthlyAudit
 from tallyport.plans.pairs import ENTRY_KEY, INVOICE_KEY, align_lines
 from tallyport.profiles import PROFILES, in_countries
@@ -38,11 +40,12 @@ def apply_export(tables: Tables, store: Store, source_file: str) -> None:
         return
 
     from_file = f"source_file = {literal(source_file)}"
-    export = MonthlyAudit(tables.replacing("declarations", tables["declarations"].where(from_file)))
+    export = clean_lines(filled_lines(tables["declarations"].where(from_file), *AUDITED_COLUMNS))
+    in_period = export.where(audit.period.covers("entry_date"))
     arrived, masters = run_together(
         tables.spark,
         [
-            lambda: materialize(export.auditable.where(audit.period.covers("entry_date"))),
+            lambda: materialize(map_origin(in_period, tables["origin_map"])),
             lambda: materialize(audit.master_codes),
         ],
     )
@@ -84,7 +87,7 @@ def _audit_entries(
         audit.tables.spark,
         [
             lambda: materialize(needed(declared)),
-            lambda: materialize(classify(declared_invoices(needed(audit.invoiced), declared), masters)),
+            lambda: materialize(classify(needed(audit.invoiced_for(declared)), masters)),
         ],
     )
     lines = line_report(align_lines(*sides), audit.tables["tariffs"], audit.special_tariffs, PROFILES)

@@ -16,6 +16,7 @@ from tallyport.storage.store import Store
 # Counts against every clue, so that one seen only a few times is not fully trusted.
 _DOUBT = 0.4
 
+_FOLDED = "lower(upper(description))"
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
@@ -35,7 +36,7 @@ def _clues(texts: DataFrame) -> DataFrame:
 
 def fit(examples: DataFrame, store: Store) -> None:
     """Learn ``declared_heading`` from ``description``, and save the model in ``store``."""
-    labelled = project(examples, text="lower(description)", heading="declared_heading")
+    labelled = project(examples, text=_FOLDED, heading="declared_heading")
     texts = summarize(labelled.where(present("text", "heading")), ["text", "heading"], lines="count(*)")
     votes = summarize(_clues(texts), ["clue", "heading"], lines="sum(lines)")
     rules = summarize(
@@ -50,7 +51,7 @@ def fit(examples: DataFrame, store: Store) -> None:
 
 def predict(lines: DataFrame, store: Store) -> DataFrame:
     """Add ``predicted_heading`` and ``confidence``. Each distinct description is judged once."""
-    keyed = derive(lines, text="lower(description)", _digest="unhex(sha2(lower(description), 256))")
+    keyed = derive(lines, text=_FOLDED, _digest=f"unhex(sha2({_FOLDED}, 256))")
     clues = _clues(project(keyed, "text", "_digest").distinct()).drop("text")
     decisions = summarize(
         attach(clues, store.read("rules"), ["clue"], "inner"),

@@ -15,15 +15,21 @@ def last_value(column: str, position: str) -> Sql:
     return f"max_by({column}, if({column} IS NULL, NULL, {position}))"
 
 
-def forward_fill(rows: DataFrame, columns: Sequence[str], within: str, position: str) -> DataFrame:
+def forward_fill(
+    rows: DataFrame, columns: Sequence[str], within: str, position: str, start: int | None = None
+) -> DataFrame:
     """Replace each null in ``columns`` with the nearest earlier value of the same file.
 
     ``within`` names the file and ``position`` is an integer that is unique in it; neither is null.
     Files are cut into blocks of consecutive positions. A one-row summary per block tells each block
     what is carried into it, so the rows are shuffled once and no task holds a whole file.
+
+    Rows before position ``start`` hand their values down, but are neither shuffled nor returned.
     """
+    size = group_limit(rows.sparkSession)
     block = [within, "_block"]
-    blocks = derive(rows, _block=f"{position} DIV {group_limit(rows.sparkSession)}")
+    offset = f"({position} - {start or 0})"
+    blocks = derive(rows, _block=f"({offset} - pmod({offset}, {size})) DIV {size}")
     carried = {column: f"_carried_{column}" for column in columns}
 
     endings = summarize(blocks, block, **{c: last_value(c, position) for c in columns})
@@ -32,9 +38,10 @@ def forward_fill(rows: DataFrame, columns: Sequence[str], within: str, position:
         endings, *block, **{carried[c]: f"last({c}, true) {earlier_blocks}" for c in columns}
     )
 
+    wanted = blocks if start is None else blocks.where(f"{position} >= {start}")
     earlier_rows = over(block, [position], UP_TO_HERE)
     filled = {c: f"coalesce(last({c}, true) {earlier_rows}, {carried[c]})" for c in columns}
     return project(
-        blocks.join(openings.hint("shuffle_hash"), block),
+        wanted.join(openings.hint("shuffle_hash"), block),
         **{column: filled.get(column, column) for column in rows.columns},
     )

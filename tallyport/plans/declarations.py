@@ -20,16 +20,21 @@ _KEPT_TEXT = "product_no origin ship_ref airway_bill incoterm currency hts stati
 _KEPT = {*HEADER_COLUMNS, *_KEPT_TEXT.split(), *EXPORT_NUMBERS}
 STAGED_COLUMNS = ("row_id", "source_file", *(c for c in EXPORT_COLUMNS if c in _KEPT))
 
+_NEVER_COMPARED = ("airway_bill", "statistical_value_cu", "logistics_charge", "vat_usd")
+AUDITED_COLUMNS = tuple(column for column in STAGED_COLUMNS if column not in _NEVER_COMPARED)
 
-def fill_headers(declarations: DataFrame, columns: Sequence[str] = HEADER_COLUMNS) -> DataFrame:
+
+def fill_headers(
+    declarations: DataFrame, columns: Sequence[str] = HEADER_COLUMNS, first_row: int | None = None
+) -> DataFrame:
     """Carry header values down each export file, leaving their text as it is."""
-    return forward_fill(declarations, columns, within="source_file", position="row_id")
+    return forward_fill(declarations, columns, "source_file", "row_id", first_row)
 
 
-def filled_lines(declarations: DataFrame, *columns: str) -> DataFrame:
-    """The raw ``columns`` of every line, with headers filled down and the country as its code."""
+def filled_lines(declarations: DataFrame, *columns: str, first_row: int | None = None) -> DataFrame:
+    """The raw ``columns`` of the lines, with headers filled down and the country as its code."""
     lines = project(declarations, *dict.fromkeys(("row_id", "source_file", *columns)))
-    filled = fill_headers(lines, [column for column in columns if column in HEADER_COLUMNS])
+    filled = fill_headers(lines, [c for c in columns if c in HEADER_COLUMNS], first_row)
     return derive(filled, country=declared_country("country")) if "country" in columns else filled
 
 

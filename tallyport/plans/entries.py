@@ -77,8 +77,7 @@ def sum_declared_totals(pairs: DataFrame, profiles: Profiles, scope: Sequence[st
 
     invoice = [*scope, "country", "invoice_number_cusres"]
     shares = pairs.where(in_countries(splitting))
-    summed = "cast(sum(total_inv_amt_cusres) AS decimal(24,1))"
-    totals = summarize(shares, invoice, total_inv_amt_cusres=summed)
+    totals = summarize(shares, invoice, total_inv_amt_cusres="sum(total_inv_amt_cusres)")
     totalled = attach(shares.drop("total_inv_amt_cusres"), totals, invoice)
     if len(splitting) == len(profiles):
         return totalled

@@ -8,8 +8,9 @@ from tallyport.functions.sql import Sql, any_of, literal, one_of
 from tallyport.functions.verdicts import INVOICE_FAULTS
 from tallyport.operators.frames import project
 from tallyport.plans.entries import add_entry_values
-from tallyport.plans.pricing import price_pairs
+from tallyport.plans.pricing import COPIED_AMOUNTS, price_pairs
 from tallyport.profiles import CHECKS, CLASS_CHECK, FIELD_CHECKS, CountryProfile, Profiles, by_country
+from tallyport.schemas import ROUNDED
 from tallyport.storage.scratch import materialize
 
 # The number ranges of sales invoices and credit notes; other documents are not audited.
@@ -49,8 +50,10 @@ def line_report(
     audited = add_entry_values(needed, profiles, scope).where(
         any_of(f"startswith(invoice_number_cusres, {literal(kind)})" for kind in AUDITED_DOCUMENTS)
     )
-    derived = verdicts(profiles) | {
-        "ship_ref": by_country(profiles, lambda p: "ship_ref" if p.special_codes else "NULL")
+    derived = {
+        **verdicts(profiles),
+        **{amount: f"cast({amount} AS {ROUNDED})" for amount in COPIED_AMOUNTS},
+        "ship_ref": by_country(profiles, lambda p: "ship_ref" if p.special_codes else "string(NULL)"),
     }
     return project(audited, **{column: derived.get(column, column) for column in columns})
 

@@ -1,13 +1,14 @@
 """The steps of the monthly audit, wired to a folder of raw input tables."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from tallyport.concurrency import run_together
+from tallyport.concurrency import ActionPool
 from tallyport.plans import declarations, invoices, shipments
 from tallyport.plans.line_report import broker_view, line_report
-from tallyport.plans.lookups import master_codes
+from tallyport.plans.lookups import map_origin, master_codes
 from tallyport.plans.pairs import align_lines
 from tallyport.plans.period import Period, find_period
 from tallyport.profiles import PROFILES, Profiles, in_countries
@@ -15,8 +16,6 @@ from tallyport.sources.classification import read_classification
 from tallyport.sources.tables import Tables
 from tallyport.storage.scratch import materialize
 
-_NOT_AUDITED = ("airway_bill", "statistical_value_cu", "logistics_charge", "vat_usd", "in_period")
-
 
 class MonthlyAudit:
     """The audit of the latest month, straight from raw tables and without writing any output.
@@ -38,7 +37,17 @@ class MonthlyAudit:
 
     def declared_in_period(self, *columns: str) -> DataFrame:
         """The rows of ``declared`` that lie in the period."""
-        return self.declared(*columns).where(self.period.covers("entry_date"))
+        filled = declarations.filled_lines(
+            self.tables["declarations"],
+            *dict.fromkeys((*columns, "entry_date")),
+            first_row=self.period.first_row,
+        )
+        return declarations.clean_lines(filled).where(self.period.covers("entry_date"))
+
+    def invoiced_for(self, declared: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+        """The clean lines of the invoices whose numbers are among ``declared``."""
+        raw = self.tables["invoices"].where(in_countries(self.profiles))
+        return invoices.clean_invoices(invoices.declared_invoices(raw, declared, scope), self.profiles)
 
     @cached_property
     def period(self) -> Period:
@@ -62,25 +71,14 @@ class MonthlyAudit:
         """The audited countries' clean invoice lines of all dates."""
         return invoices.clean_invoices(self.tables["invoices"], self.profiles)
 
-    @cached_property
-    def auditable(self) -> DataFrame:
-        """The staged declared lines of all countries and dates, with the columns that are audited."""
-        filled = self.filled(*declarations.STAGED_COLUMNS)
-        staged = declarations.stage_declarations(filled, self.tables["origin_map"], Period())
-        return staged.drop(*_NOT_AUDITED)
-
     @cached_property
     def sides(self) -> tuple[DataFrame, DataFrame]:
         """The period's staged declared lines, of any country, and its classified invoice lines."""
-        declared, masters = run_together(
-            self.tables.spark,
-            [
-                lambda: materialize(self.auditable.where(self.period.covers("entry_date"))),
-                lambda: materialize(self.master_codes),
-            ],
-        )
-        invoiced = invoices.classify(invoices.declared_invoices(self.invoiced, declared), masters)
-        return declared, materialize(invoiced)
+        with ActionPool(self.tables.spark) as pool:
+            masters = pool.start(lambda: materialize(self.master_codes))
+            lines = self.declared_in_period(*declarations.AUDITED_COLUMNS)
+            declared = materialize(map_origin(lines, self.tables["origin_map"]))
+        return declared, materialize(invoices.classify(self.invoiced_for(declared), masters.result()))
 
     @cached_property
     def pairs(self) -> DataFrame:

@@ -1,6 +1,6 @@
 """The reporting period: the observed days of the latest declared month. No clock is consulted."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,10 +13,14 @@ from tallyport.profiles import in_countries
 
 @dataclass(frozen=True)
 class Period:
-    """The first and last entry date of the audited month; both are None if nothing is dated."""
+    """The first and last entry date of the audited month; both are None if nothing is dated.
+
+    ``first_row``, where known, is the lowest ``row_id`` of its lines. Scans can skip what is older.
+    """
 
     start: date | None = None
     end: date | None = None
+    first_row: int | None = field(default=None, compare=False)
 
     def __str__(self) -> str:
         return f"{self.start}/{self.end}" if self.start else "none"
@@ -53,9 +57,16 @@ def declared_months(declarations: DataFrame) -> list[Period]:
     Filling dates down only repeats dates that are written somewhere, so the written ones suffice.
     """
     written = declarations.where("entry_date IS NOT NULL")
-    days = project(written, day=parse_day_first("entry_date"))
-    months = summarize(derive(days, month=month_start("day")), ["month"], start="min(day)", end="max(day)")
-    return [Period(start, end) for month, start, end in sorted(filter(all, months.collect()))]
+    days = project(written, "row_id", day=parse_day_first("entry_date"))
+    months = summarize(
+        derive(days, month=month_start("day")),
+        ["month"],
+        start="min(day)",
+        end="max(day)",
+        first_row="min(row_id)",
+    )
+    found = (Period(row.start, row.end, row.first_row) for row in months.collect() if row.month)
+    return sorted(found, key=lambda period: period.start)
 
 
 def find_period(declarations: DataFrame) -> Period:

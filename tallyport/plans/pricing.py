@@ -12,7 +12,7 @@ from tallyport.plans.lookups import TARIFF_KEY, complete_rows, usable_tariffs
 from tallyport.profiles import CountryProfile, Profiles, by_country, in_countries, tariff_code
 from tallyport.schemas import EXCHANGE_RATE, RATE
 
-_AMOUNTS = """
+COPIED_AMOUNTS = """
     line_amount_gts line_amount_cusres total_inv_amt_cusres statistical_value duty_cusres
     vat_cusres unit_price_gts unit_price_cusres fee
 """.split()
@@ -151,7 +151,10 @@ def exempt_from_vat(pairs: DataFrame, profiles: Profiles) -> DataFrame:
 
 
 def round_amounts(pairs: DataFrame, profiles: Profiles) -> DataFrame:
-    """Round amounts to one decimal and quantities to units, converting totals where needed."""
+    """Round amounts to one decimal and quantities to units, converting totals where needed.
+
+    Amounts keep their narrow type, which Spark holds in a long, until the report is laid out.
+    """
 
     def invoice_total(profile: CountryProfile) -> Sql:
         conversion = " * fx" if profile.splits_invoice_total else ""
@@ -159,7 +162,7 @@ def round_amounts(pairs: DataFrame, profiles: Profiles) -> DataFrame:
 
     return derive(
         pairs,
-        **{column: round_amount(column) for column in _AMOUNTS},
+        **{column: f"bround({column}, 1)" for column in COPIED_AMOUNTS},
         total_inv_amt_gts=by_country(profiles, invoice_total),
         line_qty_cusres=whole_quantity("line_qty_cusres"),
     )

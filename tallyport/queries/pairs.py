@@ -18,7 +18,7 @@ _PRICES = ("line_amount", "unit_price")
 def _period_lines(audit: MonthlyAudit) -> tuple[DataFrame, DataFrame]:
     """The period's declared and invoiced lines, each once, without any lookup."""
     declared = materialize(audit.declared_in_period(*LINE_KEY, "line_amount"))
-    return declared.where(in_countries()), invoices.declared_invoices(audit.invoiced, declared)
+    return declared.where(in_countries()), audit.invoiced_for(declared)
 
 
 def align_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def compare_relative(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the tariff code of each of the period's invoice lines against its master code."""
     audit = open_audit(spark, data_dir)
-    invoiced = invoices.declared_invoices(audit.invoiced, audit.declared_in_period("invoice_no"))
+    invoiced = audit.invoiced_for(audit.declared_in_period("invoice_no"))
     return comparisons.grade_classification(invoices.classify(invoiced, audit.master_codes))
 
 

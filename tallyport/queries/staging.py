@@ -52,7 +52,7 @@ def lookup_batches(
 ) -> DataFrame:
     """Write the work list of the period's products to send to the classification system."""
     audit = open_audit(spark, data_dir)
-    invoiced = invoices.declared_invoices(audit.invoiced, audit.declared_in_period("invoice_no"))
+    invoiced = audit.invoiced_for(audit.declared_in_period("invoice_no"))
     store = open_store(spark, target)
     store.replace(batches=classification.lookup_batches(invoiced, size))
     return store.read("batches")

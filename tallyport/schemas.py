@@ -8,6 +8,7 @@ Schema = Mapping[str, str]
 
 MONEY = "decimal(16,4)"
 MONEY_SUM = "decimal(26,4)"
+ROUNDED = "decimal(24,1)"
 ROUNDED_SUM = "decimal(38,1)"
 RATE = "decimal(7,6)"
 PERCENT = "decimal(7,4)"

@@ -23,6 +23,10 @@ class Folder:
         """Whether there is a file or folder called ``name``."""
         return self._system.exists(self._path(name))
 
+    def children(self, name: str) -> list[str]:
+        """The base names of what folder ``name`` holds."""
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(name))]
+
     def last_match(self, pattern: str) -> str | None:
         """The base name of the last file, in name order, that matches a glob pattern."""
         found = self._system.globStatus(self._path(pattern))

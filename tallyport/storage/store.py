@@ -19,10 +19,13 @@ from tallyport.concurrency import ActionPool
 from tallyport.functions.sql import Sql
 from tallyport.operators.frames import derive, project, summarize
 from tallyport.operators.joins import attach
-from tallyport.schemas import ddl
+from tallyport.schemas import InputError, ddl
 from tallyport.storage.files import Folder
 from tallyport.storage.scratch import materialize
 
+# Spreadsheets take a CSV file for UTF-8 only if it starts with this character.
+_BYTE_ORDER_MARK = "\ufeff"
+
 _CSV = {"header": "true", "escape": '"', "lineSep": "\n"}
 _WRITE_OPTIONS = {
     "parquet": {},
@@ -63,7 +66,7 @@ class Store:
     def read(self, name: str, parts: Sequence[object] | None = None) -> DataFrame:
         """The rows of table ``name``, or only some ``parts`` of a table that is kept in parts."""
         if name not in self:
-            raise LookupError(f"no table has been written at {self.folder.locate(name)}")
+            raise InputError(f"no table has been written at {self.folder.locate(name)}")
         table = self.tables[name]
         if parts is not None:
             table = table._replace(paths=[path for path in table.paths if _in_parts(path, parts)])
@@ -73,6 +76,14 @@ class Store:
         """The folders and files that make up table ``name`` now."""
         return [self.folder.locate(path) for path in self.tables[name].paths]
 
+    def superseded(self) -> list[str]:
+        """The folders that no current table uses, for a retention job to delete while none runs."""
+        folders = []
+        for name, table in self.tables.items():
+            used = {path.removeprefix(f"{name}/").split("/")[0] for path in table.paths}
+            folders += (f"{name}/{child}" for child in self.folder.children(name) if child not in used)
+        return sorted(map(self.folder.locate, folders))
+
     def replace(self, **tables: DataFrame) -> None:
         """Replace the named tables, all at once."""
         with self.revise() as revision:
@@ -201,7 +212,10 @@ class Revision:
         self, name: str, rows: DataFrame, by: str | None = None, file_format: str = "parquet"
     ) -> _Table:
         path = f"{name}/{self._store.edition + 1:010}-{uuid.uuid4().hex[:8]}"
-        writer = derive(rows, part=by).write.partitionBy("part") if by else rows.write
+        shown = derive(rows, part=by) if by else rows
+        if file_format == "csv":
+            shown = shown.withColumnRenamed(rows.columns[0], _BYTE_ORDER_MARK + rows.columns[0])
+        writer = shown.write.partitionBy("part") if by else shown.write
         writer.save(self._store.folder.locate(path), file_format, **_WRITE_OPTIONS[file_format])
         return _Table(file_format, ddl(dict(rows.dtypes)), [path])
 
