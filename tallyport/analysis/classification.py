@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from tallyport.functions.sql import present
+from tallyport.functions.sql import literal, present
+from tallyport.functions.text import BLANK
 from tallyport.operators.frames import derive, project, stack, summarize
 from tallyport.operators.joins import attach
 from tallyport.operators.windows import UP_TO_HERE, number_rows, over, previous_value
 from tallyport.plans.lookups import PRODUCT_KEY
+from tallyport.profiles import PROFILES, by_country, in_countries
 from tallyport.storage.scratch import materialize
 
 # Orders a product's classification rows from the earliest to the latest.
@@ -73,3 +75,21 @@ def classification_as_of(declared: DataFrame, classification: DataFrame) -> Data
         "by_then.exported_at",
         current_hts="latest.master_hts",
     )
+
+
+def inconsistent_codes(declared: DataFrame) -> DataFrame:
+    """The products declared under several tariff codes in one country, with their usual code.
+
+    Customs treats such inconsistency as a finding, even where each line agrees with its invoice.
+    """
+    named = declared.where(f"{in_countries()} AND hts IS NOT NULL AND product_no != {literal(BLANK)}")
+    coded = derive(named, hts=by_country(PROFILES, lambda profile: profile.declared_code("hts")))
+    products = summarize(
+        summarize(coded, [*PRODUCT_KEY, "hts"], lines="count(*)"),
+        PRODUCT_KEY,
+        code_count="count(*)",
+        line_count="sum(lines)",
+        usual_hts="min(struct(-lines, hts)).hts",
+        deviating_lines="sum(lines) - max(lines)",
+    )
+    return products.where("code_count > 1")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tallyport.functions.dates import month_start, parse_day_first
 from tallyport.functions.numbers import percent_to_fraction, round_amount, to_number, total
 from tallyport.functions.sql import literal, present
 from tallyport.functions.taxes import TaxInputs
@@ -85,6 +86,29 @@ def refiled_entries(filled: DataFrame) -> DataFrame:
     return changes.withColumnRenamed("later_file", "source_file")
 
 
+def reporting_delays(declared: DataFrame) -> DataFrame:
+    """How many days after clearance each broker first reports its entries, per entry month.
+
+    An entry reported ``after_month`` can miss the audit of its own month, and no later one covers it.
+    """
+    broker_month = ["country", "vendor_code", "month_start"]
+    lines = derive(declared, month_start=month_start("entry_date"), day=parse_day_first("recorded_date"))
+    entries = summarize(
+        lines.where(present(*ENTRY_KEY, "day")),
+        [*broker_month, "entry_no"],
+        days="datediff(min(day), min(entry_date))",
+        late="min(day) > last_day(month_start)",
+    )
+    return summarize(
+        entries,
+        broker_month,
+        entry_count="count(*)",
+        after_month="count_if(late)",
+        mean_days="sum(days) / count(*)",
+        max_days="max(days)",
+    )
+
+
 def sample_entries(declared: DataFrame, seed: str, size: int) -> DataFrame:
     """A repeatable random sample of ``size`` entries per country, each as likely as any other."""
     lines = declared.where(f"{in_countries()} AND entry_no IS NOT NULL")

@@ -11,6 +11,7 @@ from tallyport.operators.fuzzy import near_pairs
 from tallyport.operators.joins import attach
 from tallyport.operators.nearest import pair_by_nearest
 from tallyport.plans.pairs import INVOICE_KEY, LINE_KEY
+from tallyport.profiles import WITHIN_TEN
 from tallyport.schemas import MONEY_SUM
 from tallyport.storage.scratch import materialize
 
@@ -60,6 +61,30 @@ def repeated_keys(filled: DataFrame, invoices: DataFrame) -> DataFrame:
     return derive(repeated, balanced="declared_lines = invoiced_lines")
 
 
+def regrouped_lines(declared: DataFrame, invoiced: DataFrame) -> DataFrame:
+    """The keys whose clean lines a broker divided or merged without changing their totals.
+
+    Pairing by position reports such lines as different although nothing was misdeclared.
+    """
+    lines = stack(
+        project(declared, *LINE_KEY, "line_amount", units=whole_quantity("quantity"), sign="1"),
+        project(invoiced, *LINE_KEY, "line_amount", units="quantity", sign="-1"),
+    )
+    keys = summarize(
+        lines.where(present(*LINE_KEY)),
+        LINE_KEY,
+        declared_lines="count_if(sign > 0)",
+        invoiced_lines="count_if(sign < 0)",
+        quantity="sum(if(sign < 0, units, NULL))",
+        amount_gap="sum(if(sign > 0, line_amount, -line_amount))",
+        same_units=f"every({present('units', 'line_amount')}) AND sum(sign * units) = 0",
+    )
+    regrouped = "declared_lines != invoiced_lines AND least(declared_lines, invoiced_lines) > 0"
+    return keys.where(f"{regrouped} AND same_units AND {WITHIN_TEN.accepts('amount_gap', '0')}").drop(
+        "same_units"
+    )
+
+
 def suggest_products(filled: DataFrame, invoices: DataFrame, edits: int = 2) -> DataFrame:
     """For each product that is declared but not invoiced, the undeclared one probably meant."""
     lines = derive(_both_sides(filled, invoices, *LINE_KEY), product_no=normalize_product("product_no"))

@@ -5,7 +5,7 @@ from datetime import date
 from decimal import Decimal
 
 Sql = str
-Value = str | int | Decimal | date | None
+Value = str | int | float | Decimal | date | None
 
 
 def literal(value: Value) -> Sql:

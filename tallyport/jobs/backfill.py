@@ -5,7 +5,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tallyport.concurrency import run_together
 from tallyport.functions.dates import month_start
 from tallyport.functions.sql import one_of
 from tallyport.operators.frames import derive
@@ -19,7 +18,7 @@ from tallyport.plans.period import declared_months
 from tallyport.plans.scorecards import scorecard
 from tallyport.profiles import PROFILES, in_countries
 from tallyport.sources.tables import Tables
-from tallyport.storage.scratch import materialize
+from tallyport.storage.scratch import materialize, materialize_all
 from tallyport.storage.store import Store
 
 _SCOPE = ["month_start"]
@@ -39,13 +38,7 @@ def backfill_scorecards(tables: Tables, store: Store, months: Sequence[date] | N
 
     clean = clean_lines(filled_lines(tables["declarations"], *AUDITED_COLUMNS, first_row=first_row))
     dated = derive(clean, month_start=month_start("entry_date")).where(one_of("month_start", months))
-    declared, masters = run_together(
-        tables.spark,
-        [
-            lambda: materialize(map_origin(dated, tables["origin_map"])),
-            lambda: materialize(raw.master_codes),
-        ],
-    )
+    declared, masters = materialize_all(map_origin(dated, tables["origin_map"]), raw.master_codes)
     invoiced = materialize(classify(raw.invoiced_for(declared, _SCOPE), masters))
     pairs = align_lines(declared.where(in_countries()), invoiced, _SCOPE)
     lines = line_report(pairs, tables["tariffs"], raw.special_tariffs, PROFILES, _SCOPE)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from tallyport.concurrency import run_together
 from tallyport.functions.sql import case, literal, one_of
 from tallyport.functions.verdicts import DIFFERENT
 from tallyport.operators.frames import derive, project, stack, summarize, values
@@ -15,7 +14,7 @@ from tallyport.plans.monthly import MonthlyAudit
 from tallyport.plans.pairs import ENTRY_KEY, INVOICE_KEY, align_lines
 from tallyport.profiles import PROFILES, in_countries
 from tallyport.sources.tables import Tables
-from tallyport.storage.scratch import materialize
+from tallyport.storage.scratch import materialize, materialize_all
 from tallyport.storage.store import Store
 
 
@@ -42,13 +41,7 @@ def apply_export(tables: Tables, store: Store, source_file: str) -> None:
     from_file = f"source_file = {literal(source_file)}"
     export = clean_lines(filled_lines(tables["declarations"].where(from_file), *AUDITED_COLUMNS))
     in_period = export.where(audit.period.covers("entry_date"))
-    arrived, masters = run_together(
-        tables.spark,
-        [
-            lambda: materialize(map_origin(in_period, tables["origin_map"])),
-            lambda: materialize(audit.master_codes),
-        ],
-    )
+    arrived, masters = materialize_all(map_origin(in_period, tables["origin_map"]), audit.master_codes)
     stored = store.read("declared")
     declared = stack(stored.where(f"NOT {from_file}"), arrived)
     entries = materialize(_affected_entries(declared, stack(stored.where(from_file), arrived)))
@@ -83,13 +76,7 @@ def _audit_entries(
         marked = attach(lines, derive(invoices, needed="true"), INVOICE_KEY)
         return marked.where(f"needed OR {whole_country}").drop("needed")
 
-    sides = run_together(
-        audit.tables.spark,
-        [
-            lambda: materialize(needed(declared)),
-            lambda: materialize(classify(needed(audit.invoiced_for(declared)), masters)),
-        ],
-    )
+    sides = materialize_all(needed(declared), classify(needed(audit.invoiced_for(declared)), masters))
     lines = line_report(align_lines(*sides), audit.tables["tariffs"], audit.special_tariffs, PROFILES)
     return attach(lines, entries, ENTRY_KEY, "semi", nulls_match=True)
 

@@ -1,14 +1,14 @@
 """The days that an invoice usually takes to be declared, judged from the invoice alone.
 
-The model is a sum of effects: the country, where the goods come from, and the weekday on which they
-would then reach customs. Each is the median of what the earlier ones left unexplained, which
-minimises the absolute error and ignores the few invoices that are months late.
+The model adds three effects to the overall median: the country, where the goods come from, and the
+weekday on which they would then reach customs. Each is the median of what the earlier ones left
+unexplained, which minimises the absolute error and ignores the few invoices that are months late.
 """
 
 from pyspark.sql import DataFrame
 
 from tallyport.analysis.invoices import FIRST_INVOICE_DAY
-from tallyport.functions.sql import present
+from tallyport.functions.sql import Sql, literal, present
 from tallyport.operators.frames import derive, project, summarize
 from tallyport.operators.joins import attach
 from tallyport.plans.pairs import INVOICE_KEY
@@ -19,7 +19,6 @@ _TRAITS = ("country", "main_origin", "weekday")
 
 # Each effect in turn: the level that it depends on, and the invoices that a level needs to count.
 _EFFECTS = {
-    "overall": ("'all'", 1),
     "country": ("country", 1),
     "origin": ("main_origin", 5),
     "arrival": ("string(pmod(weekday + int(floor(predicted_days)), 7))", 30),
@@ -51,30 +50,31 @@ def describe_invoices(invoiced: DataFrame, declared: DataFrame) -> DataFrame:
 
 def fit(examples: DataFrame, store: Store) -> None:
     """Learn ``actual_days`` from described invoices, and save the model in ``store``."""
-    counts = summarize(examples, [*_TRAITS, "actual_days"], invoices="count(*)")
-    explained = derive(counts, predicted_days="0D")
+    counts = materialize(summarize(examples, [*_TRAITS, "actual_days"], invoices="count(*)"))
+    overall = counts.selectExpr("percentile(actual_days, 0.5, invoices)").first()[0]
+    explained = derive(counts, predicted_days=f"double({literal(overall)})")
     with store.revise() as revision:
+        revision.notes["overall"] = overall
         for name, (level, needed) in _EFFECTS.items():
-            levelled = materialize(derive(explained, level=level))
-            effects = summarize(
-                levelled,
+            medians = summarize(
+                derive(explained, level=level),
                 ["level"],
                 effect="percentile(actual_days - predicted_days, 0.5, invoices)",
                 support="sum(invoices)",
-            ).where(f"support >= {needed}")
+            )
+            effects = materialize(medians.where(f"support >= {needed}"))
             revision.replace(name, effects)
-            explained = _add_effect(levelled, effects, name)
+            explained = _add_effect(explained, level, effects)
 
 
 def predict(invoices: DataFrame, store: Store) -> DataFrame:
     """Add ``predicted_days``, which is null only if the saved model had nothing to learn from."""
-    predicted = derive(invoices, predicted_days="0D")
+    predicted = derive(invoices, predicted_days=f"double({literal(store.notes['overall'])})")
     for name, (level, _) in _EFFECTS.items():
-        predicted = _add_effect(derive(predicted, level=level), store.read(name), name)
+        predicted = _add_effect(predicted, level, store.read(name))
     return predicted
 
 
-def _add_effect(levelled: DataFrame, effects: DataFrame, name: str) -> DataFrame:
-    effect = "effect" if name == "overall" else "coalesce(effect, 0D)"
-    joined = attach(levelled, project(effects, "level", "effect"), ["level"])
-    return derive(joined, predicted_days=f"predicted_days + {effect}").drop("level", "effect")
+def _add_effect(rows: DataFrame, level: Sql, effects: DataFrame) -> DataFrame:
+    joined = attach(derive(rows, level=level), project(effects, "level", "effect"), ["level"])
+    return derive(joined, predicted_days="predicted_days + coalesce(effect, 0D)").drop("level", "effect")

@@ -1,4 +1,4 @@
-"""Joining per-key facts back to the rows they describe."""
+"""Joins in the forms that let Spark split a hot key over many tasks."""
 
 from collections.abc import Sequence
 
@@ -16,7 +16,7 @@ def attach(
     *,
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Join ``facts`` to ``rows`` on ``keys`` in a way that lets Spark split a hot key.
+    """Join ``facts``, of which a key has few, to ``rows``, of which it may have very many.
 
     This takes the place of a window over the key, which would put all of a key's rows in one task.
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and an
@@ -30,3 +30,13 @@ def attach(
     same_key = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
     joined = rows.join(facts.withColumnsRenamed(aliases), F.expr(same_key), how)
     return joined if how in ("semi", "anti") else joined.drop(*aliases.values())
+
+
+def fan_out(rows: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join ``details`` to ``rows`` when a key may have very many of either.
+
+    Spark cannot split the right side of an outer join, so matches come from an inner join and the
+    other rows from an anti join. ``details`` is read twice.
+    """
+    unmatched = attach(rows, details.select(*keys).distinct(), keys, "anti")
+    return attach(rows, details, keys, "inner").unionByName(unmatched, allowMissingColumns=True)

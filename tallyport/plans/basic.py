@@ -9,7 +9,7 @@ from tallyport.functions.sql import literal
 from tallyport.functions.text import before_last, empty_to_null, normalize_currency
 from tallyport.functions.verdicts import same_and_present
 from tallyport.operators.frames import derive, project
-from tallyport.operators.joins import attach
+from tallyport.operators.joins import attach, fan_out
 from tallyport.plans.declarations import STAGED_COLUMNS, fill_headers, parse_values
 from tallyport.plans.line_report import check_columns
 from tallyport.plans.lookups import map_origin
@@ -22,8 +22,9 @@ from tallyport.plans.pairs import (
     NUMBER_PAIRS,
     TEXT_PAIRS,
 )
-from tallyport.plans.pricing import attach_rates, expected_taxes, normalize_codes
+from tallyport.plans.pricing import AT_TARIFF_RATES, attach_rates, compute_taxes, normalize_codes
 from tallyport.profiles import BASIC_PROFILES, FIELD_CHECKS, Profiles, declared_country, in_countries
+from tallyport.storage.scratch import materialize
 
 PLACES = 2
 
@@ -52,12 +53,9 @@ def match_lines(
         product_no=before_last("product_no", "#"),
         quantity=to_number("quantity"),
     )
+    declared = materialize(project(declared, *LINE_KEY, "entry_no", **DECLARED_SIDE))
     cleared = attach(invoiced, project(declared, *INVOICE_KEY).distinct(), INVOICE_KEY, "semi")
-    matched = attach(
-        project(cleared, *LINE_KEY, "invoice_date", **INVOICE_SIDE),
-        project(declared, *LINE_KEY, "entry_no", **DECLARED_SIDE),
-        LINE_KEY,
-    )
+    matched = fan_out(project(cleared, *LINE_KEY, "invoice_date", **INVOICE_SIDE), declared, LINE_KEY)
     return project(matched, *_ROW_IDS, *_HEAD, *TEXT_PAIRS, *NUMBER_PAIRS, *DECLARED_CHARGES)
 
 
@@ -72,7 +70,7 @@ def basic_report(
         **{column: empty_to_null(column) for column in optional},
     )
     rated = normalize_codes(attach_rates(cleaned, tariffs, None, profiles), profiles)
-    taxed = expected_taxes(rated, profiles, places=PLACES)
+    taxed = compute_taxes(rated, profiles, AT_TARIFF_RATES, "duty_gts", "vat_gts", PLACES)
     numbers = [column for column, kind in taxed.dtypes if kind.startswith("decimal")]
     rounded = derive(taxed, **{column: round_amount(column, PLACES) for column in numbers})
 

@@ -8,7 +8,7 @@ from tallyport.functions.sql import Sql
 from tallyport.functions.text import unchanged
 from tallyport.functions.verdicts import Rule
 from tallyport.operators.frames import project
-from tallyport.plans.pairs import LINE_KEY
+from tallyport.plans.pairs import PAIR_KEY
 from tallyport.profiles import CLASS_CHECK, FIELD_CHECKS, PROFILES, CountryProfile, by_country
 
 
@@ -21,7 +21,7 @@ def grade_pairs(
         for check in FIELD_CHECKS
         if check.name in fields
     }
-    return project(pairs, *LINE_KEY, "occurrence", **graded)
+    return project(pairs, *PAIR_KEY, **graded)
 
 
 def grade_classification(invoiced: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallyport.functions.numbers import safe_ratio
+from tallyport.functions.sql import present
 from tallyport.operators.frames import derive, project, stack, summarize
 from tallyport.operators.joins import attach
 from tallyport.operators.windows import over
@@ -40,6 +41,20 @@ def origin_shares(pairs: DataFrame, entry: Sequence[str]) -> DataFrame:
     )
 
 
+def dominant_origins(pairs: DataFrame, entry: Sequence[str]) -> DataFrame:
+    """The entries that have a dominant origin, with the ``winner``: of several, the greatest code.
+
+    The winner is a struct of origin and share, since a blank origin can win too.
+    """
+    dominant = origin_shares(pairs, entry).where("dominant")
+    return summarize(dominant, entry, winner="max(struct(origin, share))")
+
+
+def declared_totals(pairs: DataFrame, invoice: Sequence[str]) -> DataFrame:
+    """The sum of the rounded shares of its total that the lines of each ``invoice`` declare."""
+    return summarize(pairs, invoice, total_inv_amt_cusres="sum(bround(total_inv_amt_cusres, 1))")
+
+
 def end_users_per_entry(pairs: DataFrame, entry: Sequence[str]) -> DataFrame:
     """How many different end users each ``entry`` has; a missing one counts too."""
     return summarize(project(pairs, *entry, "end_user").distinct(), entry, end_user_count="count(*)")
@@ -57,16 +72,13 @@ def add_entry_values(pairs: DataFrame, profiles: Profiles, scope: Sequence[str]
     if not by_majority:
         return attach(lines, facts, entry, nulls_match=True)
 
-    shares = origin_shares(pairs.where(in_countries(by_majority)), entry)
-    winners = project(shares.where("dominant"), *entry, _winner="struct(origin)")
-    facts = summarize(
-        stack(facts, winners), entry, end_user_count="max(end_user_count)", _winner="max(_winner)"
-    )
-    replaced = "_winner IS NOT NULL AND line_amount_gts IS NOT NULL"
+    winners = dominant_origins(pairs.where(in_countries(by_majority)), entry)
+    facts = summarize(stack(facts, winners), entry, end_user_count="max(end_user_count)", winner="max(winner)")
+    replaced = present("winner", "line_amount_gts")
     return derive(
         attach(lines, facts, entry, nulls_match=True),
-        country_origin_gts=f"if({replaced}, _winner.origin, country_origin_gts)",
-    ).drop("_winner")
+        country_origin_gts=f"if({replaced}, winner.origin, country_origin_gts)",
+    ).drop("winner")
 
 
 def sum_declared_totals(pairs: DataFrame, profiles: Profiles, scope: Sequence[str] = ()) -> DataFrame:
@@ -77,8 +89,7 @@ def sum_declared_totals(pairs: DataFrame, profiles: Profiles, scope: Sequence[st
 
     invoice = [*scope, "country", "invoice_number_cusres"]
     shares = pairs.where(in_countries(splitting))
-    totals = summarize(shares, invoice, total_inv_amt_cusres="sum(total_inv_amt_cusres)")
-    totalled = attach(shares.drop("total_inv_amt_cusres"), totals, invoice)
+    totalled = attach(shares.drop("total_inv_amt_cusres"), declared_totals(shares, invoice), invoice)
     if len(splitting) == len(profiles):
         return totalled
     return pairs.where(f"NOT {in_countries(splitting)}").unionByName(totalled)

@@ -12,6 +12,7 @@ from tallyport.operators.frames import project
 INVOICE_KEY = ["country", "invoice_no"]
 ENTRY_KEY = ["country", "entry_no"]
 LINE_KEY = [*INVOICE_KEY, "product_no"]
+PAIR_KEY = [*LINE_KEY, "occurrence"]
 
 # The fields that both sides have: their name in reports, and the column they come from.
 _SHARED_TEXT = {

@@ -17,6 +17,12 @@ COPIED_AMOUNTS = """
     vat_cusres unit_price_gts unit_price_cusres fee
 """.split()
 
+AT_TARIFF_RATES = TaxInputs("line_amount_gts", "fee", "fx", "duty_rate_gts", "vat_rate_gts")
+AT_LEVIED_RATES = AT_TARIFF_RATES._replace(
+    duty_rate="if(overridden, override.duty_rate, duty_rate_gts)",
+    vat_rate="if(overridden, override.vat_rate, vat_rate_gts)",
+)
+
 
 def price_pairs(
     pairs: DataFrame, tariffs: DataFrame, special_tariffs: DataFrame | None, profiles: Profiles
@@ -26,14 +32,9 @@ def price_pairs(
     ``special_tariffs`` may be None if none of ``profiles`` has special codes.
     """
     coded = normalize_codes(attach_rates(pairs, tariffs, special_tariffs, profiles), profiles)
-    overridden = attach_rate_overrides(coded, tariffs, profiles)
-    taxed = expected_taxes(
-        overridden,
-        profiles,
-        duty_rate="if(_overridden, _override.duty_rate, duty_rate_gts)",
-        vat_rate="if(_overridden, _override.vat_rate, vat_rate_gts)",
-    )
-    return round_amounts(exempt_from_vat(taxed.drop("_overridden", "_override"), profiles), profiles)
+    levied = attach_rate_overrides(coded, tariffs, profiles)
+    taxed = compute_taxes(levied, profiles, AT_LEVIED_RATES, "duty_gts", "vat_gts")
+    return round_amounts(exempt_from_vat(taxed, profiles), profiles)
 
 
 def attach_rates(
@@ -81,34 +82,22 @@ def normalize_codes(pairs: DataFrame, profiles: Profiles) -> DataFrame:
 
 
 def attach_rate_overrides(pairs: DataFrame, tariffs: DataFrame, profiles: Profiles) -> DataFrame:
-    """Mark the pairs that are taxed at the declared code's rates, and add its lowest rates.
+    """Mark as ``overridden`` the pairs taxed at the declared code's lowest rates, the ``override``.
 
     The reported rate columns keep showing the invoiced code's rates.
     """
     codes = {declared for profile in profiles for _, declared in profile.rate_overrides}
     if not codes:
         none = f"cast(NULL AS struct<duty_rate: {RATE}, vat_rate: {RATE}>)"
-        return derive(pairs, _overridden="false", _override=none)
+        return derive(pairs, overridden="false", override=none)
 
     usable = usable_tariffs(tariffs.where(in_countries(profiles)), profiles)
     listed = usable.where(one_of("hts", sorted(codes)))
-    lowest = summarize(listed, TARIFF_KEY, _override="min(struct(duty_rate, vat_rate))")
+    lowest = summarize(listed, TARIFF_KEY, override="min(struct(duty_rate, vat_rate))")
     applies = by_country(profiles, lambda p: is_pair("hts_gts", "hts_cusres", p.rate_overrides))
     # At most one row per country and listed code, however large the tariff is.
     overrides = lowest.withColumnRenamed("hts", "hts_cusres").hint("broadcast")
-    return attach(derive(pairs, _overridden=applies), overrides, ["country", "hts_cusres"])
-
-
-def expected_taxes(
-    pairs: DataFrame,
-    profiles: Profiles,
-    duty_rate: Sql = "duty_rate_gts",
-    vat_rate: Sql = "vat_rate_gts",
-    places: int = 1,
-) -> DataFrame:
-    """Add ``duty_gts`` and ``vat_gts``, computed from unrounded values and then rounded."""
-    line = TaxInputs("line_amount_gts", "fee", "fx", duty_rate, vat_rate)
-    return compute_taxes(pairs, profiles, line, "duty_gts", "vat_gts", places)
+    return attach(derive(pairs, overridden=applies), overrides, ["country", "hts_cusres"])
 
 
 def compute_taxes(
@@ -132,17 +121,18 @@ def compute_taxes(
     return project(terms, *lines.columns, **taxes)
 
 
-def exempt_from_vat(pairs: DataFrame, profiles: Profiles) -> DataFrame:
-    """Set VAT and its rate to 0 on exempt goods. An unknown price counts as a low one."""
+def is_exempt_from_vat(profile: CountryProfile) -> Sql:
+    """Whether a pair of this country pays no VAT. An unknown price counts as a low one."""
+    if profile.vat_exemption is None:
+        return "false"
+    price = "coalesce(bround(unit_price_gts, 1) * bround(fx, 1), 0)"
+    listed = one_of("hts_gts", profile.vat_exemption.codes)
+    return f"({listed} AND {price} < {profile.vat_exemption.limit})"
 
-    def is_exempt(profile: CountryProfile) -> Sql:
-        if profile.vat_exemption is None:
-            return "false"
-        price = "coalesce(bround(unit_price_gts, 1) * bround(fx, 1), 0)"
-        listed = one_of("hts_gts", profile.vat_exemption.codes)
-        return f"({listed} AND {price} < {profile.vat_exemption.limit})"
 
-    exempt = by_country(profiles, is_exempt)
+def exempt_from_vat(pairs: DataFrame, profiles: Profiles) -> DataFrame:
+    """Set VAT and its rate to 0 on exempt goods."""
+    exempt = by_country(profiles, is_exempt_from_vat)
     return derive(
         pairs,
         vat_gts=f"if({exempt}, 0BD, vat_gts)",

@@ -7,10 +7,11 @@ from tallyport.functions.sql import one_of
 from tallyport.functions.text import normalize_delivery_id, strip_leading_zeros
 from tallyport.functions.verdicts import shipment_status
 from tallyport.operators.frames import derive, project
-from tallyport.operators.joins import attach
+from tallyport.operators.joins import fan_out
 from tallyport.plans.pairs import INVOICE_KEY
 from tallyport.plans.period import Period
 from tallyport.profiles import PROFILES, Profiles, country_from_name, in_countries
+from tallyport.storage.scratch import materialize_all
 
 DELIVERY_KEY = ["country", "delivery_id"]
 
@@ -71,16 +72,24 @@ def shipment_report(
     received = receipts.where(
         f"{in_countries(profiles)} AND {DELIVERED_BY_SELLER} AND {period.covers_time('received_at')}"
     )
-    deliveries = project(invoiced.where(in_countries(profiles)), *DELIVERY_KEY, "invoice_no")
+    deliveries = project(
+        invoiced.where(in_countries(profiles)), *DELIVERY_KEY, "invoice_no", delivery_id_gts="delivery_id"
+    )
     headers = project(
-        declared.where(in_countries(profiles)), *INVOICE_KEY, "entry_date", bill="airway_bill"
+        declared.where(in_countries(profiles)),
+        *INVOICE_KEY,
+        "entry_date",
+        bill="airway_bill",
+        declared_no="invoice_no",
+    )
+    with_invoice, headers = materialize_all(
+        fan_out(received, deliveries.distinct(), DELIVERY_KEY), headers.distinct()
     )
-    with_invoice = attach(received, derive(deliveries.distinct(), invoiced="true"), DELIVERY_KEY)
-    traced = attach(with_invoice, derive(headers.distinct(), declared_no="invoice_no"), INVOICE_KEY)
+    traced = fan_out(with_invoice, headers, INVOICE_KEY)
     return project(
         traced,
         *("country", "airway_bill", "delivery_id", "received_at", "incoterm"),
-        delivery_id_gts="if(invoiced, delivery_id, NULL)",
+        delivery_id_gts="delivery_id_gts",
         invoice_number_gts="invoice_no",
         airway_bill_cusres=strip_leading_zeros("bill"),
         invoice_number_cusres="declared_no",

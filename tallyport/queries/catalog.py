@@ -14,6 +14,7 @@ from tallyport.queries import (
     lookups,
     models,
     pairs,
+    rules,
     sources,
     staging,
     streams,
@@ -23,8 +24,8 @@ from tallyport.queries import (
 Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (
-    *(sources, staging, audit, pairs, findings, declarations, invoices, lookups, logistics),
-    *(updates, streams, models),
+    *(sources, staging, audit, rules, pairs, findings),
+    *(declarations, invoices, lookups, logistics, updates, streams, models),
 )
 
 QUERIES: dict[str, Query] = {

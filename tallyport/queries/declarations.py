@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyport.analysis import end_users, entries, outliers, volumes
+from tallyport.analysis import classification, end_users, entries, outliers, volumes
 from tallyport.plans.declarations import dated_lines, parse_values
 from tallyport.plans.pairs import ENTRY_KEY
 from tallyport.queries.wiring import DEFAULT_AS_OF, open_audit
@@ -54,6 +54,18 @@ def declared_tax_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.check_declared_taxes(open_audit(spark, data_dir).declared(*columns))
 
 
+def reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how late each broker reports its entries, and how many miss their month."""
+    declared = open_audit(spark, data_dir).declared(*ENTRY_KEY, "vendor_code", "recorded_date")
+    return entries.reporting_delays(declared)
+
+
+def inconsistent_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the products that are declared under several tariff codes in one country."""
+    declared = open_audit(spark, data_dir).declared("country", "product_no", "hts")
+    return classification.inconsistent_codes(declared)
+
+
 def review_sample(spark: SparkSession, data_dir: str, seed: str = "review", size: int = 50) -> DataFrame:
     """Draw a repeatable random sample of each country's entries in the period."""
     declared = open_audit(spark, data_dir).declared_in_period(*ENTRY_KEY)

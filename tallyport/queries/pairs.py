@@ -15,9 +15,9 @@ from tallyport.storage.scratch import materialize
 _PRICES = ("line_amount", "unit_price")
 
 
-def _period_lines(audit: MonthlyAudit) -> tuple[DataFrame, DataFrame]:
+def _period_lines(audit: MonthlyAudit, *columns: str) -> tuple[DataFrame, DataFrame]:
     """The period's declared and invoiced lines, each once, without any lookup."""
-    declared = materialize(audit.declared_in_period(*LINE_KEY, "line_amount"))
+    declared = materialize(audit.declared_in_period(*LINE_KEY, "line_amount", *columns))
     return declared.where(in_countries()), audit.invoiced_for(declared)
 
 
@@ -77,6 +77,11 @@ def best_match_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.pair_by_closest_amount(*_period_lines(open_audit(spark, data_dir)))
 
 
+def regrouped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the period's products whose lines were divided or merged but agree in total."""
+    return matching.regrouped_lines(*_period_lines(open_audit(spark, data_dir), "quantity"))
+
+
 def key_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the invoice and product keys that repeat on either side."""
     audit = open_audit(spark, data_dir)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyport.jobs import intake
 from tallyport.queries.wiring import open_store
 from tallyport.sources.tables import Tables
+from tallyport.sources.workbooks import copied_files
 
 
 def read_workbooks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -21,6 +22,11 @@ def read_declaration_export(
     return intake.load_exports(files, open_store(spark, target))
 
 
+def duplicate_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find export workbooks that arrived again under another name, and so would count twice."""
+    return copied_files(Tables(spark, data_dir)["declaration_workbooks"])
+
+
 def read_tariffs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Read duty and VAT rates from the country sheets of the tariff workbooks."""
     store = open_store(spark, target)

@@ -7,8 +7,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyport.operators.frames import project
+from tallyport.operators.frames import project, summarize
+from tallyport.operators.joins import attach
 from tallyport.sources import xlsx
+from tallyport.storage.scratch import materialize
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -76,3 +78,10 @@ def cells(sheet_rows: DataFrame) -> DataFrame:
 def unreadable_files(sheet_rows: DataFrame) -> DataFrame:
     """The files that could not be decoded, with the reason."""
     return project(sheet_rows.where("error IS NOT NULL"), "file_name", "error")
+
+
+def copied_files(workbooks: DataFrame) -> DataFrame:
+    """The files whose bytes equal those of an earlier one, each with that ``original_file``."""
+    files = materialize(project(workbooks, "file_name", "modified_at", digest="sha2(content, 256)"))
+    first = summarize(files, ["digest"], original_file="min(struct(modified_at, file_name)).file_name")
+    return attach(files, first, ["digest"]).where("file_name != original_file").drop("digest")

@@ -3,9 +3,12 @@
 import re
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyport.concurrency import run_together
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder.
@@ -28,6 +31,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialise independent ``frames`` side by side."""
+    spark = frames[0].sparkSession
+    checkpoint_folder(spark)
+    return run_together(spark, [partial(materialize, frame) for frame in frames])
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new shared location for the output of a job whose caller names none."""
     return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
