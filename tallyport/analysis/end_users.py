@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 
 from tallyport.functions.sql import Sql, literal, present, substitute
 from tallyport.operators.components import lowest_connected
-from tallyport.operators.frames import derive, project, summarize
+from tallyport.operators.frames import derive, project, stack, summarize
 from tallyport.operators.fuzzy import near_pairs
 from tallyport.operators.joins import attach
 from tallyport.plans.pairs import ENTRY_KEY
 from tallyport.storage.scratch import materialize
 
-# Below this length, one changed letter is more likely another firm than a slip.
+# Below this length, a difference of one letter is more likely another firm than a slip.
 _SHORTEST_WITH_TYPOS = 8
 
 _LATIN_LETTERS = map(chr, range(0xC0, 0x250))
@@ -30,22 +30,19 @@ def name_key(name: Sql) -> Sql:
 def resolve_firms(filled: DataFrame) -> DataFrame:
     """One row per spelling of ``end_user``, with its firm and the firm's commonest spelling.
 
-    Spellings that differ only in case, accents, spacing or punctuation are one firm. So are names
-    one letter apart that were declared with the same street address and hold the same digits; the
-    address keeps different firms with similar names apart.
+    Spellings that differ only in case, accents, spacing or punctuation are one firm. So are longer
+    names that differ by a dropped letter other than the last, which may tell legal forms apart. Any
+    other slip of one letter counts only at the same street address, since it may be another firm.
     """
     uses = summarize(filled.where(present("end_user")), ["end_user", "end_user_2"], lines="count(*)")
     key = f"coalesce(nullif({name_key('end_user')}, ''), end_user)"
     uses = materialize(derive(uses, key=key, address=name_key("end_user_2")))
 
-    located = project(
-        uses.where(f"address != '' AND length(key) >= {_SHORTEST_WITH_TYPOS}"),
-        "address",
-        "key",
-        digits=substitute("key", r"\D"),
-    ).distinct()
-    others = located.withColumnRenamed("key", "other")
-    slips = near_pairs(located, others, ["address", "digits"], "key", "other", edits=1)
+    names = derive(uses.where(f"length(key) >= {_SHORTEST_WITH_TYPOS}"), digits=substitute("key", r"\D"))
+    slips = stack(
+        _one_letter_apart(names, "digits").where("length(key) > length(other) AND NOT startswith(key, other)"),
+        _one_letter_apart(names.where("address != ''"), "digits", "address"),
+    )
     roots = project(lowest_connected(slips, "key", "other"), "root", key="node")
 
     spellings = summarize(
@@ -63,6 +60,11 @@ def resolve_firms(filled: DataFrame) -> DataFrame:
     return attach(spellings, firms, ["firm_id"], "inner")
 
 
+def _one_letter_apart(names: DataFrame, *alike: str) -> DataFrame:
+    keys = project(names, *alike, "key").distinct()
+    return near_pairs(keys, keys.withColumnRenamed("key", "other"), alike, "key", "other", edits=1)
+
+
 def firms_per_entry(filled: DataFrame, firms: DataFrame) -> DataFrame:
     """Each entry's end users counted by text, as the line report does, and by firm."""
     spellings = project(filled.where(present(*ENTRY_KEY)), *ENTRY_KEY, "end_user").distinct()

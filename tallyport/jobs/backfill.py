@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tallyport.functions.dates import month_start
 from tallyport.functions.sql import one_of
 from tallyport.operators.frames import derive
-from tallyport.plans.declarations import AUDITED_COLUMNS, clean_lines, filled_lines
+from tallyport.plans.declarations import AUDITED_COLUMNS, clean_lines
 from tallyport.plans.invoices import classify
 from tallyport.plans.line_report import broker_view, line_report
 from tallyport.plans.lookups import map_origin
@@ -36,7 +36,7 @@ def backfill_scorecards(tables: Tables, store: Store, months: Sequence[date] | N
     months = sorted({month.replace(day=1) for month in months})
     first_row = min((period.first_row for period in periods if period.month in months), default=None)
 
-    clean = clean_lines(filled_lines(tables["declarations"], *AUDITED_COLUMNS, first_row=first_row))
+    clean = clean_lines(raw.filled(*AUDITED_COLUMNS, first_row=first_row))
     dated = derive(clean, month_start=month_start("entry_date")).where(one_of("month_start", months))
     declared, masters = materialize_all(map_origin(dated, tables["origin_map"]), raw.master_codes)
     invoiced = materialize(classify(raw.invoiced_for(declared, _SCOPE), masters))

@@ -58,7 +58,9 @@ def _merge(declarations: DataFrame, files: DataFrame, store: Store, revision: Re
     rivals = attach(known, latest, ENTRY_KEY, "semi")
     compared = attach(latest, summarize(rivals, ENTRY_KEY, stored="max(arrival)"), ENTRY_KEY)
     winners = compared.where("stored IS NULL OR arrival > stored")
-    revision.merge("lines", attach(lines, winners, _FILING, "semi"), ENTRY_KEY)
+    # Entry numbers rise with time, so in this order later corrections touch only a few files.
+    current = attach(lines, winners, _FILING, "semi").repartitionByRange(*ENTRY_KEY, "row_id")
+    revision.merge("lines", current, ENTRY_KEY)
 
 
 def current_filings(store: Store) -> DataFrame:

@@ -17,7 +17,12 @@ from tallyport.storage.scratch import materialize
 from tallyport.storage.store import Store
 
 AUDIENCES = ("full", "broker")
-REPORTS = ("lines", "shipments")
+
+# The reports, with the order of the rows in each of their files.
+REPORTS = {"lines": ("entry_no", "declared_row_id"), "shipments": ("received_at", "delivery_id")}
+
+# This much of a stored report makes one published file of roughly 100,000 rows.
+_STORED_BYTES_PER_FILE = 8 << 20
 
 
 def store_audit(audit: MonthlyAudit, store: Store, run_id: str | None = None) -> None:
@@ -34,6 +39,11 @@ def as_spreadsheet(report: DataFrame) -> DataFrame:
     return project(report, **{column: fill_blank(f"string({column})") for column in report.columns})
 
 
+def _in_files(audited: Store, report: str, country: str) -> DataFrame:
+    files = 1 + audited.size(report, [country]) // _STORED_BYTES_PER_FILE
+    return audited.read(report, [country]).coalesce(files).sortWithinPartitions(*REPORTS[report])
+
+
 def publish(audited: Store, published: Store, profiles: Profiles) -> None:
     """Replace the reports, scorecards and digests of the countries in ``profiles``, all at once.
 
@@ -48,7 +58,7 @@ def publish(audited: Store, published: Store, profiles: Profiles) -> None:
 
     with published.revise() as revision:
         for profile in profiles:
-            lines, shipments = (audited.read(report, [profile.code]) for report in REPORTS)
+            lines, shipments = (_in_files(audited, report, profile.code) for report in REPORTS)
             editions = {"full": country_layout(lines, profile), "broker": broker_view(lines)}
             for audience, shown in editions.items():
                 for report, rows in zip(REPORTS, (shown, shipments)):

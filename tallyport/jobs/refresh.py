@@ -83,7 +83,8 @@ def _audit_entries(
 
 def entry_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """For every entry in either edition of the report, whether and how it changed."""
-    content = "unhex(sha2(to_json(struct(*)), 256))"
+    # The hash skips nulls, so it is also told where they are.
+    content = f"xxhash64({', '.join(f'{column}, isnull({column})' for column in after.columns)})"
     rows = stack(
         project(before, *ENTRY_KEY, content=content, is_new="false"),
         project(after, *ENTRY_KEY, content=content, is_new="true", differs=any_verdict([DIFFERENT])),

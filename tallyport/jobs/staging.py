@@ -6,16 +6,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.concurrency import run_together
 from tallyport.functions.sql import literal
 from tallyport.operators.frames import project, stack, summarize
 from tallyport.plans import declarations
-from tallyport.plans.invoices import classify, declared_invoices
+from tallyport.plans.invoices import classify
 from tallyport.plans.monthly import MonthlyAudit
 from tallyport.plans.period import Period
 from tallyport.profiles import PROFILES, Profiles
 from tallyport.sources.tables import Tables
-from tallyport.storage.scratch import materialize
+from tallyport.storage.scratch import materialize_all
 from tallyport.storage.store import Store
 
 log = logging.getLogger(__name__)
@@ -30,27 +29,27 @@ def stage_inputs(tables: Tables, store: Store, run_id: str | None = None) -> Per
     """Replace the four staged tables and the quarantine of undated lines, all at once."""
     tables.require(*STAGING_INPUTS)
     raw = MonthlyAudit(tables)
-    filled, masters, period = run_together(
-        tables.spark,
-        [
-            lambda: materialize(raw.filled(*declarations.STAGED_COLUMNS)),
-            lambda: materialize(raw.master_codes),
-            lambda: raw.period,
-        ],
-    )
-    declared = declarations.stage_declarations(filled, tables["origin_map"], period)
-    in_period = declared.where("in_period")
     with store.revise() as revision:
-        revision.replace("declarations_all", declared)
-        revision.replace("declarations_period", in_period)
         revision.replace("invoices_all", raw.invoiced)
-        revision.replace(
-            "invoices_period", classify(declared_invoices(raw.invoiced, in_period), masters)
-        )
-        revision.replace("rejected_declarations", declarations.undated_lines(filled))
-        revision.notes.update(period=str(period), run_id=run_id)
-    log.info("staged the period %s", period)
-    return period
+        revision.replace("rejected_declarations", _rejected(raw))
+        revision.replace("declarations_all", _staged(raw))
+        in_period = _staged(raw, raw.period.first_row).where("in_period")
+        declared, masters = materialize_all(in_period, raw.master_codes)
+        revision.replace("declarations_period", declared)
+        revision.replace("invoices_period", classify(raw.invoiced_for(declared), masters))
+        revision.notes.update(period=str(raw.period), run_id=run_id)
+    log.info("staged the period %s", raw.period)
+    return raw.period
+
+
+def _staged(raw: MonthlyAudit, first_row: int | None = None) -> DataFrame:
+    filled = raw.filled(*declarations.STAGED_COLUMNS, first_row=first_row)
+    return declarations.stage_declarations(filled, raw.tables["origin_map"], raw.period)
+
+
+def _rejected(raw: MonthlyAudit) -> DataFrame:
+    """Where the undated lines are. Filling three columns again is cheaper than keeping all filled."""
+    return declarations.undated_lines(raw.filled("country", "entry_no", "entry_date"))
 
 
 def staged_totals(store: Store) -> DataFrame:
@@ -67,15 +66,12 @@ def staged_totals(store: Store) -> DataFrame:
 
 
 def stage_declarations(tables: Tables, store: Store) -> DataFrame:
-    """Stage the declared lines alone, with the same quarantine."""
+    """The staged declared lines, once those without a date have been quarantined in ``store``."""
     tables.require("declarations", "origin_map")
     raw = MonthlyAudit(tables)
-    filled, period = run_together(
-        tables.spark,
-        [lambda: materialize(raw.filled(*declarations.STAGED_COLUMNS)), lambda: raw.period],
-    )
-    store.replace(rejected_declarations=declarations.undated_lines(filled))
-    return declarations.stage_declarations(filled, tables["origin_map"], period)
+    with store.revise() as revision:
+        revision.replace("rejected_declarations", _rejected(raw))
+        return _staged(raw)
 
 
 def validate_declarations(tables: Tables, store: Store) -> DataFrame:

@@ -1,6 +1,7 @@
 """The chance that a declared line disagrees with its invoice, judged from declarations alone.
 
-A logistic regression weighs the broker's record against warning signs on the line itself.
+A logistic regression weighs warning signs on the line itself against the records of its broker and
+of lines like it.
 """
 
 import uuid
@@ -10,10 +11,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.functions.sql import literal, matches, present
+from tallyport.functions.sql import literal, present, substitute
 from tallyport.functions.text import BLANK
 from tallyport.operators.frames import derive, project, summarize
 from tallyport.operators.joins import attach
+from tallyport.operators.windows import over
 from tallyport.plans.pairs import INVOICE_KEY, LINE_KEY
 from tallyport.profiles import WITHIN_TEN
 from tallyport.storage.scratch import materialize
@@ -31,14 +33,21 @@ _SIGNS = {
     "fractional_quantity": "quantity != floor(quantity)",
     "amount_slightly_off": "abs(quantity * unit_price - line_amount) >= 0.5",
     "amount_far_off": "abs(quantity * unit_price - line_amount) >= 10",
-    "malformed_currency": f"NOT {matches('currency', '[A-Z]{3}')}",
     "two_currencies": "currency != statistical_value_cu",
     "terms_unlike_invoice": "terms_share <= 0.5",
-    "product_seen_once": "product_lines = 1",
+    "product_repeated": "product_lines > 1",
 }
 
-# A broker's share of faults is drawn towards the overall one as if by this many average lines.
-_PRIOR_LINES = 20
+# The traits whose past share of faults is on record. A product number's shape is like ``A9A``.
+_TRAITS = {
+    "broker": "vendor_code",
+    "terms": "concat_ws('/', incoterm, currency)",
+    "shape": substitute(substitute("product_no", "[A-Z]", "A"), r"\d", "9"),
+}
+_ODDS = [f"{trait}_odds" for trait in _TRAITS]
+
+# A record is drawn towards the overall share as if by this many average lines.
+_PRIOR_LINES = 10
 
 
 def label_lines(declared: DataFrame, invoiced: DataFrame) -> DataFrame:
@@ -64,39 +73,33 @@ def label_lines(declared: DataFrame, invoiced: DataFrame) -> DataFrame:
 
 
 def warning_signs(declared: DataFrame) -> DataFrame:
-    """Add the signs that the model weighs. ``declared`` is read several times."""
+    """Add the signs and traits that the model weighs. ``declared`` is read several times."""
     terms = [*INVOICE_KEY, "incoterm", "currency"]
     variants = summarize(declared, terms, lines="count(*)")
-    sizes = summarize(variants, INVOICE_KEY, whole="sum(lines)")
-    shares = project(attach(variants, sizes, INVOICE_KEY), *terms, terms_share="lines / whole")
-    products = summarize(declared, ["product_no"], product_lines="count(*)")
-    described = attach(attach(declared, shares, terms, nulls_match=True), products, ["product_no"])
+    shares = project(variants, *terms, terms_share=f"lines / sum(lines) {over(INVOICE_KEY)}")
+    repeats = summarize(declared, LINE_KEY, product_lines="count(*)")
+    with_terms = attach(declared, shares.where("terms_share < 1"), terms, nulls_match=True)
+    described = attach(with_terms, repeats.where("product_lines > 1"), LINE_KEY)
     signs = {name: f"coalesce({test}, false)" for name, test in _SIGNS.items()}
-    return project(described, *declared.columns, **signs)
+    return project(described, *declared.columns, **signs, **_TRAITS)
 
 
 def fit(examples: DataFrame, store: Store) -> None:
     """Learn from labelled lines with warning signs, and save the model in ``store``."""
-    counts = materialize(summarize(examples, ["vendor_code", *_SIGNS, "disagrees"], lines="count(*)"))
+    counts = materialize(summarize(examples, [*_TRAITS, *_SIGNS, "disagrees"], lines="count(*)"))
     faults = "coalesce(sum(if(disagrees, lines, 0)), 0)"
     lines, faulty = counts.selectExpr("coalesce(sum(lines), 0)", faults).first()
     overall = (faulty + 1) / (lines + 2)
     record = f"({faults} + {_PRIOR_LINES * overall}D) / (sum(lines) + {_PRIOR_LINES})"
-    brokers = summarize(counts, ["vendor_code"], record=record)
+    records = {trait: summarize(counts, [trait], record=record) for trait in _TRAITS}
 
     regression = None
     if 0 < faulty < lines:
-        rated = _with_broker_odds(counts, brokers, overall)
-        patterns = ["broker_odds", *_SIGNS, "disagrees"]
-        # The patterns are bounded by the signs and the steps of the odds. In one sorted partition
-        # the optimiser adds them up in the same order every time.
-        table = summarize(rated, patterns, weight="sum(lines)").repartition(1)
-        training = _with_features(derive(table.sortWithinPartitions(*patterns), label="int(disagrees)"))
-        model = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-5).fit(training)
         regression = f"regression/{uuid.uuid4().hex}"
-        model.save(store.folder.locate(regression))
+        _regress(_with_odds(counts, records, overall)).save(store.folder.locate(regression))
     with store.revise() as revision:
-        revision.replace("brokers", brokers)
+        for trait, table in records.items():
+            revision.replace(trait, table)
         revision.notes.update(overall=overall, regression=regression)
 
 
@@ -106,16 +109,33 @@ def predict(lines: DataFrame, store: Store) -> DataFrame:
     if regression is None:
         return derive(lines, risk=f"{overall}D")
     model = LogisticRegressionModel.load(store.folder.locate(regression))
-    scored = model.transform(_with_features(_with_broker_odds(lines, store.read("brokers"), overall)))
+    records = {trait: store.read(trait) for trait in _TRAITS}
+    scored = model.transform(_with_features(_with_odds(lines, records, overall)))
     return scored.select(*lines.columns, vector_to_array("probability")[1].alias("risk"))
 
 
-def _with_broker_odds(rows: DataFrame, brokers: DataFrame, overall: float) -> DataFrame:
+def _regress(counts: DataFrame) -> LogisticRegressionModel:
+    """Fit on one weighted row per pattern of inputs.
+
+    The signs and the steps of the odds bound the number of patterns. In one sorted partition the
+    solver adds them up in the same order every time, which makes a rerun equal to the last bit.
+    """
+    pattern = [*_ODDS, *_SIGNS, "label"]
+    patterns = summarize(derive(counts, label="int(disagrees)"), pattern, weight="sum(lines)")
+    training = materialize(patterns.repartition(1).sortWithinPartitions(*pattern))
+    logistic = LogisticRegression(weightCol="weight", regParam=2e-3, tol=1e-4)
+    return logistic.fit(_with_features(training))
+
+
+def _with_odds(rows: DataFrame, records: dict[str, DataFrame], overall: float) -> DataFrame:
+    """Add each trait's record as log odds, in steps of a tenth."""
     share = f"coalesce(record, {overall}D)"
-    odds = f"round(ln({share} / (1 - {share})), 2)"
-    return derive(attach(rows, brokers, ["vendor_code"]), broker_odds=odds)
+    for trait, table in records.items():
+        odds = {f"{trait}_odds": f"round(ln({share} / (1 - {share})), 1)"}
+        rows = derive(attach(rows, table, [trait]), **odds).drop("record")
+    return rows
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    inputs = ", ".join(f"double({name})" for name in ("broker_odds", *_SIGNS))
+    inputs = ", ".join(f"double({name})" for name in (*_ODDS, *_SIGNS))
     return rows.withColumn("features", array_to_vector(F.expr(f"array({inputs})")))

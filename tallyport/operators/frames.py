@@ -33,6 +33,15 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal the rows of a table with fewer files than there are cores out to all of them.
+
+    This pays before work that costs far more per row than moving the row, such as parsing it.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores) if len(frame.inputFiles()) < cores else frame
+
+
 def values(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[Value]]) -> DataFrame:
     """A small constant table, such as the rows that a report must have even without data."""
     tuples = ", ".join("(" + ", ".join(map(literal, row)) + ")" for row in rows)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from tallyport.functions.sql import Sql
 from tallyport.operators.frames import derive
 
-_LONGEST_BY_DELETION = 32
+# A text is short while its length to the power of the edits stays within this.
+_DELETION_BUDGET = 1024
 
 
 def near_pairs(
@@ -20,11 +21,12 @@ def near_pairs(
     ``edits`` characters. That is too many signatures for long texts; there, one of ``edits + 1``
     segments of the right text must appear untouched, at about its own place, in the left one.
     """
+    longest = int(_DELETION_BUDGET ** (1 / edits))
 
     def signed(rows: DataFrame, text: Sql, slack: int) -> DataFrame:
-        short = f"if(length(_text) <= {_LONGEST_BY_DELETION}, {_deletions('_text', edits)}, array())"
+        short = f"if(length(_text) <= {longest}, {_deletions('_text', edits)}, array())"
         segments = _segments("_text", edits + 1, slack)
-        long = f"if(length(_text) > {_LONGEST_BY_DELETION - edits}, {segments}, array())"
+        long = f"if(length(_text) > {longest - edits}, {segments}, array())"
         signatures = f"explode(concat({short}, {long}))"
         return derive(derive(rows, _text=text), _signature=signatures).drop("_text")
 

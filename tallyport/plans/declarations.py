@@ -34,7 +34,7 @@ def fill_headers(
 def filled_lines(declarations: DataFrame, *columns: str, first_row: int | None = None) -> DataFrame:
     """The raw ``columns`` of the lines, with headers filled down and the country as its code."""
     lines = project(declarations, *dict.fromkeys(("row_id", "source_file", *columns)))
-    filled = fill_headers(lines, [c for c in columns if c in HEADER_COLUMNS], first_row)
+    filled = fill_headers(lines, [c for c in HEADER_COLUMNS if c in columns], first_row)
     return derive(filled, country=declared_country("country")) if "country" in columns else filled
 
 

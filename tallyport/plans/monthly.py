@@ -27,21 +27,17 @@ class MonthlyAudit:
         self.tables = tables
         self.profiles = profiles
 
-    def filled(self, *columns: str) -> DataFrame:
-        """Raw ``columns`` of every declared line, with headers filled down."""
-        return declarations.filled_lines(self.tables["declarations"], *columns)
+    def filled(self, *columns: str, first_row: int | None = None) -> DataFrame:
+        """Raw ``columns`` of the declared lines from ``first_row`` on, with headers filled down."""
+        return declarations.filled_lines(self.tables["declarations"], *columns, first_row=first_row)
 
     def declared(self, *columns: str) -> DataFrame:
         """Clean ``columns`` and the entry date of the dated lines of all countries and dates."""
-        return declarations.clean_lines(self.filled(*dict.fromkeys((*columns, "entry_date"))))
+        return declarations.clean_lines(self.filled(*columns, "entry_date"))
 
     def declared_in_period(self, *columns: str) -> DataFrame:
         """The rows of ``declared`` that lie in the period."""
-        filled = declarations.filled_lines(
-            self.tables["declarations"],
-            *dict.fromkeys((*columns, "entry_date")),
-            first_row=self.period.first_row,
-        )
+        filled = self.filled(*columns, "entry_date", first_row=self.period.first_row)
         return declarations.clean_lines(filled).where(self.period.covers("entry_date"))
 
     def invoiced_for(self, declared: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

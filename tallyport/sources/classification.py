@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tallyport.functions.sql import Sql, case, literal, substitute
 from tallyport.functions.text import empty_to_null, normalize_product, trim_space
-from tallyport.operators.frames import derive, project
+from tallyport.operators.frames import derive, project, spread
 
 _PRODUCT_CELL = 1
 _MASTER_CODE_CELL = 7
@@ -44,7 +44,7 @@ def read_classification(pages: DataFrame) -> DataFrame:
 
     Rows and cells are found by their opening tags alone, since HTML lets a page omit closing ones.
     """
-    rows = project(pages, *_PAGE, f"posexplode({_split(_first_table('html'), _ROW_START)})")
+    rows = project(spread(pages), *_PAGE, f"posexplode({_split(_first_table('html'), _ROW_START)})")
     cells = project(
         rows.where("pos > 1"),
         *_PAGE,

@@ -7,7 +7,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyport.operators.frames import project, summarize
+from tallyport.operators.frames import project, spread, summarize
 from tallyport.operators.joins import attach
 from tallyport.sources import xlsx
 from tallyport.storage.scratch import materialize
@@ -51,13 +51,9 @@ def read_sheets(
     * a file without any such sheet has one row, with an ``error`` if it could not be read.
 
     ``header`` holds the cells of row ``header_row`` on all later rows and on the sheet's own row.
-    The file format bounds the size of a sheet, so files are the unit of parallelism. Decoding costs
-    far more than moving the compressed bytes, so a table of few splits is spread out first.
+    The file format bounds the size of a sheet, so files are the unit of parallelism.
     """
-    files = project(workbooks, "file_name", "modified_at", "content")
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if len(files.inputFiles()) < cores:
-        files = files.repartition(cores)
+    files = spread(project(workbooks, "file_name", "modified_at", "content"))
     decode = partial(xlsx.decode_workbooks, sheets=sheets, header_row=header_row)
     return files.mapInArrow(decode, from_arrow_schema(xlsx.ROW_SCHEMA, prefer_timestamp_ntz=True))
 
@@ -65,9 +61,9 @@ def read_sheets(
 def cells(sheet_rows: DataFrame) -> DataFrame:
     """One row per cell that has a value, with its address."""
     address = ("file_name", "sheet_no", "sheet", "row_no")
-    spread = project(sheet_rows, *address, "posexplode(arrays_zip(cells, is_number))")
+    unpacked = project(sheet_rows, *address, "posexplode(arrays_zip(cells, is_number))")
     return project(
-        spread.where("col.cells IS NOT NULL"),
+        unpacked.where("col.cells IS NOT NULL"),
         *address,
         column_no="pos + 1",
         cell_value="col.cells",

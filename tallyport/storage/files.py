@@ -23,6 +23,10 @@ class Folder:
         """Whether there is a file or folder called ``name``."""
         return self._system.exists(self._path(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in file or folder ``name``."""
+        return self._system.getContentSummary(self._path(name)).getLength()
+
     def children(self, name: str) -> list[str]:
         """The base names of what folder ``name`` holds."""
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(name))]

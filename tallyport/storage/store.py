@@ -65,16 +65,15 @@ class Store:
 
     def read(self, name: str, parts: Sequence[object] | None = None) -> DataFrame:
         """The rows of table ``name``, or only some ``parts`` of a table that is kept in parts."""
-        if name not in self:
-            raise InputError(f"no table has been written at {self.folder.locate(name)}")
-        table = self.tables[name]
-        if parts is not None:
-            table = table._replace(paths=[path for path in table.paths if _in_parts(path, parts)])
-        return self._scan(table)
+        return self._scan(self._select(name, parts))
+
+    def size(self, name: str, parts: Sequence[object] | None = None) -> int:
+        """The stored bytes of what ``read`` would return."""
+        return sum(map(self.folder.size, self._select(name, parts).paths))
 
     def locations(self, name: str) -> list[str]:
         """The folders and files that make up table ``name`` now."""
-        return [self.folder.locate(path) for path in self.tables[name].paths]
+        return [self.folder.locate(path) for path in self._select(name).paths]
 
     def superseded(self) -> list[str]:
         """The folders that no current table uses, for a retention job to delete while none runs."""
@@ -113,6 +112,12 @@ class Store:
         self.tables = {name: _Table(**table) for name, table in manifest.get("tables", {}).items()}
         self.notes: dict[str, Any] = manifest.get("notes", {})
 
+    def _select(self, name: str, parts: Sequence[object] | None = None) -> _Table:
+        if name not in self:
+            raise InputError(f"no table has been written at {self.folder.locate(name)}")
+        table = self.tables[name]
+        return table._replace(paths=[path for path in table.paths if parts is None or _in_parts(path, parts)])
+
     def _scan(self, table: _Table) -> DataFrame:
         if not table.paths:
             return self.spark.createDataFrame([], table.schema).limit(0)

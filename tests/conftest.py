@@ -30,24 +30,14 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def samples() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
 @pytest.fixture(scope="session")
-def small(samples) -> str:
-    return str(samples / "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def medium(samples) -> str:
-    return str(samples / "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def rough(medium, tmp_path_factory) -> str:
-    """The medium sample with more nulls, repeated rows and repeated keys, in shuffled order."""
-    return roughen(medium, tmp_path_factory.mktemp("rough"))
+def rough(sample, tmp_path_factory) -> str:
+    """The sample with more nulls, repeated rows and repeated keys, in shuffled order."""
+    return roughen(sample, tmp_path_factory.mktemp("rough"))
 
 
 @pytest.fixture

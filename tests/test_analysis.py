@@ -74,6 +74,9 @@ def test_spellings_of_one_firm_are_grouped_and_similar_firms_are_not(spark, tmp_
         *[(usual, "Calle Uno 1", usual)] * 2,
         (" COMPAÑÍA  ANDINA SA ", None, usual),
         ("Compania Andna S.A.", "calle uno, 1", usual),
+        ("Compania Amdina S.A.", "CALLE UNO 1", usual),
+        ("Compaía Andina S.A.", "Calle Tres 3", usual),
+        ("Compañía Andina S.A.S.", "Calle Cuatro 4", "Compañía Andina S.A.S."),
         (neighbour, "Calle Dos 2", neighbour),
         *((name, "Calle Uno 1", name) for name in ("Bodega Norte 1", "Bodega Norte 2", "ABC", "ABD", "?", "-")),
     ]
@@ -81,4 +84,4 @@ def test_spellings_of_one_firm_are_grouped_and_similar_firms_are_not(spark, tmp_
     folder = write_tables(tmp_path, declarations=lines)
     firms = declarations.end_user_resolution(spark, folder)
     assert bag(firms, "end_user", "firm_name") == bag({(name, firm) for name, _, firm in uses})
-    assert bag(declarations.firms_per_entry(spark, folder)) == bag([("PE", "E1", 11, 9)])
+    assert bag(declarations.firms_per_entry(spark, folder)) == bag([("PE", "E1", 14, 10)])

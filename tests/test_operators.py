@@ -131,7 +131,7 @@ def edit_distance(a: str, b: str) -> int:
     return costs[-1]
 
 
-@pytest.mark.parametrize("edits", [1, 2])
+@pytest.mark.parametrize("edits", [1, 2, 3])
 def test_near_pairs_are_exactly_those_within_the_distance(spark, edits):
     chance = random.Random(8)
 

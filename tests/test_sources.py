@@ -125,9 +125,9 @@ def test_rates_follow_their_headers(spark, tmp_path, store):
     assert bag(store.read("unusable_sheets")) == bag([("f", "CO", "no header VAT")])
 
 
-def test_the_sample_exports_are_read_as_a_plain_reader_reads_them(spark, medium):
-    files = read_table(medium, "declaration_workbooks")
-    assert bag(sources.read_workbooks(spark, medium)) == bag(
+def test_the_sample_exports_are_read_as_a_plain_reader_reads_them(spark, sample):
+    files = read_table(sample, "declaration_workbooks")
+    assert bag(sources.read_workbooks(spark, sample)) == bag(
         (file["file_name"], sheet_no, sheet, row_no, column_no, *cell)
         for file in files
         for sheet_no, (sheet, rows) in enumerate(plain_sheets(file["content"]).items(), 1)
@@ -135,10 +135,10 @@ def test_the_sample_exports_are_read_as_a_plain_reader_reads_them(spark, medium)
         for column_no, cell in cells.items()
     )
     lines = (line.values() for file in files for line in plain_export_lines(file))
-    assert bag(sources.read_declaration_export(spark, medium)) == bag(lines)
+    assert bag(sources.read_declaration_export(spark, sample)) == bag(lines)
 
 
-def test_the_sample_rates_are_read_as_a_plain_reader_reads_them(spark, medium):
+def test_the_sample_rates_are_read_as_a_plain_reader_reads_them(spark, sample):
     def rate(text):
         try:
             number = Decimal(text).quantize(Decimal("0.000001"), ROUND_HALF_UP)
@@ -147,7 +147,7 @@ def test_the_sample_rates_are_read_as_a_plain_reader_reads_them(spark, medium):
         return number if abs(number) < 10 else None
 
     general, special = [], []
-    for file in read_table(medium, "tariff_workbooks"):
+    for file in read_table(sample, "tariff_workbooks"):
         for sheet, rows in plain_sheets(file["content"]).items():
             header = {name: column for column, (name, _) in rows.pop(1).items()}
             for row_no, cells in rows.items():
@@ -159,8 +159,8 @@ def test_the_sample_rates_are_read_as_a_plain_reader_reads_them(spark, medium):
                     special.append((file["file_name"], row_no, "CL", row["HTS"], row["SHIP_REF"], *rates))
                 elif len(sheet) == 2 and len(row) == len(header):
                     general.append((file["file_name"], file["modified_at"], sheet, row_no, row["HTS"], *rates))
-    assert bag(sources.read_tariffs(spark, medium)) == bag(general)
-    assert bag(sources.read_special_tariffs(spark, medium)) == bag(special)
+    assert bag(sources.read_tariffs(spark, sample)) == bag(general)
+    assert bag(sources.read_special_tariffs(spark, sample)) == bag(special)
 
 
 def test_classification_pages_are_read_despite_untidy_markup(spark, tmp_path, store):

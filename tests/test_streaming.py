@@ -125,15 +125,15 @@ def test_workbooks_are_loaded_from_a_folder_as_they_land(spark, tmp_path):
     assert bag(store.read("rejected_files"), "file_name") == bag([("cut.xlsx",)])
 
 
-def test_the_sample_workbooks_stream_in_whole(spark, medium):
-    assert bag(streams.stream_declaration_intake(spark, medium, batches=3)) == bag(
+def test_the_sample_workbooks_stream_in_whole(spark, sample):
+    assert bag(streams.stream_declaration_intake(spark, sample, batches=3)) == bag(
         (
             *(line[column] for column in ("file_name", "row_no", "country", "entry_no")),
             plain_date(line["entry_date"]),
             *(line[column] for column in ("end_user", "invoice_no", "product_no", "hts")),
             *(plain_number(line[column]) for column in ("quantity", "line_amount", "duty", "vat")),
         )
-        for file in read_table(medium, "declaration_workbooks")
+        for file in read_table(sample, "declaration_workbooks")
         for line in fill_down(plain_export_lines(file))
         if plain_date(line["entry_date"])
     )

@@ -7,7 +7,7 @@ from decimal import ROUND_HALF_EVEN, Decimal
 
 import pytest
 
-from tallyport.jobs import backfill, filings, masters, refresh
+from tallyport.jobs import backfill, filings, masters
 from tallyport.queries import lookups, sources, updates
 from tallyport.sources.tables import Tables
 from tallyport.storage.store import Store
