@@ -10,9 +10,10 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyport.jobs import backfill, cycle, filings, intake, masters, publishing, refresh, staging
+from tallyport.jobs import backfill, cycle, filings, ingest, intake, masters, publishing, refresh, staging
 from tallyport.jobs.cycle import Workspace
 from tallyport.profiles import country_codes, profiles_of
 from tallyport.queries.audit import reconcile_basic
@@ -20,8 +21,8 @@ from tallyport.queries.catalog import QUERIES
 from tallyport.schemas import InputError
 from tallyport.session import build_session
 from tallyport.sources.database import DatabaseTable
+from tallyport.sources.folders import page_folder, stream_workbook_folder, workbook_folder
 from tallyport.sources.tables import Tables
-from tallyport.sources.workbooks import stream_workbook_folder, workbook_folder
 from tallyport.storage.store import Store
 from tallyport.streaming.intake import start_declaration_intake
 from tallyport.streaming.invoices import start_invoice_balance, start_invoice_faults
@@ -51,14 +52,21 @@ def year_and_month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
 
 
+def column_and_header(text: str) -> tuple[str, str]:
+    """The two sides of ``delivery_id=Delivery number``."""
+    column, header = text.split("=", 1)
+    return column, header
+
+
 _ARGUMENTS = {
     "--data": {"required": True, "help": "folder of input tables"},
     "--out": {"required": True, "help": "folder that the job keeps its output in"},
-    "--files": {"required": True, "help": "folder of .xlsx files"},
+    "--files": {"required": True, "help": "folder of the files to read"},
     "--landing": {"required": True, "help": "folder with a subfolder of Parquet files per table"},
     "--countries": {"nargs": "+", "choices": country_codes(), "default": country_codes()},
     "--run-id": {"help": "name of the run to resume; by default a fingerprint of the inputs"},
     "--month": {"required": True, "type": year_and_month, "metavar": "YYYY-MM"},
+    "--period": {"type": year_and_month, "metavar": "YYYY-MM", "help": "by default the latest"},
     "--months": {"nargs": "+", "type": year_and_month, "metavar": "YYYY-MM"},
     "--source-file": {"required": True, "help": "the export that was added to the declarations"},
     "--url": {"required": True, "help": "JDBC address of the seller's database"},
@@ -68,6 +76,9 @@ _ARGUMENTS = {
     "--files-per-batch": {"type": int, "default": 1000},
     "--save": {"help": "new folder to write the whole result to, as Parquet"},
     "--superseded": {"action": "store_true", "help": "list the folders no longer in use instead"},
+    "--sheet": {"default": 1, "help": "name of the sheet; by default the first"},
+    "--headers": {"nargs": "+", "type": column_and_header, "default": [], "metavar": "COLUMN=HEADER"},
+    "input_table": {"choices": list(ingest.SHEET_TABLES)},
     "content": {"choices": list(_LOADERS)},
     "stream": {"choices": list(_STREAMS)},
     "query": {"choices": list(QUERIES), "metavar": "QUERY"},
@@ -84,19 +95,19 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("cycle", "--data", "--out", "--countries", "--run-id")
+@_command("cycle", "--data", "--out", "--countries", "--period", "--run-id")
 def _cycle(spark: SparkSession, args: Namespace) -> DataFrame:
     """Stage, audit and publish; resumes after a stop."""
     workspace, profiles = Workspace(spark, args.out), profiles_of(args.countries)
-    cycle.run_cycle(Tables(spark, args.data), workspace, profiles, args.run_id)
+    cycle.run_cycle(Tables(spark, args.data), workspace, profiles, args.period, args.run_id)
     return cycle.cycle_summary(workspace, profiles).orderBy("country")
 
 
-@_command("stage", "--data", "--out")
+@_command("stage", "--data", "--out", "--period")
 def _stage(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the staged tables."""
     staged = Workspace(spark, args.out).staged
-    staging.stage_inputs(Tables(spark, args.data), staged)
+    staging.stage_inputs(Tables(spark, args.data), staged, args.period)
     return staging.staged_totals(staged).orderBy("staged_table", "country")
 
 
@@ -141,12 +152,37 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return refresh.entry_changes(before, store.read("lines")).groupBy("outcome").count()
 
 
-@_command("snapshot", "--url", "--table", "--properties", "--out")
+@_command("snapshot", "--url", "--table", "--properties", "--data")
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
     """Copy the seller's invoice table from its database."""
     properties = json.loads(args.properties.read_text()) if args.properties else {}
     source = DatabaseTable(args.url, args.table, properties)
-    intake.snapshot_invoices(source, Store(spark, args.out))
+    intake.snapshot_invoices(source, Store(spark, args.data))
+
+
+@_command("ingest-exports", "--files", "--data")
+def _ingest_exports(spark: SparkSession, args: Namespace) -> None:
+    """Append new export workbooks to the declarations."""
+    ingest.ingest_exports(workbook_folder(spark, args.files), Store(spark, args.data))
+
+
+@_command("ingest-rates", "--files", "--data")
+def _ingest_rates(spark: SparkSession, args: Namespace) -> None:
+    """Replace both tariffs by the rates in workbooks."""
+    ingest.ingest_rates(workbook_folder(spark, args.files), Store(spark, args.data))
+
+
+@_command("ingest-pages", "--files", "--data")
+def _ingest_pages(spark: SparkSession, args: Namespace) -> None:
+    """Replace the classification pages by those in a folder per country."""
+    ingest.ingest_pages(page_folder(spark, args.files), Store(spark, args.data))
+
+
+@_command("ingest-sheets", "input_table", "--files", "--data", "--sheet", "--headers")
+def _ingest_sheets(spark: SparkSession, args: Namespace) -> None:
+    """Replace the origin map or a logistics feed by a sheet with a header row."""
+    files, store = workbook_folder(spark, args.files), Store(spark, args.data)
+    ingest.ingest_sheets(args.input_table, files, store, dict(args.headers), args.sheet)
 
 
 @_command("load", "content", "--files", "--out")
@@ -240,7 +276,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tallyport").setLevel(logging.INFO)
     try:
         summary = args.run(SparkSession.getActiveSession() or build_session(), args)
-    except InputError as error:
+    except (InputError, AnalysisException) as error:
+        if isinstance(error, AnalysisException) and error.getCondition() != "PATH_NOT_FOUND":
+            raise
         print(error, file=sys.stderr)
         return 2
     if summary is not None:

@@ -34,9 +34,22 @@ def parse_timestamp(text: Sql) -> Sql:
 
 
 def from_day_serial(numeral: Sql) -> Sql:
-    """The date that a spreadsheet stores as a number of days."""
+    """The date that a spreadsheet stores as a number of days, or as an ISO time."""
     days = f"try_cast(try_cast({numeral} AS double) AS int)"
-    return case((f"{days} BETWEEN {_SERIAL_RANGE}", f"date_add({_SERIAL_EPOCH}, {days})"))
+    return case(
+        (f"{days} BETWEEN {_SERIAL_RANGE}", f"date_add({_SERIAL_EPOCH}, {days})"),
+        (f"{numeral} LIKE '____-__-__%'", f"try_cast({numeral} AS date)"),
+    )
+
+
+def from_time_serial(numeral: Sql) -> Sql:
+    """The same with its time of day, to the second."""
+    days = f"try_cast({numeral} AS double)"
+    moment = f"timestampadd(SECOND, bigint(round({days} * 86400)), cast({_SERIAL_EPOCH} AS timestamp_ntz))"
+    return case(
+        (f"{days} BETWEEN {_SERIAL_RANGE}", moment),
+        (f"{numeral} LIKE '____-__-__%'", f"try_cast(left({numeral}, 19) AS timestamp_ntz)"),
+    )
 
 
 def month_start(day: Sql) -> Sql:

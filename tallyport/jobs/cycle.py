@@ -1,6 +1,7 @@
 """The whole monthly cycle: stage, audit and publish, resuming where an earlier attempt stopped."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,7 +31,7 @@ class Workspace:
 
 
 def run_cycle(
-    tables: Tables, workspace: Workspace, profiles: Profiles = PROFILES, run_id: str | None = None
+    tables: Tables, workspace: Workspace, profiles: Profiles = PROFILES, month: date | None = None, run_id: str | None = None
 ) -> None:
     """Do the steps that run ``run_id`` has not finished yet. A step that fails raises its error.
 
@@ -39,13 +40,13 @@ def run_cycle(
     a call on changed inputs starts afresh. Give a new name to redo a run after changing the rules.
     """
     tables.require(*CYCLE_INPUTS)
-    run_id = run_id or tables.fingerprint(*CYCLE_INPUTS)
+    run_id = run_id or f"{month or 'latest'}-{tables.fingerprint(*CYCLE_INPUTS)}"
 
     def unfinished(store: Store) -> Profiles:
         return [p for p in profiles if store.notes.get(p.code, {}).get("run_id") != run_id]
 
     if workspace.staged.notes.get("run_id") != run_id:
-        stage_inputs(tables, workspace.staged, run_id)
+        stage_inputs(tables, workspace.staged, month, run_id)
     if waiting := unfinished(workspace.audited):
         log.info("auditing %s", ", ".join(country_codes(waiting)))
         store_audit(StagedAudit(workspace.staged, tables, waiting), workspace.audited, run_id)

@@ -63,7 +63,7 @@ def publish(audited: Store, published: Store, profiles: Profiles) -> None:
             for audience, shown in editions.items():
                 for report, rows in zip(REPORTS, (shown, shipments)):
                     name = f"{audience}/{profile.code}/{report}"
-                    revision.replace(name, as_spreadsheet(rows), file_format="csv")
+                    revision.replace_csv(name, as_spreadsheet(rows))
 
         scores = materialize(scorecard(broker_view(audited.read("lines", countries)), profiles))
         notices = digest(scores, Period.parse(periods.pop()))

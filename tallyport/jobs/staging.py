@@ -1,6 +1,7 @@
 """Staging: raw exports, invoices and classification pages become the tables that audits read."""
 
 import logging
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -25,10 +26,10 @@ STAGED_TABLES = ("declarations_all", "declarations_period", "invoices_all", "inv
 _EXPORT_ROWS_PER_FINDINGS_FILE = 1_000_000
 
 
-def stage_inputs(tables: Tables, store: Store, run_id: str | None = None) -> Period:
+def stage_inputs(tables: Tables, store: Store, month: date | None = None, run_id: str | None = None) -> Period:
     """Replace the four staged tables and the quarantine of undated lines, all at once."""
     tables.require(*STAGING_INPUTS)
-    raw = MonthlyAudit(tables)
+    raw = MonthlyAudit(tables, month=month)
     with store.revise() as revision:
         revision.replace("invoices_all", raw.invoiced)
         revision.replace("rejected_declarations", _rejected(raw))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallyport.functions.sql import present
-from tallyport.operators.frames import project, stack, summarize
+from tallyport.operators.frames import derive, project, stack, summarize
 from tallyport.operators.windows import number_rows
 
 
@@ -31,14 +31,16 @@ def pair_by_position(
         row = {side: f"struct({', '.join(fields[side])})"}
         return project(frame.where(present(*keys)), *keys, _is_left=str(side == "_left"), **row)
 
+    # Spark sorts fastest when the first eight bytes of the key decide, so a hash of it goes first.
+    rows = derive(stack(packed(left, "_left"), packed(right, "_right")), _hash=f"xxhash64({', '.join(keys)})")
     numbered = number_rows(
-        stack(packed(left, "_left"), packed(right, "_right")),
-        [*keys, "_is_left"],
+        rows,
+        ["_hash", *keys, "_is_left"],
         [*(f"_left.{c}" for c in left_order), *(f"_right.{c}" for c in right_order)],
         "occurrence",
-        cluster_by=keys,
+        cluster_by=["_hash"],
     )
     paired = summarize(
-        numbered, [*keys, "occurrence"], **{side: f"first({side}, true)" for side in fields}
+        numbered, ["_hash", *keys, "occurrence"], **{side: f"first({side}, true)" for side in fields}
     )
     return project(paired, *keys, "occurrence", "_left.*", "_right.*")

@@ -27,7 +27,7 @@ def forward_fill(
     Rows before position ``start`` hand their values down, but are neither shuffled nor returned.
     """
     size = group_limit(rows.sparkSession)
-    block = [within, "_block"]
+    block = ["_block", within]
     offset = f"({position} - {start or 0})"
     blocks = derive(rows, _block=f"({offset} - pmod({offset}, {size})) DIV {size}")
     carried = {column: f"_carried_{column}" for column in columns}

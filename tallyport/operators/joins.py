@@ -27,7 +27,8 @@ def attach(
     aliases = {key: f"_fact_{key}" for key in keys}
     if not nulls_match:
         facts = facts.where(present(*keys))
-    same_key = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
+    # Keys run from coarse to fine, and a sort is faster with the finest one first.
+    same_key = " AND ".join(f"{key} <=> {aliases[key]}" for key in reversed(keys))
     joined = rows.join(facts.withColumnsRenamed(aliases), F.expr(same_key), how)
     return joined if how in ("semi", "anti") else joined.drop(*aliases.values())
 

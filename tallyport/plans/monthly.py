@@ -1,6 +1,7 @@
 """The steps of the monthly audit, wired to a folder of raw input tables."""
 
 from collections.abc import Sequence
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -18,14 +19,15 @@ from tallyport.storage.scratch import materialize
 
 
 class MonthlyAudit:
-    """The audit of the latest month, straight from raw tables and without writing any output.
+    """The audit of ``month``, by default the latest, from raw tables and without any output.
 
     Each step is built when it is first asked for and then shared by the steps that follow it.
     """
 
-    def __init__(self, tables: Tables, profiles: Profiles = PROFILES):
+    def __init__(self, tables: Tables, profiles: Profiles = PROFILES, month: date | None = None):
         self.tables = tables
         self.profiles = profiles
+        self._month = month
 
     def filled(self, *columns: str, first_row: int | None = None) -> DataFrame:
         """Raw ``columns`` of the declared lines from ``first_row`` on, with headers filled down."""
@@ -48,7 +50,7 @@ class MonthlyAudit:
     @cached_property
     def period(self) -> Period:
         """The audited period."""
-        return find_period(self.tables["declarations"])
+        return find_period(self.tables["declarations"], self._month)
 
     @cached_property
     def special_tariffs(self) -> DataFrame | None:

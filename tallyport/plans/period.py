@@ -9,6 +9,7 @@ from tallyport.functions.dates import iso_week, month_start, parse_day_first, pe
 from tallyport.functions.sql import Sql, literal
 from tallyport.operators.frames import derive, project, summarize
 from tallyport.profiles import in_countries
+from tallyport.schemas import InputError
 
 
 @dataclass(frozen=True)
@@ -69,10 +70,14 @@ def declared_months(declarations: DataFrame) -> list[Period]:
     return sorted(found, key=lambda period: period.start)
 
 
-def find_period(declarations: DataFrame) -> Period:
-    """The latest of the ``declared_months``."""
-    months = declared_months(declarations)
-    return months[-1] if months else Period()
+def find_period(declarations: DataFrame, month: date | None = None) -> Period:
+    """The latest of the ``declared_months``, or the one that ``month`` lies in."""
+    periods = {period.month: period for period in declared_months(declarations)}
+    if month is None:
+        return periods[max(periods)] if periods else Period()
+    if month.replace(day=1) not in periods:
+        raise InputError(f"nothing was declared in {month:%Y-%m}")
+    return periods[month.replace(day=1)]
 
 
 def periods_by_scope(dated_lines: DataFrame) -> DataFrame:

@@ -72,4 +72,4 @@ def stream_shipment_invoicing(spark: SparkSession, data_dir: str, batches: int =
     landing, store = _fresh(spark)
     streams = _replay(Tables(spark, data_dir), landing, batches, "shipments_b", "invoices")
     receipts.start_shipment_invoicing(*streams, store).awaitTermination()
-    return store.read("deliveries")
+    return receipts.received_deliveries(store)

@@ -16,8 +16,9 @@ _HIDDEN = r"(?is)<(?:!--.*?--|script\b.*?</script\s*)>"
 _TABLE_START = rf"(?i)<table\b{_TAG_END}"
 _TABLE_END = r"(?i)</table\s*>"
 _ROW_START = rf"(?i)<tr\b{_TAG_END}"
-_CELL_START = rf"(?i)<t[dh]\b{_TAG_END}"
-_MARKUP = rf"(?is)</t[dhr]\s*>.*|</?[a-z]{_TAG_END}"
+_CELL_START = rf"<t[dh]\b{_TAG_END}"
+_CELL_END = r"(?:</?t[dhr]\b|\z)"
+_TAG = rf"</?[A-Za-z]{_TAG_END}"
 
 # Spark has no function for HTML entities, but it ships this library and can call it.
 _UNESCAPE = "'org.apache.commons.text.StringEscapeUtils', 'unescapeHtml4'"
@@ -33,6 +34,12 @@ def _first_table(html: Sql) -> Sql:
     return f"get({_split(after_start, _TABLE_END, 2)}, 0)"
 
 
+def _cell(row: Sql, number: int) -> Sql:
+    """What a row's cell holds, without tags; empty if the row is too short."""
+    pattern = rf"(?is)\A(?>.*?{_CELL_START}){{{number}}}(.*?){_CELL_END}"
+    return substitute(f"regexp_extract({row}, {literal(pattern)}, 1)", _TAG)
+
+
 def _cell_text(text: Sql) -> Sql:
     decoded = f"try_reflect({_UNESCAPE}, replace({text}, '&apos;', '&#39;'))"
     plain = case((f"contains({text}, '&')", f"coalesce({decoded}, {text})"), otherwise=text)
@@ -45,20 +52,14 @@ def read_classification(pages: DataFrame) -> DataFrame:
     Rows and cells are found by their opening tags alone, since HTML lets a page omit closing ones.
     """
     rows = project(spread(pages), *_PAGE, f"posexplode({_split(_first_table('html'), _ROW_START)})")
-    cells = project(
-        rows.where("pos > 1"),
-        *_PAGE,
-        row_no="pos - 1",
-        cells=_split("col", _CELL_START, _MASTER_CODE_CELL + 2),
-    )
     untagged = project(
-        cells,
+        rows.where("pos > 1"),
         "export_id",
-        "row_no",
+        "pos - 1 AS row_no",
         "country",
         "exported_at",
-        product_no=substitute(f"get(cells, {_PRODUCT_CELL})", _MARKUP),
-        master_hts=substitute(f"get(cells, {_MASTER_CODE_CELL})", _MARKUP),
+        product_no=_cell("col", _PRODUCT_CELL),
+        master_hts=_cell("col", _MASTER_CODE_CELL),
     )
     texts = derive(untagged, **{cell: _cell_text(cell) for cell in ("product_no", "master_hts")})
     return derive(

@@ -41,11 +41,8 @@ def export_lines(sheet_rows: DataFrame) -> DataFrame:
 
     fields = {column: f"get(cells, {_index(column)})" for column in EXPORT_COLUMNS}
     written = fields["entry_date"]
-    day = case(
-        (f"contains({written}, 'T')", f"try_cast({written} AS date)"),
-        otherwise=from_day_serial(written),
-    )
-    stored_as_date = case((f"get(is_number, {_index('entry_date')})", format_day_first(day)))
+    day = format_day_first(from_day_serial(written))
+    stored_as_date = case((f"get(is_number, {_index('entry_date')})", day))
     fields["entry_date"] = f"coalesce({stored_as_date}, {written})"
     return project(lines, "file_name", "row_no", **fields)
 

@@ -1,39 +1,36 @@
 """The folder of input tables that the audit reads."""
 
-from pyspark.errors import AnalysisException
+from copy import copy
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyport.schemas import InputError, conform
+from tallyport.storage.store import Store
 
 
 class Tables:
-    """The input tables of one folder, each a Parquet file or folder called ``<name>.parquet``."""
+    """The input tables of one folder, each a Parquet file or folder called ``<name>.parquet``.
+
+    A table that a job has stored in the same folder, such as a snapshot, takes precedence.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._folder = str(folder).rstrip("/")
+        self._store = Store(spark, folder)
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         """Table ``name``, after checking that it exists and has its columns."""
         if name not in self._opened:
-            try:
-                stored = self.spark.read.parquet(self.location(name))
-            except AnalysisException as error:
-                raise InputError(f"table {name}: cannot read {self.location(name)}") from error
-            self._opened[name] = conform(stored, name)
+            self._opened[name] = conform(self._read(name), name)
         return self._opened[name]
 
     def replacing(self, name: str, rows: DataFrame) -> "Tables":
         """These tables with ``rows`` standing in for table ``name``."""
-        tables = Tables(self.spark, self._folder)
+        tables = copy(self)
         tables._opened = self._opened | {name: conform(rows, name)}
         return tables
 
-    def location(self, name: str) -> str:
-        """Where table ``name`` is stored."""
-        return f"{self._folder}/{name}.parquet"
-
     def require(self, *names: str) -> None:
         """Fail now, naming every faulty table, unless all of ``names`` can be used."""
         faults = []
@@ -47,8 +44,18 @@ class Tables:
 
     def fingerprint(self, *names: str) -> str:
         """A text that changes whenever a file of these tables is added, removed or rewritten."""
-        files = self.spark.read.load(
-            [self.location(name) for name in names], format="binaryFile", recursiveFileLookup=True
-        )
+        locations = [location for name in names for location in self._locations(name)]
+        files = self.spark.read.load(locations, format="binaryFile", recursiveFileLookup=True)
         digest = "concat(count(*), '-', hex(bit_xor(xxhash64(path, length, modificationTime))))"
         return files.selectExpr(digest).first()[0]
+
+    def _read(self, name: str) -> DataFrame:
+        return self._store.read(name) if name in self._store else self.spark.read.parquet(*self._locations(name))
+
+    def _locations(self, name: str) -> list[str]:
+        if name in self._store:
+            return self._store.locations(name)
+        location = self._store.folder.locate(f"{name}.parquet")
+        if not self._store.folder.exists(f"{name}.parquet"):
+            raise InputError(f"table {name}: cannot read {location}")
+        return [location]

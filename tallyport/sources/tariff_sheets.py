@@ -1,76 +1,56 @@
 """Duty and VAT rates from tariff workbooks, whose sheets name their columns in any order."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from tallyport.functions.numbers import to_number
-from tallyport.functions.sql import Sql, case, literal, one_of, present
+from tallyport.functions.sql import literal, present
 from tallyport.operators.frames import project
 from tallyport.profiles import CHILE, country_codes
 from tallyport.schemas import RATE
-from tallyport.sources.workbooks import read_sheets
+from tallyport.sources import workbooks
+from tallyport.sources.workbooks import lacking_headers, under
 
 SPECIAL_SHEET = "CL SPECIAL INSTRUCTION"
 HEADER_ROW = 1
 GENERAL_HEADERS = ("HTS", "DUTY", "VAT")
 SPECIAL_HEADERS = ("HTS", "SHIP_REF", "DUTY", "VAT")
 
-_ON_SPECIAL_SHEET = f"sheet = {literal(SPECIAL_SHEET)}"
+_IS_SPECIAL = f"sheet = {literal(SPECIAL_SHEET)}"
+_RATES = {"duty_rate": to_number(under("DUTY"), RATE), "vat_rate": to_number(under("VAT"), RATE)}
 
 
-def read_tariff_sheets(workbooks: DataFrame) -> DataFrame:
+def read_tariff_sheets(files: DataFrame) -> DataFrame:
     """The decoded country sheets and special sheet of each workbook."""
-    return read_sheets(workbooks, [*country_codes(), SPECIAL_SHEET], HEADER_ROW)
-
-
-def _under(name: str) -> Sql:
-    """The row's cell under header ``name``, or null if the sheet has no such header."""
-    return f"get(cells, int(array_position(header, {literal(name)})) - 1)"
-
+    return workbooks.read_sheets(files, [*country_codes(), SPECIAL_SHEET], HEADER_ROW)
 
-def _lacking(headers: Sequence[str]) -> Sql:
-    return f"array_except(array({', '.join(map(literal, headers))}), header)"
 
-
-_RATES = {"duty_rate": to_number(_under("DUTY"), RATE), "vat_rate": to_number(_under("VAT"), RATE)}
+def _rows_with(sheet_rows: DataFrame, headers: tuple[str, ...]) -> DataFrame:
+    return sheet_rows.where(f"row_no > {HEADER_ROW} AND {present(*map(under, headers))}")
 
 
 def general_rates(sheet_rows: DataFrame) -> DataFrame:
     """The rows of the country sheets that have a value under every header, needed or not."""
-    complete = "NOT array_contains(zip_with(header, cells, (h, c) -> h IS NOT NULL AND c IS NULL), true)"
-    rows = sheet_rows.where(
-        f"{one_of('sheet', country_codes())} AND row_no > {HEADER_ROW}"
-        f" AND {present(*map(_under, GENERAL_HEADERS))} AND {complete}"
-    )
+    gaps = "zip_with(header, cells, (name, cell) -> name IS NOT NULL AND cell IS NULL)"
+    rows = _rows_with(sheet_rows, GENERAL_HEADERS).where(f"NOT ({_IS_SPECIAL} OR array_max({gaps}))")
     return project(
-        rows, "file_name", "modified_at", "sheet AS country", "row_no", hts=_under("HTS"), **_RATES
+        rows, "file_name", "modified_at", "sheet AS country", "row_no", hts=under("HTS"), **_RATES
     )
 
 
 def special_rates(sheet_rows: DataFrame) -> DataFrame:
     """Chile's rates by tariff code and shipping reference, from rows that have all four values."""
-    rows = sheet_rows.where(
-        f"{_ON_SPECIAL_SHEET} AND row_no > {HEADER_ROW} AND {present(*map(_under, SPECIAL_HEADERS))}"
-    )
     return project(
-        rows,
+        _rows_with(sheet_rows, SPECIAL_HEADERS).where(_IS_SPECIAL),
         "file_name",
         "row_no",
         country=literal(CHILE.code),
-        hts=_under("HTS"),
-        ship_ref=_under("SHIP_REF"),
+        hts=under("HTS"),
+        ship_ref=under("SHIP_REF"),
         **_RATES,
     )
 
 
 def unusable_sheets(sheet_rows: DataFrame) -> DataFrame:
     """The files and sheets that give no rates, with the reason."""
-    lacking = f"if({_ON_SPECIAL_SHEET}, {_lacking(SPECIAL_HEADERS)}, {_lacking(GENERAL_HEADERS)})"
-    reason = case(
-        ("error IS NOT NULL", "concat('unreadable: ', error)"),
-        ("sheet IS NULL", "'no sheet of rates'"),
-        (f"size({lacking}) > 0", f"concat('no header ', array_join({lacking}, ', '))"),
-    )
-    sheets = project(sheet_rows.where("row_no IS NULL"), "file_name", "sheet", reason=reason)
-    return sheets.where("reason IS NOT NULL")
+    special, general = map(lacking_headers, (SPECIAL_HEADERS, GENERAL_HEADERS))
+    return workbooks.unusable_sheets(sheet_rows, f"if({_IS_SPECIAL}, {special}, {general})")

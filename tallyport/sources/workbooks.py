@@ -1,12 +1,14 @@
 """Workbook files as DataFrames of sheet rows and of cells."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tallyport.functions.dates import from_time_serial
+from tallyport.functions.sql import Sql, case, literal
 from tallyport.operators.frames import project, spread, summarize
 from tallyport.operators.joins import attach
 from tallyport.sources import xlsx
@@ -15,34 +17,11 @@ from tallyport.storage.scratch import materialize
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_OPTIONS = {"format": "binaryFile", "pathGlobFilter": "*.[xX][lL][sS][xX]"}
-
-
-def _as_workbooks(files: DataFrame) -> DataFrame:
-    return project(
-        files,
-        file_name="substring_index(path, '/', -1)",
-        modified_at="cast(modificationTime AS timestamp_ntz)",
-        content="content",
-    )
-
-
-def workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The .xlsx files in ``folder``, in the form of a workbook table."""
-    return _as_workbooks(spark.read.load(folder, **_FILE_OPTIONS))
-
-
-def stream_workbook_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The .xlsx files that land in ``folder``, as a stream in the form of a workbook table."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _as_workbooks(reader.load(folder, schema=_FILE_SCHEMA, **_FILE_OPTIONS))
-
 
 def read_sheets(
-    workbooks: DataFrame, sheets: Collection[str] | None = None, header_row: int | None = None
+    workbooks: DataFrame, sheets: Collection[str | int] | None = None, header_row: int | None = None
 ) -> DataFrame:
-    """Decode the named ``sheets``, or all, of every (file_name, modified_at, content) row.
+    """Decode the named or numbered ``sheets``, or all, of every (file_name, modified_at, content).
 
     The result has three kinds of rows:
 
@@ -58,6 +37,37 @@ def read_sheets(
     return files.mapInArrow(decode, from_arrow_schema(xlsx.ROW_SCHEMA, prefer_timestamp_ntz=True))
 
 
+def _index_of(header: str) -> Sql:
+    return f"int(array_position(header, {literal(header)})) - 1"
+
+
+def under(header: str) -> Sql:
+    """The text of a row's cell under ``header``, or null if the sheet has no such header."""
+    return f"get(cells, {_index_of(header)})"
+
+
+def time_under(header: str) -> Sql:
+    """The same, but a cell that is stored as a date reads ``2021-07-05 13:30:00``."""
+    stored = case((f"get(is_number, {_index_of(header)})", from_time_serial(under(header))))
+    return f"coalesce(string({stored}), {under(header)})"
+
+
+def lacking_headers(headers: Iterable[str]) -> Sql:
+    """The array of those ``headers`` that a row's sheet does not have."""
+    return f"array_except(array({', '.join(map(literal, headers))}), header)"
+
+
+def unusable_sheets(sheet_rows: DataFrame, lacking: Sql) -> DataFrame:
+    """The files without a wanted sheet and the sheets with ``lacking`` headers, with the reason."""
+    reason = case(
+        ("error IS NOT NULL", "concat('unreadable: ', error)"),
+        ("sheet IS NULL", "'no such sheet'"),
+        (f"size({lacking}) > 0", f"concat('no header ', array_join({lacking}, ', '))"),
+    )
+    sheets = project(sheet_rows.where("row_no IS NULL"), "file_name", "sheet", reason=reason)
+    return sheets.where("reason IS NOT NULL")
+
+
 def cells(sheet_rows: DataFrame) -> DataFrame:
     """One row per cell that has a value, with its address."""
     address = ("file_name", "sheet_no", "sheet", "row_no")

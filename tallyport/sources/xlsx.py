@@ -29,7 +29,7 @@ ROW_SCHEMA = pa.schema(
 )
 
 # The largest sheet that the file format allows.
-_MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
+MAX_ROWS, MAX_COLUMNS = 1_048_576, 16_384
 
 _ROWS_PER_BATCH = 4096
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
@@ -38,7 +38,7 @@ _MALFORMED = (LookupError, ValueError)
 
 
 def decode_workbooks(
-    files: Iterable[pa.RecordBatch], sheets: Collection[str] | None, header_row: int | None
+    files: Iterable[pa.RecordBatch], sheets: Collection[str | int] | None, header_row: int | None
 ) -> Iterator[pa.RecordBatch]:
     """Turn batches of (file_name, modified_at, content) into rows of ``ROW_SCHEMA``.
 
@@ -58,7 +58,7 @@ def decode_workbooks(
 
 
 def _workbook_rows(
-    content: bytes, sheets: Collection[str] | None, header_row: int | None
+    content: bytes, sheets: Collection[str | int] | None, header_row: int | None
 ) -> Iterator[dict]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         parts, strings = {}, []
@@ -70,7 +70,7 @@ def _workbook_rows(
 
         for sheet_no, tab in enumerate(_elements(archive, "xl/workbook.xml", "sheet"), 1):
             about = {_local(key): value for key, value in tab.items()}
-            if sheets is not None and about["name"] not in sheets:
+            if sheets is not None and about["name"] not in sheets and sheet_no not in sheets:
                 continue
             sheet = {"sheet_no": sheet_no, "sheet": about["name"], "header": []}
             for row in _sheet_rows(archive, parts[about["id"]], strings):
@@ -100,7 +100,7 @@ def _sheet_rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> Iter
                 if kind in ("n", "d"):
                     numeric.add(column_no)
         if values:
-            if not (0 < row_no <= _MAX_ROWS and max(values) <= _MAX_COLUMNS):
+            if not (0 < row_no <= MAX_ROWS and max(values) <= MAX_COLUMNS):
                 raise ValueError(f"row {row_no} lies outside the sheet")
             columns = range(1, max(values) + 1)
             yield {

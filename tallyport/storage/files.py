@@ -46,13 +46,19 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear with all its content at once. An existing file is an error."""
-        draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._system.rename(draft, self._path(name)):
+        self.put_in_place(draft, name)
+
+    def put_in_place(self, draft: str, name: str) -> None:
+        """Give a finished file or folder its real ``name``, which must still be free."""
+        target = self._path(name)
+        self._system.mkdirs(target.getParent())
+        if self.exists(name) or not self._system.rename(self._path(draft), target):
             raise FileExistsError(self.locate(name))
 
     def _path(self, name: str):

@@ -7,6 +7,7 @@ writer at a time; the later of two overlapping writers fails.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
@@ -23,21 +24,16 @@ from tallyport.schemas import InputError, ddl
 from tallyport.storage.files import Folder
 from tallyport.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # Spreadsheets take a CSV file for UTF-8 only if it starts with this character.
 _BYTE_ORDER_MARK = "\ufeff"
 
-_CSV = {"header": "true", "escape": '"', "lineSep": "\n"}
-_WRITE_OPTIONS = {
-    "parquet": {},
-    "csv": {
-        **_CSV,
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        # A spreadsheet holds 1,048,576 rows, one of which is the header.
-        "maxRecordsPerFile": "1048575",
-    },
-}
-_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": "true", "nullValue": "\x00"}}
+_CSV = {"header": True, "escape": '"', "lineSep": "\n"}
+_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue": "\x00"}}
+
+# A spreadsheet holds 1,048,576 rows, one of which is the header.
+_ROWS_PER_SHEET = 1_048_575
 
 
 class _Table(NamedTuple):
@@ -104,6 +100,7 @@ class Store:
         name = f"_editions/{self.edition + 1:010}.json"
         self.folder.create_text(name, json.dumps(manifest, indent=1))
         self.edition, self.tables, self.notes = self.edition + 1, tables, manifest["notes"]
+        log.info("committed %s to %s", ", ".join(revision.writes), self.folder.locate(name))
 
     def _refresh(self) -> None:
         latest = self.folder.last_match("_editions/*.json")
@@ -139,11 +136,29 @@ class Revision:
         self.writes: dict[str, Future[_Table]] = {}
         self.notes: dict[str, Any] = {}
 
-    def replace(
-        self, name: str, rows: DataFrame, *, by: str | None = None, file_format: str = "parquet"
-    ) -> None:
+    def replace(self, name: str, rows: DataFrame, by: str | None = None) -> None:
         """Make ``rows`` the whole table, in a folder per value of column ``by`` if it is given."""
-        self._start(name, lambda: self._write(name, rows, by, file_format))
+        self._start(name, lambda: self._write(name, rows, by))
+
+    def replace_csv(self, name: str, rows: DataFrame) -> None:
+        """Make ``rows`` of text the whole table, as files that a spreadsheet opens.
+
+        People browse for these without the manifest, so the folder appears only once it is whole.
+        """
+
+        def write() -> _Table:
+            draft, path = f"_drafts/{uuid.uuid4().hex}", self._new_path(name)
+            marked = rows.withColumnRenamed(rows.columns[0], _BYTE_ORDER_MARK + rows.columns[0])
+            marked.write.option("maxRecordsPerFile", _ROWS_PER_SHEET).csv(
+                self._store.folder.locate(draft),
+                ignoreLeadingWhiteSpace=False,
+                ignoreTrailingWhiteSpace=False,
+                **_CSV,
+            )
+            self._store.folder.put_in_place(draft, path)
+            return _Table("csv", ddl(dict(rows.dtypes)), [path])
+
+        self._start(name, write)
 
     def replace_parts(self, name: str, rows: DataFrame, by: str, parts: Sequence[object]) -> None:
         """Replace the rows whose column ``by`` is one of ``parts``, such as countries or months."""
@@ -213,16 +228,14 @@ class Revision:
         survivors = attach(mixed, stale, keys, "anti", nulls_match=True)
         return untouched + self._write(name, survivors).paths
 
-    def _write(
-        self, name: str, rows: DataFrame, by: str | None = None, file_format: str = "parquet"
-    ) -> _Table:
-        path = f"{name}/{self._store.edition + 1:010}-{uuid.uuid4().hex[:8]}"
-        shown = derive(rows, part=by) if by else rows
-        if file_format == "csv":
-            shown = shown.withColumnRenamed(rows.columns[0], _BYTE_ORDER_MARK + rows.columns[0])
-        writer = shown.write.partitionBy("part") if by else shown.write
-        writer.save(self._store.folder.locate(path), file_format, **_WRITE_OPTIONS[file_format])
-        return _Table(file_format, ddl(dict(rows.dtypes)), [path])
+    def _write(self, name: str, rows: DataFrame, by: str | None = None) -> _Table:
+        path = self._new_path(name)
+        writer = derive(rows, part=by).write.partitionBy("part") if by else rows.write
+        writer.parquet(self._store.folder.locate(path))
+        return _Table("parquet", ddl(dict(rows.dtypes)), [path])
+
+    def _new_path(self, name: str) -> str:
+        return f"{name}/{self._store.edition + 1:010}-{uuid.uuid4().hex[:8]}"
 
     def _paths(self, name: str) -> list[str]:
         return self._store.tables[name].paths if name in self._store else []

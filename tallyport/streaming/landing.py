@@ -6,6 +6,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyport.schemas import INPUT_TABLES, conform, ddl
+from tallyport.sources.folders import ANY_FILE_AGE
 
 
 class Landing:
@@ -20,8 +21,7 @@ class Landing:
         reader = self.spark.readStream.schema(ddl(INPUT_TABLES[table]))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # By default Spark would skip a file that is a week older than the newest one it has seen.
-        return reader.option("maxFileAge", "36500d").parquet(f"{self._folder}/{table}")
+        return reader.options(**ANY_FILE_AGE).parquet(f"{self._folder}/{table}")
 
     def deliver(self, table: str, rows: DataFrame) -> None:
         """Let ``rows`` land as new files."""

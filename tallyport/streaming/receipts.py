@@ -7,14 +7,19 @@ from tallyport.functions.sql import literal, present
 from tallyport.functions.verdicts import SHIPMENT_NOT_INVOICED
 from tallyport.operators.frames import derive, project, stack, summarize
 from tallyport.plans.shipments import DELIVERED_BY_SELLER, DELIVERY_KEY, receipts_a, receipts_b
-from tallyport.storage.store import Store
+from tallyport.storage.store import Revision, Store
 from tallyport.streaming import sink
 
 
-def _keep_current(
-    rows: DataFrame, store: Store, table: str, keys: list[str], every: str | None
-) -> StreamingQuery:
-    return sink.start(rows, store, lambda changed, revision: revision.merge(table, changed, keys), every)
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of ``stream`` once, in the batch in which it first arrives.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregate combines them where
+    they are read, and a row is new if all of its copies so far have the same batch time.
+    """
+    timed = derive(stream, _batch="current_timestamp()")
+    seen = summarize(timed, stream.columns, _is_new="min(_batch) = max(_batch)")
+    return seen.where("_is_new").drop("_is_new")
 
 
 def start_first_receipts(
@@ -30,27 +35,41 @@ def start_first_receipts(
         first_feed="if(min(if(feed = 'a', received_at, NULL)) = min(received_at), 'a', 'b')",
         in_both="max(feed = 'a') AND max(feed = 'b')",
     )
-    return _keep_current(deliveries, store, "receipts", DELIVERY_KEY, every)
+
+    def update(changed: DataFrame, revision: Revision) -> None:
+        revision.merge("receipts", changed, DELIVERY_KEY)
+
+    return sink.start(deliveries, store, update, every)
 
 
 def start_daily_receipts(feed_b: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Count distinct notices per country in ``days``; a late one corrects its own day."""
-    receipts = receipts_b(feed_b.where(DELIVERED_BY_SELLER).dropDuplicates())
-    day = ["country", "received_on"]
-    days = summarize(
-        derive(receipts, received_on="date(received_at)"),
-        day,
-        notice_count="count(*)",
-        ddp_count="count_if(incoterm = 'DDP')",
-        last_received_at="max(received_at)",
+    notices = project(
+        receipts_b(first_sightings(feed_b.where(DELIVERED_BY_SELLER))),
+        "country",
+        received_on="date(received_at)",
+        notice_count="1",
+        ddp_count="int(incoterm = 'DDP')",
+        last_received_at="received_at",
     )
-    return _keep_current(days, store, "days", day, every)
+
+    def count(new: DataFrame, revision: Revision) -> None:
+        revision.accumulate(
+            "days",
+            new,
+            ["country", "received_on"],
+            notice_count="sum(notice_count)",
+            ddp_count="sum(ddp_count)",
+            last_received_at="max(last_received_at)",
+        )
+
+    return sink.start(notices, store, count, every)
 
 
 def start_shipment_invoicing(
     feed_b: DataFrame, invoices: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each received delivery's invoices and status in ``deliveries``.
+    """Keep each delivery's receipt, invoices and status current, for ``received_deliveries``.
 
     The streams are stacked and aggregated rather than joined, so either may come first by any time.
     """
@@ -58,13 +77,21 @@ def start_shipment_invoicing(
         project(receipts_b(feed_b).where(DELIVERED_BY_SELLER), *DELIVERY_KEY, "received_at"),
         project(invoices.where(present("invoice_no")), *DELIVERY_KEY, "invoice_no"),
     )
-    deliveries = summarize(
-        events.where(present(*DELIVERY_KEY)).dropDuplicates(),
-        DELIVERY_KEY,
-        received_at="min(received_at)",
-        invoice_count="count(invoice_no)",
-        first_invoice_no="min(invoice_no)",
-        status=f"if(count(invoice_no) = 0, {literal(SHIPMENT_NOT_INVOICED)}, 'INVOICED')",
-    )
-    received = deliveries.where(present("received_at"))
-    return _keep_current(received, store, "deliveries", DELIVERY_KEY, every)
+
+    def update(new: DataFrame, revision: Revision) -> None:
+        revision.accumulate(
+            "deliveries",
+            derive(new, invoice_count="int(invoice_no IS NOT NULL)", first_invoice_no="invoice_no"),
+            DELIVERY_KEY,
+            received_at="min(received_at)",
+            invoice_count="sum(invoice_count)",
+            first_invoice_no="min(first_invoice_no)",
+            status=f"if(sum(invoice_count) = 0, {literal(SHIPMENT_NOT_INVOICED)}, 'INVOICED')",
+        )
+
+    return sink.start(first_sightings(events.where(present(*DELIVERY_KEY))), store, update, every)
+
+
+def received_deliveries(store: Store) -> DataFrame:
+    """The deliveries received so far, and whether each has been invoiced."""
+    return store.read("deliveries").where(present("received_at"))

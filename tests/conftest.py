@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
             f" -Dderby.stream.error.file={scratch}/derby.log",
             "spark.log.level": "OFF",
+            # Makes any join without a condition an error.
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",

@@ -7,8 +7,9 @@ from tallyport.jobs import intake
 from tallyport.queries import sources
 from tallyport.schemas import EXPORT_COLUMNS, INPUT_TABLES, OLDER_EXPORT_COLUMNS, InputError
 from tallyport.sources.database import DatabaseTable
+from tallyport.sources.folders import workbook_folder
 from tallyport.sources.tables import Tables
-from tallyport.sources.workbooks import workbook_folder
+from tallyport.storage.store import Store
 from tests.support.frames import bag, records
 from tests.support.tables import arrow_table, invoiced, page, read_table, write_tables
 from tests.support.workbooks import (
@@ -198,6 +199,15 @@ def test_a_database_table_is_copied_unchanged(spark, store):
     assert bag(snapshot) == bag(source)
 
 
+def test_later_jobs_read_a_snapshot_taken_into_their_data_folder(spark, tmp_path):
+    folder = write_tables(tmp_path, invoices=[invoiced(invoice_no="old")])
+    before = Tables(spark, folder).fingerprint("invoices")
+    fresh = spark.createDataFrame(arrow_table("invoices", [invoiced(invoice_no="new")]))
+    intake.snapshot_invoices(fresh, Store(spark, folder))
+    assert bag(Tables(spark, folder)["invoices"]) == bag(fresh)
+    assert Tables(spark, folder).fingerprint("invoices") != before
+
+
 def test_credentials_are_not_printed():
     # The credentials are made up for the test.
     source = DatabaseTable("jdbc:x://host?password=opensesame", "lines", {"password": "opensesame"})

@@ -72,7 +72,7 @@ def test_csv_keeps_any_text(spark, store):
     texts = ['a, "b"', " padded ", "línea\nnueva", "cr\r\nlf", "lone\rcr", "back\\", "#1", "", "007", '"']
     rows = list(zip(texts, reversed(texts)))
     with store.revise() as revision:
-        revision.replace("t", frame(spark, "a string, b string", rows).coalesce(1), file_format="csv")
+        revision.replace_csv("t", frame(spark, "a string, b string", rows).coalesce(1))
     assert bag(store.read("t")) == bag(rows)
 
     (file,) = Path(store.locations("t")[0]).glob("*.csv")
@@ -81,6 +81,13 @@ def test_csv_keeps_any_text(spark, store):
         assert bag(csv.reader(stream)) == bag([("a", "b"), *rows])
 
 
+def test_a_half_written_report_never_appears_in_its_folder(spark, store):
+    failing = spark.range(9).where("assert_true(id < 8) IS NULL").selectExpr("string(id) AS id")
+    with pytest.raises(PySparkException), store.revise() as revision:
+        revision.replace_csv("report", failing)
+    assert not store.folder.exists("report")
+
+
 def test_a_table_that_was_never_written_is_an_error(store):
     with pytest.raises(ValueError, match="no table"):
         store.read("absent")

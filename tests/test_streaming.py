@@ -104,7 +104,7 @@ def test_an_invoice_counts_before_or_after_its_receipt(follow):
             "invoices": [invoiced(invoice_no="92"), invoiced(), invoiced(delivery_id="801"), invoiced(delivery_id="803")],
         },
     ]
-    stored = follow(receipts.start_shipment_invoicing, batches).read("deliveries")
+    stored = receipts.received_deliveries(follow(receipts.start_shipment_invoicing, batches))
     assert bag(stored, "delivery_id", "invoice_count", "first_invoice_no", "status") == bag(
         [("800", 2, "91", "INVOICED"), ("801", 1, "91", "INVOICED"), ("802", 0, None, "MISSING IN GTS")]
     )
