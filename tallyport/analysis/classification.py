@@ -16,8 +16,10 @@ SIGHTING = "struct(exported_at, export_id, row_no, master_hts)"
 
 
 def lookup_batches(invoiced: DataFrame, size: int = 400) -> DataFrame:
-    """Each country's products in first-seen order, in batches that the classification system takes."""
-    products = summarize(invoiced.where(present("product_no")), PRODUCT_KEY, first_row="min(row_id)")
+    """Each country's products in first-seen order, in batches for the classification system."""
+    products = summarize(
+        invoiced.where(present("product_no")), PRODUCT_KEY, first_row="min(row_id)"
+    )
     numbered = number_rows(materialize(products), ["country"], ["first_row"], "place")
     return summarize(
         derive(numbered, batch_no=f"int((place - 1) DIV {size:d})"),
@@ -34,7 +36,9 @@ def classification_history(classification: DataFrame) -> DataFrame:
         [*PRODUCT_KEY, "exported_at"],
         master_hts=f"max({SIGHTING}).master_hts",
     )
-    compared = previous_value(materialize(sightings), PRODUCT_KEY, "exported_at", "master_hts", "was")
+    compared = previous_value(
+        materialize(sightings), PRODUCT_KEY, "exported_at", "master_hts", "was"
+    )
     changes = materialize(compared.where("NOT master_hts <=> was"))
     versions = number_rows(changes, PRODUCT_KEY, ["exported_at"], "version_no")
     return project(
@@ -82,7 +86,9 @@ def inconsistent_codes(declared: DataFrame) -> DataFrame:
 
     Customs treats such inconsistency as a finding, even where each line agrees with its invoice.
     """
-    named = declared.where(f"{in_countries()} AND hts IS NOT NULL AND product_no != {literal(BLANK)}")
+    named = declared.where(
+        f"{in_countries()} AND hts IS NOT NULL AND product_no != {literal(BLANK)}"
+    )
     coded = derive(named, hts=by_country(PROFILES, lambda profile: profile.declared_code("hts")))
     products = summarize(
         summarize(coded, [*PRODUCT_KEY, "hts"], lines="count(*)"),

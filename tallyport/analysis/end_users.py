@@ -17,7 +17,9 @@ _SHORTEST_WITH_TYPOS = 8
 
 _LATIN_LETTERS = map(chr, range(0xC0, 0x250))
 _UNACCENTED = {
-    letter: base for letter in _LATIN_LETTERS if (base := unicodedata.normalize("NFD", letter)[0]) != letter
+    letter: base
+    for letter in _LATIN_LETTERS
+    if (base := unicodedata.normalize("NFD", letter)[0]) != letter
 }
 
 
@@ -34,13 +36,19 @@ def resolve_firms(filled: DataFrame) -> DataFrame:
     names that differ by a dropped letter other than the last, which may tell legal forms apart. Any
     other slip of one letter counts only at the same street address, since it may be another firm.
     """
-    uses = summarize(filled.where(present("end_user")), ["end_user", "end_user_2"], lines="count(*)")
+    uses = summarize(
+        filled.where(present("end_user")), ["end_user", "end_user_2"], lines="count(*)"
+    )
     key = f"coalesce(nullif({name_key('end_user')}, ''), end_user)"
     uses = materialize(derive(uses, key=key, address=name_key("end_user_2")))
 
-    names = derive(uses.where(f"length(key) >= {_SHORTEST_WITH_TYPOS}"), digits=substitute("key", r"\D"))
+    names = derive(
+        uses.where(f"length(key) >= {_SHORTEST_WITH_TYPOS}"), digits=substitute("key", r"\D")
+    )
     slips = stack(
-        _one_letter_apart(names, "digits").where("length(key) > length(other) AND NOT startswith(key, other)"),
+        _one_letter_apart(names, "digits").where(
+            "length(key) > length(other) AND NOT startswith(key, other)"
+        ),
         _one_letter_apart(names.where("address != ''"), "digits", "address"),
     )
     roots = project(lowest_connected(slips, "key", "other"), "root", key="node")

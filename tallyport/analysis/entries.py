@@ -25,7 +25,9 @@ def entry_contents(filled: DataFrame) -> DataFrame:
         [*ENTRY_KEY, "source_file", "end_user", "invoice_no"],
         lines="count(*)",
     )
-    facets = "stack(3, 'file', source_file, 'user', end_user, 'invoice', invoice_no) AS (facet, value)"
+    facets = (
+        "stack(3, 'file', source_file, 'user', end_user, 'invoice', invoice_no) AS (facet, value)"
+    )
     distinct = summarize(
         project(combinations, *ENTRY_KEY, "lines", facets),
         [*ENTRY_KEY, "facet", "value"],
@@ -43,13 +45,15 @@ def entry_contents(filled: DataFrame) -> DataFrame:
 
 
 def check_declared_taxes(declared: DataFrame) -> DataFrame:
-    """Recompute each line's taxes from its own amounts and rates, which isolates arithmetic slips."""
+    """Recompute each line's taxes from its own amounts and rates, to find arithmetic slips."""
     rates = map(percent_to_fraction, ("duty_pct", "vat_pct"))
     line = TaxInputs("line_amount", "fee", "fx", *rates)
     computed = ("computed_duty", "computed_vat")
     return project(
         compute_taxes(declared.where(in_countries()), PROFILES, line, *computed),
-        *("row_id", *ENTRY_KEY, *computed),
+        "row_id",
+        *ENTRY_KEY,
+        *computed,
         duty_gap=round_amount("bround(duty, 1) - computed_duty"),
         vat_gap=round_amount("bround(vat, 1) - computed_vat"),
     )
@@ -89,10 +93,12 @@ def refiled_entries(filled: DataFrame) -> DataFrame:
 def reporting_delays(declared: DataFrame) -> DataFrame:
     """How many days after clearance each broker first reports its entries, per entry month.
 
-    An entry reported ``after_month`` can miss the audit of its own month, and no later one covers it.
+    An entry reported ``after_month`` can miss its month's audit, and no later one covers it.
     """
     broker_month = ["country", "vendor_code", "month_start"]
-    lines = derive(declared, month_start=month_start("entry_date"), day=parse_day_first("recorded_date"))
+    lines = derive(
+        declared, month_start=month_start("entry_date"), day=parse_day_first("recorded_date")
+    )
     entries = summarize(
         lines.where(present(*ENTRY_KEY, "day")),
         [*broker_month, "entry_no"],
@@ -119,6 +125,10 @@ def sample_entries(declared: DataFrame, seed: str, size: int) -> DataFrame:
     populations = summarize(entries, ["country"], population="count(*)")
     return project(
         attach(drawn.where(f"draw_no <= {size:d}"), populations, ["country"]),
-        *("country", "draw_no", "entry_no", "line_count", "population"),
+        "country",
+        "draw_no",
+        "entry_no",
+        "line_count",
+        "population",
         weight=f"population / least(population, {size:d})",
     )

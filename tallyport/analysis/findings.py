@@ -65,7 +65,12 @@ def top_exposure_products(broker_lines: DataFrame, limit: int = 20) -> DataFrame
     top = derive(products, gap_rank=rank).where(f"gap_rank <= {limit:d}")
     return project(
         attach(top, summarize(products, ["country"], whole="sum(duty_gap)"), ["country"]),
-        *("country", "gap_rank", "product_no", "line_count", "entry_count", "duty_gap"),
+        "country",
+        "gap_rank",
+        "product_no",
+        "line_count",
+        "entry_count",
+        "duty_gap",
         gap_share=safe_ratio("duty_gap", "whole"),
     )
 
@@ -88,9 +93,9 @@ def failure_patterns(broker_lines: DataFrame) -> DataFrame:
 
 def code_confusions(report: DataFrame) -> DataFrame:
     """The tariff codes declared in place of the invoiced ones, and which the master code backs."""
-    swapped = derive(report, verdict="compare_hts").where(one_of("verdict", (DIFFERENT, KNOWN_PAIR)))
+    swapped = report.where(one_of("compare_hts", (DIFFERENT, KNOWN_PAIR)))
     return summarize(
-        swapped,
+        derive(swapped, verdict="compare_hts"),
         ["country", "hts_gts", "hts_cusres", "verdict"],
         line_count="count(*)",
         product_count="count(DISTINCT product_number_cusres)",
@@ -116,5 +121,7 @@ def weekly_broker_trend(broker_lines: DataFrame, declarations: DataFrame) -> Dat
         faulty_lines="count_if(faulty)",
         faulty_share="count_if(faulty) / count(*)",
     )
-    week_before = over(broker, ["unix_date(week_start)"], "RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING")
+    week_before = over(
+        broker, ["unix_date(week_start)"], "RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING"
+    )
     return derive(weeks, previous_share=f"max(faulty_share) {week_before}")

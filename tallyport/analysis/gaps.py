@@ -23,7 +23,7 @@ def tolerance_sensitivity(
     amounts: Sequence[int] = (1, 5, 10, 50, 100),
     percentages: Sequence[int] = (1, 2, 3, 5, 10),
 ) -> DataFrame:
-    """For each possible tolerance, the line amounts it would flag and the money it would let pass."""
+    """For each possible tolerance, the line amounts it flags and the money it lets pass."""
     rounded = project(
         pairs.where(present("line_amount_gts", "line_amount_cusres")),
         "country",
@@ -36,7 +36,9 @@ def tolerance_sensitivity(
         ["country", "a", "b"],
         copies="count(*)",
     )
-    placeholders = values(pairs.sparkSession, ["country", "copies"], ((c, 0) for c in country_codes()))
+    placeholders = values(
+        pairs.sparkSession, ["country", "copies"], ((c, 0) for c in country_codes())
+    )
     settings = ", ".join(
         f"struct('{kind}' AS kind, {threshold:d} AS threshold)"
         for kind, thresholds in (("absolute", amounts), ("relative", percentages))
@@ -62,7 +64,8 @@ def gap_quantiles(pairs: DataFrame) -> DataFrame:
     The sketch works on doubles, so each estimate is then replaced by the decimal gap it stands for.
     """
     fields = ", ".join(
-        f"'{field}', cast(abs({field}_gts - {field}_cusres) AS {MONEY_SUM})" for field in _GAP_FIELDS
+        f"'{field}', cast(abs({field}_gts - {field}_cusres) AS {MONEY_SUM})"
+        for field in _GAP_FIELDS
     )
     unpivoted = project(pairs, "country", f"stack({len(_GAP_FIELDS)}, {fields}) AS (field, gap)")
     gaps = materialize(unpivoted.where("gap > 0"))

@@ -82,7 +82,9 @@ def _journeys(declared: DataFrame, invoices: DataFrame, receipts: DataFrame) ->
     return journeys.where(present("entry_date"))
 
 
-def unreceived_declarations(declared: DataFrame, invoices: DataFrame, receipts: DataFrame) -> DataFrame:
+def unreceived_declarations(
+    declared: DataFrame, invoices: DataFrame, receipts: DataFrame
+) -> DataFrame:
     """The ``declared`` invoices whose goods no feed reports as fully received."""
     status = case(
         ("NOT invoiced", "'no_invoice'"),

@@ -35,9 +35,13 @@ def lookup_gaps(
         _keyed(invoiced.where("hts != ''"), "tariff", tariff_code("hts"), **used),
         _keyed(usable_tariffs(tariffs), "tariff", "hts", **listed),
         _keyed(invoiced, "classification", normalize_product("product_no"), **used),
-        _keyed(classification.where(present("master_hts")), "classification", "product_no", **listed),
+        _keyed(
+            classification.where(present("master_hts")), "classification", "product_no", **listed
+        ),
+    )
+    counts = summarize(
+        codes, ["lookup", "country", "code"], line_count="count(*)", listed="max(listed)"
     )
-    counts = summarize(codes, ["lookup", "country", "code"], line_count="count(*)", listed="max(listed)")
     return counts.where("code IS NOT NULL AND NOT listed").drop("listed")
 
 
@@ -48,7 +52,9 @@ def lookup_conflicts(
     entries = stack(
         _keyed(origin_map.where(present("origin")), "origin", "origin", value="mapped_origin"),
         _keyed(usable_tariffs(tariffs), "tariff", "hts", value=_RATE_PAIR),
-        _keyed(complete_rows(special_tariffs), "special", "hts", value=_RATE_PAIR, ship_ref="ship_ref"),
+        _keyed(
+            complete_rows(special_tariffs), "special", "hts", value=_RATE_PAIR, ship_ref="ship_ref"
+        ),
         _keyed(classification, "classification", "product_no", value="master_hts"),
     )
     key = ["lookup", "country", "code", "ship_ref"]
@@ -58,7 +64,7 @@ def lookup_conflicts(
 
 
 def tariff_change_impact(invoices: DataFrame, current: DataFrame, revised: DataFrame) -> DataFrame:
-    """How the duty on everything invoiced would change from the ``current`` to the ``revised`` rates.
+    """How the duty on everything invoiced would change from ``current`` to ``revised`` rates.
 
     Both tariffs have their codes in lookup form. Of conflicting rates, the highest is assumed.
     """
@@ -80,6 +86,10 @@ def tariff_change_impact(invoices: DataFrame, current: DataFrame, revised: DataF
     )
     return project(
         attach(volumes, rates.where("old_rate != new_rate"), TARIFF_KEY, "inner"),
-        *(*goods, "old_rate", "new_rate", "line_count", "line_amount"),
+        *goods,
+        "old_rate",
+        "new_rate",
+        "line_count",
+        "line_amount",
         duty_change=f"cast(bround(line_amount * (new_rate - old_rate), 1) AS {ROUNDED_SUM})",
     )

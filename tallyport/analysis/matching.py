@@ -44,7 +44,9 @@ def unmatched_lines(declared: DataFrame, invoiced: DataFrame) -> DataFrame:
     return project(
         attach(alone, _on_both_sides(lines, INVOICE_KEY), INVOICE_KEY),
         "if(is_declared, 'declared', 'invoiced') AS side",
-        *("row_id", *LINE_KEY, "line_amount"),
+        "row_id",
+        *LINE_KEY,
+        "line_amount",
         reason=case(
             (f"NOT {present(*LINE_KEY)}", "'null_key'"),
             ("shared", "'no_product'"),
@@ -56,7 +58,9 @@ def unmatched_lines(declared: DataFrame, invoiced: DataFrame) -> DataFrame:
 def repeated_keys(filled: DataFrame, invoices: DataFrame) -> DataFrame:
     """The keys that repeat in the raw lines of either side, where pairing by position can err."""
     named = derive(filled, product_no=fill_blank("product_no"))
-    lines = derive(_both_sides(named, invoices, *LINE_KEY), product_no=normalize_product("product_no"))
+    lines = derive(
+        _both_sides(named, invoices, *LINE_KEY), product_no=normalize_product("product_no")
+    )
     repeated = _lines_per_key(lines).where("declared_lines > 1 OR invoiced_lines > 1")
     return derive(repeated, balanced="declared_lines = invoiced_lines")
 
@@ -80,14 +84,15 @@ def regrouped_lines(declared: DataFrame, invoiced: DataFrame) -> DataFrame:
         same_units=f"every({present('units', 'line_amount')}) AND sum(sign * units) = 0",
     )
     regrouped = "declared_lines != invoiced_lines AND least(declared_lines, invoiced_lines) > 0"
-    return keys.where(f"{regrouped} AND same_units AND {WITHIN_TEN.accepts('amount_gap', '0')}").drop(
-        "same_units"
-    )
+    same_amount = WITHIN_TEN.accepts("amount_gap", "0")
+    return keys.where(f"{regrouped} AND same_units AND {same_amount}").drop("same_units")
 
 
 def suggest_products(filled: DataFrame, invoices: DataFrame, edits: int = 2) -> DataFrame:
     """For each product that is declared but not invoiced, the undeclared one probably meant."""
-    lines = derive(_both_sides(filled, invoices, *LINE_KEY), product_no=normalize_product("product_no"))
+    lines = derive(
+        _both_sides(filled, invoices, *LINE_KEY), product_no=normalize_product("product_no")
+    )
     strays = materialize(_lines_per_key(lines).where("declared_lines = 0 OR invoiced_lines = 0"))
     candidates = near_pairs(
         project(strays.where("declared_lines > 0"), *INVOICE_KEY, declared_product="product_no"),
@@ -105,7 +110,9 @@ def suggest_products(filled: DataFrame, invoices: DataFrame, edits: int = 2) ->
 def overdeclared_quantities(declared: DataFrame, invoiced: DataFrame) -> DataFrame:
     """The goods declared in greater quantity than was invoiced, which may have paid duty twice."""
     lines = stack(
-        project(declared, *LINE_KEY, "entry_no", "source_file", declared=whole_quantity("quantity")),
+        project(
+            declared, *LINE_KEY, "entry_no", "source_file", declared=whole_quantity("quantity")
+        ),
         project(invoiced, *LINE_KEY, invoiced="quantity"),
     )
     filings = materialize(

@@ -41,7 +41,8 @@ def unit_price_outliers(invoices: DataFrame, factor: int = 2, min_peers: int = 5
     product = ["product_no", "currency"]
     priced = project(
         invoices.where("product_no IS NOT NULL AND unit_price > 0"),
-        *("row_id", *INVOICE_KEY),
+        "row_id",
+        *INVOICE_KEY,
         product_no=normalize_product("product_no"),
         currency=normalize_currency("currency"),
         unit_price="unit_price",
@@ -68,7 +69,9 @@ def score_entries(parsed: DataFrame, threshold: float = 3.5) -> DataFrame:
     """
     entries = materialize(_entry_traits(parsed))
     # Traits have three decimals and a narrow range, which bounds the percentile's buffer.
-    quartiles = {f"{t}_quartiles": f"percentile({t}, array(0.25, 0.5, 0.75))" for t in _LEAST_SPREAD}
+    quartiles = {
+        f"{t}_quartiles": f"percentile({t}, array(0.25, 0.5, 0.75))" for t in _LEAST_SPREAD
+    }
     compared = attach(entries, summarize(entries, ["country"], **quartiles), ["country"], "inner")
 
     def z_score(trait: str) -> Sql:
@@ -81,7 +84,11 @@ def score_entries(parsed: DataFrame, threshold: float = 3.5) -> DataFrame:
     sizes = ", ".join(f"struct(abs({t}_z) AS size, '{t}' AS trait)" for t in _LEAST_SPREAD)
     return project(
         derive(compared, **scores),
-        *(*ENTRY_KEY, "line_count", "line_amount", "tax_burden", *scores),
+        *ENTRY_KEY,
+        "line_count",
+        "line_amount",
+        "tax_burden",
+        *scores,
         score=f"round(sqrt({' + '.join(f'{z} * {z}' for z in scores)}), 3)",
         main_reason=f"greatest({sizes}).trait",
         unusual=f"greatest({sizes}).size > {threshold:f}",
@@ -117,7 +124,9 @@ def _entry_traits(parsed: DataFrame) -> DataFrame:
     countries = summarize(groups, ["country"], whole="sum(lines)")
     described = groups
     for trait in ("origin", "product"):
-        counts = attach(summarize(groups, ["country", trait], part="sum(lines)"), countries, ["country"])
+        counts = attach(
+            summarize(groups, ["country", trait], part="sum(lines)"), countries, ["country"]
+        )
         surprise = {f"{trait}_bits": "cast(log2(whole / part) AS decimal(8,4))"}
         bits = project(counts, "country", trait, **surprise)
         described = attach(described, bits, ["country", trait], nulls_match=True)
@@ -127,7 +136,7 @@ def _entry_traits(parsed: DataFrame) -> DataFrame:
         line_count="sum(lines)",
         line_amount="cast(sum(net) AS decimal(26,4))",
         value="round(log10(1 + sum(gross)), 3)",
-        tax_burden="if(sum(taxed) > 0, round(least(double(sum(taxes)) / sum(taxed), 100D), 3), NULL)",
+        tax_burden="if(sum(taxed) > 0, round(least(sum(taxes) / sum(taxed), 100D), 3), NULL)",
         origin_rarity="round(double(sum(origin_bits * lines)) / sum(lines), 3)",
         product_rarity="round(double(sum(product_bits * lines)) / sum(lines), 3)",
     )

@@ -1,4 +1,4 @@
-"""Where the countries' special rules apply and what they change, which the line report does not say."""
+"""Where the countries' special rules apply and what they change."""
 
 from pyspark.sql import DataFrame
 
@@ -17,16 +17,24 @@ def rate_sources(
     special = by_country(profiles, lambda profile: one_of("hts_gts", profile.special_codes))
     return project(
         pricing.attach_rates(invoiced, tariffs, special_tariffs, profiles),
-        *(*PAIR_KEY, "hts_gts", "ship_ref", "duty_rate_gts", "vat_rate_gts"),
+        *PAIR_KEY,
+        "hts_gts",
+        "ship_ref",
+        "duty_rate_gts",
+        "vat_rate_gts",
         tariff=case((special, "'special'"), otherwise="'general'"),
     )
 
 
 def overridden_taxes(pairs: DataFrame, tariffs: DataFrame, profiles: Profiles) -> DataFrame:
     """The pairs taxed at the declared code's rates, with their taxes at either code's rates."""
-    levied = pricing.attach_rate_overrides(_at_tariff_rates(pairs, tariffs, profiles), tariffs, profiles)
+    levied = pricing.attach_rate_overrides(
+        _at_tariff_rates(pairs, tariffs, profiles), tariffs, profiles
+    )
     taxes = ("duty_gts", "vat_gts")
-    taxed = pricing.compute_taxes(levied.where("overridden"), profiles, pricing.AT_LEVIED_RATES, *taxes)
+    taxed = pricing.compute_taxes(
+        levied.where("overridden"), profiles, pricing.AT_LEVIED_RATES, *taxes
+    )
     return project(taxed, *PAIR_KEY, "hts_gts", "hts_cusres", "tariff_duty", "tariff_vat", *taxes)
 
 
@@ -39,4 +47,6 @@ def waived_vat(pairs: DataFrame, tariffs: DataFrame, profiles: Profiles) -> Data
 
 def _at_tariff_rates(pairs: DataFrame, tariffs: DataFrame, profiles: Profiles) -> DataFrame:
     rated = pricing.normalize_codes(pricing.attach_rates(pairs, tariffs, None, profiles), profiles)
-    return pricing.compute_taxes(rated, profiles, pricing.AT_TARIFF_RATES, "tariff_duty", "tariff_vat")
+    return pricing.compute_taxes(
+        rated, profiles, pricing.AT_TARIFF_RATES, "tariff_duty", "tariff_vat"
+    )

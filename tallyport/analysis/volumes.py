@@ -23,7 +23,9 @@ _SKETCH_BITS = 14
 def month_histogram(dated: DataFrame) -> DataFrame:
     """The declared lines per month number, ranked by frequency."""
     months = summarize(project(dated, month_no="month(entry_date)"), ["month_no"], lines="count(*)")
-    at_most_twelve = project(months, ranking="sort_array(collect_list(struct(-lines AS n, month_no)))")
+    at_most_twelve = project(
+        months, ranking="sort_array(collect_list(struct(-lines AS n, month_no)))"
+    )
     return project(
         project(at_most_twelve, "posexplode(ranking)"),
         "col.month_no",
@@ -79,8 +81,8 @@ def frequent_codes(declarations: DataFrame, percent: int = 1) -> DataFrame:
     Counts are exact: each task adds up its own rows first, so a frequent code costs the least.
     """
     fields = f"'product_no', {normalize_product('product_no')}, 'hts', {hts_level('hts', 6)}"
-    codes = project(declarations, f"stack(2, {fields}) AS (field, code)").where(present("field", "code"))
-    counts = summarize(codes, ["field", "code"], line_count="count(*)")
+    codes = project(declarations, f"stack(2, {fields}) AS (field, code)")
+    counts = summarize(codes.where(present(*codes.columns)), codes.columns, line_count="count(*)")
     one_per_field = summarize(counts, ["field"], total_lines="sum(line_count)").hint("broadcast")
     shares = attach(counts, one_per_field, ["field"], "inner")
     return shares.where(f"line_count * 100 >= total_lines * {percent:d}")

@@ -13,7 +13,17 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyport.jobs import backfill, cycle, filings, ingest, intake, masters, publishing, refresh, staging
+from tallyport.jobs import (
+    backfill,
+    cycle,
+    filings,
+    ingest,
+    intake,
+    masters,
+    publishing,
+    refresh,
+    staging,
+)
 from tallyport.jobs.cycle import Workspace
 from tallyport.profiles import country_codes, profiles_of
 from tallyport.queries.audit import reconcile_basic
@@ -77,7 +87,9 @@ _ARGUMENTS = {
     "--save": {"help": "new folder to write the whole result to, as Parquet"},
     "--superseded": {"action": "store_true", "help": "list the folders no longer in use instead"},
     "--sheet": {"default": 1, "help": "name of the sheet; by default the first"},
-    "--headers": {"nargs": "+", "type": column_and_header, "default": [], "metavar": "COLUMN=HEADER"},
+    "--headers": {
+        "nargs": "+", "type": column_and_header, "default": [], "metavar": "COLUMN=HEADER"
+    },
     "input_table": {"choices": list(ingest.SHEET_TABLES)},
     "content": {"choices": list(_LOADERS)},
     "stream": {"choices": list(_STREAMS)},

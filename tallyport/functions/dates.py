@@ -12,7 +12,7 @@ _COMPACT = rf"{_YEAR}(\d\d)(\d\d)"
 _DATE_AND_TIME = rf"{_YEAR}-\d\d-\d\d( \d\d:\d\d:\d\d)?"
 
 # Spreadsheets count days from this date; the bounds are the years 1 and 9999.
-_SERIAL_EPOCH = "DATE '1899-12-30'"
+_SERIAL_EPOCH = "'1899-12-30'"
 _SERIAL_RANGE = "-693593 AND 2958465"
 
 
@@ -37,7 +37,7 @@ def from_day_serial(numeral: Sql) -> Sql:
     """The date that a spreadsheet stores as a number of days, or as an ISO time."""
     days = f"try_cast(try_cast({numeral} AS double) AS int)"
     return case(
-        (f"{days} BETWEEN {_SERIAL_RANGE}", f"date_add({_SERIAL_EPOCH}, {days})"),
+        (f"{days} BETWEEN {_SERIAL_RANGE}", f"date_add(DATE {_SERIAL_EPOCH}, {days})"),
         (f"{numeral} LIKE '____-__-__%'", f"try_cast({numeral} AS date)"),
     )
 
@@ -45,7 +45,7 @@ def from_day_serial(numeral: Sql) -> Sql:
 def from_time_serial(numeral: Sql) -> Sql:
     """The same with its time of day, to the second."""
     days = f"try_cast({numeral} AS double)"
-    moment = f"timestampadd(SECOND, bigint(round({days} * 86400)), cast({_SERIAL_EPOCH} AS timestamp_ntz))"
+    moment = f"timestampadd(SECOND, bigint(round({days} * 86400)), TIMESTAMP_NTZ {_SERIAL_EPOCH})"
     return case(
         (f"{days} BETWEEN {_SERIAL_RANGE}", moment),
         (f"{numeral} LIKE '____-__-__%'", f"try_cast(left({numeral}, 19) AS timestamp_ntz)"),

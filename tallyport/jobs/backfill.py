@@ -24,7 +24,9 @@ from tallyport.storage.store import Store
 _SCOPE = ["month_start"]
 
 
-def backfill_scorecards(tables: Tables, store: Store, months: Sequence[date] | None = None) -> DataFrame:
+def backfill_scorecards(
+    tables: Tables, store: Store, months: Sequence[date] | None = None
+) -> DataFrame:
     """Replace the scorecards of ``months``, by default of all, and return the whole history.
 
     Each month is audited as if it were the period. The month is simply part of every key.
@@ -34,10 +36,14 @@ def backfill_scorecards(tables: Tables, store: Store, months: Sequence[date] | N
     if months is None:
         months = [period.month for period in periods]
     months = sorted({month.replace(day=1) for month in months})
-    first_row = min((period.first_row for period in periods if period.month in months), default=None)
+    first_row = min(
+        (period.first_row for period in periods if period.month in months), default=None
+    )
 
     clean = clean_lines(raw.filled(*AUDITED_COLUMNS, first_row=first_row))
-    dated = derive(clean, month_start=month_start("entry_date")).where(one_of("month_start", months))
+    dated = derive(clean, month_start=month_start("entry_date")).where(
+        one_of("month_start", months)
+    )
     declared, masters = materialize_all(map_origin(dated, tables["origin_map"]), raw.master_codes)
     invoiced = materialize(classify(raw.invoiced_for(declared, _SCOPE), masters))
     pairs = align_lines(declared.where(in_countries()), invoiced, _SCOPE)

@@ -31,7 +31,11 @@ class Workspace:
 
 
 def run_cycle(
-    tables: Tables, workspace: Workspace, profiles: Profiles = PROFILES, month: date | None = None, run_id: str | None = None
+    tables: Tables,
+    workspace: Workspace,
+    profiles: Profiles = PROFILES,
+    month: date | None = None,
+    run_id: str | None = None,
 ) -> None:
     """Do the steps that run ``run_id`` has not finished yet. A step that fails raises its error.
 

@@ -41,14 +41,18 @@ def merge_workbooks(workbooks: DataFrame, store: Store) -> None:
     named = project(workbooks, "modified_at", source_file="file_name")
     files = project(named, "source_file", arrival=_arrival(modified_at="modified_at"))
     with store.revise() as revision:
-        revision.merge("rejected_files", rejected_exports(sheets), ["file_name"], outdated=workbooks)
+        revision.merge(
+            "rejected_files", rejected_exports(sheets), ["file_name"], outdated=workbooks
+        )
         _merge(as_declarations(sheets), files, store, revision)
 
 
 def _merge(declarations: DataFrame, files: DataFrame, store: Store, revision: Revision) -> None:
     lines = materialize(attach(filled_lines(declarations, *EXPORT_COLUMNS), files, ["source_file"]))
     has_entry = present(*ENTRY_KEY)
-    revision.merge("lines_without_entry", lines.where(f"NOT {has_entry}"), ["arrival"], outdated=files)
+    revision.merge(
+        "lines_without_entry", lines.where(f"NOT {has_entry}"), ["arrival"], outdated=files
+    )
 
     offered = project(lines.where(has_entry), *_FILING).distinct()
     known = store.read("filings") if "filings" in store else offered.limit(0)

@@ -40,7 +40,9 @@ def ingest_exports(files: DataFrame, store: Store) -> None:
         source_file="file_name",
         start=f"({used}L + place - 1) * {MAX_ROWS}",
     )
-    lines = derive(attach(exports.as_declarations(sheets), starts, ["source_file"]), row_id="start + row_id")
+    lines = derive(
+        attach(exports.as_declarations(sheets), starts, ["source_file"]), row_id="start + row_id"
+    )
     with store.revise() as revision:
         revision.append("declarations", conform(lines, "declarations"))
         revision.merge("rejected_exports", exports.rejected_exports(sheets), ["file_name"], sheets)
@@ -86,7 +88,8 @@ def ingest_sheets(
 
 def _in_arrival_order(files: DataFrame) -> DataFrame:
     listing = project(files, "file_name", "modified_at", everything="true")
-    return number_rows(listing, ["everything"], ["modified_at", "file_name"], "place").drop("everything")
+    numbered = number_rows(listing, ["everything"], ["modified_at", "file_name"], "place")
+    return numbered.drop("everything")
 
 
 def _highest(store: Store, table: str, column: str) -> int:
@@ -95,6 +98,6 @@ def _highest(store: Store, table: str, column: str) -> int:
 
 def _refuse(unusable: DataFrame) -> None:
     """A table that is replaced whole must not silently lose the rows of a sheet."""
-    faults = project(unusable, fault="concat_ws(': ', file_name, sheet, reason)").take(_FAULTS_SHOWN)
-    if faults:
-        raise InputError("\n".join(row.fault for row in faults))
+    faults = project(unusable, fault="concat_ws(': ', file_name, sheet, reason)")
+    if first := faults.take(_FAULTS_SHOWN):
+        raise InputError("\n".join(row.fault for row in first))

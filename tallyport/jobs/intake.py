@@ -32,7 +32,7 @@ def load_exports(files: DataFrame, store: Store) -> DataFrame:
 
 
 def load_rates(files: DataFrame, store: Store) -> None:
-    """Store the ``rates`` and ``special_rates`` of tariff workbooks, and the ``unusable_sheets``."""
+    """Store the ``rates``, ``special_rates`` and ``unusable_sheets`` of tariff workbooks."""
     rows = materialize(tariff_sheets.read_tariff_sheets(files))
     store.replace(
         rates=tariff_sheets.general_rates(rows),

@@ -1,4 +1,4 @@
-"""Master tables of tariff codes and rates, kept up to date from files that may come in any order."""
+"""Master tables of tariff codes and rates, kept current from files that come in any order."""
 
 from pyspark.sql import DataFrame
 
@@ -18,17 +18,21 @@ _RATE = (*TARIFF_KEY, "duty_rate", "vat_rate")
 
 
 def merge_classification(pages: DataFrame, store: Store) -> None:
-    """Insert new products and update known ones. Neither a blank nor an older page undoes a code."""
+    """Insert new products and update known ones. No blank and no older page undoes a code."""
     coded = read_classification(pages).where(present("master_hts"))
     arrived = project(coded, *PRODUCT_KEY, latest=SIGHTING, first_seen_at="exported_at")
     with store.revise() as revision:
         revision.accumulate(
-            "products", arrived, PRODUCT_KEY, latest="max(latest)", first_seen_at="min(first_seen_at)"
+            "products",
+            arrived,
+            PRODUCT_KEY,
+            latest="max(latest)",
+            first_seen_at="min(first_seen_at)",
         )
 
 
 def current_classification(store: Store) -> DataFrame:
-    """Each stored product's current code, where it came from and when the product was first seen."""
+    """Each stored product's current code, its page, and when the product was first seen."""
     latest = (f"latest.{field}" for field in ("master_hts", "export_id", "exported_at"))
     return project(store.read("products"), *PRODUCT_KEY, *latest, "first_seen_at")
 
@@ -36,7 +40,9 @@ def current_classification(store: Store) -> DataFrame:
 def hand_kept_rates(tariffs: DataFrame) -> DataFrame:
     """The rates in force, as a source that every revision is later than."""
     undated = "cast(NULL AS timestamp_ntz)"
-    return project(usable_tariffs(tariffs), *_RATE, rate_source=literal(HAND_KEPT), revised_at=undated)
+    return project(
+        usable_tariffs(tariffs), *_RATE, rate_source=literal(HAND_KEPT), revised_at=undated
+    )
 
 
 def revised_rates(workbooks: DataFrame) -> DataFrame:

@@ -41,7 +41,9 @@ def apply_export(tables: Tables, store: Store, source_file: str) -> None:
     from_file = f"source_file = {literal(source_file)}"
     export = clean_lines(filled_lines(tables["declarations"].where(from_file), *AUDITED_COLUMNS))
     in_period = export.where(audit.period.covers("entry_date"))
-    arrived, masters = materialize_all(map_origin(in_period, tables["origin_map"]), audit.master_codes)
+    arrived, masters = materialize_all(
+        map_origin(in_period, tables["origin_map"]), audit.master_codes
+    )
     stored = store.read("declared")
     declared = stack(stored.where(f"NOT {from_file}"), arrived)
     entries = materialize(_affected_entries(declared, stack(stored.where(from_file), arrived)))
@@ -76,8 +78,12 @@ def _audit_entries(
         marked = attach(lines, derive(invoices, needed="true"), INVOICE_KEY)
         return marked.where(f"needed OR {whole_country}").drop("needed")
 
-    sides = materialize_all(needed(declared), classify(needed(audit.invoiced_for(declared)), masters))
-    lines = line_report(align_lines(*sides), audit.tables["tariffs"], audit.special_tariffs, PROFILES)
+    sides = materialize_all(
+        needed(declared), classify(needed(audit.invoiced_for(declared)), masters)
+    )
+    lines = line_report(
+        align_lines(*sides), audit.tables["tariffs"], audit.special_tariffs, PROFILES
+    )
     return attach(lines, entries, ENTRY_KEY, "semi", nulls_match=True)
 
 
@@ -87,7 +93,9 @@ def entry_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     content = f"xxhash64({', '.join(f'{column}, isnull({column})' for column in after.columns)})"
     rows = stack(
         project(before, *ENTRY_KEY, content=content, is_new="false"),
-        project(after, *ENTRY_KEY, content=content, is_new="true", differs=any_verdict([DIFFERENT])),
+        project(
+            after, *ENTRY_KEY, content=content, is_new="true", differs=any_verdict([DIFFERENT])
+        ),
     )
     copies = summarize(
         rows,

@@ -26,7 +26,9 @@ STAGED_TABLES = ("declarations_all", "declarations_period", "invoices_all", "inv
 _EXPORT_ROWS_PER_FINDINGS_FILE = 1_000_000
 
 
-def stage_inputs(tables: Tables, store: Store, month: date | None = None, run_id: str | None = None) -> Period:
+def stage_inputs(
+    tables: Tables, store: Store, month: date | None = None, run_id: str | None = None
+) -> Period:
     """Replace the four staged tables and the quarantine of undated lines, all at once."""
     tables.require(*STAGING_INPUTS)
     raw = MonthlyAudit(tables, month=month)
@@ -49,14 +51,16 @@ def _staged(raw: MonthlyAudit, first_row: int | None = None) -> DataFrame:
 
 
 def _rejected(raw: MonthlyAudit) -> DataFrame:
-    """Where the undated lines are. Filling three columns again is cheaper than keeping all filled."""
+    """Where the undated lines are. Filling three columns again costs less than a checkpoint."""
     return declarations.undated_lines(raw.filled("country", "entry_no", "entry_date"))
 
 
 def staged_totals(store: Store) -> DataFrame:
     """The rows, invoices and amounts that each staged table holds per country."""
     columns = ("country", "invoice_no", "line_amount")
-    rows = (project(store.read(name), *columns, staged_table=literal(name)) for name in STAGED_TABLES)
+    rows = (
+        project(store.read(name), *columns, staged_table=literal(name)) for name in STAGED_TABLES
+    )
     return summarize(
         stack(*rows),
         ["staged_table", "country"],

@@ -55,6 +55,8 @@ def fit(examples: DataFrame, store: Store) -> None:
     explained = derive(counts, predicted_days=f"double({literal(overall)})")
     with store.revise() as revision:
         revision.notes["overall"] = overall
+        if overall is None:
+            return
         for name, (level, needed) in _EFFECTS.items():
             medians = summarize(
                 derive(explained, level=level),
@@ -69,7 +71,10 @@ def fit(examples: DataFrame, store: Store) -> None:
 
 def predict(invoices: DataFrame, store: Store) -> DataFrame:
     """Add ``predicted_days``, which is null only if the saved model had nothing to learn from."""
-    predicted = derive(invoices, predicted_days=f"double({literal(store.notes['overall'])})")
+    overall = store.notes["overall"]
+    predicted = derive(invoices, predicted_days=f"double({literal(overall)})")
+    if overall is None:
+        return predicted
     for name, (level, _) in _EFFECTS.items():
         predicted = _add_effect(predicted, level, store.read(name))
     return predicted
@@ -77,4 +82,5 @@ def predict(invoices: DataFrame, store: Store) -> DataFrame:
 
 def _add_effect(rows: DataFrame, level: Sql, effects: DataFrame) -> DataFrame:
     joined = attach(derive(rows, level=level), project(effects, "level", "effect"), ["level"])
-    return derive(joined, predicted_days="predicted_days + coalesce(effect, 0D)").drop("level", "effect")
+    adjusted = derive(joined, predicted_days="predicted_days + coalesce(effect, 0D)")
+    return adjusted.drop("level", "effect")

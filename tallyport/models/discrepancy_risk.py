@@ -22,8 +22,14 @@ from tallyport.storage.scratch import materialize
 from tallyport.storage.store import Store
 
 DECLARED_COLUMNS = (
-    *("vendor_code", *LINE_KEY, "incoterm", "currency", "statistical_value_cu"),
-    *("quantity", "unit_price", "line_amount"),
+    "vendor_code",
+    *LINE_KEY,
+    "incoterm",
+    "currency",
+    "statistical_value_cu",
+    "quantity",
+    "unit_price",
+    "line_amount",
 )
 
 _MUST_AGREE = [*LINE_KEY, "incoterm", "currency", "quantity"]

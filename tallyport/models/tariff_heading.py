@@ -37,7 +37,9 @@ def _clues(texts: DataFrame) -> DataFrame:
 def fit(examples: DataFrame, store: Store) -> None:
     """Learn ``declared_heading`` from ``description``, and save the model in ``store``."""
     labelled = project(examples, text=_FOLDED, heading="declared_heading")
-    texts = summarize(labelled.where(present("text", "heading")), ["text", "heading"], lines="count(*)")
+    texts = summarize(
+        labelled.where(present("text", "heading")), ["text", "heading"], lines="count(*)"
+    )
     votes = summarize(_clues(texts), ["clue", "heading"], lines="sum(lines)")
     rules = summarize(
         votes,

@@ -32,7 +32,9 @@ def pair_by_position(
         return project(frame.where(present(*keys)), *keys, _is_left=str(side == "_left"), **row)
 
     # Spark sorts fastest when the first eight bytes of the key decide, so a hash of it goes first.
-    rows = derive(stack(packed(left, "_left"), packed(right, "_right")), _hash=f"xxhash64({', '.join(keys)})")
+    rows = derive(
+        stack(packed(left, "_left"), packed(right, "_right")), _hash=f"xxhash64({', '.join(keys)})"
+    )
     numbered = number_rows(
         rows,
         ["_hash", *keys, "_is_left"],
@@ -41,6 +43,8 @@ def pair_by_position(
         cluster_by=["_hash"],
     )
     paired = summarize(
-        numbered, ["_hash", *keys, "occurrence"], **{side: f"first({side}, true)" for side in fields}
+        numbered,
+        ["_hash", *keys, "occurrence"],
+        **{side: f"first({side}, true)" for side in fields},
     )
     return project(paired, *keys, "occurrence", "_left.*", "_right.*")

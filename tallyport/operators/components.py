@@ -29,7 +29,9 @@ def lowest_connected(edges: DataFrame, a: str, b: str, scope: Sequence[str] = ()
             root=f"least({one}, {other})",
             moved=moved,
         )
-        distinct = summarize(links.where("node != root"), [*scope, "node", "root"], moved="max(moved)")
+        distinct = summarize(
+            links.where("node != root"), [*scope, "node", "root"], moved="max(moved)"
+        )
         return materialize(distinct)
 
     links = oriented(edges, a, b, "true")

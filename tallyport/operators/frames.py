@@ -42,7 +42,9 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if len(frame.inputFiles()) < cores else frame
 
 
-def values(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[Value]]) -> DataFrame:
+def values(
+    spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[Value]]
+) -> DataFrame:
     """A small constant table, such as the rows that a report must have even without data."""
     tuples = ", ".join("(" + ", ".join(map(literal, row)) + ")" for row in rows)
     if not tuples:

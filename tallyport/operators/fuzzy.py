@@ -12,7 +12,12 @@ _DELETION_BUDGET = 1024
 
 
 def near_pairs(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], left_text: Sql, right_text: Sql, edits: int
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_text: Sql,
+    right_text: Sql,
+    edits: int,
 ) -> DataFrame:
     """Join the rows of equal ``keys`` whose texts are at most ``edits`` apart; adds ``distance``.
 

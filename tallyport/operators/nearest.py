@@ -28,9 +28,9 @@ def pair_by_nearest(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Within each key, pair the closest unpaired left and right points until one side runs out.
 
     ``points`` has the keys, ``is_left``, a bigint ``value`` and a bigint ``id`` that is unique on
-    its side; nothing is null, and it is read more than once. Ties go to the lowest left id, then the
-    lowest right id. The result has the keys, ``left_id``, ``right_id``, ``gap`` and ``pick_no``; a
-    point that is left over has only its own id.
+    its side; nothing is null, and it is read more than once. Ties go to the lowest left id, then
+    the lowest right id. The result has the keys, ``left_id``, ``right_id``, ``gap`` and
+    ``pick_no``; a point that is left over has only its own id.
 
     Equal values pair off by position, which settles most points without Python. The rest of a key
     is paired in one task if it fits. Otherwise it is cut into slices, each of which picks the pairs
@@ -104,7 +104,9 @@ def _cut(points: DataFrame, keys: Sequence[str], capacity: int, shifted: bool) -
     half = capacity // 2
     level = [*keys, "value"]
     copies = number_rows(points, level, ["id"], "_copy").where(f"_copy <= {half}")
-    levels = summarize(points, [*level, "is_left"], id="min(id)", _copies=f"least(count(*), {half})")
+    levels = summarize(
+        points, [*level, "is_left"], id="min(id)", _copies=f"least(count(*), {half})"
+    )
     reached = running_total(materialize(levels), keys, ["value"], "_copies", "_reached")
     placed = materialize(derive(reached, _part=f"(_reached + {half * shifted}) DIV {capacity}"))
 

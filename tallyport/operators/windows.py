@@ -69,9 +69,13 @@ def running_total(
 def previous_value(
     rows: DataFrame, keys: Sequence[str], order: Sql, value: Sql, name: str
 ) -> DataFrame:
-    """Add the ``value`` of the row before each row in its group. Neither it nor ``order`` is null."""
+    """Add the ``value`` of each row's predecessor in its group. No value or ``order`` is null."""
     lag = _Scan(
-        f"lag({value})", f"max_by({value}, {order})", "last(_summary)", "coalesce(_local, _carry)", ""
+        function=f"lag({value})",
+        summary=f"max_by({value}, {order})",
+        carry="last(_summary)",
+        combine="coalesce(_local, _carry)",
+        frame="",
     )
     return _scan(rows, keys, [order], name, lag)
 

@@ -23,7 +23,13 @@ from tallyport.plans.pairs import (
     TEXT_PAIRS,
 )
 from tallyport.plans.pricing import AT_TARIFF_RATES, attach_rates, compute_taxes, normalize_codes
-from tallyport.profiles import BASIC_PROFILES, FIELD_CHECKS, Profiles, declared_country, in_countries
+from tallyport.profiles import (
+    BASIC_PROFILES,
+    FIELD_CHECKS,
+    Profiles,
+    declared_country,
+    in_countries,
+)
 from tallyport.storage.scratch import materialize
 
 PLACES = 2
@@ -55,12 +61,17 @@ def match_lines(
     )
     declared = materialize(project(declared, *LINE_KEY, "entry_no", **DECLARED_SIDE))
     cleared = attach(invoiced, project(declared, *INVOICE_KEY).distinct(), INVOICE_KEY, "semi")
-    matched = fan_out(project(cleared, *LINE_KEY, "invoice_date", **INVOICE_SIDE), declared, LINE_KEY)
+    matched = fan_out(
+        project(cleared, *LINE_KEY, "invoice_date", **INVOICE_SIDE), declared, LINE_KEY
+    )
     return project(matched, *_ROW_IDS, *_HEAD, *TEXT_PAIRS, *NUMBER_PAIRS, *DECLARED_CHARGES)
 
 
 def basic_report(
-    matched: DataFrame, origin_map: DataFrame, tariffs: DataFrame, profiles: Profiles = BASIC_PROFILES
+    matched: DataFrame,
+    origin_map: DataFrame,
+    tariffs: DataFrame,
+    profiles: Profiles = BASIC_PROFILES,
 ) -> DataFrame:
     """Grade the matched lines on the 13 field checks, with all numbers at two decimals."""
     optional = ("country_origin_gts", "country_origin_cusres", "hts_gts", "hts_cusres")
@@ -74,6 +85,8 @@ def basic_report(
     numbers = [column for column, kind in taxed.dtypes if kind.startswith("decimal")]
     rounded = derive(taxed, **{column: round_amount(column, PLACES) for column in numbers})
 
-    verdicts = {check.column: same_and_present(check.invoiced, check.other) for check in FIELD_CHECKS}
+    verdicts = {
+        check.column: same_and_present(check.invoiced, check.other) for check in FIELD_CHECKS
+    }
     columns = (*_HEAD, *TEXT_PAIRS[:2], *check_columns(), "fee", *_ROW_IDS)
     return project(rounded, **{column: verdicts.get(column, column) for column in columns})

@@ -76,7 +76,9 @@ def stage_declarations(filled: DataFrame, origin_map: DataFrame, period: Period)
 
 def find_faulty_cells(declarations: DataFrame, origin_map: DataFrame) -> DataFrame:
     """One row per export cell that staging would reject or silently turn into a blank."""
-    tests = {column: [(f"{column} IS NULL", "missing")] for column in (*HEADER_COLUMNS, "product_no")}
+    tests = {
+        column: [(f"{column} IS NULL", "missing")] for column in (*HEADER_COLUMNS, "product_no")
+    }
     tests["entry_date"].append((f"{parse_day_first('entry_date')} IS NULL", "bad_date"))
     tests["origin"] = [("origin IS NOT NULL AND mapped IS NULL", "unmapped")]
     tests |= {column: [(f"NOT {is_number(column)}", "bad_number")] for column in EXPORT_NUMBERS}

@@ -57,7 +57,9 @@ def declared_totals(pairs: DataFrame, invoice: Sequence[str]) -> DataFrame:
 
 def end_users_per_entry(pairs: DataFrame, entry: Sequence[str]) -> DataFrame:
     """How many different end users each ``entry`` has; a missing one counts too."""
-    return summarize(project(pairs, *entry, "end_user").distinct(), entry, end_user_count="count(*)")
+    return summarize(
+        project(pairs, *entry, "end_user").distinct(), entry, end_user_count="count(*)"
+    )
 
 
 def add_entry_values(pairs: DataFrame, profiles: Profiles, scope: Sequence[str] = ()) -> DataFrame:
@@ -73,7 +75,9 @@ def add_entry_values(pairs: DataFrame, profiles: Profiles, scope: Sequence[str]
         return attach(lines, facts, entry, nulls_match=True)
 
     winners = dominant_origins(pairs.where(in_countries(by_majority)), entry)
-    facts = summarize(stack(facts, winners), entry, end_user_count="max(end_user_count)", winner="max(winner)")
+    facts = summarize(
+        stack(facts, winners), entry, end_user_count="max(end_user_count)", winner="max(winner)"
+    )
     replaced = present("winner", "line_amount_gts")
     return derive(
         attach(lines, facts, entry, nulls_match=True),
@@ -81,7 +85,9 @@ def add_entry_values(pairs: DataFrame, profiles: Profiles, scope: Sequence[str]
     ).drop("winner")
 
 
-def sum_declared_totals(pairs: DataFrame, profiles: Profiles, scope: Sequence[str] = ()) -> DataFrame:
+def sum_declared_totals(
+    pairs: DataFrame, profiles: Profiles, scope: Sequence[str] = ()
+) -> DataFrame:
     """Where each line declares only its share of the invoice total, show the sum of the shares."""
     splitting = [profile for profile in profiles if profile.splits_invoice_total]
     if not splitting:
@@ -89,7 +95,9 @@ def sum_declared_totals(pairs: DataFrame, profiles: Profiles, scope: Sequence[st
 
     invoice = [*scope, "country", "invoice_number_cusres"]
     shares = pairs.where(in_countries(splitting))
-    totalled = attach(shares.drop("total_inv_amt_cusres"), declared_totals(shares, invoice), invoice)
+    totalled = attach(
+        shares.drop("total_inv_amt_cusres"), declared_totals(shares, invoice), invoice
+    )
     if len(splitting) == len(profiles):
         return totalled
     return pairs.where(f"NOT {in_countries(splitting)}").unionByName(totalled)

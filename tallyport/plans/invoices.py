@@ -24,7 +24,9 @@ def clean_invoices(invoices: DataFrame, profiles: Profiles = PROFILES) -> DataFr
     )
 
 
-def declared_invoices(invoices: DataFrame, declared: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def declared_invoices(
+    invoices: DataFrame, declared: DataFrame, scope: Sequence[str] = ()
+) -> DataFrame:
     """The lines whose invoice number is among ``declared``, once for each ``scope`` it is in.
 
     The number may be declared in any country, so an invoice that is cleared in the wrong one is

@@ -9,7 +9,14 @@ from tallyport.functions.verdicts import INVOICE_FAULTS
 from tallyport.operators.frames import project
 from tallyport.plans.entries import add_entry_values
 from tallyport.plans.pricing import COPIED_AMOUNTS, price_pairs
-from tallyport.profiles import CHECKS, CLASS_CHECK, FIELD_CHECKS, CountryProfile, Profiles, by_country
+from tallyport.profiles import (
+    CHECKS,
+    CLASS_CHECK,
+    FIELD_CHECKS,
+    CountryProfile,
+    Profiles,
+    by_country,
+)
 from tallyport.schemas import ROUNDED
 from tallyport.storage.scratch import materialize
 
@@ -25,9 +32,19 @@ def check_columns() -> list[str]:
 
 
 REPORT_COLUMNS = (
-    *("country", "entry_no", "end_user", "entry_date", "invoice_number_gts", "invoice_number_cusres"),
+    "country",
+    "entry_no",
+    "end_user",
+    "entry_date",
+    "invoice_number_gts",
+    "invoice_number_cusres",
     *check_columns(),
-    *("fee", CLASS_CHECK.other, CLASS_CHECK.column, "ship_ref", "end_user_count", "declared_row_id"),
+    "fee",
+    CLASS_CHECK.other,
+    CLASS_CHECK.column,
+    "ship_ref",
+    "end_user_count",
+    "declared_row_id",
 )
 
 
@@ -53,7 +70,9 @@ def line_report(
     derived = {
         **verdicts(profiles),
         **{amount: f"cast({amount} AS {ROUNDED})" for amount in COPIED_AMOUNTS},
-        "ship_ref": by_country(profiles, lambda p: "ship_ref" if p.special_codes else "string(NULL)"),
+        "ship_ref": by_country(
+            profiles, lambda p: "ship_ref" if p.special_codes else "string(NULL)"
+        ),
     }
     return project(audited, **{column: derived.get(column, column) for column in columns})
 

@@ -45,7 +45,8 @@ class MonthlyAudit:
     def invoiced_for(self, declared: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         """The clean lines of the invoices whose numbers are among ``declared``."""
         raw = self.tables["invoices"].where(in_countries(self.profiles))
-        return invoices.clean_invoices(invoices.declared_invoices(raw, declared, scope), self.profiles)
+        wanted = invoices.declared_invoices(raw, declared, scope)
+        return invoices.clean_invoices(wanted, self.profiles)
 
     @cached_property
     def period(self) -> Period:
@@ -76,7 +77,8 @@ class MonthlyAudit:
             masters = pool.start(lambda: materialize(self.master_codes))
             lines = self.declared_in_period(*declarations.AUDITED_COLUMNS)
             declared = materialize(map_origin(lines, self.tables["origin_map"]))
-        return declared, materialize(invoices.classify(self.invoiced_for(declared), masters.result()))
+        invoiced = invoices.classify(self.invoiced_for(declared), masters.result())
+        return declared, materialize(invoiced)
 
     @cached_property
     def pairs(self) -> DataFrame:

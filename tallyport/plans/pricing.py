@@ -106,7 +106,9 @@ def compute_taxes(
     """Add the columns ``duty`` and ``vat`` by the formula of each row's country."""
 
     def term(name: str, kind: str) -> Sql:
-        return by_country(profiles, lambda p: f"cast({getattr(p.tax_formula(line), name)} AS {kind})")
+        return by_country(
+            profiles, lambda p: f"cast({getattr(p.tax_formula(line), name)} AS {kind})"
+        )
 
     terms = derive(
         lines,

@@ -42,7 +42,7 @@ def scorecard(
     patterns = summarize(broker_lines, [*keys, *graded], lines="count(*)")
     placeholders = values(broker_lines.sparkSession, keys, product(*axes.values()))
     checks = ", ".join(
-        f"struct({literal(check.criterion)} AS criterion, {no} AS check_no, {check.column} AS verdict)"
+        f"({literal(check.criterion)} AS criterion, {no} AS check_no, {check.column} AS verdict)"
         for no, check in enumerate(CHECKS, 1)
     )
     unpivoted = project(stack(patterns, placeholders), *keys, "lines", f"inline(array({checks}))")

@@ -70,10 +70,14 @@ def shipment_report(
     ``invoiced`` and ``declared`` cover all dates, since the papers may belong to another month.
     """
     received = receipts.where(
-        f"{in_countries(profiles)} AND {DELIVERED_BY_SELLER} AND {period.covers_time('received_at')}"
+        f"{in_countries(profiles)} AND {DELIVERED_BY_SELLER}"
+        f" AND {period.covers_time('received_at')}"
     )
     deliveries = project(
-        invoiced.where(in_countries(profiles)), *DELIVERY_KEY, "invoice_no", delivery_id_gts="delivery_id"
+        invoiced.where(in_countries(profiles)),
+        *DELIVERY_KEY,
+        "invoice_no",
+        delivery_id_gts="delivery_id",
     )
     headers = project(
         declared.where(in_countries(profiles)),
@@ -88,7 +92,11 @@ def shipment_report(
     traced = fan_out(with_invoice, headers, INVOICE_KEY)
     return project(
         traced,
-        *("country", "airway_bill", "delivery_id", "received_at", "incoterm"),
+        "country",
+        "airway_bill",
+        "delivery_id",
+        "received_at",
+        "incoterm",
         delivery_id_gts="delivery_id_gts",
         invoice_number_gts="invoice_no",
         airway_bill_cusres=strip_leading_zeros("bill"),

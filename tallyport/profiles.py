@@ -225,7 +225,9 @@ def by_country(
     if otherwise is None:
         otherwise = max(sharing, key=lambda result: len(sharing[result]))
     sharing.pop(otherwise, None)
-    return case(*((in_countries(group), sql) for sql, group in sharing.items()), otherwise=otherwise)
+    return case(
+        *((in_countries(group), sql) for sql, group in sharing.items()), otherwise=otherwise
+    )
 
 
 def tariff_code(code: Sql, profiles: Profiles = PROFILES) -> Sql:

@@ -93,7 +93,9 @@ def scorecard_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.digest(scorecards.scorecard(audit.broker_lines), audit.period)
 
 
-def shipment_completeness(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def shipment_completeness(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Write, per country, whether each received shipment has an invoice and a declaration."""
     return _stored_by_country(open_audit(spark, data_dir).shipments, target, "shipments")
 

@@ -24,8 +24,19 @@ from tallyport.queries import (
 Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (
-    *(sources, staging, audit, rules, pairs, findings),
-    *(declarations, invoices, lookups, logistics, updates, streams, models),
+    sources,
+    staging,
+    audit,
+    rules,
+    pairs,
+    findings,
+    declarations,
+    invoices,
+    lookups,
+    logistics,
+    updates,
+    streams,
+    models,
 )
 
 QUERIES: dict[str, Query] = {

@@ -66,7 +66,9 @@ def inconsistent_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification.inconsistent_codes(declared)
 
 
-def review_sample(spark: SparkSession, data_dir: str, seed: str = "review", size: int = 50) -> DataFrame:
+def review_sample(
+    spark: SparkSession, data_dir: str, seed: str = "review", size: int = 50
+) -> DataFrame:
     """Draw a repeatable random sample of each country's entries in the period."""
     declared = open_audit(spark, data_dir).declared_in_period(*ENTRY_KEY)
     return entries.sample_entries(declared, seed, size)

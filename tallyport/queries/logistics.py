@@ -27,4 +27,6 @@ def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def clearance_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the days from invoice to entry and from entry to receipt."""
     audit = open_audit(spark, data_dir)
-    return logistics.lead_times(audit.declared(*INVOICE_KEY), audit.tables["invoices"], audit.receipts)
+    return logistics.lead_times(
+        audit.declared(*INVOICE_KEY), audit.tables["invoices"], audit.receipts
+    )

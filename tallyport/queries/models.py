@@ -10,7 +10,9 @@ from tallyport.queries.wiring import open_audit, open_store
 from tallyport.storage.scratch import materialize
 
 
-def discrepancy_risk_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def discrepancy_risk_model(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Score the period's declared lines by their chance of disagreeing with the invoice."""
     audit, store = open_audit(spark, data_dir), open_store(spark, target)
     declared = audit.declared(*discrepancy_risk.DECLARED_COLUMNS).where(in_countries())
@@ -40,7 +42,9 @@ def hts_heading_model(spark: SparkSession, data_dir: str, target: str | None = N
     return project(predicted, "row_id", "declared_heading", "predicted_heading", "confidence")
 
 
-def clearance_time_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def clearance_time_model(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Predict the days to declaration of every invoice not declared before the period."""
     audit, store = open_audit(spark, data_dir), open_store(spark, target)
     described = clearance_time.describe_invoices(audit.invoiced, audit.declared(*INVOICE_KEY))

@@ -13,7 +13,9 @@ from tallyport.queries.wiring import open_audit
 def attach_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the rates of each of the period's invoice lines, and the tariff they come from."""
     audit = open_audit(spark, data_dir)
-    return rules.rate_sources(audit.pairs, audit.tables["tariffs"], audit.special_tariffs, audit.profiles)
+    return rules.rate_sources(
+        audit.pairs, audit.tables["tariffs"], audit.special_tariffs, audit.profiles
+    )
 
 
 def override_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,9 @@ def read_tariffs(spark: SparkSession, data_dir: str, target: str | None = None)
     return store.read("rates")
 
 
-def read_special_tariffs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def read_special_tariffs(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Read Chile's rates by tariff code and shipping reference from the tariff workbooks."""
     store = open_store(spark, target)
     intake.load_rates(Tables(spark, data_dir)["tariff_workbooks"], store)
@@ -52,7 +54,9 @@ def read_invoice_table(spark: SparkSession, data_dir: str, target: str | None =
     return intake.snapshot_invoices(Tables(spark, data_dir)["invoices"], open_store(spark, target))
 
 
-def union_shipment_feeds(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def union_shipment_feeds(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Bring the two logistics feeds into one typed table of receipts."""
     tables = Tables(spark, data_dir)
     store = open_store(spark, target)

@@ -31,7 +31,9 @@ def stage_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoices.stage_invoices(audit.invoiced, declared, audit.master_codes)
 
 
-def validate_declarations(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def validate_declarations(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """List every export cell that staging would reject or turn into a blank."""
     return staging.validate_declarations(Tables(spark, data_dir), open_store(spark, target))
 

@@ -24,7 +24,9 @@ def _replay(tables: Tables, landing: Landing, batches: int, *names: str) -> list
     return [landing.replay(name, tables[name], batches) for name in names]
 
 
-def stream_declaration_intake(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_declaration_intake(
+    spark: SparkSession, data_dir: str, batches: int = BATCHES
+) -> DataFrame:
     """Load export workbooks as they land, appending their cleaned lines exactly once."""
     landing, store = _fresh(spark)
     streams = _replay(Tables(spark, data_dir), landing, batches, "declaration_workbooks")
@@ -67,7 +69,9 @@ def stream_daily_receipts(spark: SparkSession, data_dir: str, batches: int = BAT
     return store.read("days")
 
 
-def stream_shipment_invoicing(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_shipment_invoicing(
+    spark: SparkSession, data_dir: str, batches: int = BATCHES
+) -> DataFrame:
     """Track which received deliveries still lack an invoice."""
     landing, store = _fresh(spark)
     streams = _replay(Tables(spark, data_dir), landing, batches, "shipments_b", "invoices")

@@ -13,7 +13,9 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _WORKBOOK_FILES = {"format": "binaryFile", "pathGlobFilter": "*.[xX][lL][sS][xX]"}
-_MODIFIED_AT_UTC = "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
+_MODIFIED_AT_UTC = (
+    "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
+)
 
 
 def _as_workbooks(files: DataFrame) -> DataFrame:

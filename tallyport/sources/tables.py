@@ -50,7 +50,9 @@ class Tables:
         return files.selectExpr(digest).first()[0]
 
     def _read(self, name: str) -> DataFrame:
-        return self._store.read(name) if name in self._store else self.spark.read.parquet(*self._locations(name))
+        if name in self._store:
+            return self._store.read(name)
+        return self.spark.read.parquet(*self._locations(name))
 
     def _locations(self, name: str) -> list[str]:
         if name in self._store:

@@ -31,7 +31,9 @@ def _rows_with(sheet_rows: DataFrame, headers: tuple[str, ...]) -> DataFrame:
 def general_rates(sheet_rows: DataFrame) -> DataFrame:
     """The rows of the country sheets that have a value under every header, needed or not."""
     gaps = "zip_with(header, cells, (name, cell) -> name IS NOT NULL AND cell IS NULL)"
-    rows = _rows_with(sheet_rows, GENERAL_HEADERS).where(f"NOT ({_IS_SPECIAL} OR array_max({gaps}))")
+    rows = _rows_with(sheet_rows, GENERAL_HEADERS).where(
+        f"NOT ({_IS_SPECIAL} OR array_max({gaps}))"
+    )
     return project(
         rows, "file_name", "modified_at", "sheet AS country", "row_no", hts=under("HTS"), **_RATES
     )

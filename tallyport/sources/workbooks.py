@@ -89,5 +89,7 @@ def unreadable_files(sheet_rows: DataFrame) -> DataFrame:
 def copied_files(workbooks: DataFrame) -> DataFrame:
     """The files whose bytes equal those of an earlier one, each with that ``original_file``."""
     files = materialize(project(workbooks, "file_name", "modified_at", digest="sha2(content, 256)"))
-    first = summarize(files, ["digest"], original_file="min(struct(modified_at, file_name)).file_name")
+    first = summarize(
+        files, ["digest"], original_file="min(struct(modified_at, file_name)).file_name"
+    )
     return attach(files, first, ["digest"]).where("file_name != original_file").drop("digest")

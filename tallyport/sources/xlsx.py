@@ -42,7 +42,7 @@ def decode_workbooks(
 ) -> Iterator[pa.RecordBatch]:
     """Turn batches of (file_name, modified_at, content) into rows of ``ROW_SCHEMA``.
 
-    A file's rows are held back until all of it has been read, so a damaged file gives only its error.
+    A file's rows are held back until it has been read, so a damaged file gives only its error.
     """
     for batch in files:
         for index in range(batch.num_rows):

@@ -76,7 +76,9 @@ class Store:
         folders = []
         for name, table in self.tables.items():
             used = {path.removeprefix(f"{name}/").split("/")[0] for path in table.paths}
-            folders += (f"{name}/{child}" for child in self.folder.children(name) if child not in used)
+            folders += (
+                f"{name}/{child}" for child in self.folder.children(name) if child not in used
+            )
         return sorted(map(self.folder.locate, folders))
 
     def replace(self, **tables: DataFrame) -> None:
@@ -113,7 +115,9 @@ class Store:
         if name not in self:
             raise InputError(f"no table has been written at {self.folder.locate(name)}")
         table = self.tables[name]
-        return table._replace(paths=[path for path in table.paths if parts is None or _in_parts(path, parts)])
+        return table._replace(
+            paths=[path for path in table.paths if parts is None or _in_parts(path, parts)]
+        )
 
     def _scan(self, table: _Table) -> DataFrame:
         if not table.paths:
@@ -197,7 +201,9 @@ class Revision:
 
         self._start(name, write)
 
-    def accumulate(self, name: str, rows: DataFrame, keys: Sequence[str], /, **measures: Sql) -> None:
+    def accumulate(
+        self, name: str, rows: DataFrame, keys: Sequence[str], /, **measures: Sql
+    ) -> None:
         """Fold ``rows`` into a table with one row per key.
 
         Each of ``measures`` aggregates the column of its own name, in a way that can be repeated on

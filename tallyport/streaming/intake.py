@@ -17,7 +17,7 @@ _LOADED = (*HEADER_COLUMNS, "product_no", "hts", "quantity", "line_amount", "dut
 def start_declaration_intake(
     workbooks: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Append each workbook's dated ``lines``; set aside ``rejected_files`` and ``rejected_lines``."""
+    """Append each file's dated ``lines``; set aside ``rejected_files`` and ``rejected_lines``."""
 
     def by_file(lines: DataFrame) -> DataFrame:
         rest = lines.drop("source_file", "row_id").columns

@@ -68,7 +68,9 @@ def start_invoice_balance(
         arrived = batch.where(present("source_file"))
         if "open_files" in store:
             files = project(arrived, "source_file").distinct()
-            arrived = stack(arrived, attach(store.read("open_files"), files, ["source_file"], "semi"))
+            arrived = stack(
+                arrived, attach(store.read("open_files"), files, ["source_file"], "semi")
+            )
         endings = {column: last_value(column, "row_id") for column in INVOICE_KEY}
         revision.merge(
             "open_files",

@@ -10,7 +10,7 @@ from tallyport.sources.folders import ANY_FILE_AGE
 
 
 class Landing:
-    """A folder with one subfolder of Parquet files for each input table that arrives as a stream."""
+    """A folder with a subfolder of Parquet files for each table that arrives as a stream."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -28,7 +28,7 @@ class Landing:
         conform(rows, table).write.mode("append").parquet(f"{self._folder}/{table}")
 
     def replay(self, table: str, rows: DataFrame, batches: int) -> DataFrame:
-        """Stream stored ``rows`` in ``batches`` of similar size, to load history in bounded steps."""
+        """Stream stored ``rows`` in ``batches`` of similar size, to load history step by step."""
         cores = self.spark.sparkContext.defaultParallelism
         files_per_batch = -(-max(rows.rdd.getNumPartitions(), cores) // batches)
         self.deliver(table, rows.repartition(files_per_batch * batches))
@@ -36,8 +36,10 @@ class Landing:
 
 
 def consecutive_loads(rows: DataFrame, column: str, loads: int) -> Iterator[DataFrame]:
-    """Divide ``rows`` into ``loads`` by equal ranges of the non-null integer ``column``, in order."""
+    """Divide ``rows`` into ``loads`` by equal, rising ranges of a non-null integer ``column``."""
     lowest, highest = rows.selectExpr(f"min({column})", f"max({column})").first()
     lowest, highest = lowest or 0, highest or 0
     cuts = (lowest + (highest - lowest + 1) * step // loads for step in range(loads + 1))
-    return (rows.where(f"{column} >= {start} AND {column} < {end}") for start, end in pairwise(cuts))
+    return (
+        rows.where(f"{column} >= {start} AND {column} < {end}") for start, end in pairwise(cuts)
+    )

@@ -1,4 +1,4 @@
-"""Following the logistics feeds: current receipts, daily counts and deliveries without an invoice."""
+"""Following the logistics feeds: current receipts, daily counts and uninvoiced deliveries."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -42,7 +42,9 @@ def start_first_receipts(
     return sink.start(deliveries, store, update, every)
 
 
-def start_daily_receipts(feed_b: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def start_daily_receipts(
+    feed_b: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Count distinct notices per country in ``days``; a late one corrects its own day."""
     notices = project(
         receipts_b(first_sightings(feed_b.where(DELIVERED_BY_SELLER))),

@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "4g",
             # Tiny inputs never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1"
+            " -XX:ReservedCodeCacheSize=512m"
             f" -Dderby.stream.error.file={scratch}/derby.log",
             "spark.log.level": "OFF",
             # Makes any join without a condition an error.

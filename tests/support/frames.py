@@ -20,7 +20,7 @@ def records(result: DataFrame) -> list[dict]:
 
 
 def bag(rows: DataFrame | Iterable[tuple], *columns: str) -> Counter:
-    """The rows, or some of their columns, with how often each occurs. Doubles lose their last bits."""
+    """The rows, or some of their columns, with how often each occurs. Doubles are rounded."""
     if isinstance(rows, DataFrame):
         rows = (row.values() for row in records(rows.selectExpr(*columns or "*")))
     return Counter(tuple(round(v, 9) if isinstance(v, float) else v for v in row) for row in rows)
@@ -28,4 +28,6 @@ def bag(rows: DataFrame | Iterable[tuple], *columns: str) -> Counter:
 
 def evaluate(spark: SparkSession, expression: str, schema: str, rows: Iterable[tuple]) -> list:
     """The value of an expression on each row, in order."""
-    return [row["v"] for row in records(frame(spark, schema, rows).selectExpr(f"{expression} AS v"))]
+    return [
+        row["v"] for row in records(frame(spark, schema, rows).selectExpr(f"{expression} AS v"))
+    ]

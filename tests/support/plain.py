@@ -7,6 +7,8 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from tallyport.schemas import HEADER_COLUMNS
 
+_NUMBER = r" *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *"
+
 
 def fill_down(lines: Iterable[dict]) -> Iterator[dict]:
     above = {}
@@ -16,7 +18,7 @@ def fill_down(lines: Iterable[dict]) -> Iterator[dict]:
 
 
 def plain_number(text: str | None) -> Decimal | None:
-    if not re.fullmatch(r" *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *", text or "") or abs(Decimal(text)) >= 1e12:
+    if not re.fullmatch(_NUMBER, text or "") or abs(Decimal(text)) >= 1e12:
         return None
     return Decimal(text).quantize(Decimal("0.0001"), ROUND_HALF_UP)
 

@@ -37,7 +37,9 @@ _SHARED = {
 def declared(**changes) -> dict:
     """A declared line that agrees with ``invoiced()`` and ``tariff()`` on every check."""
     entry = {"source_file": "a.xlsx", "country": "PER", "entry_no": "E1", "entry_date": "5.7.2021"}
-    taxes = {"fee": "40", "fx": "1", "duty_pct": "10", "duty": "104", "vat_pct": "19", "vat": "217.36"}
+    taxes = {
+        "fee": "40", "fx": "1", "duty_pct": "10", "duty": "104", "vat_pct": "19", "vat": "217.36"
+    }
     return entry | _SHARED | taxes | {"end_user": "Buyer"} | changes
 
 
@@ -51,7 +53,9 @@ def tariff(country="PE", hts="11112222", duty_rate="0.1", vat_rate="0.19", **mor
 
 def page(codes: Iterable[tuple[str, str]], country="PE", day=1, **changes) -> dict:
     """A classification page that lists (product, master code) pairs."""
-    rows = "".join(f"<tr><td>{product}</td>{'<td></td>' * 5}<td>{code}</td></tr>" for product, code in codes)
+    rows = "".join(
+        f"<tr><td>{product}</td>{'<td></td>' * 5}<td>{code}</td></tr>" for product, code in codes
+    )
     html = f"<table><tr><td>Product</td></tr>{rows}</table>"
     return {"country": country, "exported_at": datetime(2021, 7, day), "html": html} | changes
 
@@ -71,7 +75,7 @@ def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
 
 
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
-    """Write all input tables to ``folder``. Those not given are empty, but for a small origin map."""
+    """Write all input tables to ``folder``. Those not given are empty, but for the origin map."""
     origins = [{"origin": code, "mapped_origin": code} for code in ("CN", "US", "MY")]
     folder.mkdir(parents=True, exist_ok=True)
     for name in INPUT_TABLES:

@@ -16,21 +16,29 @@ _LETTERS = [first + second for first in ("", *ascii_uppercase) for second in asc
 
 
 def workbook(sheets: Mapping[str, Sequence[Sequence] | str], strings: Iterable[str] = ()) -> bytes:
-    """A workbook whose sheets are lists of rows, or raw XML. Parts are numbered against tab order."""
+    """A workbook whose sheets are lists of rows or raw XML, stored against their tab order."""
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        tabs, links = "", f'<Relationship Id="s" Type="{_LINKS}/sharedStrings" Target="/xl/texts.xml"/>'
+        tabs, links = (
+            "", f'<Relationship Id="s" Type="{_LINKS}/sharedStrings" Target="/xl/texts.xml"/>'
+        )
         for position, (name, rows) in enumerate(sheets.items()):
             number = len(sheets) - position
             part = f"worksheets/sheet{number}.xml"
             tabs += f'<sheet name="{html.escape(name)}" sheetId="{number}" r:id="r{number}"/>'
             links += f'<Relationship Id="r{number}" Type="{_LINKS}/worksheet" Target="{part}"/>'
-            data = rows if isinstance(rows, str) else "".join(map(_row, range(1, len(rows) + 1), rows))
-            archive.writestr(f"xl/{part}", f"<worksheet {_MAIN}><sheetData>{data}</sheetData></worksheet>")
+            data = rows if isinstance(rows, str) else "".join(
+                map(_row, range(1, len(rows) + 1), rows)
+            )
+            archive.writestr(
+                f"xl/{part}", f"<worksheet {_MAIN}><sheetData>{data}</sheetData></worksheet>"
+            )
         book = f'<workbook {_MAIN} xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>'
         archive.writestr("xl/workbook.xml", book)
         archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
-        archive.writestr("xl/texts.xml", f"<sst {_MAIN}>{''.join(f'<si>{s}</si>' for s in strings)}</sst>")
+        archive.writestr(
+            "xl/texts.xml", f"<sst {_MAIN}>{''.join(f'<si>{s}</si>' for s in strings)}</sst>"
+        )
     return content.getvalue()
 
 
@@ -38,7 +46,9 @@ def _row(row_no: int, values: Sequence) -> str:
     cells = ""
     for letters, value in zip(_LETTERS, values):
         if isinstance(value, str):
-            cells += f'<c r="{letters}{row_no}" t="inlineStr"><is><t>{html.escape(value)}</t></is></c>'
+            cells += (
+                f'<c r="{letters}{row_no}" t="inlineStr"><is><t>{html.escape(value)}</t></is></c>'
+            )
         elif value is not None:
             cells += f'<c r="{letters}{row_no}"><v>{value}</v></c>'
     return f'<row r="{row_no}">{cells}</row>'
@@ -49,7 +59,9 @@ def workbook_file(name: str, content: bytes, day: int = 1) -> dict:
 
 
 def export_file(name: str, lines: Iterable[dict], day: int = 1, columns=EXPORT_COLUMNS) -> dict:
-    rows = [["Banner"], list(columns), *([line.get(column) for column in columns] for line in lines)]
+    rows = [
+        ["Banner"], list(columns), *([line.get(column) for column in columns] for line in lines)
+    ]
     return workbook_file(name, workbook({"Sheet1": rows}), day)
 
 
@@ -63,15 +75,22 @@ def plain_sheets(content: bytes) -> dict[str, dict[int, dict[int, tuple[str, boo
     def text(xml: str) -> str:
         return html.unescape(re.sub("<[^>]*>", "", xml))
 
-    strings = [text(item) for item in re.findall("(?s)<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""))]
-    targets = dict(re.findall('Id="(.*?)".*?Target="(?:/xl/)?(.*?)"', parts["xl/_rels/workbook.xml.rels"]))
+    strings = [
+        text(item)
+        for item in re.findall("(?s)<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""))
+    ]
+    targets = dict(
+        re.findall('Id="(.*?)".*?Target="(?:/xl/)?(.*?)"', parts["xl/_rels/workbook.xml.rels"])
+    )
     sheets = {}
     for name, link in re.findall('<sheet name="(.*?)".*?r:id="(.*?)"', parts["xl/workbook.xml"]):
         rows = sheets[text(name)] = {}
         cells = re.findall(r'(?s)<c r="(\D+)(\d+)"([^>]*)>(.*?)</c>', parts[f"xl/{targets[link]}"])
         for letters, row_no, attributes, body in cells:
             if value := strings[int(text(body))] if 't="s"' in attributes else text(body):
-                rows.setdefault(int(row_no), {})[_LETTERS.index(letters) + 1] = value, "t=" not in attributes
+                rows.setdefault(int(row_no), {})[_LETTERS.index(letters) + 1] = (
+                    value, "t=" not in attributes
+                )
     return sheets
 
 
@@ -82,9 +101,13 @@ def plain_export_lines(file: dict) -> list[dict]:
     lines = []
     for row_no, cells in sorted(rows.items()):
         found = {column: cells[no] for no, column in enumerate(columns, 1) if no in cells}
-        line = dict.fromkeys(EXPORT_COLUMNS) | {column: value for column, (value, _) in found.items()}
+        line = dict.fromkeys(EXPORT_COLUMNS) | {
+            column: value for column, (value, _) in found.items()
+        }
         if found.get("entry_date", ("", False))[1]:
-            line["entry_date"] = f"{date(1899, 12, 30) + timedelta(int(float(line['entry_date']))):%d.%m.%Y}"
+            line["entry_date"] = (
+                f"{date(1899, 12, 30) + timedelta(int(float(line['entry_date']))):%d.%m.%Y}"
+            )
         if found and row_no > 2:
             lines.append({"file_name": file["file_name"], "row_no": row_no} | line)
     return lines

@@ -14,12 +14,19 @@ def test_distinct_volumes_are_within_five_percent(spark, rough):
             for month in ("ALL", line["invoice_date"][:6]):
                 groups[line["country"], month].append(line)
 
-    estimates = {(row["country"], row["invoice_month"]): row for row in records(invoices.approx_distinct_volumes(spark, rough))}
-    assert {key: row["line_count"] for key, row in estimates.items()} == {key: len(g) for key, g in groups.items()}
+    estimates = {
+        (row["country"], row["invoice_month"]): row
+        for row in records(invoices.approx_distinct_volumes(spark, rough))
+    }
+    assert {key: row["line_count"] for key, row in estimates.items()} == {
+        key: len(g) for key, g in groups.items()
+    }
     for key, group in groups.items():
         for column in ("invoice_no", "delivery_id", "product_no"):
             exact = len({line[column] for line in group} - {None})
-            assert abs(estimates[key][f"{column.split('_')[0]}_count"] - exact) <= max(2, 0.05 * exact)
+            assert (
+                abs(estimates[key][f"{column.split('_')[0]}_count"] - exact) <= max(2, 0.05 * exact)
+            )
 
 
 def test_gap_quantiles_are_gaps_of_about_the_right_rank(spark, rough):
@@ -30,7 +37,10 @@ def test_gap_quantiles_are_gaps_of_about_the_right_rank(spark, rough):
             if None not in (a, b) and a != b:
                 groups[pair["country"], field].append(abs(a - b))
 
-    estimates = {(row["country"], row["field"]): row for row in records(pairs.approx_gap_quantiles(spark, rough))}
+    estimates = {
+        (row["country"], row["field"]): row
+        for row in records(pairs.approx_gap_quantiles(spark, rough))
+    }
     assert set(estimates) == set(groups)
     for key, gaps in groups.items():
         assert (estimates[key]["gap_count"], estimates[key]["max_gap"]) == (len(gaps), max(gaps))
@@ -42,8 +52,12 @@ def test_gap_quantiles_are_gaps_of_about_the_right_rank(spark, rough):
 
 
 def test_a_gap_too_long_for_a_double_is_reported_exactly(spark, tmp_path):
-    folder = write_tables(tmp_path, declarations=[declared(quantity="0.0001")], invoices=[invoiced(quantity="9" * 18)])
-    assert bag(pairs.approx_gap_quantiles(spark, folder), "string(p50)") == bag([("9" * 17 + "8.9999",)])
+    folder = write_tables(
+        tmp_path, declarations=[declared(quantity="0.0001")], invoices=[invoiced(quantity="9" * 18)]
+    )
+    assert bag(pairs.approx_gap_quantiles(spark, folder), "string(p50)") == bag(
+        [("9" * 17 + "8.9999",)]
+    )
 
 
 def test_each_kind_of_unusual_entry_stands_out(spark, tmp_path):
@@ -52,7 +66,10 @@ def test_each_kind_of_unusual_entry_stands_out(spark, tmp_path):
         return declared(entry_no=name, line_amount=str(amount), **taxes) | changes
 
     ordinary = [entry(f"E{n}", 800 + 5 * n, origin=("CN", "US")[n % 2]) for n in range(80)]
-    in_pesos = [entry(f"E{n}", country="CO", fx=f"{n}000", duty=f"{n}00000", vat=f"{2 * n}00000") for n in range(1, 9)]
+    in_pesos = [
+        entry(f"E{n}", country="CO", fx=f"{n}000", duty=f"{n}00000", vat=f"{2 * n}00000")
+        for n in range(1, 9)
+    ]
     planted = [
         entry("value", 5_000_000),
         entry("tax_burden", duty="0", vat="0"),
@@ -78,9 +95,15 @@ def test_spellings_of_one_firm_are_grouped_and_similar_firms_are_not(spark, tmp_
         ("Compaía Andina S.A.", "Calle Tres 3", usual),
         ("Compañía Andina S.A.S.", "Calle Cuatro 4", "Compañía Andina S.A.S."),
         (neighbour, "Calle Dos 2", neighbour),
-        *((name, "Calle Uno 1", name) for name in ("Bodega Norte 1", "Bodega Norte 2", "ABC", "ABD", "?", "-")),
+        *(
+            (name, "Calle Uno 1", name)
+            for name in ("Bodega Norte 1", "Bodega Norte 2", "ABC", "ABD", "?", "-")
+        ),
+    ]
+    lines = [
+        declared(end_user=None),
+        *(declared(end_user=name, end_user_2=street) for name, street, _ in uses),
     ]
-    lines = [declared(end_user=None), *(declared(end_user=name, end_user_2=street) for name, street, _ in uses)]
     folder = write_tables(tmp_path, declarations=lines)
     firms = declarations.end_user_resolution(spark, folder)
     assert bag(firms, "end_user", "firm_name") == bag({(name, firm) for name, _, firm in uses})

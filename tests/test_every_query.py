@@ -20,9 +20,16 @@ ROWS_WITHOUT_DATA = {
 @pytest.fixture(scope="module")
 def counts(request, spark, tmp_path_factory):
     folder = write_tables(tmp_path_factory.mktemp("empty"), origin_map=[])
-    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module
+    ]
     with ActionPool(spark) as pool:
-        yield {name: pool.start(lambda name=name: len(QUERIES[name](spark, folder).collect())) for name in selected}
+        yield {
+            name: pool.start(lambda name=name: len(QUERIES[name](spark, folder).collect()))
+            for name in selected
+        }
 
 
 @pytest.mark.parametrize("name", QUERIES)

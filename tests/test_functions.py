@@ -10,17 +10,24 @@ from tallyport.functions.sql import literal
 from tallyport.functions.taxes import TaxInputs
 from tallyport.plans.pricing import compute_taxes
 from tallyport.profiles import PROFILES, country_from_name, declared_country, profiles_of
+from tallyport.schemas import EXCHANGE_RATE, MONEY, RATE
 from tests.support.frames import evaluate, frame, records
 
 JUNK = ["", " ", "n/a", "1.204,50", "18.40-", "19%", "1 2", "NaN", "Infinity", "1d", "12\n", "١٢"]
 
 TEXT_CASES = {
-    text.normalize_product: {"A#B#C": "A#B", "A B C": "A B", "A B#C D": "A", "#A": "", "A#\nB": "A", "é": "é"},
-    text.normalize_currency: {" US Dollar\t": "USD", "EUR\xa0": "EUR", "us dollar": "us dollar", " ": ""},
+    text.normalize_product: {
+        "A#B#C": "A#B", "A B C": "A B", "A B#C D": "A", "#A": "", "A#\nB": "A", "é": "é"
+    },
+    text.normalize_currency: {
+        " US Dollar\t": "USD", "EUR\xa0": "EUR", "us dollar": "us dollar", " ": ""
+    },
     text.hts_prefix: {"1234567890": "12345678", "12": "12"},
     text.hts_remove_dots: {"8471.49.00.200J": "84714900200J"},
     text.hts_drop_fraction: {"8471300000.0": "8471300000", "1.2.3": "1.2", "84": "84"},
-    text.normalize_delivery_id: {"800.0": "800", "800.05": "800.05", "8.0.0": "8.0", "8.0\n": "8.0\n"},
+    text.normalize_delivery_id: {
+        "800.0": "800", "800.05": "800.05", "8.0.0": "8.0", "8.0\n": "8.0\n"
+    },
     text.strip_leading_zeros: {"007": "7", "700": "700", "00": ""},
     declared_country: {"PER": "PE", "per": "per", "CL": "CL"},
     country_from_name: {"Peru": "PE", "Perú": "Perú", "Mexico": "MX", "CHILE": "CHILE"},
@@ -42,13 +49,19 @@ TEXT_CASES = {
     dates.parse_day_first: {
         "5.7.2021": date(2021, 7, 5),
         "29.02.2020": date(2020, 2, 29),
-        **dict.fromkeys(["29.2.2021", "5.7.21", "5.7.2021 ", "2021-07-05", "005.7.2021", "1.1.0000", ""]),
+        **dict.fromkeys(
+            ["29.2.2021", "5.7.21", "5.7.2021 ", "2021-07-05", "005.7.2021", "1.1.0000", ""]
+        ),
+    },
+    dates.parse_compact: {
+        "20210705": date(2021, 7, 5), **dict.fromkeys(["20211305", "2021075", "00000000"])
     },
-    dates.parse_compact: {"20210705": date(2021, 7, 5), **dict.fromkeys(["20211305", "2021075", "00000000"])},
     dates.parse_timestamp: {
         "2021-07-05": datetime(2021, 7, 5),
         "2021-03-14 02:30:00": datetime(2021, 3, 14, 2, 30),
-        **dict.fromkeys(["2021-7-5", "2021-07-05T10:00:00", "2021-07-05 24:00:00", "2021-06-31", "2021"]),
+        **dict.fromkeys(
+            ["2021-7-5", "2021-07-05T10:00:00", "2021-07-05 24:00:00", "2021-06-31", "2021"]
+        ),
     },
     dates.from_day_serial: {"44382": date(2021, 7, 5), "44382.99": date(2021, 7, 5), "1e30": None},
 }
@@ -72,7 +85,9 @@ def test_rounding_is_half_even_and_quantities_are_rounded_before_they_are_cut(sp
     values = [(Decimal(value),) for value in ("0.25", "0.35", "-0.25", "2.96", "-2.94")]
     rounded = evaluate(spark, numbers.round_amount("x"), "x decimal(16,4)", values)
     assert list(map(str, rounded)) == ["0.2", "0.4", "-0.2", "3.0", "-2.9"]
-    assert evaluate(spark, numbers.whole_quantity("x"), "x decimal(16,4)", values) == [0, 0, 0, 3, -2]
+    assert (
+        evaluate(spark, numbers.whole_quantity("x"), "x decimal(16,4)", values) == [0, 0, 0, 3, -2]
+    )
 
 
 def test_period_labels(spark):
@@ -87,10 +102,14 @@ def test_a_product_a_hair_from_a_tie_is_not_rounded_as_one(spark):
         (Decimal(f"{sign}{whole}.{fraction}"), Decimal(factor))
         for sign in "+-"
         for whole in ("0", "999999998", "1000000000", "123456789012345678901")
-        for fraction in ("25", "35", "5", "2500000000000001", "3499999999999999", "5000000000000001")
+        for fraction in (
+            "25", "35", "5", "2500000000000001", "3499999999999999", "5000000000000001"
+        )
         for factor in ("1", "0.5", "0.1", "-3")
     ]
-    products = evaluate(spark, numbers.round_product("a", "b"), "a decimal(37,16), b decimal(12,6)", cases)
+    products = evaluate(
+        spark, numbers.round_product("a", "b"), "a decimal(37,16), b decimal(12,6)", cases
+    )
     assert list(map(Fraction, products)) == [round(Fraction(a) * Fraction(b), 1) for a, b in cases]
 
 
@@ -105,7 +124,7 @@ def test_taxes_are_exact_over_the_whole_range_of_their_inputs(spark):
         (country, number(16, 4), number(16, 4), number(12, 6), number(7, 6), number(7, 6))
         for country in ("PE", "MX", "CO") * 300
     ]
-    schema = "country string, a decimal(16,4), f decimal(16,4), x decimal(12,6), d decimal(7,6), v decimal(7,6)"
+    schema = f"country string, a {MONEY}, f {MONEY}, x {EXCHANGE_RATE}, d {RATE}, v {RATE}"
     taxed = compute_taxes(frame(spark, schema, lines), PROFILES, TaxInputs(*"afxdv"), "duty", "vat")
     for row in records(taxed):
         amount, fee, fx, duty_rate, vat_rate = (Fraction(row[name]) for name in "afxdv")

@@ -22,35 +22,81 @@ def ingest(root: Path, command: list[str], files: dict[str, bytes], *options: st
 
 def test_a_chosen_month_is_audited_from_nothing_but_files(spark, tmp_path):
     data = str(tmp_path / "data")
-    snapshot_invoices(spark.createDataFrame(arrow_table("invoices", [invoiced(product_no="Ñ1")])), Store(spark, data))
-    lines = [declared(origin="CHN", product_no="Ñ1"), *(declared(invoice_no="7", entry_date=day) for day in ("9.7.2021", "9.7.2201"))]
-    feed = [["Terms", "country", "airway_bill", "delivery_id", "received_at"], ["DAP", "PE", None, 800.0, 44382.5625]]
+    snapshot_invoices(
+        spark.createDataFrame(arrow_table("invoices", [invoiced(product_no="Ñ1")])),
+        Store(spark, data),
+    )
+    lines = [
+        declared(origin="CHN", product_no="Ñ1"),
+        *(declared(invoice_no="7", entry_date=day) for day in ("9.7.2021", "9.7.2201")),
+    ]
+    feed = [
+        ["Terms", "country", "airway_bill", "delivery_id", "received_at"],
+        ["DAP", "PE", None, 800.0, 44382.5625],
+    ]
     statuses = [
         ingest(tmp_path, ["ingest-exports"], {"a.xlsx": export_file("", lines)["content"]}),
-        ingest(tmp_path, ["ingest-rates"], {"a.xlsx": workbook({"PE": [["HTS", "DUTY", "VAT"], [11112222, 0.1, 0.19]]})}),
-        ingest(tmp_path, ["ingest-pages"], {"PE/export.xls": page([("Ñ1", "11112222")])["html"].encode("latin-1")}),
+        ingest(
+            tmp_path,
+            ["ingest-rates"],
+            {"a.xlsx": workbook({"PE": [["HTS", "DUTY", "VAT"], [11112222, 0.1, 0.19]]})},
+        ),
+        ingest(
+            tmp_path,
+            ["ingest-pages"],
+            {"PE/export.xls": page([("Ñ1", "11112222")])["html"].encode("latin-1")},
+        ),
         ingest(
             tmp_path,
             ["ingest-sheets", "origin_map"],
-            {"a.xlsx": workbook({"Notes": [], "Codes": [["origin", "mapped_origin"], ["CHN", "CN"]]})},
+            {
+                "a.xlsx": workbook(
+                    {"Notes": [], "Codes": [["origin", "mapped_origin"], ["CHN", "CN"]]}
+                )
+            },
             "--sheet=Codes",
         ),
-        ingest(tmp_path, ["ingest-sheets", "shipments_b"], {"a.xlsx": workbook({"Any": feed})}, "--headers=incoterm=Terms"),
-        ingest(tmp_path, ["ingest-sheets", "shipments_a"], {"a.xlsx": workbook({"S": [list(INPUT_TABLES["shipments_a"])]})}),
-        cli.main(["cycle", "--data", data, "--out", str(tmp_path / "out"), "--countries=PE", "--period=2021-07"]),
+        ingest(
+            tmp_path,
+            ["ingest-sheets", "shipments_b"],
+            {"a.xlsx": workbook({"Any": feed})},
+            "--headers=incoterm=Terms",
+        ),
+        ingest(
+            tmp_path,
+            ["ingest-sheets", "shipments_a"],
+            {"a.xlsx": workbook({"S": [list(INPUT_TABLES["shipments_a"])]})},
+        ),
+        cli.main(
+            [
+                "cycle",
+                "--data",
+                data,
+                "--out",
+                str(tmp_path / "out"),
+                "--countries=PE",
+                "--period=2021-07",
+            ]
+        ),
     ]
     assert statuses == [0] * 7
 
     audited = Workspace(spark, str(tmp_path / "out")).audited
     (line,) = records(audited.read("lines"))
-    assert {verdict for column, verdict in line.items() if column.startswith("compare_")} == {"Equal"}
-    assert bag(audited.read("shipments"), "string(received_at)", "status") == bag([("2021-07-05 13:30:00", "EQUAL")])
+    assert (
+        {verdict for column, verdict in line.items() if column.startswith("compare_")} == {"Equal"}
+    )
+    assert bag(audited.read("shipments"), "string(received_at)", "status") == bag(
+        [("2021-07-05 13:30:00", "EQUAL")]
+    )
 
 
 def test_exports_are_appended_once_and_in_order_of_arrival(spark, tmp_path):
     content = export_file("", [declared(), declared()])["content"]
     ingest(tmp_path, ["ingest-exports"], {"b.xlsx": content, "c.xlsx": content, "a.xlsx": b""})
-    assert bag(Store(spark, str(tmp_path / "data")).read("rejected_exports"), "file_name") == bag([("a.xlsx",)])
+    assert bag(
+        Store(spark, str(tmp_path / "data")).read("rejected_exports"), "file_name"
+    ) == bag([("a.xlsx",)])
 
     ingest(tmp_path, ["ingest-exports"], {"a.xlsx": content})
     store = Store(spark, str(tmp_path / "data"))
@@ -60,6 +106,8 @@ def test_exports_are_appended_once_and_in_order_of_arrival(spark, tmp_path):
 
 
 def test_a_sheet_without_a_needed_header_replaces_nothing(spark, tmp_path, capsys):
-    assert ingest(tmp_path, ["ingest-sheets", "origin_map"], {"a.xlsx": workbook({"S": [["origin"], ["CN"]]})}) == 2
+    assert ingest(
+        tmp_path, ["ingest-sheets", "origin_map"], {"a.xlsx": workbook({"S": [["origin"], ["CN"]]})}
+    ) == 2
     assert "a.xlsx: S: no header mapped_origin" in capsys.readouterr().err
     assert "origin_map" not in Store(spark, str(tmp_path / "data"))

@@ -12,7 +12,7 @@ from tests.support.tables import declared, invoiced, page, tariff, write_tables
 
 
 class Case(NamedTuple):
-    """How lines differ from a pair that agrees, and what the report then shows for each declared one."""
+    """How lines differ from a pair that agrees, and what the report then shows for them."""
 
     country: str
     declared: list[dict]
@@ -30,7 +30,9 @@ CASES = {
     "a missing fee is not zero": Case(
         "PE", [{"fee": None}], [{}], {"vat_gts": [None], "compare_duty": ["Blanks in GTS"]}
     ),
-    "Peru has no tolerance on duty": Case("PE", [{"duty": "104.1"}], [{}], {"compare_duty": ["Different"]}),
+    "Peru has no tolerance on duty": Case(
+        "PE", [{"duty": "104.1"}], [{}], {"compare_duty": ["Different"]}
+    ),
     "rates compare by value": Case(
         "PE", [{"duty_pct": "0.7"}], [{"hts": "7"}], {"compare_duty_rate": ["Equal"]}
     ),
@@ -46,7 +48,9 @@ CASES = {
         [{"product_no": "P0#Y", "hts": "01234567"}],
         {"master_hts": ["1234567"], "compare_hts_class": ["Equal"]},
     ),
-    "an unclassified product keeps its line": Case("PE", [{}], [{}], {"compare_hts_class": ["Blanks in class"]}),
+    "an unclassified product keeps its line": Case(
+        "PE", [{}], [{}], {"compare_hts_class": ["Blanks in class"]}
+    ),
     "conflicting rates both show": Case(
         "PE", [{}], [{"hts": "2"}], {"duty_rate_gts": ["0.100000", "0.200000"]}
     ),
@@ -63,10 +67,16 @@ CASES = {
         "PE", [{"quantity": "5"}], [{"quantity": "5"}, {"quantity": "2"}], {"line_qty_gts": ["2"]}
     ),
     "only declared quantities are rounded": Case(
-        "PE", [{"quantity": "2.96"}], [{"quantity": " 2.96 "}], {"line_qty_gts": ["2"], "line_qty_cusres": ["3"]}
+        "PE",
+        [{"quantity": "2.96"}],
+        [{"quantity": " 2.96 "}],
+        {"line_qty_gts": ["2"], "line_qty_cusres": ["3"]},
     ),
     "a line without a product survives": Case(
-        "PE", [{"product_no": None}], [{}], {"product_number_cusres": ["Blank"], "invoice_number_gts": [None]}
+        "PE",
+        [{"product_no": None}],
+        [{}],
+        {"product_number_cusres": ["Blank"], "invoice_number_gts": [None]},
     ),
     "both amounts blank are equal": Case(
         "CO", [{"unit_price": "n/a"}], [{"unit_price": None}], {"compare_unit_price": ["Equal"]}
@@ -84,10 +94,16 @@ CASES = {
         {"compare_hts": ["SYSTEM"], "duty_rate_gts": ["0.350000"], "duty_gts": ["20.8"]},
     ),
     "Argentina taxes a processor at its own rate": Case(
-        "AR", [{"hts": SYSTEM}], [{"hts": PROCESSOR}], {"compare_hts": ["SYSTEM"], "duty_gts": ["104.0"]}
+        "AR",
+        [{"hts": SYSTEM}],
+        [{"hts": PROCESSOR}],
+        {"compare_hts": ["SYSTEM"], "duty_gts": ["104.0"]},
     ),
     "Argentina tolerates less than ten": Case(
-        "AR", [{"duty": "113.9"}, {"duty": "114"}], [{}, {}], {"compare_duty": ["Equal", "Different"]}
+        "AR",
+        [{"duty": "113.9"}, {"duty": "114"}],
+        [{}, {}],
+        {"compare_duty": ["Equal", "Different"]},
     ),
     "Chile's special codes never use the general tariff": Case(
         "CL",
@@ -101,10 +117,16 @@ CASES = {
     "a majority origin stands for the priced lines": Case(
         "CL",
         [{}] * 3,
-        [{"line_amount": "60"}, {"origin": "MY", "line_amount": "40"}, {"origin": "US", "line_amount": None}],
+        [
+            {"line_amount": "60"},
+            {"origin": "MY", "line_amount": "40"},
+            {"origin": "US", "line_amount": None},
+        ],
         {"country_origin_gts": ["CN", "CN", "US"]},
     ),
-    "half is no majority": Case("CL", [{}] * 2, [{}, {"origin": "US"}], {"country_origin_gts": ["CN", "US"]}),
+    "half is no majority": Case(
+        "CL", [{}] * 2, [{}, {"origin": "US"}], {"country_origin_gts": ["CN", "US"]}
+    ),
     "a blank origin can be the majority": Case(
         "CL", [{}] * 2, [{"line_amount": "1"}, {"origin": ""}], {"country_origin_gts": [None, None]}
     ),
@@ -124,13 +146,21 @@ CASES = {
         "CO",
         [{"fx": "4000"}] * 3,
         [{"hts": LAPTOP, "unit_price": price} for price in ("475.05", "475.1", None)],
-        {"vat_gts": ["0.0", "839047.6", "0.0"], "vat_rate_gts": ["0.000000", "0.190000", "0.000000"]},
+        {
+            "vat_gts": ["0.0", "839047.6", "0.0"],
+            "vat_rate_gts": ["0.000000", "0.190000", "0.000000"],
+        },
     ),
     "Mexico converts VAT and the total but not the duty": Case(
         "MX",
         [{"fx": "20"}],
         [{}],
-        {"duty_gts": ["104.0"], "vat_gts": ["4347.2"], "total_inv_amt_gts": ["20000.0"], "ship_ref": [None]},
+        {
+            "duty_gts": ["104.0"],
+            "vat_gts": ["4347.2"],
+            "total_inv_amt_gts": ["20000.0"],
+            "ship_ref": [None],
+        },
     ),
     "Mexico sums the rounded shares of the total": Case(
         "MX",
@@ -138,7 +168,9 @@ CASES = {
         [{}],
         {"total_inv_amt_cusres": ["150.0"] * 3},
     ),
-    "lines of an earlier month are not audited": Case("MX", [{"entry_date": "31.12.2020"}], [{}], {"fee": []}),
+    "lines of an earlier month are not audited": Case(
+        "MX", [{"entry_date": "31.12.2020"}], [{}], {"fee": []}
+    ),
 }
 
 
@@ -147,7 +179,9 @@ def report(request, spark, tmp_path_factory):
     declarations, invoices = [], []
     for number, (name, case) in enumerate(CASES.items()):
         own = {"country": case.country, "invoice_no": f"9{number}"}
-        declarations += [declared(entry_no=name, source_file=name, **own) | line for line in case.declared]
+        declarations += [
+            declared(entry_no=name, source_file=name, **own) | line for line in case.declared
+        ]
         invoices += [invoiced(**own) | line for line in case.invoiced]
     folder = write_tables(
         tmp_path_factory.mktemp("cases"),
@@ -157,17 +191,26 @@ def report(request, spark, tmp_path_factory):
         special_tariffs=[tariff("CL", PRINTER_PART, "0.06", ship_ref="R1")],
         tariffs=[
             *map(tariff, ["AR", "CL", "MX", "PE", "PE"]),
-            *(tariff("CO", "11112222.0"), tariff("CO", LAPTOP), tariff("CL", PRINTER_PART)),
-            *(tariff("AR", MONITOR, "0.35"), tariff("AR", PROCESSOR)),
-            *(tariff("AR", SYSTEM, "0.02"), tariff("AR", SYSTEM, "0.16"), tariff("AR", SYSTEM, "0", None)),
-            *(tariff("PE", "7", "0.007"), tariff("PE", "2"), tariff("PE", "2", "0.2")),
+            tariff("CO", "11112222.0"),
+            tariff("CO", LAPTOP),
+            tariff("CL", PRINTER_PART),
+            tariff("AR", MONITOR, "0.35"),
+            tariff("AR", PROCESSOR),
+            tariff("AR", SYSTEM, "0.02"),
+            tariff("AR", SYSTEM, "0.16"),
+            tariff("AR", SYSTEM, "0", None),
+            tariff("PE", "7", "0.007"),
+            tariff("PE", "2"),
+            tariff("PE", "2", "0.2"),
         ],
     )
     session = spark.newSession()
     session.conf.set(GROUP_LIMIT_SETTING, request.param)
     entries = defaultdict(list)
     for row in records(reconcile_all(session, folder).orderBy("declared_row_id", "duty_rate_gts")):
-        entries[row["entry_no"]].append({name: None if value is None else str(value) for name, value in row.items()})
+        entries[row["entry_no"]].append(
+            {name: None if value is None else str(value) for name, value in row.items()}
+        )
     return entries
 
 

@@ -36,12 +36,18 @@ def test_risk_ranks_lines_better_than_the_broker_s_record_alone(spark, rough, li
 
     def disagrees(line) -> bool:
         key, amount = tuple(map(line.get, agreeing)), line["line_amount"]
-        return None in (*key, amount) or not any(a is not None and abs(a - amount) < 10 for a in amounts[key])
+        return None in (*key, amount) or not any(
+            a is not None and abs(a - amount) < 10 for a in amounts[key]
+        )
 
     audited = [line for line in lines if line["country"] in country_codes()]
-    earlier, period = ([line for line in audited if line["in_period"] == flag] for flag in (False, True))
+    earlier, period = (
+        [line for line in audited if line["in_period"] == flag] for flag in (False, True)
+    )
     scored = {row["row_id"]: row for row in records(models.discrepancy_risk_model(spark, rough))}
-    assert {n: row["disagrees"] for n, row in scored.items()} == {line["row_id"]: disagrees(line) for line in period}
+    assert {n: row["disagrees"] for n, row in scored.items()} == {
+        line["row_id"]: disagrees(line) for line in period
+    }
 
     history = pd.Series(map(disagrees, earlier), [line["vendor_code"] for line in earlier])
     shares = history.groupby(level=0).mean().to_dict()
@@ -52,9 +58,16 @@ def test_risk_ranks_lines_better_than_the_broker_s_record_alone(spark, rough, li
     assert area_under_curve(labels, risks) > area_under_curve(labels, baseline) + 0.1
 
     learned_from = {line["invoice_no"] for line in earlier}
-    spoiled = altered(rough, tmp_path, "invoices", lambda row: {} if row["invoice_no"] in learned_from else {"incoterm": "?"})
+    spoiled = altered(
+        rough,
+        tmp_path,
+        "invoices",
+        lambda row: {} if row["invoice_no"] in learned_from else {"incoterm": "?"},
+    )
     again = records(models.discrepancy_risk_model(spark, spoiled))
-    assert {row["row_id"]: row["risk"] for row in again} == {n: row["risk"] for n, row in scored.items()}
+    assert {row["row_id"]: row["risk"] for row in again} == {
+        n: row["risk"] for n, row in scored.items()
+    }
 
 
 def test_headings_beat_the_first_word_s_commonest_one(spark, rough, lines, tmp_path):
@@ -71,15 +84,21 @@ def test_headings_beat_the_first_word_s_commonest_one(spark, rough, lines, tmp_p
     result = models.hts_heading_model(spark, rough)
     rows = records(result)
     assert sorted(row["row_id"] for row in rows) == sorted(first_words)
-    assert all(row["predicted_heading"] in votes[None] and 0 <= row["confidence"] <= 1 for row in rows)
+    assert all(
+        row["predicted_heading"] in votes[None] and 0 <= row["confidence"] <= 1 for row in rows
+    )
     hits = sum(row["declared_heading"] == row["predicted_heading"] for row in rows)
     guesses = (commonest.get(first_words[row["row_id"]], commonest[None]) for row in rows)
     assert hits > sum(row["declared_heading"] == guess for row, guess in zip(rows, guesses))
 
     def shout_and_recode(row):
-        return {"hts": "0000", "description": row["description"].upper()} if row["row_id"] in first_words else {}
+        if row["row_id"] not in first_words:
+            return {}
+        return {"hts": "0000", "description": row["description"].upper()}
 
-    again = models.hts_heading_model(spark, altered(rough, tmp_path, "declarations", shout_and_recode))
+    again = models.hts_heading_model(
+        spark, altered(rough, tmp_path, "declarations", shout_and_recode)
+    )
     assert bag(again.drop("declared_heading")) == bag(result.drop("declared_heading"))
 
 
@@ -99,7 +118,9 @@ def test_clearance_times_beat_the_country_s_median(spark, rough, lines, tmp_path
             history[invoice[0]].append((day - min(days)).days)
 
     result = models.clearance_time_model(spark, rough)
-    assert bag(result.drop("predicted_days")) == bag((*invoice, days) for invoice, days in actual.items())
+    assert bag(result.drop("predicted_days")) == bag(
+        (*invoice, days) for invoice, days in actual.items()
+    )
     known = [row for row in records(result) if row["actual_days"] is not None]
     usual = {country: median(days) for country, days in history.items()}
     error = mean(abs(row["actual_days"] - row["predicted_days"]) for row in known)

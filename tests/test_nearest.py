@@ -48,11 +48,17 @@ def test_a_whole_key_is_paired_closest_first(points):
     assert list(certain_pairs((*point, False) for point in points)) == closest_first(points)
 
 
-@given(one_sided_values(), strategies.sets(strategies.integers(0, 13)), strategies.sets(strategies.integers(0, 23)))
+@given(
+    one_sided_values(),
+    strategies.sets(strategies.integers(0, 13)),
+    strategies.sets(strategies.integers(0, 23)),
+)
 @settings(max_examples=1000, deadline=None, database=None)
 def test_certain_pairs_hold_whichever_unsure_points_vanish(points, unsure_values, vanished_ids):
     certain = set(certain_pairs((*point, point[0] in unsure_values) for point in points))
-    remaining = [point for point in points if point[0] not in unsure_values or point[2] not in vanished_ids]
+    remaining = [
+        point for point in points if point[0] not in unsure_values or point[2] not in vanished_ids
+    ]
     assert certain <= set(closest_first(remaining))
 
 
@@ -71,7 +77,9 @@ def test_awkward_keys_are_paired_exactly(spark, request, limit):
     ids = iter(chance.sample(range(1000), 1000))
     groups = {key: [(*point, next(ids)) for point in points] for key, points in shapes.items()}
     rows = [(key, *point) for key, points in groups.items() for point in points]
-    pairs = pair_by_nearest(frame(spark, "key string, value bigint, is_left boolean, id bigint", rows), ["key"])
+    pairs = pair_by_nearest(
+        frame(spark, "key string, value bigint, is_left boolean, id bigint", rows), ["key"]
+    )
     assert bag(pairs, "key", "left_id", "right_id", "pick_no", "gap") == bag(expected_rows(groups))
 
 

@@ -25,7 +25,10 @@ SCHEMA = "key string, rank int, id bigint"
 def skewed_rows(seed: int, size: int = 150) -> list[tuple]:
     chance = random.Random(seed)
     keys = ["hot"] * 20 + [None] * 5 + [f"k{n}" for n in range(35)]
-    return [(chance.choice(keys), chance.choice([None, 1, 2, 3]), n) for n in chance.sample(range(999), size)]
+    return [
+        (chance.choice(keys), chance.choice([None, 1, 2, 3]), n)
+        for n in chance.sample(range(999), size)
+    ]
 
 
 def ordered_groups(rows: list[tuple]) -> dict[str, list[tuple]]:
@@ -39,7 +42,10 @@ def ordered_groups(rows: list[tuple]) -> dict[str, list[tuple]]:
 def test_forward_fill_carries_each_column_down_its_own_file(spark, any_group_size, start):
     chance = random.Random(1)
     values = [None] * 8 + ["", "x", "y"]
-    rows = [(chance.choice("aaab"), n, chance.choice(values), chance.choice(values)) for n in range(-30, 90)]
+    rows = [
+        (chance.choice("aaab"), n, chance.choice(values), chance.choice(values))
+        for n in range(-30, 90)
+    ]
     rows.append(("a", 10**15, None, None))
     carried, expected = defaultdict(lambda: (None, None)), []
     for file, position, *own in rows:
@@ -77,7 +83,9 @@ def test_numbering_is_exact_when_there_are_too_many_crowded_groups_to_list(spark
     settings(skew.GROUP_LIMIT_SETTING, 2)
     rows = project(spark.range(3600), "id", key="id DIV 3")
     assert skew.crowded_groups(rows, ["key"]) == "true"
-    assert bag(number_rows(rows, ["key"], ["id"], "place")) == bag((n, n // 3, n % 3 + 1) for n in range(3600))
+    assert bag(number_rows(rows, ["key"], ["id"], "place")) == bag(
+        (n, n // 3, n % 3 + 1) for n in range(3600)
+    )
 
 
 def test_pairing_by_position_uses_every_keyed_row_once(spark, any_group_size):
@@ -89,19 +97,23 @@ def test_pairing_by_position_uses_every_keyed_row_once(spark, any_group_size):
         ["rank", "id"],
         ["other_rank", "other_id"],
     )
-    lefts, rights = ordered_groups(left), ordered_groups(right)
+    lefts, rights, absent = ordered_groups(left), ordered_groups(right), [None] * 3
     assert bag(pairs) == bag(
         (key, place, *a[1:], *b[1:])
         for key in {*lefts, *rights} - {None}
-        for place, (a, b) in enumerate(zip_longest(lefts[key], rights[key], fillvalue=[None] * 3), 1)
+        for place, (a, b) in enumerate(zip_longest(lefts[key], rights[key], fillvalue=absent), 1)
     )
 
 
 def test_the_median_is_the_lower_middle_value(spark, any_group_size):
     rows = [(key, 0, Decimal(n % 17).scaleb(-4) + 999_999_999_999) for key, _, n in skewed_rows(6)]
-    medians = lower_median(frame(spark, "key string, rank int, price decimal(16,4)", rows), ["key"], "price")
+    medians = lower_median(
+        frame(spark, "key string, rank int, price decimal(16,4)", rows), ["key"], "price"
+    )
     groups = ordered_groups(rows).items()
-    assert bag(medians) == bag((key, len(group), median_low(row[2] for row in group)) for key, group in groups)
+    assert bag(medians) == bag(
+        (key, len(group), median_low(row[2] for row in group)) for key, group in groups
+    )
 
 
 def test_components_of_chains_stars_and_tangles(spark):
@@ -141,7 +153,10 @@ def test_near_pairs_are_exactly_those_within_the_distance(spark, edits):
             text = text[:at] + chance.choice(["", "a", "ñ"]) + text[at + chance.randrange(2) :]
         return text
 
-    words = ["".join(chance.choices("abñ😀", k=size)) for size in (0, 1, 2, 5, 7, 29, 30, 31, 32, 33, 34, 70)]
+    words = [
+        "".join(chance.choices("abñ😀", k=size))
+        for size in (0, 1, 2, 5, 7, 29, 30, 31, 32, 33, 34, 70)
+    ]
     left, right = ({mistype(word) for word in words * 7} for _ in range(2))
     found = near_pairs(
         frame(spark, "key int, a string", [(1, text) for text in left] + [(1, None)]),
@@ -160,7 +175,9 @@ def test_null_keys_match_only_on_request(spark):
     rows = frame(spark, "key string", [("a",), (None,), ("",)])
     facts = frame(spark, "key string, fact int", [("a", 1), (None, 2)])
     assert bag(attach(rows, facts, ["key"])) == bag([("a", 1), (None, None), ("", None)])
-    assert bag(attach(rows, facts, ["key"], nulls_match=True)) == bag([("a", 1), (None, 2), ("", None)])
+    assert bag(attach(rows, facts, ["key"], nulls_match=True)) == bag(
+        [("a", 1), (None, 2), ("", None)]
+    )
     assert bag(attach(rows, facts, ["key"], "anti")) == bag([(None,), ("",)])
 
 
@@ -170,7 +187,9 @@ def test_spark_splits_a_hot_key_when_its_own_aggregate_is_attached(spark, settin
     settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10kb")
     settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10kb")
     settings("spark.sql.shuffle.partitions", 40)
-    rows = project(spark.range(0, 90_000, 1, 8), "id", key="if(id % 3 = 0, 0, id)", load="md5(string(id))")
+    rows = project(
+        spark.range(0, 90_000, 1, 8), "id", key="if(id % 3 = 0, 0, id)", load="md5(string(id))"
+    )
     joined = attach(rows, summarize(rows, ["key"], size="count(*)"), ["key"])
     assert len(joined.collect()) == 90_000
     joined.explain()

@@ -14,11 +14,14 @@ from tests.support.tables import declared, invoiced, page, tariff, write_tables
 
 def test_january_beats_the_december_before_it(spark, tmp_path):
     days = ["30.11.2021", "20.12.2021", "20.12.2021", "9.1.2022", None, "03.01.2022", "31.02.2022"]
-    lines = [declared(entry_date=day, country="CL" if n < 3 else "PER") for n, day in enumerate(days)]
+    lines = [
+        declared(entry_date=day, country="CL" if n < 3 else "PER") for n, day in enumerate(days)
+    ]
     folder = write_tables(tmp_path, declarations=lines)
     period = find_period(Tables(spark, folder)["declarations"])
     assert period == Period.parse(str(period)) == Period(date(2022, 1, 3), date(2022, 1, 9))
-    assert bag(staging.reporting_period(spark, folder), "scope", "line_count", "week", "label") == bag(
+    found = bag(staging.reporting_period(spark, folder), "scope", "line_count", "week", "label")
+    assert found == bag(
         [
             ("ALL", 3, "01", "03.01.2022 al 09.01.2022"),
             ("PE", 3, "01", "03.01.2022 al 09.01.2022"),
@@ -28,7 +31,9 @@ def test_january_beats_the_december_before_it(spark, tmp_path):
 
 
 def test_headers_written_before_the_period_still_reach_it(spark, tmp_path):
-    lines = [declared(entry_date="1.6.2021", invoice_no="95"), declared(country=None, invoice_no=None)]
+    lines = [
+        declared(entry_date="1.6.2021", invoice_no="95"), declared(country=None, invoice_no=None)
+    ]
     aligned = pairs.align_lines(spark, write_tables(tmp_path, declarations=lines))
     assert bag(aligned, "declared_row_id", "country", "invoice_no") == bag([(2, "PE", "95")])
 
@@ -36,7 +41,9 @@ def test_headers_written_before_the_period_still_reach_it(spark, tmp_path):
 def test_keys_do_not_collide_and_an_invoice_cleared_abroad_is_still_audited(spark, tmp_path):
     folder = write_tables(
         tmp_path,
-        declarations=[declared(invoice_no="91", product_no="2A"), declared(invoice_no="912", country="BR")],
+        declarations=[
+            declared(invoice_no="91", product_no="2A"), declared(invoice_no="912", country="BR")
+        ],
         invoices=[invoiced(invoice_no="912", product_no="A"), invoiced(invoice_no="93")],
     )
     aligned = pairs.align_lines(spark, folder)
@@ -56,15 +63,27 @@ def test_shipments_are_traced_over_all_dates(spark, tmp_path):
     def notice(delivery, time="2021-07-05", incoterm="DAP"):
         return {"country": "PE", "delivery_id": delivery, "received_at": time, "incoterm": incoterm}
 
-    in_feed_a = {"country_name": "Peru", "delivery_no": "800.0", "received": "2021-07-05", "incoterm": "DDP"}
+    in_feed_a = {
+        "country_name": "Peru", "delivery_no": "800.0", "received": "2021-07-05", "incoterm": "DDP"
+    }
     folder = write_tables(
         tmp_path / "inputs",
         declarations=[
             declared(entry_date="1.3.2021", airway_bill="007"),
-            *(declared(entry_date=day, invoice_no=None, source_file="b") for day in ("2.7.2021", "9.7.2021")),
+            *(
+                declared(entry_date=day, invoice_no=None, source_file="b")
+                for day in ("2.7.2021", "9.7.2021")
+            ),
+        ],
+        invoices=[
+            invoiced(),
+            invoiced(),
+            invoiced(delivery_id="801", invoice_no="92"),
+            invoiced(delivery_id="802", invoice_no=None),
+        ],
+        shipments_a=[
+            in_feed_a, in_feed_a, in_feed_a | {"received": "soon"}, in_feed_a | {"received": None}
         ],
-        invoices=[invoiced(), invoiced(), invoiced(delivery_id="801", invoice_no="92"), invoiced(delivery_id="802", invoice_no=None)],
-        shipments_a=[in_feed_a, in_feed_a, in_feed_a | {"received": "soon"}, in_feed_a | {"received": None}],
         shipments_b=[
             *map(notice, ["800", "801", "802", None]),
             notice("last midnight", "2021-07-09 00:00:00"),
@@ -83,13 +102,17 @@ def test_shipments_are_traced_over_all_dates(spark, tmp_path):
         ]
     )
     sources.union_shipment_feeds(spark, folder, str(tmp_path / "out"))
-    assert bag(Store(spark, str(tmp_path / "out")).read("mistimed_notices"), "received") == bag([("soon",)])
+    assert bag(
+        Store(spark, str(tmp_path / "out")).read("mistimed_notices"), "received"
+    ) == bag([("soon",)])
 
 
 def test_the_basic_audit_multiplies_repeats_and_takes_its_month(spark, tmp_path):
     folder = write_tables(
         tmp_path,
-        declarations=[declared(), declared(duty="104.01"), declared(country="CO", fx="2", vat="434.72")],
+        declarations=[
+            declared(), declared(duty="104.01"), declared(country="CO", fx="2", vat="434.72")
+        ],
         invoices=[
             invoiced(invoice_date="20210305", **line)
             for line in ({}, {}, {"product_no": "P2"}, {"invoice_no": "92"}, {"country": "CO"})
@@ -98,7 +121,15 @@ def test_the_basic_audit_multiplies_repeats_and_takes_its_month(spark, tmp_path)
         tariffs=[tariff(), tariff("CO")],
     )
     report = audit.reconcile_basic(spark, folder, month="202103")
-    assert bag(report, "invoice_row_id", "declared_row_id", "compare_duty_rate", "compare_duty", "compare_vat") == bag(
+    found = bag(
+        report,
+        "invoice_row_id",
+        "declared_row_id",
+        "compare_duty_rate",
+        "compare_duty",
+        "compare_vat",
+    )
+    assert found == bag(
         [
             *((line, 1, "Equal", "Equal", "Equal") for line in (1, 2)),
             *((line, 2, "Equal", "Different", "Equal") for line in (1, 2)),
@@ -119,7 +150,9 @@ def test_the_digest_counts_only_what_the_broker_can_act_on(spark, tmp_path):
         tariffs=[tariff()],
     )
     notices = {row["country"]: row for row in records(audit.scorecard_digest(spark, folder))}
-    assert {country: row["total_rows"] for country, row in notices.items()} == dict(AR=0, CL=0, CO=0, MX=0, PE=2)
+    assert {country: row["total_rows"] for country, row in notices.items()} == dict(
+        AR=0, CL=0, CO=0, MX=0, PE=2
+    )
     assert (notices["AR"]["week"], notices["AR"]["label"]) == ("27", "05.07.2021 al 05.07.2021")
     assert notices["PE"]["html_rows"].startswith(
         "<tr> <td>COMPARE_PRODUCT_NUMBER</td> <td>2</td><td>0</td><td>0</td></tr>"

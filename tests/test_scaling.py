@@ -1,4 +1,4 @@
-"""Work stays spread out when one group holds a third of the rows, and scans read only what is needed."""
+"""Work stays spread out when one group holds a third of the rows, and scans stay narrow."""
 
 import re
 
@@ -21,7 +21,9 @@ def skewed(spark, settings):
     settings(GROUP_LIMIT_SETTING, 500)
     settings("spark.sql.shuffle.partitions", 16)
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
-    return project(spark.range(ROWS), "id", key=f"if(id < {ROWS // 3}, 0, id DIV 5)", value="nullif(id % 9, 0)")
+    return project(
+        spark.range(ROWS), "id", key=f"if(id < {ROWS // 3}, 0, id DIV 5)", value="nullif(id % 9, 0)"
+    )
 
 
 def largest_share(result) -> float:
@@ -49,4 +51,6 @@ def test_the_period_s_lines_are_read_without_older_rows_or_other_columns(spark,
     scans = re.findall(r"PushedFilters: (.*)\nReadSchema: (.*)", capsys.readouterr().out)
     ((filters, columns),) = (scan for scan in scans if "hts" in scan[1])
     assert f"GreaterThanOrEqual(row_id,{audit.period.first_row})" in filters
-    assert re.findall(r"(\w+):", columns) == ["row_id", "source_file", "country", "entry_date", "hts"]
+    assert re.findall(r"(\w+):", columns) == [
+        "row_id", "source_file", "country", "entry_date", "hts"
+    ]

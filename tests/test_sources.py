@@ -27,12 +27,16 @@ def table(spark, folder, name, rows):
 
 def test_cells_are_decoded_however_they_are_stored(spark, tmp_path, store):
     first = (
-        '<row r="2"><c r="B2" t="s"><v>0</v></c><c r="AA2" t="s"><v>1</v></c><c r="AB2" t="s"><v>2</v></c></row>'
+        '<row r="2"><c r="B2" t="s"><v>0</v></c><c r="AA2" t="s"><v>1</v></c>'
+        '<c r="AB2" t="s"><v>2</v></c></row>'
         '<row r="3"><c r="A3" s="1"/></row>'
         '<row><c><v>1.50E+3</v></c><c t="b"><v>1</v></c><c t="str"><f>A1</f><v>sum</v></c>'
-        '<c t="d"><v>2021-07-05T00:00:00</v></c><c t="inlineStr"><is><t> a_x000D_\nñ </t></is></c></row>'
+        '<c t="d"><v>2021-07-05T00:00:00</v></c>'
+        '<c t="inlineStr"><is><t> a_x000D_\nñ </t></is></c></row>'
     )
-    strings = ["<r><t>two </t></r><r><rPr/><t>runs</t></r><rPh><t>hint</t></rPh>", "<t>a&amp;b</t>", "<t/>"]
+    strings = [
+        "<r><t>two </t></r><r><rPr/><t>runs</t></r><rPh><t>hint</t></rPh>", "<t>a&amp;b</t>", "<t/>"
+    ]
     content = workbook({"R&D": first, "Empty": [], "Last": [["x"]]}, strings)
     files = table(spark, tmp_path, "declaration_workbooks", [workbook_file("f", content)])
     assert bag(intake.load_cells(files, store).drop("file_name")) == bag(
@@ -72,11 +76,19 @@ def test_a_damaged_file_in_a_folder_gives_no_cells_and_is_listed(spark, tmp_path
 
 def test_exports_are_read_in_both_layouts_and_others_are_quarantined(spark, tmp_path, store):
     lines = [
-        {"country": "PER", "entry_date": 44382.75, "description": "box", "duty_pct": 6, "hts": "0101"},
+        {
+            "country": "PER",
+            "entry_date": 44382.75,
+            "description": "box",
+            "duty_pct": 6,
+            "hts": "0101",
+        },
         {},
         {"entry_date": "44382"},
     ]
-    beyond = [["Banner"], list(EXPORT_COLUMNS), [None] * 47 + ["note"], ["V1"] + [None] * 46 + ["note"]]
+    beyond = [
+        ["Banner"], list(EXPORT_COLUMNS), [None] * 47 + ["note"], ["V1"] + [None] * 46 + ["note"]
+    ]
     files = [
         export_file("new", lines),
         export_file("old", lines[:1], columns=OLDER_EXPORT_COLUMNS),
@@ -88,7 +100,10 @@ def test_exports_are_read_in_both_layouts_and_others_are_quarantined(spark, tmp_
         workbook_file("empty", b""),
     ]
     read = intake.load_exports(table(spark, tmp_path, "declaration_workbooks", files), store)
-    assert bag(read, "file_name", "row_no", "country", "entry_date", "description", "hts", "duty_pct") == bag(
+    found = bag(
+        read, "file_name", "row_no", "country", "entry_date", "description", "hts", "duty_pct"
+    )
+    assert found == bag(
         [
             ("new", 3, "PER", "05.07.2021", "box", "0101", "6"),
             ("new", 5, None, "44382", None, None, None),
@@ -108,14 +123,28 @@ def test_exports_are_read_in_both_layouts_and_others_are_quarantined(spark, tmp_
 
 def test_rates_follow_their_headers(spark, tmp_path, store):
     sheets = {
-        "AR": [["VAT", None, "HTS", "DUTY"], [0.21, None, "01A", 0.0000005], ["21%", "x", 8471, 10], [0.1]],
+        "AR": [
+            ["VAT", None, "HTS", "DUTY"],
+            [0.21, None, "01A", 0.0000005],
+            ["21%", "x", 8471, 10],
+            [0.1],
+        ],
         "CL": [["HTS", "DUTY", "VAT", "NOTE"], ["1", 0, 0.19, "kept"], ["2", 0, 0.19]],
         "CO": [["HTS", "DUTY"], ["3", 0]],
         "BR": [["HTS", "DUTY", "VAT"], ["4", 0, 0]],
-        "CL SPECIAL INSTRUCTION": [["NOTE", "SHIP_REF", "HTS", "DUTY", "VAT"], [None, "R", "5", 0, 0.19], ["x", None, "6", 0, 0]],
+        "CL SPECIAL INSTRUCTION": [
+            ["NOTE", "SHIP_REF", "HTS", "DUTY", "VAT"],
+            [None, "R", "5", 0, 0.19],
+            ["x", None, "6", 0, 0],
+        ],
     }
-    intake.load_rates(table(spark, tmp_path, "tariff_workbooks", [workbook_file("f", workbook(sheets))]), store)
-    assert bag(store.read("rates"), "country", "row_no", "hts", "string(duty_rate)", "string(vat_rate)") == bag(
+    intake.load_rates(
+        table(spark, tmp_path, "tariff_workbooks", [workbook_file("f", workbook(sheets))]), store
+    )
+    found = bag(
+        store.read("rates"), "country", "row_no", "hts", "string(duty_rate)", "string(vat_rate)"
+    )
+    assert found == bag(
         [
             ("AR", 2, "01A", "0.000001", "0.210000"),
             ("AR", 3, "8471", None, None),
@@ -157,17 +186,23 @@ def test_the_sample_rates_are_read_as_a_plain_reader_reads_them(spark, sample):
                     continue
                 rates = rate(row["DUTY"]), rate(row["VAT"])
                 if "SHIP_REF" in row:
-                    special.append((file["file_name"], row_no, "CL", row["HTS"], row["SHIP_REF"], *rates))
+                    special.append(
+                        (file["file_name"], row_no, "CL", row["HTS"], row["SHIP_REF"], *rates)
+                    )
                 elif len(sheet) == 2 and len(row) == len(header):
-                    general.append((file["file_name"], file["modified_at"], sheet, row_no, row["HTS"], *rates))
+                    general.append(
+                        (file["file_name"], file["modified_at"], sheet, row_no, row["HTS"], *rates)
+                    )
     assert bag(sources.read_tariffs(spark, sample)) == bag(general)
     assert bag(sources.read_special_tariffs(spark, sample)) == bag(special)
 
 
 def test_classification_pages_are_read_despite_untidy_markup(spark, tmp_path, store):
     gap = "<td></td>" * 5
-    html = f"""<!-- <table><tr><tr><td>HIDDEN --><TABLE summary="a > b"><thead><TR><TH>Product</TH></TR></thead>
-        <tr class='x'><td title="1>0">&nbsp;<b>A1</b>&#35;OPT </td>{gap}<td>\n 0101\xa0</td><td>note</td></tr>
+    html = f"""<!-- <table><tr><tr><td>HIDDEN -->
+        <TABLE summary="a > b"><thead><TR><TH>Product</TH></TR></thead>
+        <tr class='x'><td title="1>0">&nbsp;<b>A1</b>&#35;OPT </td>
+            {gap}<td>\n 0101\xa0</td><td>note</td></tr>
         <tr><td>&nbsp;</td>{gap}<td>2</td></tr>
         <tr></tr>
         <tr><td>b&amp;amp;&lt;i&gt;&eacute;&#x41;&apos; X</td><td>short</td></tr>
@@ -183,14 +218,23 @@ def test_classification_pages_are_read_despite_untidy_markup(spark, tmp_path, st
 
 
 def test_a_database_table_is_copied_unchanged(spark, store):
-    rows = [invoiced(row_id=n**3, currency=" US Dollar ", origin="", hts=None, product_no="ñ") for n in range(-2, 9)]
+    rows = [
+        invoiced(row_id=n**3, currency=" US Dollar ", origin="", hts=None, product_no="ñ")
+        for n in range(-2, 9)
+    ]
     source = spark.createDataFrame(arrow_table("invoices", rows))
     # An in-memory database inside Spark's own process; it opens no port.
     url = "jdbc:derby:memory:seller;create=true"
-    texts = [f"{name.upper()} varchar(40)" for name, kind in INPUT_TABLES["invoices"].items() if kind == "string"]
+    texts = [
+        f"{name.upper()} varchar(40)"
+        for name, kind in INPUT_TABLES["invoices"].items()
+        if kind == "string"
+    ]
     loaded = source.fillna("-").toDF(*map(str.upper, source.columns))
     loaded.write.option("createTableColumnTypes", ", ".join(texts)).jdbc(url, "lines")
-    columns = ", ".join("NULLIF(hts, '-') AS hts" if name == "hts" else name for name in source.columns)
+    columns = ", ".join(
+        "NULLIF(hts, '-') AS hts" if name == "hts" else name for name in source.columns
+    )
 
     for _ in range(2):
         view = DatabaseTable(url, f"(SELECT {columns} FROM lines) v", connections=3)

@@ -13,10 +13,17 @@ STATED = [name for name in QUERIES if name in statement_names()]
 
 @pytest.fixture(scope="module")
 def results(request, spark, rough):
-    """The selected queries' rows. Small jobs mostly wait, so running them side by side saves time."""
-    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    """The selected queries' rows. Small jobs mostly wait, so they are run side by side."""
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module
+    ]
     with ActionPool(spark) as pool:
-        yield {name: pool.start(lambda name=name: records(QUERIES[name](spark, rough))) for name in selected}
+        yield {
+            name: pool.start(lambda name=name: records(QUERIES[name](spark, rough)))
+            for name in selected
+        }
 
 
 @pytest.mark.parametrize("name", STATED)

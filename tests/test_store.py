@@ -40,7 +40,9 @@ def test_the_later_of_two_overlapping_writers_fails(spark, store):
 
 def test_only_the_named_parts_are_replaced_even_by_nothing(spark, store):
     with store.revise() as revision:
-        revision.replace_parts("t", frame(spark, SCHEMA, [("A", 1), ("B", 2), ("C", 3)]), "key", "ABC")
+        revision.replace_parts(
+            "t", frame(spark, SCHEMA, [("A", 1), ("B", 2), ("C", 3)]), "key", "ABC"
+        )
     with store.revise() as revision:
         revision.replace_parts("t", frame(spark, SCHEMA, [("A", 9)]), "key", "AB")
     assert bag(store.read("t")) == bag([("A", 9), ("C", 3)])
@@ -57,7 +59,9 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
     for _ in range(2):
         with store.revise() as revision:
             revision.merge("t", frame(spark, SCHEMA, [("a", 7), (None, 8), ("d", 9)]), ["key"])
-    assert bag(reopened(store).read("t")) == bag([("a", 7), ("b", 3), (None, 8), ("c", 5), ("d", 9)])
+    assert bag(reopened(store).read("t")) == bag(
+        [("a", 7), ("b", 3), (None, 8), ("c", 5), ("d", 9)]
+    )
     assert len(before & set(store.read("t").inputFiles())) == 1
 
 
@@ -69,7 +73,9 @@ def test_rows_accumulate_per_key(spark, store):
 
 
 def test_csv_keeps_any_text(spark, store):
-    texts = ['a, "b"', " padded ", "línea\nnueva", "cr\r\nlf", "lone\rcr", "back\\", "#1", "", "007", '"']
+    texts = [
+        'a, "b"', " padded ", "línea\nnueva", "cr\r\nlf", "lone\rcr", "back\\", "#1", "", "007", '"'
+    ]
     rows = list(zip(texts, reversed(texts)))
     with store.revise() as revision:
         revision.replace_csv("t", frame(spark, "a string, b string", rows).coalesce(1))

@@ -1,4 +1,4 @@
-"""Streams must give the same tables however their rows are batched, and whenever they are stopped."""
+"""Streams must give the same tables however they are batched, and whenever they are stopped."""
 
 from datetime import date, datetime
 
@@ -33,7 +33,9 @@ def follow(request, spark, tmp_path, monkeypatch):
             for name, rows in batch.items():
                 landing.deliver(name, spark.createDataFrame(arrow_table(name, rows)))
             if request.param != "unbroken":
-                with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+                with monkeypatch.context() as patch, pytest.raises(
+                    StreamingQueryException, match="stopped"
+                ):
                     patch.setattr(Folder, "create_text", stop)
                     start(*map(landing.stream, batch), Store(spark, out)).awaitTermination()
             start(*map(landing.stream, batch), Store(spark, out)).awaitTermination()
@@ -43,7 +45,9 @@ def follow(request, spark, tmp_path, monkeypatch):
 
 
 def notice(time: str, delivery: str = "800", **changes) -> dict:
-    return {"country": "PE", "delivery_id": delivery, "received_at": time, "incoterm": "DAP"} | changes
+    return (
+        {"country": "PE", "delivery_id": delivery, "received_at": time, "incoterm": "DAP"} | changes
+    )
 
 
 def test_header_values_carry_from_batch_to_batch(follow):
@@ -51,34 +55,72 @@ def test_header_values_carry_from_batch_to_batch(follow):
     batches = [
         {"declarations": [declared(), declared(source_file="b", **as_above)], "invoices": []},
         {
-            "declarations": [declared(row_id=3, line_amount="9.99", **as_above), declared(row_id=4, country=None, invoice_no="92")],
+            "declarations": [
+                declared(row_id=3, line_amount="9.99", **as_above),
+                declared(row_id=4, country=None, invoice_no="92"),
+            ],
             "invoices": [invoiced(), invoiced(invoice_no="93", line_amount=None)],
         },
     ]
     balances = invoices.invoice_balances(follow(invoices.start_invoice_balance, batches))
-    assert bag(balances, "invoice_no", "declared_lines", "double(declared_amount)", "invoiced_amount", "status") == bag(
-        [("91", 2, 1009.99, 1000, "balanced"), ("92", 1, 1000, 0, "not_invoiced"), ("93", 0, 0, 0, "not_declared")]
+    found = bag(
+        balances,
+        "invoice_no",
+        "declared_lines",
+        "double(declared_amount)",
+        "invoiced_amount",
+        "status",
+    )
+    assert found == bag(
+        [
+            ("91", 2, 1009.99, 1000, "balanced"),
+            ("92", 1, 1000, 0, "not_invoiced"),
+            ("93", 0, 0, 0, "not_declared"),
+        ]
     )
 
 
 def test_each_fault_is_appended_once(spark, follow):
     tariffs = spark.createDataFrame(arrow_table("tariffs", [tariff()] * 2))
     batches = [
-        {"invoices": [invoiced(incoterm="DDP", hts=""), invoiced(hts="1111222299"), invoiced(country="BR", hts=None)]},
+        {
+            "invoices": [
+                invoiced(incoterm="DDP", hts=""),
+                invoiced(hts="1111222299"),
+                invoiced(country="BR", hts=None),
+            ]
+        },
         {"invoices": [invoiced(row_id=4, hts="9", origin=None, unit_price="0", line_amount=None)]},
     ]
-    store = follow(lambda lines, store: invoices.start_invoice_faults(lines, tariffs, store), batches)
+    store = follow(
+        lambda lines, store: invoices.start_invoice_faults(lines, tariffs, store), batches
+    )
     assert bag(store.read("faults"), "row_id", "fault") == bag(
-        [(1, "ddp"), (1, "no_hts"), (4, "no_tariff"), (4, "no_origin"), (4, "zero_amount"), (4, "no_amount")]
+        [
+            (1, "ddp"),
+            (1, "no_hts"),
+            (4, "no_tariff"),
+            (4, "no_origin"),
+            (4, "zero_amount"),
+            (4, "no_amount"),
+        ]
     )
 
 
 def test_a_late_notice_corrects_its_day_and_a_repeat_does_not(follow):
     first = [notice("2021-07-05"), notice("2020-01-01", country=None)]
-    late = [notice("2020-01-01 08:00:00", country=None, incoterm="DDP"), notice("2021-07-05", incoterm="FCA")]
-    store = follow(receipts.start_daily_receipts, [{"shipments_b": first}, {"shipments_b": first + late}])
+    late = [
+        notice("2020-01-01 08:00:00", country=None, incoterm="DDP"),
+        notice("2021-07-05", incoterm="FCA"),
+    ]
+    store = follow(
+        receipts.start_daily_receipts, [{"shipments_b": first}, {"shipments_b": first + late}]
+    )
     assert bag(store.read("days")) == bag(
-        [("PE", date(2021, 7, 5), 1, 0, datetime(2021, 7, 5)), (None, date(2020, 1, 1), 2, 1, datetime(2020, 1, 1, 8))]
+        [
+            ("PE", date(2021, 7, 5), 1, 0, datetime(2021, 7, 5)),
+            (None, date(2020, 1, 1), 2, 1, datetime(2020, 1, 1, 8)),
+        ]
     )
 
 
@@ -86,11 +128,24 @@ def test_a_late_notice_corrects_its_day_and_a_repeat_does_not(follow):
 def test_the_first_receipt_may_arrive_last(follow):
     early = {"country_name": "Peru", "delivery_no": "800.0", "received": "2021-07-01"}
     batches = [
-        {"shipments_a": [], "shipments_b": [notice("2021-07-05"), notice("2021-07-01"), notice("2021-07-05", "801")]},
+        {
+            "shipments_a": [],
+            "shipments_b": [
+                notice("2021-07-05"), notice("2021-07-01"), notice("2021-07-05", "801")
+            ],
+        },
         {"shipments_a": [early, early | {"received": "2021-02-30"}], "shipments_b": []},
     ]
     stored = follow(receipts.start_first_receipts, batches).read("receipts")
-    assert bag(stored, "delivery_id", "day(first_received_at)", "day(last_received_at)", "first_feed", "in_both") == bag(
+    found = bag(
+        stored,
+        "delivery_id",
+        "day(first_received_at)",
+        "day(last_received_at)",
+        "first_feed",
+        "in_both",
+    )
+    assert found == bag(
         [("800", 1, 5, "a", True), ("801", 5, 5, "b", False)]
     )
 
@@ -98,29 +153,45 @@ def test_the_first_receipt_may_arrive_last(follow):
 @pytest.mark.parametrize("follow", ["unbroken"], indirect=True)
 def test_an_invoice_counts_before_or_after_its_receipt(follow):
     batches = [
-        {"shipments_b": [notice("2021-07-05"), notice("2021-07-05", "802")], "invoices": [invoiced(delivery_id="801")]},
+        {
+            "shipments_b": [notice("2021-07-05"), notice("2021-07-05", "802")],
+            "invoices": [invoiced(delivery_id="801")],
+        },
         {
             "shipments_b": [notice("2021-07-06", "801.0")],
-            "invoices": [invoiced(invoice_no="92"), invoiced(), invoiced(delivery_id="801"), invoiced(delivery_id="803")],
+            "invoices": [
+                invoiced(invoice_no="92"),
+                invoiced(),
+                invoiced(delivery_id="801"),
+                invoiced(delivery_id="803"),
+            ],
         },
     ]
     stored = receipts.received_deliveries(follow(receipts.start_shipment_invoicing, batches))
     assert bag(stored, "delivery_id", "invoice_count", "first_invoice_no", "status") == bag(
-        [("800", 2, "91", "INVOICED"), ("801", 1, "91", "INVOICED"), ("802", 0, None, "MISSING IN GTS")]
+        [
+            ("800", 2, "91", "INVOICED"),
+            ("801", 1, "91", "INVOICED"),
+            ("802", 0, None, "MISSING IN GTS"),
+        ]
     )
 
 
 def test_workbooks_are_loaded_from_a_folder_as_they_land(spark, tmp_path):
     inbox, out = tmp_path / "inbox", str(tmp_path / "out")
     inbox.mkdir()
-    content = export_file("", [declared(entry_date=None), declared(), declared(entry_date=None)])["content"]
+    content = export_file(
+        "", [declared(entry_date=None), declared(), declared(entry_date=None)]
+    )["content"]
     for landed in ({"a.xlsx": content, "cut.xlsx": content[:99]}, {"b.xlsx": content}):
         for name, data in landed.items():
             (inbox / name).write_bytes(data)
         assert cli.main(["stream-exports", "--files", str(inbox), "--out", out]) == 0
 
     store = Store(spark, out)
-    assert bag(store.read("lines"), "file_name", "row_no") == bag((f"{n}.xlsx", row) for n in "ab" for row in (4, 5))
+    assert bag(store.read("lines"), "file_name", "row_no") == bag(
+        (f"{n}.xlsx", row) for n in "ab" for row in (4, 5)
+    )
     assert bag(store.read("rejected_lines"), "row_no", "reason") == {(3, "missing"): 2}
     assert bag(store.read("rejected_files"), "file_name") == bag([("cut.xlsx",)])
 

@@ -44,13 +44,21 @@ def test_a_later_filing_replaces_the_whole_entry_in_any_order(spark, store):
         declared(source_file="long", entry_no="E3", line_amount="n/a"),
     ]
     newest = export_file("b", [declared(line_amount="5")], day=2)
-    older = [export_file("a", [declared()] * 2, day=2), export_file("z", [declared()]), workbook_file("bad", b"")]
+    older = [
+        export_file("a", [declared()] * 2, day=2),
+        export_file("z", [declared()]),
+        workbook_file("bad", b""),
+    ]
 
     filings.merge_workbooks(table(spark, "declaration_workbooks", older), store)
     filings.merge_workbooks(table(spark, "declaration_workbooks", [newest, *older]), store)
     filings.merge_declarations(table(spark, "declarations", rows), store)
     assert bag(filings.current_filings(store)) == bag(
-        [("PE", "E1", "b", 4, 1, 5), ("PE", "E2", "long", 2, 1, 1000), ("PE", "E3", "long", 1, 1, None)]
+        [
+            ("PE", "E1", "b", 4, 1, 5),
+            ("PE", "E2", "long", 2, 1, 1000),
+            ("PE", "E3", "long", 1, 1, None),
+        ]
     )
     assert bag(store.read("lines_without_entry"), "row_id") == bag([(2,)])
     assert bag(store.read("rejected_files"), "file_name") == bag([("bad",)])
@@ -61,7 +69,9 @@ def test_the_sample_filings_are_merged_as_one_by_one(spark, rough):
     for row in sorted(read_table(rough, "declarations"), key=lambda row: row["row_id"]):
         files[row["source_file"]].append(row)
     arrivals = sorted(files.items(), key=lambda file: file[1][-1]["row_id"])
-    workbooks = sorted(read_table(rough, "declaration_workbooks"), key=lambda f: (f["modified_at"], f["file_name"]))
+    workbooks = sorted(
+        read_table(rough, "declaration_workbooks"), key=lambda f: (f["modified_at"], f["file_name"])
+    )
     arrivals += [(file["file_name"], plain_export_lines(file)) for file in workbooks]
 
     stored, seen = {}, Counter()
@@ -91,15 +101,26 @@ def test_neither_a_late_page_nor_a_blank_undoes_a_code(spark, store):
 def test_the_last_file_that_lists_a_code_decides_all_its_rates(spark, store):
     def revision(name, day, *rows):
         content = workbook({"PE": [["HTS", "DUTY", "VAT"], *rows]})
-        return masters.revised_rates(table(spark, "tariff_workbooks", [workbook_file(name, content, day)]))
+        return masters.revised_rates(
+            table(spark, "tariff_workbooks", [workbook_file(name, content, day)])
+        )
 
-    final = revision("final", 2, ["1111222201", 0.2, 0.18], ["1111222202", 0.3, 0.18], ["2", "junk", 0.18])
+    final = revision(
+        "final", 2, ["1111222201", 0.2, 0.18], ["1111222202", 0.3, 0.18], ["2", "junk", 0.18]
+    )
     draft = revision("draft", 1, ["11112222", 0.9, 0.18], ["3", 0.4, 0.18], ["3", 0.4, 0.18])
-    current = masters.hand_kept_rates(table(spark, "tariffs", [tariff(), tariff(hts="2"), tariff(hts=None)]))
+    current = masters.hand_kept_rates(
+        table(spark, "tariffs", [tariff(), tariff(hts="2"), tariff(hts=None)])
+    )
     for rates in (final, current, draft, final):
         masters.merge_rates(rates, store)
     assert bag(masters.current_rates(store), "hts", "double(duty_rate)", "rate_source") == bag(
-        [("11112222", 0.2, "final"), ("11112222", 0.3, "final"), ("2", 0.1, "tariffs"), ("3", 0.4, "draft")]
+        [
+            ("11112222", 0.2, "final"),
+            ("11112222", 0.3, "final"),
+            ("2", 0.1, "tariffs"),
+            ("3", 0.4, "draft"),
+        ]
     )
 
 
@@ -114,7 +135,9 @@ def test_the_sample_revisions_and_their_impact(spark, rough):
             source = row.get("modified_at", datetime.min), row.get("file_name", "tariffs")
             listings[key(row)][source].add((row["duty_rate"], row["vat_rate"]))
     assert bag(updates.upsert_tariffs(spark, rough)) == bag(
-        (*code, *rates, max(listed)[1]) for code, listed in listings.items() for rates in listed[max(listed)]
+        (*code, *rates, max(listed)[1])
+        for code, listed in listings.items()
+        for rates in listed[max(listed)]
     )
 
     amounts = defaultdict(list)
@@ -123,7 +146,14 @@ def test_the_sample_revisions_and_their_impact(spark, rough):
             old, new = (max(listed[source])[0] for source in (min(listed), max(listed)))
             amounts[*key(line), line["currency"], old, new].append(line["line_amount"] or 0)
     assert bag(lookups.tariff_change_impact(spark, rough)) == bag(
-        (*goods, old, new, len(lines), sum(lines), (sum(lines) * (new - old)).quantize(Decimal("0.1"), ROUND_HALF_EVEN))
+        (
+            *goods,
+            old,
+            new,
+            len(lines),
+            sum(lines),
+            (sum(lines) * (new - old)).quantize(Decimal("0.1"), ROUND_HALF_EVEN),
+        )
         for (*goods, old, new), lines in amounts.items()
         if old != new
     )
@@ -147,7 +177,9 @@ ARRIVALS = {
         {"new": "added", "untouched": "unchanged"},
         "changed",
     ),
-    "in a new period": ([declared(entry_no="new", entry_date="1.8.2021")], {"new": "added"}, "removed"),
+    "in a new period": (
+        [declared(entry_no="new", entry_date="1.8.2021")], {"new": "added"}, "removed"
+    ),
     "months late": ([declared(entry_no="old", entry_date="1.2.2021")], {}, "unchanged"),
 }
 
@@ -177,7 +209,12 @@ def test_the_sample_s_newest_file_can_be_applied_twice(spark, rough, tmp_path):
     full_run = bag(row.values() for row in run_statement(rough, "reconcile_all"))
     outcomes = []
     for _ in range(2):
-        outcomes.append({row["outcome"] for row in records(updates.refresh_line_report(spark, rough, str(tmp_path)))})
+        outcomes.append(
+            {
+                row["outcome"]
+                for row in records(updates.refresh_line_report(spark, rough, str(tmp_path)))
+            }
+        )
         assert bag(Store(spark, str(tmp_path)).read("lines")) == full_run
     assert outcomes[0] > outcomes[1] == {"unchanged"}
 
@@ -185,9 +222,16 @@ def test_the_sample_s_newest_file_can_be_applied_twice(spark, rough, tmp_path):
 def test_rerunning_a_month_replaces_only_that_month(spark, tmp_path, store):
     def totals(copies, months):
         lines = [declared(entry_date=day) for day in ("9.6.2021", "5.7.2021")] * copies
-        folder = write_tables(tmp_path / str(copies), declarations=lines, invoices=[invoiced()] * 2, tariffs=[tariff()])
+        folder = write_tables(
+            tmp_path / str(copies),
+            declarations=lines,
+            invoices=[invoiced()] * 2,
+            tariffs=[tariff()],
+        )
         history = backfill.backfill_scorecards(Tables(spark, folder), store, months)
-        return bag(history.where("country = 'PE' AND check_no = 1"), "month(month_start)", "total_rows")
+        return bag(
+            history.where("country = 'PE' AND check_no = 1"), "month(month_start)", "total_rows"
+        )
 
     assert totals(1, None) == bag([(6, 1), (7, 1)])
     assert totals(2, [date(2021, 7, 20)]) == bag([(6, 1), (7, 2)])

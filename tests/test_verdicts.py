@@ -48,7 +48,9 @@ TEXT_RULES = {
             ("AB", "AB", "Equal"),
         ],
     ),
-    "basic": (same_and_present, [(None, None, "Blanks"), ("DDP", "DDP", "Equal"), ("a", "b", "Different")]),
+    "basic": (
+        same_and_present, [(None, None, "Blanks"), ("DDP", "DDP", "Equal"), ("a", "b", "Different")]
+    ),
     "shipment": (
         shipment_status,
         [(None, None, "MISSING IN GTS"), ("91", None, "MISSING IN CUSRES"), ("91", "91", "EQUAL")],
@@ -80,8 +82,13 @@ NUMBER_RULES = {
             ("-5", "5", "Different"),
         ],
     ),
-    "Chilean quantity": (CHILE.rules["line_qty"], [("1", "10", "Equal"), ("1", "11", "Different"), ("0", "5", "Equal")]),
-    "Mexican duty": (MEXICO.rules["duty"], [("0", None, "Blanks in Cusres"), ("0", "5", "Zero in GTS")]),
+    "Chilean quantity": (
+        CHILE.rules["line_qty"],
+        [("1", "10", "Equal"), ("1", "11", "Different"), ("0", "5", "Equal")],
+    ),
+    "Mexican duty": (
+        MEXICO.rules["duty"], [("0", None, "Blanks in Cusres"), ("0", "5", "Zero in GTS")]
+    ),
 }
 
 
