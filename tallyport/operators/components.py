@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tallyport.functions.sql import Sql
 from tallyport.operators.frames import project, summarize
 from tallyport.operators.joins import attach
-from tallyport.storage.scratch import materialize
+from tallyport.storage.scratch import materialize_pass
 
 
 def lowest_connected(edges: DataFrame, a: str, b: str, scope: Sequence[str] = ()) -> DataFrame:
@@ -32,7 +32,7 @@ def lowest_connected(edges: DataFrame, a: str, b: str, scope: Sequence[str] = ()
         distinct = summarize(
             links.where("node != root"), [*scope, "node", "root"], moved="max(moved)"
         )
-        return materialize(distinct)
+        return materialize_pass(distinct)
 
     links = oriented(edges, a, b, "true")
     while not links.where("moved").isEmpty():

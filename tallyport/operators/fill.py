@@ -22,7 +22,8 @@ def forward_fill(
 
     ``within`` names the file and ``position`` is an integer that is unique in it; neither is null.
     Files are cut into blocks of consecutive positions. A one-row summary per block tells each block
-    what is carried into it, so the rows are shuffled once and no task holds a whole file.
+    what is carried into it, so the rows are shuffled once and no task holds a whole file. Gaps
+    between positions are allowed; very wide ones only make for more summaries.
 
     Rows before position ``start`` hand their values down, but are neither shuffled nor returned.
     """

@@ -34,12 +34,12 @@ def stack(*frames: DataFrame) -> DataFrame:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Deal the rows of a table with fewer files than there are cores out to all of them.
+    """Deal the rows of a table that is too small to keep all cores busy out to all of them.
 
     This pays before work that costs far more per row than moving the row, such as parsing it.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if len(frame.inputFiles()) < cores else frame
+    return frame.repartition(cores) if frame.rdd.getNumPartitions() <= cores else frame
 
 
 def values(

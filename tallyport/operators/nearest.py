@@ -8,14 +8,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallyport.functions.sql import present
+from tallyport.functions.sql import Sql, case, present
 from tallyport.operators import greedy
 from tallyport.operators.alignment import pair_by_position
 from tallyport.operators.frames import derive, project, stack, summarize
 from tallyport.operators.joins import attach
 from tallyport.operators.skew import group_limit
 from tallyport.operators.windows import BEFORE_HERE, number_rows, over, running_total
-from tallyport.storage.scratch import materialize
+from tallyport.storage.scratch import materialize, materialize_pass
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(greedy)
@@ -23,6 +23,9 @@ cloudpickle.register_pickle_by_value(greedy)
 # A point is a few numbers, so a task takes many more of them than of ordinary rows.
 _POINTS_PER_ROW = 10
 
+_SIDES = ("is_left", "NOT is_left")
+_OWN_IDS = {"left_id": "if(is_left, id, NULL)", "right_id": "if(is_left, NULL, id)"}
+
 
 def pair_by_nearest(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Within each key, pair the closest unpaired left and right points until one side runs out.
@@ -55,12 +58,7 @@ def pair_by_nearest(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     near = _pair_unequal(unequal, keys)
     pairs = stack(project(equal.where(both), *keys, "0L AS gap", "left_id", "right_id"), near)
-    left_over = project(
-        _unpaired(unequal, near),
-        *keys,
-        left_id="if(is_left, id, NULL)",
-        right_id="if(is_left, NULL, id)",
-    )
+    left_over = project(_unpaired(unequal, near), *keys, **_OWN_IDS)
     return stack(number_rows(pairs, keys, ["gap", "left_id", "right_id"], "pick_no"), left_over)
 
 
@@ -77,8 +75,8 @@ def _pair_unequal(points: DataFrame, keys: Sequence[str]) -> DataFrame:
         points = contested.where(f"_size > {capacity}").drop("_size", "_lefts")
         if points.isEmpty():
             break
-        found.append(_pair_parts(_cut(points, keys, capacity, shifted=attempt % 2 == 1), keys))
-        points = materialize(_unpaired(points, found[-1]))
+        found.append(_pair_crowded(points, keys, capacity // 2, shifted=attempt % 2 == 1))
+        points = materialize_pass(_unpaired(points, found[-1]))
     return stack(*found)
 
 
@@ -94,22 +92,32 @@ def _pair_parts(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     return materialize(ordered.mapInArrow(pair, schema))
 
 
-def _cut(points: DataFrame, keys: Sequence[str], capacity: int, shifted: bool) -> DataFrame:
-    """Cut each key into parts of consecutive values, with unsure points for what a part lacks.
+def _pair_crowded(points: DataFrame, keys: Sequence[str], half: int, shifted: bool) -> DataFrame:
+    """One pass over the keys that do not fit in a task, in parts of consecutive values.
 
-    Those are the nearest left and right points on either side of the part, and the first copy of a
-    value for which it has no room. A value takes at most half a part and every other attempt shifts
-    the cuts by half a part, so a key's closest pair cannot be separated twice running.
+    Unsure points stand for what a part lacks: the points around it, and the copies of a value that
+    has more than fit in ``half`` a part. Every other pass shifts the cuts by half a part, so a
+    key's closest pair cannot be separated twice running.
     """
-    half = capacity // 2
     level = [*keys, "value"]
-    copies = number_rows(points, level, ["id"], "_copy").where(f"_copy <= {half}")
-    levels = summarize(
-        points, [*level, "is_left"], id="min(id)", _copies=f"least(count(*), {half})"
+    copies = materialize(number_rows(points, level, ["id"], "_copy"))
+    shown = copies.where(f"_copy <= {half}")
+    levels = materialize(summarize(shown, [*level, "is_left"], id="min(id)", _copies="count(*)"))
+    reached = running_total(levels, keys, ["value"], "_copies", "_reached")
+    placed = materialize(derive(reached, _part=f"(_reached + {half * shifted}) DIV {2 * half}"))
+
+    members = attach(shown, project(placed, *level, "_part"), level, "inner")
+    around = _around_parts(placed, keys)
+    partners = _only_nearest(stack(placed, around), keys).where(f"_copies = {half}")
+    surplus = attach(copies.where(f"_copy >= {half}"), partners, level, "inner")
+    return stack(
+        _pair_parts(stack(derive(members, unsure=f"_copy = {half}"), around), keys),
+        _pair_copies(surplus, keys),
     )
-    reached = running_total(materialize(levels), keys, ["value"], "_copies", "_reached")
-    placed = materialize(derive(reached, _part=f"(_reached + {half * shifted}) DIV {capacity}"))
 
+
+def _around_parts(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each part, the nearest left and right points below and above it, as unsure points."""
     ends, nearest = {}, []
     for extreme, direction in (("max", "_part"), ("min", "-_part")):
         for side in ("true", "false"):
@@ -117,12 +125,32 @@ def _cut(points: DataFrame, keys: Sequence[str], capacity: int, shifted: bool) -
             ends[name] = f"{extreme}(struct(value, is_left, id)) FILTER (WHERE is_left = {side})"
             nearest.append(f"last({name}, true) {over(keys, [direction], BEFORE_HERE)}")
     part = [*keys, "_part"]
-    around = project(summarize(placed, part, **ends), *part, outside=f"array({', '.join(nearest)})")
-    members = attach(copies, project(placed, *level, "_part"), level, "inner")
-    return stack(
-        derive(members, unsure=f"_copy = {half}"),
-        project(around, *part, "inline(array_compact(outside))", unsure="true"),
+    around = project(summarize(levels, part, **ends), *part, outside=f"array({', '.join(nearest)})")
+    return project(around, *part, "inline(array_compact(outside))", unsure="true")
+
+
+def _only_nearest(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The values whose nearest value on the other side, their ``_partner``, is not tied."""
+
+    def other_side(order: Sql) -> Sql:
+        window = over([*keys, "_part"], [order], BEFORE_HERE)
+        left, right = (f"last(if({is_on}, value, NULL), true) {window}" for is_on in _SIDES)
+        return f"if(is_left, {right}, {left})"
+
+    flanked = derive(levels, _below=other_side("value"), _above=other_side("-value"))
+    partner = case(
+        ("_below IS NULL OR _above - value < value - _below", "_above"),
+        ("_above IS NULL OR _above - value > value - _below", "_below"),
     )
+    return project(flanked, *keys, "value", "_copies", _partner=partner).where(present("_partner"))
+
+
+def _pair_copies(copies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Two values that are each other's partner pair off copy by copy, however many they have."""
+    spans = derive(copies, _low="least(value, _partner)", gap="abs(value - _partner)")
+    ids = {name: f"max({own})" for name, own in _OWN_IDS.items()}
+    pairs = summarize(spans, [*keys, "_low", "gap", "_copy"], **ids)
+    return materialize(pairs.where(present(*ids)).drop("_low", "_copy"))
 
 
 def _unpaired(points: DataFrame, pairs: DataFrame) -> DataFrame:

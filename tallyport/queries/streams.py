@@ -21,7 +21,7 @@ def _fresh(spark: SparkSession) -> tuple[Landing, Store]:
 
 
 def _replay(tables: Tables, landing: Landing, batches: int, *names: str) -> list[DataFrame]:
-    return [landing.replay(name, tables[name], batches) for name in names]
+    return [landing.replay(tables, name, batches) for name in names]
 
 
 def stream_declaration_intake(
@@ -37,8 +37,11 @@ def stream_declaration_intake(
 def stream_invoice_balance(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Keep a running balance of declared against invoiced amount per invoice."""
     tables, (landing, store) = Tables(spark, data_dir), _fresh(spark)
-    sides = ("declarations", "invoices")
-    for loads in zip(*(consecutive_loads(tables[side], "row_id", batches) for side in sides)):
+    sides = {
+        "declarations": tables["declarations"].select(*invoices.BALANCED_COLUMNS, "source_file"),
+        "invoices": tables["invoices"].select(*invoices.BALANCED_COLUMNS),
+    }
+    for loads in zip(*(consecutive_loads(rows, "row_id", batches) for rows in sides.values())):
         for side, rows in zip(sides, loads):
             landing.deliver(side, rows)
         invoices.start_invoice_balance(*map(landing.stream, sides), store).awaitTermination()

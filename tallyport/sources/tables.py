@@ -31,6 +31,15 @@ class Tables:
         tables._opened = self._opened | {name: conform(rows, name)}
         return tables
 
+    def locations(self, name: str) -> list[str]:
+        """The files or folders that hold table ``name``."""
+        if name in self._store:
+            return self._store.locations(name)
+        location = self._store.folder.locate(f"{name}.parquet")
+        if not self._store.folder.exists(f"{name}.parquet"):
+            raise InputError(f"table {name}: cannot read {location}")
+        return [location]
+
     def require(self, *names: str) -> None:
         """Fail now, naming every faulty table, unless all of ``names`` can be used."""
         faults = []
@@ -44,7 +53,7 @@ class Tables:
 
     def fingerprint(self, *names: str) -> str:
         """A text that changes whenever a file of these tables is added, removed or rewritten."""
-        locations = [location for name in names for location in self._locations(name)]
+        locations = [location for name in names for location in self.locations(name)]
         files = self.spark.read.load(locations, format="binaryFile", recursiveFileLookup=True)
         digest = "concat(count(*), '-', hex(bit_xor(xxhash64(path, length, modificationTime))))"
         return files.selectExpr(digest).first()[0]
@@ -52,12 +61,4 @@ class Tables:
     def _read(self, name: str) -> DataFrame:
         if name in self._store:
             return self._store.read(name)
-        return self.spark.read.parquet(*self._locations(name))
-
-    def _locations(self, name: str) -> list[str]:
-        if name in self._store:
-            return self._store.locations(name)
-        location = self._store.folder.locate(f"{name}.parquet")
-        if not self._store.folder.exists(f"{name}.parquet"):
-            raise InputError(f"table {name}: cannot read {location}")
-        return [location]
+        return self.spark.read.parquet(*self.locations(name))

@@ -38,6 +38,17 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return run_together(spark, [partial(materialize, frame) for frame in frames])
 
 
+def materialize_pass(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, for the state that a loop hands from one pass to the next.
+
+    A checkpoint keeps its plan's size estimate. Joins multiply those, so after some fifteen passes
+    the optimiser would stall on numbers of millions of digits. A written table has its real size.
+    """
+    location = scratch_folder(frame.sparkSession, "pass")
+    frame.write.parquet(location)
+    return frame.sparkSession.read.schema(frame.schema).parquet(location)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new shared location for the output of a job whose caller names none."""
+    """A new shared location, such as for the output of a job whose caller names none."""
     return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

@@ -219,17 +219,15 @@ class Revision:
     def _without(self, name: str, stale: DataFrame, keys: Sequence[str]) -> list[str]:
         """The paths of a copy of the table that lacks the keys of ``stale``."""
         stale = stale.select(*keys).distinct()
-        stored = self._store.read(name)
-        located = project(stored, *keys, file="_metadata.file_name")
-        hits = attach(located, stale, keys, "semi", nulls_match=True).select("file").distinct()
-        hit_names = {row.file for row in hits.collect()}
-        if not hit_names:
+        file = "substring_index(_metadata.file_path, '/', -2)"
+        located = project(self._store.read(name), *keys, file=file)
+        marked = attach(located, derive(stale, hit="true"), keys, nulls_match=True)
+        touched, untouched = [], []
+        for row in summarize(marked, ["file"], hit="max(hit)").collect():
+            (touched if row.hit else untouched).append(f"{name}/{row.file}")
+        if not touched:
             return self._paths(name)
 
-        touched, untouched = [], []
-        for location in stored.inputFiles():
-            edition, file = location.split("/")[-2:]
-            (touched if file in hit_names else untouched).append(f"{name}/{edition}/{file}")
         mixed = self._store._scan(self._store.tables[name]._replace(paths=touched))
         survivors = attach(mixed, stale, keys, "anti", nulls_match=True)
         return untouched + self._write(name, survivors).paths

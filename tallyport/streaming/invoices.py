@@ -17,6 +17,8 @@ from tallyport.storage.scratch import materialize
 from tallyport.storage.store import Revision, Store
 from tallyport.streaming import sink
 
+BALANCED_COLUMNS = ("row_id", *INVOICE_KEY, "line_amount")
+
 _AMOUNTS = ("line_amount", "unit_price", "invoice_total")
 _FAULTS = {
     "ddp": f"incoterm = {literal(FORBIDDEN_TERMS)}",

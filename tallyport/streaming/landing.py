@@ -2,11 +2,14 @@
 
 from collections.abc import Iterator
 from itertools import pairwise
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from tallyport.schemas import INPUT_TABLES, conform, ddl
+from tallyport.schemas import INPUT_TABLES, ddl
 from tallyport.sources.folders import ANY_FILE_AGE
+from tallyport.sources.tables import Tables
 
 
 class Landing:
@@ -16,23 +19,30 @@ class Landing:
         self.spark = spark
         self._folder = str(folder).rstrip("/")
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """The rows of ``table`` as they land, oldest files first."""
-        reader = self.spark.readStream.schema(ddl(INPUT_TABLES[table]))
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.options(**ANY_FILE_AGE).parquet(f"{self._folder}/{table}")
+    def stream(self, table: str) -> DataFrame:
+        """The rows of ``table`` as they land. Each batch takes all the files that are new."""
+        return self._reader(table).parquet(f"{self._folder}/{table}")
 
     def deliver(self, table: str, rows: DataFrame) -> None:
-        """Let ``rows`` land as new files."""
-        conform(rows, table).write.mode("append").parquet(f"{self._folder}/{table}")
-
-    def replay(self, table: str, rows: DataFrame, batches: int) -> DataFrame:
-        """Stream stored ``rows`` in ``batches`` of similar size, to load history step by step."""
-        cores = self.spark.sparkContext.defaultParallelism
-        files_per_batch = -(-max(rows.rdd.getNumPartitions(), cores) // batches)
-        self.deliver(table, rows.repartition(files_per_batch * batches))
-        return self.stream(table, files_per_batch)
+        """Let ``rows`` land as new files. Columns that they lack are read as null."""
+        rows.write.mode("append").parquet(f"{self._folder}/{table}")
+
+    def replay(self, tables: Tables, table: str, batches: int) -> DataFrame:
+        """Stream a stored table in about ``batches`` batches, to load history step by step.
+
+        A folder of enough files is read where it is; any other table is first divided into files.
+        """
+        rows, (location, *elsewhere) = tables[table], tables.locations(table)
+        files = len(rows.inputFiles())
+        if elsewhere or files < max(batches, 2):
+            files = batches * ceil(self.spark.sparkContext.defaultParallelism / batches)
+            self.deliver(table, rows.repartition(files))
+            location = f"{self._folder}/{table}"
+        reader = self._reader(table).option("maxFilesPerTrigger", ceil(files / batches))
+        return reader.parquet(location)
+
+    def _reader(self, table: str) -> DataStreamReader:
+        return self.spark.readStream.schema(ddl(INPUT_TABLES[table])).options(**ANY_FILE_AGE)
 
 
 def consecutive_loads(rows: DataFrame, column: str, loads: int) -> Iterator[DataFrame]:

@@ -1,9 +1,13 @@
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
 import pytest
-from hypothesis import given, settings, strategies
+from hypothesis import given, strategies
+from hypothesis import settings as trials
 
+from tallyport.operators import nearest
+from tallyport.operators.frames import project
 from tallyport.operators.greedy import certain_pairs
 from tallyport.operators.nearest import pair_by_nearest
 from tallyport.operators.skew import GROUP_LIMIT_SETTING
@@ -43,7 +47,7 @@ def one_sided_values(draw) -> list[tuple]:
 
 
 @given(one_sided_values())
-@settings(max_examples=500, deadline=None, database=None)
+@trials(max_examples=500, deadline=None, database=None)
 def test_a_whole_key_is_paired_closest_first(points):
     assert list(certain_pairs((*point, False) for point in points)) == closest_first(points)
 
@@ -53,7 +57,7 @@ def test_a_whole_key_is_paired_closest_first(points):
     strategies.sets(strategies.integers(0, 13)),
     strategies.sets(strategies.integers(0, 23)),
 )
-@settings(max_examples=1000, deadline=None, database=None)
+@trials(max_examples=1000, deadline=None, database=None)
 def test_certain_pairs_hold_whichever_unsure_points_vanish(points, unsure_values, vanished_ids):
     certain = set(certain_pairs((*point, point[0] in unsure_values) for point in points))
     remaining = [
@@ -63,14 +67,16 @@ def test_certain_pairs_hold_whichever_unsure_points_vanish(points, unsure_values
 
 
 @pytest.mark.parametrize("limit", [1000, 4], ids=["in one task", "in slices"])
-def test_awkward_keys_are_paired_exactly(spark, request, limit):
-    request.getfixturevalue("settings")(GROUP_LIMIT_SETTING, limit)
+def test_awkward_keys_are_paired_exactly(spark, settings, limit):
+    settings(GROUP_LIMIT_SETTING, limit)
     chance = random.Random(1)
     shapes = {
         "mixed": [(chance.randrange(400), chance.random() < 0.5) for _ in range(160)],
         "tied": [(value, value % 2 == 0) for value in chance.choices(range(30), k=110)],
         "apart": [(n, True) for n in range(35)] + [(1000 + 3 * n, False) for n in range(30)],
         "copies": [(0, True)] * 60 + [(chance.randrange(-40, 40), False) for _ in range(35)],
+        "heaps": [(0, True)] * 70 + [(2, False)] * 50 + [(-3, False)] * 45 + [(1, False)] * 2,
+        "tied heaps": [(0, True)] * 45 + [(2, False)] * 30 + [(-2, False)] * 30,
         "one side": [(n, False) for n in range(50)],
         "single": [(-5, True), (7, False)],
     }
@@ -83,6 +89,18 @@ def test_awkward_keys_are_paired_exactly(spark, request, limit):
     assert bag(pairs, "key", "left_id", "right_id", "pick_no", "gap") == bag(expected_rows(groups))
 
 
+def test_two_huge_heaps_of_copies_take_only_a_few_passes(spark, settings, monkeypatch):
+    settings(GROUP_LIMIT_SETTING, 10)
+    passes = Mock(wraps=nearest.materialize_pass)
+    monkeypatch.setattr(nearest, "materialize_pass", passes)
+    points = project(
+        spark.range(5000), "id", key="sign(id + 1)", value="id % 2", is_left="id % 2 = 0"
+    )
+    pairs = pair_by_nearest(points, ["key"])
+    assert bag(pairs, "left_id", "right_id") == bag((n, n + 1) for n in range(0, 5000, 2))
+    assert passes.call_count <= 2
+
+
 def test_the_period_s_lines_are_paired_as_by_brute_force(spark, rough):
     groups = defaultdict(list)
     for line in run_statement(rough, "period_lines"):

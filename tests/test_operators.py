@@ -134,6 +134,12 @@ def test_components_of_chains_stars_and_tangles(spark):
     assert bag(roots) == bag((*node, root) for node, root in lowest.items() if node[1] != root)
 
 
+def test_a_chain_that_needs_many_passes_is_one_component(spark):
+    chain = project(spark.range(2**17), a="id", b="id + 1")
+    roots = summarize(lowest_connected(chain, "a", "b"), ["root"], members="count(*)")
+    assert bag(roots) == bag([(0, 2**17)])
+
+
 def edit_distance(a: str, b: str) -> int:
     costs = list(range(len(b) + 1))
     for i, letter in enumerate(a, 1):

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyport import cli
 from tallyport.queries import streams
+from tallyport.sources.tables import Tables
 from tallyport.storage.files import Folder
 from tallyport.storage.store import Store
 from tallyport.streaming import invoices, receipts
@@ -210,6 +211,17 @@ def test_the_sample_workbooks_stream_in_whole(spark, sample):
     )
 
 
+def test_a_table_of_many_files_is_replayed_where_it_is(spark, tmp_path, store):
+    notices = [notice("2021-07-05", str(delivery)) for delivery in range(12)]
+    stored = spark.createDataFrame(arrow_table("shipments_b", notices)).coalesce(1)
+    stored.write.option("maxRecordsPerFile", 2).parquet(str(tmp_path / "shipments_b.parquet"))
+    landing = Landing(spark, str(tmp_path / "landing"))
+    stream = landing.replay(Tables(spark, str(tmp_path)), "shipments_b", batches=3)
+    receipts.start_daily_receipts(stream, store).awaitTermination()
+    assert (store.edition, bag(store.read("days"), "notice_count")) == (3, bag([(12,)]))
+    assert not (tmp_path / "landing").exists()
+
+
 def test_consecutive_loads_cover_every_row_once_in_order(spark):
     loads = consecutive_loads(spark.range(-4, 7), "id", 3)
     assert [row.id for load in loads for row in load.collect()] == list(range(-4, 7))
