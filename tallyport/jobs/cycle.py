@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyport.functions.sql import literal
-from tallyport.functions.verdicts import DIFFERENT, INVOICE_FAULTS, SHIPMENT_COMPLETE
-from tallyport.jobs.publishing import publish, store_audit
+from tallyport.functions.verdicts import DIFFERENT, SHIPMENT_COMPLETE
+from tallyport.jobs.publishing import publish, report_name, store_audit
 from tallyport.jobs.staging import STAGING_INPUTS, StagedAudit, stage_inputs
 from tallyport.operators.frames import project, stack, summarize, values
 from tallyport.plans.line_report import any_verdict
@@ -60,25 +60,26 @@ def run_cycle(
 
 
 def cycle_summary(workspace: Workspace, profiles: Profiles = PROFILES) -> DataFrame:
-    """One row per country with the period and the sizes of its stored reports."""
-    countries = country_codes(profiles)
-    lines = project(
-        workspace.audited.read("lines", countries),
-        "country",
-        for_broker=f"NOT {any_verdict(INVOICE_FAULTS)}",
-        differs=any_verdict([DIFFERENT]),
+    """One row per country with the period and the sizes of its reports, as they were published."""
+    published, countries = workspace.published, country_codes(profiles)
+    counted = {
+        ("full", "lines"): {"report_rows": "true"},
+        ("broker", "lines"): {"broker_rows": "true", "different_rows": any_verdict([DIFFERENT])},
+        ("full", "shipments"): {
+            "shipment_rows": "true",
+            "missing_shipment_rows": f"status != {literal(SHIPMENT_COMPLETE)}",
+        },
+    }
+    rows = (
+        project(published.read(report_name(audience, country, report)), "country", **tests)
+        for country in countries
+        for (audience, report), tests in counted.items()
     )
-    shipments = project(workspace.audited.read("shipments", countries), "country", "status")
-    placeholders = values(workspace.audited.spark, ["country"], zip(countries))
     start, end = Period.parse(workspace.staged.notes["period"]).bounds
     return summarize(
-        stack(lines, shipments, placeholders),
+        stack(*rows, values(published.spark, ["country"], zip(countries))),
         ["country"],
         period_start=start,
         period_end=end,
-        report_rows="count(for_broker)",
-        broker_rows="count_if(for_broker)",
-        different_rows="count_if(for_broker AND differs)",
-        shipment_rows="count(status)",
-        missing_shipment_rows=f"count_if(status != {literal(SHIPMENT_COMPLETE)})",
+        **{name: f"count_if({name})" for tests in counted.values() for name in tests},
     )

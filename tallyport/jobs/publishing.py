@@ -34,6 +34,11 @@ def store_audit(audit: MonthlyAudit, store: Store, run_id: str | None = None) ->
         revision.notes |= dict.fromkeys(countries, {"period": str(audit.period), "run_id": run_id})
 
 
+def report_name(audience: str, country: str, report: str) -> str:
+    """The name of a published CSV table, which is also its folder."""
+    return f"{audience}/{country}/{report}"
+
+
 def as_spreadsheet(report: DataFrame) -> DataFrame:
     """``report`` as text, with the word ``Blank`` for every missing value."""
     return project(report, **{column: fill_blank(f"string({column})") for column in report.columns})
@@ -45,10 +50,7 @@ def _in_files(audited: Store, report: str, country: str) -> DataFrame:
 
 
 def publish(audited: Store, published: Store, profiles: Profiles) -> None:
-    """Replace the reports, scorecards and digests of the countries in ``profiles``, all at once.
-
-    Reports are CSV tables called ``<audience>/<country>/<report>``.
-    """
+    """Replace the reports, scorecards and digests of the countries in ``profiles``, together."""
     countries = country_codes(profiles)
     if missing := [country for country in countries if country not in audited.notes]:
         raise InputError(f"no audit to publish for {', '.join(missing)}")
@@ -62,7 +64,7 @@ def publish(audited: Store, published: Store, profiles: Profiles) -> None:
             editions = {"full": country_layout(lines, profile), "broker": broker_view(lines)}
             for audience, shown in editions.items():
                 for report, rows in zip(REPORTS, (shown, shipments)):
-                    name = f"{audience}/{profile.code}/{report}"
+                    name = report_name(audience, profile.code, report)
                     revision.replace_csv(name, as_spreadsheet(rows))
 
         scores = materialize(scorecard(broker_view(audited.read("lines", countries)), profiles))
@@ -78,7 +80,7 @@ def published_totals(published: Store, profiles: Profiles) -> DataFrame:
     editions = list(product(AUDIENCES, country_codes(profiles), REPORTS))
     rows = (
         project(
-            published.read("/".join(edition)),
+            published.read(report_name(*edition)),
             "invoice_number_gts",
             **dict(zip(keys, map(literal, edition))),
         )

@@ -7,7 +7,6 @@ from tallyport.functions.verdicts import DIFFERENT
 from tallyport.operators.frames import derive, project, stack, summarize, values
 from tallyport.operators.joins import attach
 from tallyport.plans.declarations import AUDITED_COLUMNS, clean_lines, filled_lines
-from tallyport.plans.invoices import classify
 from tallyport.plans.line_report import any_verdict, line_report
 from tallyport.plans.lookups import map_origin
 from tallyport.plans.monthly import MonthlyAudit
@@ -40,17 +39,15 @@ def apply_export(tables: Tables, store: Store, source_file: str) -> None:
 
     from_file = f"source_file = {literal(source_file)}"
     export = clean_lines(filled_lines(tables["declarations"].where(from_file), *AUDITED_COLUMNS))
-    in_period = export.where(audit.period.covers("entry_date"))
-    arrived, masters = materialize_all(
-        map_origin(in_period, tables["origin_map"]), audit.master_codes
-    )
+    audited = export.where(f"{in_countries()} AND {audit.period.covers('entry_date')}")
+    arrived = materialize(map_origin(audited, tables["origin_map"]))
     stored = store.read("declared")
     declared = stack(stored.where(f"NOT {from_file}"), arrived)
     entries = materialize(_affected_entries(declared, stack(stored.where(from_file), arrived)))
     with store.revise() as revision:
         file = values(tables.spark, ["source_file"], [[source_file]])
         revision.merge("declared", arrived, ["source_file"], outdated=file)
-        lines = _audit_entries(audit, declared, masters, entries)
+        lines = _audit_entries(audit, declared, entries)
         revision.merge("lines", lines, ENTRY_KEY, outdated=entries)
 
 
@@ -62,12 +59,10 @@ def _affected_entries(declared: DataFrame, changed: DataFrame) -> DataFrame:
     """
     neighbours = attach(declared, project(changed, "invoice_no").distinct(), ["invoice_no"], "semi")
     lines = stack(changed, neighbours, declared.where("entry_no IS NULL"))
-    return project(lines.where(in_countries()), *ENTRY_KEY).distinct()
+    return project(lines, *ENTRY_KEY).distinct()
 
 
-def _audit_entries(
-    audit: MonthlyAudit, declared: DataFrame, masters: DataFrame, entries: DataFrame
-) -> DataFrame:
+def _audit_entries(audit: MonthlyAudit, declared: DataFrame, entries: DataFrame) -> DataFrame:
     """The report rows of ``entries``, for which all lines of their invoices must be paired."""
     members = attach(declared, entries, ENTRY_KEY, "semi", nulls_match=True)
     invoices = project(members, *INVOICE_KEY).distinct()
@@ -78,9 +73,7 @@ def _audit_entries(
         marked = attach(lines, derive(invoices, needed="true"), INVOICE_KEY)
         return marked.where(f"needed OR {whole_country}").drop("needed")
 
-    sides = materialize_all(
-        needed(declared), classify(needed(audit.invoiced_for(declared)), masters)
-    )
+    sides = materialize_all(needed(declared), needed(audit.classified))
     lines = line_report(
         align_lines(*sides), audit.tables["tariffs"], audit.special_tariffs, PROFILES
     )

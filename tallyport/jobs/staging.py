@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 from tallyport.functions.sql import literal
 from tallyport.operators.frames import project, stack, summarize
 from tallyport.plans import declarations
-from tallyport.plans.invoices import classify
 from tallyport.plans.monthly import MonthlyAudit
 from tallyport.plans.period import Period
-from tallyport.profiles import PROFILES, Profiles
+from tallyport.profiles import PROFILES, Profiles, in_countries
 from tallyport.sources.tables import Tables
-from tallyport.storage.scratch import materialize_all
 from tallyport.storage.store import Store
 
 log = logging.getLogger(__name__)
@@ -36,10 +34,9 @@ def stage_inputs(
         revision.replace("invoices_all", raw.invoiced)
         revision.replace("rejected_declarations", _rejected(raw))
         revision.replace("declarations_all", _staged(raw))
-        in_period = _staged(raw, raw.period.first_row).where("in_period")
-        declared, masters = materialize_all(in_period, raw.master_codes)
-        revision.replace("declarations_period", declared)
-        revision.replace("invoices_period", classify(raw.invoiced_for(declared), masters))
+        recent = _staged(raw, raw.period.first_row)
+        revision.replace("declarations_period", recent.where("in_period"))
+        revision.replace("invoices_period", raw.classified)
         revision.notes.update(period=str(raw.period), run_id=run_id)
     log.info("staged the period %s", raw.period)
     return raw.period
@@ -114,6 +111,7 @@ class StagedAudit(MonthlyAudit):
         return self._staged["invoices_all"]
 
     @cached_property
-    def sides(self) -> tuple[DataFrame, DataFrame]:
-        """The two staged tables of the period."""
-        return self._staged["declarations_period"], self._staged["invoices_period"]
+    def sides(self) -> list[DataFrame]:
+        """The audited countries' rows of the two staged tables of the period."""
+        names = ("declarations_period", "invoices_period")
+        return [self._staged[name].where(in_countries(self.profiles)) for name in names]

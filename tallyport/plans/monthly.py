@@ -6,7 +6,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from tallyport.concurrency import ActionPool
 from tallyport.plans import declarations, invoices, shipments
 from tallyport.plans.line_report import broker_view, line_report
 from tallyport.plans.lookups import map_origin, master_codes
@@ -15,7 +14,7 @@ from tallyport.plans.period import Period, find_period
 from tallyport.profiles import PROFILES, Profiles, in_countries
 from tallyport.sources.classification import read_classification
 from tallyport.sources.tables import Tables
-from tallyport.storage.scratch import materialize
+from tallyport.storage.scratch import materialize_all
 
 
 class MonthlyAudit:
@@ -71,19 +70,26 @@ class MonthlyAudit:
         return invoices.clean_invoices(self.tables["invoices"], self.profiles)
 
     @cached_property
-    def sides(self) -> tuple[DataFrame, DataFrame]:
-        """The period's staged declared lines, of any country, and its classified invoice lines."""
-        with ActionPool(self.tables.spark) as pool:
-            masters = pool.start(lambda: materialize(self.master_codes))
-            lines = self.declared_in_period(*declarations.AUDITED_COLUMNS)
-            declared = materialize(map_origin(lines, self.tables["origin_map"]))
-        invoiced = invoices.classify(self.invoiced_for(declared), masters.result())
-        return declared, materialize(invoiced)
+    def invoiced_in_period(self) -> DataFrame:
+        """The clean lines of the invoices declared in the period, one row per ``row_id``."""
+        return self.invoiced_for(self.declared_in_period("invoice_no"))
+
+    @cached_property
+    def classified(self) -> DataFrame:
+        """The rows of ``invoiced_in_period`` with their master codes."""
+        return invoices.classify(self.invoiced_in_period, self.master_codes)
+
+    @cached_property
+    def sides(self) -> list[DataFrame]:
+        """The audited countries' staged declared and invoiced lines of the period."""
+        lines = self.declared_in_period(*declarations.AUDITED_COLUMNS)
+        declared = map_origin(lines.where(in_countries(self.profiles)), self.tables["origin_map"])
+        return materialize_all(declared, self.classified)
 
     @cached_property
     def pairs(self) -> DataFrame:
         """The period's declared and invoiced lines, aligned one to one."""
-        return align_lines(*(side.where(in_countries(self.profiles)) for side in self.sides))
+        return align_lines(*self.sides)
 
     @cached_property
     def lines(self) -> DataFrame:

@@ -5,20 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyport.analysis import gaps, matching
 from tallyport.functions.numbers import round_amount
 from tallyport.functions.verdicts import SameText
-from tallyport.plans import comparisons, entries, invoices
+from tallyport.plans import comparisons, entries
 from tallyport.plans.monthly import MonthlyAudit
 from tallyport.plans.pairs import LINE_KEY
 from tallyport.profiles import CHILE, PRICE_WITHIN_TEN, WITHIN_THREE_PERCENT, in_countries
 from tallyport.queries.wiring import open_audit
-from tallyport.storage.scratch import materialize
 
 _PRICES = ("line_amount", "unit_price")
 
 
 def _period_lines(audit: MonthlyAudit, *columns: str) -> tuple[DataFrame, DataFrame]:
     """The period's declared and invoiced lines, each once, without any lookup."""
-    declared = materialize(audit.declared_in_period(*LINE_KEY, "line_amount", *columns))
-    return declared.where(in_countries()), audit.invoiced_for(declared)
+    declared = audit.declared_in_period(*LINE_KEY, "line_amount", *columns)
+    return declared.where(in_countries()), audit.invoiced_in_period
 
 
 def align_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +45,7 @@ def compare_relative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the tariff code of each of the period's invoice lines against its master code."""
-    audit = open_audit(spark, data_dir)
-    invoiced = audit.invoiced_for(audit.declared_in_period("invoice_no"))
-    return comparisons.grade_classification(invoices.classify(invoiced, audit.master_codes))
+    return comparisons.grade_classification(open_audit(spark, data_dir).classified)
 
 
 def origin_share(spark: SparkSession, data_dir: str) -> DataFrame:

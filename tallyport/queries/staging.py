@@ -53,8 +53,7 @@ def lookup_batches(
     spark: SparkSession, data_dir: str, target: str | None = None, size: int = 400
 ) -> DataFrame:
     """Write the work list of the period's products to send to the classification system."""
-    audit = open_audit(spark, data_dir)
-    invoiced = audit.invoiced_for(audit.declared_in_period("invoice_no"))
+    invoiced = open_audit(spark, data_dir).invoiced_in_period
     store = open_store(spark, target)
     store.replace(batches=classification.lookup_batches(invoiced, size))
     return store.read("batches")

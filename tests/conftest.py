@@ -8,6 +8,19 @@ from tallyport.session import build_session
 from tallyport.storage.store import Store
 from tests.support.tables import roughen
 
+# Tiny inputs spend their time on compiling and bookkeeping, which these keep short.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m"
+QUICK_SESSION = {
+    "spark.buffer.pageSize": "1m",
+    "spark.default.parallelism": "2",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,15 +28,12 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            **QUICK_SESSION,
+            "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.system.home={scratch}",
             "spark.driver.memory": "4g",
-            # Tiny inputs never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1"
-            " -XX:ReservedCodeCacheSize=512m"
-            f" -Dderby.stream.error.file={scratch}/derby.log",
             "spark.log.level": "OFF",
             # Makes any join without a condition an error.
             "spark.sql.crossJoin.enabled": "false",
-            "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
         },
