@@ -1,4 +1,6 @@
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -80,3 +82,43 @@ def any_group_size(request, settings):
     """Runs a test twice: as usual, and with a limit so low that small groups count as crowded."""
     if request.param == "sliced groups":
         settings(GROUP_LIMIT_SETTING, 3)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def started_early(request, spark, tmp_path_factory):
+    """Runs the ``side_by_side`` tests in threads, since small Spark jobs spend most time waiting.
+
+    Each gets its own session and folder, and may otherwise use only session-wide fixtures.
+    """
+
+    def arguments(item: pytest.Function) -> dict:
+        session, folder = spark.newSession(), tmp_path_factory.mktemp("test")
+        own = {
+            "spark": session,
+            "settings": session.conf.set,
+            "tmp_path": folder,
+            "store": Store(session, str(folder / "store")),
+            **(item.callspec.params if hasattr(item, "callspec") else {}),
+        }
+        names = inspect.signature(item.function).parameters
+        return {name: own[name] if name in own else request.getfixturevalue(name) for name in names}
+
+    # PySpark prepares for batch functions on their first use, which two threads must not race for.
+    spark.readStream.format("rate").load().writeStream.foreachBatch(print)
+    marked = [item for item in request.session.items if item.get_closest_marker("side_by_side")]
+    pool = ThreadPoolExecutor(5)
+    yield {item: pool.submit(item.function, **arguments(item)) for item in marked}
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=lambda item: item.get_closest_marker("side_by_side") is not None)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """When a test that was started early has its turn, wait for it and raise what it raised."""
+    if running := pyfuncitem.funcargs["started_early"].get(pyfuncitem):
+        running.result()
+        return True
+    return None

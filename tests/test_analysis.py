@@ -2,10 +2,14 @@
 
 from collections import defaultdict
 
+import pytest
+
 from tallyport.queries import declarations, invoices, pairs
 from tests.support.frames import bag, records
 from tests.support.tables import declared, invoiced, run_statement, write_tables
 
+pytestmark = pytest.mark.side_by_side
+
 
 def test_distinct_volumes_are_within_five_percent(spark, rough):
     groups = defaultdict(list)

@@ -2,7 +2,6 @@
 
 import pytest
 
-from tallyport.concurrency import ActionPool
 from tallyport.queries.catalog import QUERIES
 from tests.support.tables import write_tables
 
@@ -17,21 +16,8 @@ ROWS_WITHOUT_DATA = {
 }
 
 
-@pytest.fixture(scope="module")
-def counts(request, spark, tmp_path_factory):
-    folder = write_tables(tmp_path_factory.mktemp("empty"), origin_map=[])
-    selected = [
-        item.callspec.params["name"]
-        for item in request.session.items
-        if item.module is request.module
-    ]
-    with ActionPool(spark) as pool:
-        yield {
-            name: pool.start(lambda name=name: len(QUERIES[name](spark, folder).collect()))
-            for name in selected
-        }
-
-
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_or_all_zero_result(counts, name):
-    assert counts[name].result() == ROWS_WITHOUT_DATA.get(name, 0)
+def test_empty_tables_give_an_empty_or_all_zero_result(spark, tmp_path, name):
+    result = QUERIES[name](spark, write_tables(tmp_path, origin_map=[]))
+    assert len(result.collect()) == ROWS_WITHOUT_DATA.get(name, 0)

@@ -12,10 +12,7 @@ from tallyport.schemas import INPUT_TABLES
 from tests.support.frames import bag, records
 from tests.support.tables import declared, invoiced, read_table, run_statement, write_tables
 
-
-@pytest.fixture(scope="module")
-def lines(rough):
-    return run_statement(rough, "dated_declarations")
+pytestmark = pytest.mark.side_by_side
 
 
 def altered(source: str, folder, table: str, change) -> str:
@@ -28,7 +25,8 @@ def area_under_curve(labels: list[bool], scores: list[float]) -> float:
     return (positives.mean() - (len(positives) + 1) / 2) / (len(labels) - len(positives))
 
 
-def test_risk_ranks_lines_better_than_the_broker_s_record_alone(spark, rough, lines, tmp_path):
+def test_risk_ranks_lines_better_than_the_broker_s_record_alone(spark, rough, tmp_path):
+    lines = run_statement(rough, "dated_declarations")
     agreeing = ("country", "invoice_no", "product_no", "incoterm", "currency", "quantity")
     amounts = defaultdict(list)
     for line in run_statement(rough, "stage_invoices"):
@@ -70,7 +68,8 @@ def test_risk_ranks_lines_better_than_the_broker_s_record_alone(spark, rough, li
     }
 
 
-def test_headings_beat_the_first_word_s_commonest_one(spark, rough, lines, tmp_path):
+def test_headings_beat_the_first_word_s_commonest_one(spark, rough, tmp_path):
+    lines = run_statement(rough, "dated_declarations")
     votes, first_words = defaultdict(Counter), {}
     for line in lines:
         heading = (line["hts"] or "").replace(".", "")[:4]
@@ -102,7 +101,8 @@ def test_headings_beat_the_first_word_s_commonest_one(spark, rough, lines, tmp_p
     assert bag(again.drop("declared_heading")) == bag(result.drop("declared_heading"))
 
 
-def test_clearance_times_beat_the_country_s_median(spark, rough, lines, tmp_path):
+def test_clearance_times_beat_the_country_s_median(spark, rough, tmp_path):
+    lines = run_statement(rough, "dated_declarations")
     issued, entered = defaultdict(list), defaultdict(list)
     for line in run_statement(rough, "dated_invoices"):
         if line["invoice_day"] and line["invoice_no"] and line["country"] in country_codes():

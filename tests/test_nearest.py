@@ -67,6 +67,7 @@ def test_certain_pairs_hold_whichever_unsure_points_vanish(points, unsure_values
 
 
 @pytest.mark.parametrize("limit", [1000, 4], ids=["in one task", "in slices"])
+@pytest.mark.side_by_side
 def test_awkward_keys_are_paired_exactly(spark, settings, limit):
     settings(GROUP_LIMIT_SETTING, limit)
     chance = random.Random(1)
@@ -98,9 +99,10 @@ def test_two_huge_heaps_of_copies_take_only_a_few_passes(spark, settings, monkey
     )
     pairs = pair_by_nearest(points, ["key"])
     assert bag(pairs, "left_id", "right_id") == bag((n, n + 1) for n in range(0, 5000, 2))
-    assert passes.call_count <= 2
+    assert sum(call.args[0].sparkSession is spark for call in passes.call_args_list) in (1, 2)
 
 
+@pytest.mark.side_by_side
 def test_the_period_s_lines_are_paired_as_by_brute_force(spark, rough):
     groups = defaultdict(list)
     for line in run_statement(rough, "period_lines"):

@@ -116,6 +116,7 @@ def test_the_median_is_the_lower_middle_value(spark, any_group_size):
     )
 
 
+@pytest.mark.side_by_side
 def test_components_of_chains_stars_and_tangles(spark):
     chance = random.Random(7)
     scrambled = chance.sample(range(150), 150)
@@ -134,6 +135,7 @@ def test_components_of_chains_stars_and_tangles(spark):
     assert bag(roots) == bag((*node, root) for node, root in lowest.items() if node[1] != root)
 
 
+@pytest.mark.side_by_side
 def test_a_chain_that_needs_many_passes_is_one_component(spark):
     chain = project(spark.range(2**17), a="id", b="id + 1")
     roots = summarize(lowest_connected(chain, "a", "b"), ["root"], members="count(*)")

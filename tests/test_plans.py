@@ -30,6 +30,7 @@ def test_january_beats_the_december_before_it(spark, tmp_path):
     )
 
 
+@pytest.mark.side_by_side
 def test_headers_written_before_the_period_still_reach_it(spark, tmp_path):
     lines = [
         declared(entry_date="1.6.2021", invoice_no="95"), declared(country=None, invoice_no=None)
@@ -38,6 +39,7 @@ def test_headers_written_before_the_period_still_reach_it(spark, tmp_path):
     assert bag(aligned, "declared_row_id", "country", "invoice_no") == bag([(2, "PE", "95")])
 
 
+@pytest.mark.side_by_side
 def test_keys_do_not_collide_and_an_invoice_cleared_abroad_is_still_audited(spark, tmp_path):
     folder = write_tables(
         tmp_path,
@@ -59,6 +61,7 @@ def test_every_product_is_in_exactly_one_full_batch(spark, tmp_path, any_group_s
     assert "\n".join(batch["products"] for batch in batches).split("\n") == products
 
 
+@pytest.mark.side_by_side
 def test_shipments_are_traced_over_all_dates(spark, tmp_path):
     def notice(delivery, time="2021-07-05", incoterm="DAP"):
         return {"country": "PE", "delivery_id": delivery, "received_at": time, "incoterm": incoterm}
@@ -107,6 +110,7 @@ def test_shipments_are_traced_over_all_dates(spark, tmp_path):
     ) == bag([("soon",)])
 
 
+@pytest.mark.side_by_side
 def test_the_basic_audit_multiplies_repeats_and_takes_its_month(spark, tmp_path):
     folder = write_tables(
         tmp_path,
@@ -141,6 +145,7 @@ def test_the_basic_audit_multiplies_repeats_and_takes_its_month(spark, tmp_path)
         audit.reconcile_basic(spark, folder, month="2021")
 
 
+@pytest.mark.side_by_side
 def test_the_digest_counts_only_what_the_broker_can_act_on(spark, tmp_path):
     folder = write_tables(
         tmp_path,

@@ -2,34 +2,17 @@
 
 import pytest
 
-from tallyport.concurrency import ActionPool
 from tallyport.queries.catalog import QUERIES
 from tallyport.queries.statements import statement_names
-from tests.support.frames import bag, records
+from tests.support.frames import bag
 from tests.support.tables import run_statement
 
-STATED = [name for name in QUERIES if name in statement_names()]
 
-
-@pytest.fixture(scope="module")
-def results(request, spark, rough):
-    """The selected queries' rows. Small jobs mostly wait, so they are run side by side."""
-    selected = [
-        item.callspec.params["name"]
-        for item in request.session.items
-        if item.module is request.module
-    ]
-    with ActionPool(spark) as pool:
-        yield {
-            name: pool.start(lambda name=name: records(QUERIES[name](spark, rough)))
-            for name in selected
-        }
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_statement(results, rough, name):
-    expected, found = run_statement(rough, name), results[name].result()
-    assert expected, "the sample does not exercise this query"
-    assert list(found[0]) == list(expected[0])
-    expected, found = (bag(row.values() for row in rows) for rows in (expected, found))
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("name", [name for name in QUERIES if name in statement_names()])
+def test_query_equals_its_statement(spark, rough, name):
+    stated, result = run_statement(rough, name), QUERIES[name](spark, rough)
+    assert stated, "the sample does not exercise this query"
+    assert result.columns == list(stated[0])
+    expected, found = bag(row.values() for row in stated), bag(result)
     assert (list(found - expected)[:3], list(expected - found)[:3]) == ([], [])

@@ -8,7 +8,6 @@ from pyspark.errors import StreamingQueryException
 from tallyport import cli
 from tallyport.queries import streams
 from tallyport.sources.tables import Tables
-from tallyport.storage.files import Folder
 from tallyport.storage.store import Store
 from tallyport.streaming import invoices, receipts
 from tallyport.streaming.landing import Landing, consecutive_loads
@@ -19,26 +18,29 @@ from tests.support.workbooks import export_file, plain_export_lines
 
 
 @pytest.fixture(params=["unbroken", "stopped before each commit", "stopped after each commit"])
-def follow(request, spark, tmp_path, monkeypatch):
+def follow(request, spark, tmp_path):
     """A function that lands batch after batch, restarts a job on each, and returns its store."""
     landing, out = Landing(spark, str(tmp_path / "landing")), str(tmp_path / "out")
-    commit = Folder.create_text
 
-    def stop(*arguments):
-        if "after" in request.param:
-            commit(*arguments)
-        raise OSError("stopped")
+    def stopping_store() -> Store:
+        store = Store(spark, out)
+        commit = store.folder.create_text
+
+        def stop(*arguments):
+            if "after" in request.param:
+                commit(*arguments)
+            raise OSError("stopped")
+
+        store.folder.create_text = stop
+        return store
 
     def run(start, batches) -> Store:
         for batch in batches:
             for name, rows in batch.items():
                 landing.deliver(name, spark.createDataFrame(arrow_table(name, rows)))
             if request.param != "unbroken":
-                with monkeypatch.context() as patch, pytest.raises(
-                    StreamingQueryException, match="stopped"
-                ):
-                    patch.setattr(Folder, "create_text", stop)
-                    start(*map(landing.stream, batch), Store(spark, out)).awaitTermination()
+                with pytest.raises(StreamingQueryException, match="stopped"):
+                    start(*map(landing.stream, batch), stopping_store()).awaitTermination()
             start(*map(landing.stream, batch), Store(spark, out)).awaitTermination()
         return Store(spark, out)
 

@@ -9,6 +9,7 @@ import pytest
 
 from tallyport.jobs import backfill, filings, masters
 from tallyport.queries import lookups, sources, updates
+from tallyport.schemas import INPUT_TABLES, ddl
 from tallyport.sources.tables import Tables
 from tallyport.storage.store import Store
 from tests.support.frames import bag, records
@@ -25,15 +26,11 @@ from tests.support.tables import (
 )
 from tests.support.workbooks import export_file, plain_export_lines, workbook, workbook_file
 
-
-def table(spark, name, rows):
-    return spark.createDataFrame(arrow_table(name, rows))
+pytestmark = pytest.mark.side_by_side
 
 
-@pytest.fixture(autouse=True)
-def local_times(settings):
-    """Lets the times of hand-built Arrow tables arrive without a zone, as they do from Parquet."""
-    settings("spark.sql.timestampType", "TIMESTAMP_NTZ")
+def table(spark, name, rows):
+    return spark.createDataFrame(arrow_table(name, rows), ddl(INPUT_TABLES[name]))
 
 
 def test_a_later_filing_replaces_the_whole_entry_in_any_order(spark, store):
