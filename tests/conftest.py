@@ -11,7 +11,7 @@ from tallyport.storage.store import Store
 from tests.support.tables import roughen
 
 # Tiny inputs spend their time on compiling and bookkeeping, which these keep short.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m"
+QUICK_JVM = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m"
 QUICK_SESSION = {
     "spark.buffer.pageSize": "1m",
     "spark.default.parallelism": "2",
@@ -32,7 +32,7 @@ def spark(tmp_path_factory):
         {
             **QUICK_SESSION,
             "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.system.home={scratch}",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.log.level": "OFF",
             # Makes any join without a condition an error.
             "spark.sql.crossJoin.enabled": "false",
