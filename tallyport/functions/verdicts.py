@@ -94,7 +94,7 @@ class Zero(Enum):
 
 @dataclass(frozen=True)
 class Tolerance:
-    """Numbers must be close, as judged by ``test`` and ``limit``."""
+    """Numbers must be close, as measured by ``test`` and ``limit``."""
 
     test: Callable[[Sql, Sql, Sql], Sql]
     limit: int

@@ -4,6 +4,7 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 
+from tallyport.concurrency import run_together
 from tallyport.functions.sql import literal
 from tallyport.functions.text import BLANK, fill_blank
 from tallyport.operators.frames import project, stack, summarize, values
@@ -28,10 +29,12 @@ _STORED_BYTES_PER_FILE = 8 << 20
 def store_audit(audit: MonthlyAudit, store: Store, run_id: str | None = None) -> None:
     """Replace the audited countries' ``lines`` and ``shipments``; other countries' stay."""
     countries = country_codes(audit.profiles)
+    record = {"period": str(audit.period), "run_id": run_id}
+    lines, shipments = run_together(store.spark, [lambda: audit.lines, lambda: audit.shipments])
     with store.revise() as revision:
-        revision.replace_parts("shipments", audit.shipments, "country", countries)
-        revision.replace_parts("lines", audit.lines, "country", countries)
-        revision.notes |= dict.fromkeys(countries, {"period": str(audit.period), "run_id": run_id})
+        revision.replace_parts("lines", lines, "country", countries)
+        revision.replace_parts("shipments", shipments, "country", countries)
+        revision.notes |= dict.fromkeys(countries, record)
 
 
 def report_name(audience: str, country: str, report: str) -> str:

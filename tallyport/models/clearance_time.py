@@ -1,4 +1,4 @@
-"""The days that an invoice usually takes to be declared, judged from the invoice alone.
+"""The days that an invoice usually takes to be declared, predicted from the invoice alone.
 
 The model adds three effects to the overall median: the country, where the goods come from, and the
 weekday on which they would then reach customs. Each is the median of what the earlier ones left

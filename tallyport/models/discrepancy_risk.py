@@ -1,4 +1,4 @@
-"""The chance that a declared line disagrees with its invoice, judged from declarations alone.
+"""The chance that a declared line disagrees with its invoice, from declarations alone.
 
 A logistic regression weighs warning signs on the line itself against the records of its broker and
 of lines like it.

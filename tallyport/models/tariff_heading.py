@@ -52,7 +52,7 @@ def fit(examples: DataFrame, store: Store) -> None:
 
 
 def predict(lines: DataFrame, store: Store) -> DataFrame:
-    """Add ``predicted_heading`` and ``confidence``. Each distinct description is judged once."""
+    """Add ``predicted_heading`` and ``confidence``. Each distinct description is scored once."""
     keyed = derive(lines, text=_FOLDED, _digest=f"unhex(sha2({_FOLDED}, 256))")
     clues = _clues(project(keyed, "text", "_digest").distinct()).drop("text")
     decisions = summarize(

@@ -2,7 +2,7 @@
 
 Exact repeats in a lookup are ignored. Rows that contradict each other are all applied, which
 multiplies the affected lines, so that a conflict shows in the report instead of being decided by
-chance. No lookup is broadcast by hint: Spark does so when its measured size allows.
+chance. Whether a lookup is broadcast is left to Spark, which checks its size.
 """
 
 from pyspark.sql import DataFrame

@@ -5,8 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyport.schemas import InputError
 from tallyport.storage.store import Revision, Store
 
+# Spark's record of the stream, without which it would number its batches from 0 again.
+_PROGRESS = "_progress"
+
 
 def start(
     stream: DataFrame,
@@ -20,6 +24,8 @@ def start(
     is recognised. With ``every``, such as ``"5 minutes"``, the query runs until it is stopped;
     without, it ends when it has caught up.
     """
+    if "batch" in store.notes and not store.folder.exists(_PROGRESS):
+        raise InputError(f"cannot resume without {store.folder.locate(_PROGRESS)}")
 
     def commit(batch: DataFrame, number: int) -> None:
         if number <= store.notes.get("batch", -1):
@@ -32,4 +38,4 @@ def start(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=store.folder.locate("_progress"))
+    return writer.start(checkpointLocation=store.folder.locate(_PROGRESS))

@@ -224,6 +224,14 @@ def test_a_table_of_many_files_is_replayed_where_it_is(spark, tmp_path, store):
     assert not (tmp_path / "landing").exists()
 
 
+def test_a_stream_that_lost_its_progress_refuses_to_start(spark, tmp_path, store):
+    with store.revise() as revision:
+        revision.notes["batch"] = 3
+    (tmp_path / "shipments_b").mkdir()
+    with pytest.raises(ValueError, match="cannot resume"):
+        receipts.start_daily_receipts(Landing(spark, str(tmp_path)).stream("shipments_b"), store)
+
+
 def test_consecutive_loads_cover_every_row_once_in_order(spark):
     loads = consecutive_loads(spark.range(-4, 7), "id", 3)
     assert [row.id for load in loads for row in load.collect()] == list(range(-4, 7))
