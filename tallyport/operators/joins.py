@@ -21,8 +21,9 @@ def attach(
     This takes the place of a window over the key, which would put all of a key's rows in one task.
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and an
     aggregate that is joined on its own grouping keys does not. Null-safe equality hashes the keys
-    differently, so each side gets that shuffle. ``how`` is ``left``, ``inner``, ``semi`` or
-    ``anti``; null keys match each other only with ``nulls_match``.
+    differently, so each side gets that shuffle, unless it was itself just attached on these keys.
+
+    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. Null keys match only with ``nulls_match``.
     """
     aliases = {key: f"_fact_{key}" for key in keys}
     if not nulls_match:

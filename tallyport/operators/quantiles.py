@@ -22,4 +22,5 @@ def lower_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
     middle = attach(reached, sizes, keys, "inner", nulls_match=True).where(
         "(reached - copies) * 2 < size AND size <= reached * 2"
     )
-    return project(middle, *keys, "size", median=column)
+    # The checkpoint forgets this join's partitioning, so that attaching the medians can be split.
+    return materialize(project(middle, *keys, "size", median=column))

@@ -189,7 +189,15 @@ def test_null_keys_match_only_on_request(spark):
     assert bag(attach(rows, facts, ["key"], "anti")) == bag([(None,), ("",)])
 
 
-def test_spark_splits_a_hot_key_when_its_own_aggregate_is_attached(spark, settings, capsys):
+@pytest.mark.parametrize(
+    "facts",
+    [
+        lambda rows: summarize(rows, ["key"], size="count(*)"),
+        lambda rows: lower_median(rows, ["key"], "id"),
+    ],
+    ids=["size", "median"],
+)
+def test_spark_splits_a_hot_key_when_its_own_aggregate_is_attached(spark, settings, capsys, facts):
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
     settings("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
     settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10kb")
@@ -198,7 +206,7 @@ def test_spark_splits_a_hot_key_when_its_own_aggregate_is_attached(spark, settin
     rows = project(
         spark.range(0, 90_000, 1, 8), "id", key="if(id % 3 = 0, 0, id)", load="md5(string(id))"
     )
-    joined = attach(rows, summarize(rows, ["key"], size="count(*)"), ["key"])
+    joined = attach(rows, facts(rows), ["key"])
     assert len(joined.collect()) == 90_000
     joined.explain()
     assert "skew=true" in capsys.readouterr().out
