@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.functions.sql import Sql, literal
+from tallyport.functions.sql import Sql, bind, literal
 from tallyport.operators.frames import project, summarize
 from tallyport.operators.joins import attach
 
@@ -53,11 +53,6 @@ def rewrite_texts(docs: DataFrame, edits: DataFrame, edited: Callable[[Sql], Sql
     return texts.select(F.inline(F.array(document)))
 
 
-def bind(name: str, value: Sql, body: Sql) -> Sql:
-    """``body`` with ``value`` computed once as ``name``, however often its lambdas use it."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
 def covered_places(spans: Sql) -> Sql:
     """The distinct places inside an array of non-empty (start, end) ``spans``, end excluded."""
     return f"array_distinct(flatten(transform({spans}, s -> sequence(s.start, s.end - 1))))"

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyport.functions.sql import Sql, case, literal, one_of
-from tallyport.llm.corpus import ROW_KEY, bind, cut_spans, rewrite_texts
+from tallyport.functions.sql import Sql, bind, case, literal, one_of
+from tallyport.llm.corpus import ROW_KEY, cut_spans, rewrite_texts
 from tallyport.llm.secret_rules import RULES, SecretRule
 from tallyport.llm.workspace import Workspace
 from tallyport.operators.frames import derive, project, summarize

@@ -4,10 +4,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyport.session import default_settings
 from tallyport.storage.scratch import scratch_folder
 
 # Once a table is written nothing reads the shuffles behind it, so Spark may drop them at once.
-_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # A row may hold megabytes, so the writer must look at its buffers often and keep them small.
 _WRITE_OPTIONS = {"parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 1}
@@ -41,10 +42,6 @@ class Workspace:
 
 def _write(frame: DataFrame, location: str) -> DataFrame:
     spark = frame.sparkSession
-    before = spark.conf.get(_DROP_SHUFFLES)
-    spark.conf.set(_DROP_SHUFFLES, "true")
-    try:
+    with default_settings(spark, _DROP_SHUFFLES):
         frame.write.options(**_WRITE_OPTIONS).parquet(location)
-    finally:
-        spark.conf.set(_DROP_SHUFFLES, before)
     return spark.read.schema(frame.schema).parquet(location)
