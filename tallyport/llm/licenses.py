@@ -9,8 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallyport.functions.sql import Sql, case, literal, matches, substitute
-from tallyport.llm.corpus import bind
+from tallyport.functions.sql import Sql, bind, case, literal, matches, substitute
 from tallyport.llm.license_rules import (
     CATEGORIES,
     FALLBACK_RULES,
@@ -29,7 +28,7 @@ _SENTENCE_END = r"(?:[!?]|\.(?<!\b[vV]\.))\s+|\n[\h\r#*/;-]*+\n"
 _SIGNS = r"[^\p{L}\p{N}.]+|\.(?<!\d\.)|\.(?!\d)"
 
 # What may stand between two sentences of a rule, such as the numbers of its clauses.
-_GAP = rf"(?:(?:{UNKNOWN}|{_PROSE}) ){{0,3}}"
+_GAP = rf"(?:(?:{UNKNOWN}|{_PROSE}|Grant) ){{0,3}}"
 
 # A grant covers all the names that follow it directly, as in "under MIT or Apache 2.0".
 _GRANTED = r"(?:Grant|Tag) (?:(?:\w+Name|Version\d|OrLater|\[\S+\]) ){0,8}"
