@@ -31,7 +31,7 @@ _EXCERPT = "substring_index(substring_index(text, ' ', 12), ' ', -1 - int(pmod(d
 _CALIBRATION_SHARE = 5
 _SHARPNESS_CHOICES = 2.0 ** np.arange(-2, 3.5, 0.5)
 _HALF_TRUST_CHOICES = (0, 4, 16, 64, 256)
-_GUESS = "lang_pred string, score double, accepted boolean"
+_GUESS = "struct<lang_pred: string, score: double, accepted: boolean>"
 
 
 def _subwords(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
