@@ -96,11 +96,12 @@ def find_overlaps(
         count = math.ceil((size or 1) / broadcast_bytes)
         parts = (windows.where(f"pmod(hash, {count}) = {part}") for part in range(count))
         hits = stack(*(work.keep(_hits(docs, part, lengths or [width])) for part in parts))
-        merged = {
-            name: f"sort_array(array_distinct(flatten(collect_list({name}))))"
-            for name in ("spans", "items")
-        }
-        overlaps = summarize(hits, [*ROW_KEY, "n_words"], **merged)
+        overlaps = summarize(
+            hits,
+            [*ROW_KEY, "n_words"],
+            spans="sort_array(flatten(collect_list(spans)))",
+            items="sort_array(array_distinct(flatten(collect_list(items))))",
+        )
         return keep(derive(overlaps, n_hit=f"bigint(size({covered_places('spans')}))"))
 
 
