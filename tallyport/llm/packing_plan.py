@@ -74,7 +74,7 @@ def fit_repeats(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
             best = np.linalg.lstsq(columns, target)[0]
             if (best > 0).all():
                 break
-            reach = np.where(best > 0, np.inf, repeats / np.maximum(repeats - best, 1e-300))
+            reach = np.where(best > 0, np.inf, repeats / np.maximum(repeats - best, 1e-30))
             repeats = np.delete(repeats + reach.min() * (best - repeats), reach.argmin())
             active = np.delete(active, reach.argmin())
         repeats, residual = best, target - columns @ best
