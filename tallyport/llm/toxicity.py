@@ -2,43 +2,67 @@
 
 Each term has a weight of its own and a short vector, and each pair of terms in a text adds the
 product of their vectors (Rendle, "Factorization Machines", 2010). So two words that are harmless
-apart, such as a slur's two halves or an insult and the name of a group, can count together.
+apart, such as an adjective and the name of a group, can count together.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.llm.arrays import bounds, distinct, find, from_lists, owners, run_sums, to_lists
+from tallyport.llm.arrays import bounds, find, from_lists, owners, run_sums, to_lists
 from tallyport.llm.corpus import labelled_sample
 from tallyport.llm.tasks import on_texts
 from tallyport.llm.words import SPACE_AND_SIGNS, split_words
 from tallyport.llm.workspace import Workspace
 from tallyport.operators.frames import summarize
 
-# A word's first bytes are a second term, which its inflections share.
-_STEM_BYTES = 4
+# A word's beginnings of so many bytes are further terms, which its inflections and compounds share.
+_STEM_BYTES = (4, 6, 8)
+
+# Terms count a little more in a text that is shorter than this, and a little less in a longer one.
+_USUAL_WORDS, _EXTRA_WORDS = 300, 50
+
+# A term whose link with the label has this z-score may take any weight; a weaker one is held back.
+_CONVINCING = 6.0
 
 _TEXTS_PER_STEP = 128
 
 
-def _hashed_terms(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct words and stems of each text, as runs of hashes, and the runs' sizes."""
-    words = split_words(texts, SPACE_AND_SIGNS)
-    both = np.column_stack([words.hashes(), words.hashes(_STEM_BYTES)]).view(np.int64)
-    sets = [distinct(part.ravel()) for part in np.split(both, bounds(words.counts)[1:-1])]
-    return np.concatenate(sets), np.array([len(terms) for terms in sets])
+class Bags(NamedTuple):
+    """The distinct terms of several texts and their values, in runs of the given ``sizes``."""
 
+    terms: np.ndarray
+    values: np.ndarray
+    sizes: np.ndarray
+
+    def among(self, known: np.ndarray) -> "Bags":
+        """Only the terms in the rising array ``known``, each replaced by its place there."""
+        places = find(known, self.terms).astype(np.int32)
+        found = places >= 0
+        return Bags(places[found], self.values[found], run_sums(found.astype(np.intp), self.sizes))
 
-def _known_terms(texts: Sequence[bytes], terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places in ``terms`` of those that each text has, as runs, and the runs' sizes."""
-    hashes, sizes = _hashed_terms(texts)
-    places = find(terms, hashes).astype(np.int32)
-    return places[places >= 0], run_sums((places >= 0).astype(np.intp), sizes)
+    def to_arrow(self) -> pa.Array:
+        """A struct of the two lists per text."""
+        lists = [to_lists(column, self.sizes) for column in (self.terms, self.values)]
+        return pa.StructArray.from_arrays(lists, ["terms", "values"])
+
+
+def _bags(texts: Sequence[bytes]) -> Bags:
+    """The hashed words and stems of each text. A value grows with the root of the term's count."""
+    words = split_words(texts, SPACE_AND_SIGNS)
+    kinds = [np.split(words.hashes(), bounds(words.counts)[1:-1])]
+    for stems in map(words.beginnings, _STEM_BYTES):
+        kinds.append(np.split(~stems.hashes(), bounds(stems.counts)[1:-1]))
+    terms, counts = zip(*(np.unique(np.concatenate(own), return_counts=True) for own in zip(*kinds)))
+    sizes = np.array([*map(len, terms)])
+    brevity = (_USUAL_WORDS / (words.counts + _EXTRA_WORDS)) ** 0.25
+    values = np.sqrt(np.concatenate(counts)) * np.repeat(brevity, sizes)
+    return Bags(np.concatenate(terms).view(np.int64), values.astype(np.float32), sizes)
 
 
 @dataclass(frozen=True)
@@ -54,26 +78,36 @@ class FactorizationMachine:
         """The probability that a text is toxic."""
 
         def scores(texts: Sequence[bytes]) -> pa.Array:
-            return pa.array(self.probabilities(*_known_terms(texts, self.terms)))
+            return pa.array(self.probabilities(_bags(texts).among(self.terms)))
 
         return on_texts(text, scores, "double")
 
-    def probabilities(self, places: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The output for runs of terms. Pairs count less in a long text, which has so many."""
-        vectors = self.factors.take(places, axis=1)
-        squares = run_sums((self.factors**2).sum(axis=0)[places], sizes)
-        pairs = ((run_sums(vectors, sizes) ** 2).sum(axis=0) - squares) / 2
-        logits = self.bias + run_sums(self.weights[places], sizes) + pairs / np.maximum(sizes, 1)
-        return (1 + np.tanh(logits / 2)) / 2
+    def probabilities(self, bags: Bags) -> np.ndarray:
+        """The machine's output for bags of places in ``terms``."""
+        return self._output(bags, self._vectors(bags))
 
-    def gradients(self, places: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> list:
+    def gradients(self, bags: Bags, labels: np.ndarray) -> list[np.ndarray]:
         """The gradient of the mean log loss by the bias, the weights and the factors."""
-        errors = (self.probabilities(places, sizes) - labels) / len(labels)
-        text, vectors = owners(sizes), self.factors.take(places, axis=1)
-        partners = run_sums(vectors, sizes).take(text, axis=1) - vectors
-        pulls = partners * (errors / np.maximum(sizes, 1))[text]
-        by_term = [np.bincount(places, pull, len(self.terms)) for pull in (errors[text], *pulls)]
-        return [errors.sum(), by_term[0], np.reshape(by_term[1:], self.factors.shape)]
+        vectors, text = self._vectors(bags), owners(bags.sizes)
+        errors = (self._output(bags, vectors) - labels) / len(labels)
+        partners = run_sums(vectors, bags.sizes).take(text, axis=1) - vectors
+        pulls = errors[text] * bags.values, *(partners * (errors[text] * _unit_values(bags)))
+        by_weight, *by_factor = (np.bincount(bags.terms, pull, len(self.terms)) for pull in pulls)
+        return [errors.sum(), by_weight, np.reshape(by_factor, self.factors.shape)]
+
+    def _vectors(self, bags: Bags) -> np.ndarray:
+        return self.factors.take(bags.terms, axis=1) * _unit_values(bags)
+
+    def _output(self, bags: Bags, vectors: np.ndarray) -> np.ndarray:
+        singles = run_sums(self.weights[bags.terms] * bags.values, bags.sizes)
+        squares = run_sums(np.einsum("ft,ft->t", vectors, vectors), bags.sizes)
+        pairs = ((run_sums(vectors, bags.sizes) ** 2).sum(axis=0) - squares) / 2
+        return (1 + np.tanh((self.bias + singles + pairs) / 2)) / 2
+
+
+def _unit_values(bags: Bags) -> np.ndarray:
+    """Each text's values scaled to length one, lest the many pairs of a long text outweigh all."""
+    return bags.values / np.repeat(np.sqrt(run_sums(bags.values**2, bags.sizes)), bags.sizes)
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
@@ -90,9 +124,9 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = 20_000,
-    max_terms: int = 8_192,
+    max_terms: int = 4_096,
     rank: int = 8,
-    steps: int = 1_500,
+    steps: int = 1_000,
 ) -> FactorizationMachine:
     """Learn ``max_terms`` terms, with ``rank`` factors each, from at most ``max_rows`` documents.
 
@@ -101,57 +135,69 @@ def fit_toxicity(
     """
     with Workspace(docs.sparkSession) as work:
         sample = work.keep(labelled_sample(docs, labels, max_rows))
-        terms = _choose_terms(sample, max_terms)
-        known = on_texts("text", lambda texts: to_lists(*_known_terms(texts, terms)), "array<int>")
-        rows = sample.select("doc_id", "label", known.alias("terms")).toArrow().sort_by("doc_id")
-    return train(terms, from_lists(rows["terms"]), rows["label"].to_numpy(), rank, steps)
+        terms, evidence = _choose_terms(sample, max_terms)
+        fields = "terms array<int>, values array<float>"
+        known = on_texts("text", lambda texts: _bags(texts).among(terms).to_arrow(), fields)
+        rows = sample.select("doc_id", "label", F.inline(F.array(known))).orderBy("doc_id").toArrow()
+
+    factors = np.random.default_rng(0).normal(0, 0.1, (rank, len(terms)))
+    model = FactorizationMachine(terms, np.zeros(1), np.zeros(len(terms)), factors)
+    if len(rows):
+        _train(model, rows, evidence, steps)
+    return model
+
 
+def _choose_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """The terms that say most about the label, and the most common, which may matter in pairs.
 
-def _choose_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms that say most about the label, and the most common, which may matter in pairs."""
+    Each comes with its evidence: by how many standard deviations its texts' labels are unusual.
+    """
     share = sample.agg(F.avg("label")).first()[0] or 0.0
-    hashes = on_texts("text", lambda texts: to_lists(*_hashed_terms(texts)), "array<bigint>")
-    uses = sample.select("label", F.explode_outer(hashes).alias("term")).dropna()
-    counted = summarize(uses, ["term"], texts="count(*)", excess=f"sum(label) - {share}D * count(*)")
+    spread = f"sqrt((count(*) + 2) * {max(share * (1 - share), 1e-9)}D)"
+    fields = "terms array<bigint>, values array<float>"
+    bags = on_texts("text", lambda texts: _bags(texts).to_arrow(), fields)
+    counted = summarize(
+        sample.select("label", F.explode_outer(bags.terms).alias("term")).dropna(),
+        ["term"],
+        texts="count(*)",
+        evidence=f"abs(sum(label) - {share}D * count(*)) / {spread}",
+    )
     telling, common = (
-        counted.orderBy(F.expr(merit).desc(), "term").limit(max_terms // 2)
-        for merit in ("abs(excess) / sqrt(texts + 2)", "texts")
+        counted.orderBy(F.desc(merit), "term").limit(max_terms // 2) for merit in ("evidence", "texts")
     )
-    return distinct(telling.union(common).toArrow()["term"].to_numpy())
+    chosen = telling.union(common).toArrow()
+    terms, firsts = np.unique(chosen["term"].to_numpy(), return_index=True)
+    return terms, chosen["evidence"].to_numpy()[firsts]
 
 
-def train(
-    terms: np.ndarray,
-    texts: Sequence[np.ndarray],
-    labels: np.ndarray,
-    rank: int,
+def _train(
+    model: FactorizationMachine,
+    rows: pa.Table,
+    evidence: np.ndarray,
     steps: int,
     learning_rate: float = 0.1,
-    lasso: float = 0.5,
-    ridge: float = 0.5,
-) -> FactorizationMachine:
-    """Fit a machine to ``texts``, given as places in ``terms``, by proximal Adam steps.
+    weight_ridge: float = 0.02,
+    factor_ridge: float = 1.0,
+) -> None:
+    """Minimise the log loss and the ridge penalties in place, by proximal Adam steps.
 
-    Beside the total log loss, weights cost ``lasso`` times their size and factors ``ridge`` times
-    half their square. Most weights thus stay zero, and a long harmless text gathers no score.
+    A weight's penalty soars as its term's evidence falls. So the many harmless words of a text
+    cannot add up to a score, however few labels there are.
     """
-    random = np.random.default_rng(0)
-    factors = random.normal(0, 0.1, (rank, len(terms)))
-    model = FactorizationMachine(terms, np.zeros(1), np.zeros(len(terms)), factors)
-    parameters = [model.bias, model.weights, model.factors]
-    means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
-    penalties = np.array([(0, 0), (lasso, 0), (0, ridge)]) / max(len(texts), 1)
+    texts = [*zip(from_lists(rows["terms"]), from_lists(rows["values"]))]
+    labels, random = rows["label"].to_numpy(), np.random.default_rng(0)
+    ridges = 0, weight_ridge / (evidence / _CONVINCING).clip(0.01, 1) ** 6, factor_ridge
+    parameters = model.bias, model.weights, model.factors
+    moments = [np.zeros((2, *values.shape)) for values in parameters]
 
-    for step in range(1, steps + 1 if texts else 0):
+    for step in range(1, steps + 1):
         batch = random.choice(len(texts), min(len(texts), _TEXTS_PER_STEP), replace=False)
-        places = np.concatenate([texts[i] for i in batch], dtype=np.intp)
-        slopes = model.gradients(places, np.array([len(texts[i]) for i in batch]), labels[batch])
-        for values, slope, mean, square, (l1, l2) in zip(
-            parameters, slopes, means, squares, penalties
-        ):
+        places, amounts = zip(*(texts[i] for i in batch))
+        sizes = np.array([*map(len, places)])
+        bags = Bags(np.concatenate(places, dtype=np.intp), np.concatenate(amounts), sizes)
+        slopes = model.gradients(bags, labels[batch])
+        for values, slope, (mean, square), ridge in zip(parameters, slopes, moments, ridges):
             mean += (slope - mean) * max(0.1, 1 / step)
             square += (slope**2 - square) * max(0.005, 1 / step)
             pace = learning_rate * (1 - step / steps) / (np.sqrt(square) + 1e-4)
-            values -= pace * mean
-            values[:] = np.sign(values) * np.maximum(np.abs(values) - pace * l1, 0) / (1 + pace * l2)
-    return model
+            values[:] = (values - pace * mean) / (1 + pace * ridge / len(texts))

@@ -23,9 +23,15 @@ class Words(NamedTuple):
     lengths: np.ndarray
     counts: np.ndarray
 
-    def hashes(self, stem: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its first ``stem`` bytes, with A-Z in lower case."""
-        lengths = self.lengths if stem is None else np.minimum(self.lengths, stem)
+    def beginnings(self, size: int) -> "Words":
+        """The first ``size`` bytes of the words that have as many."""
+        long = self.lengths >= size
+        counts = run_sums(long.astype(np.intp), self.counts)
+        return Words(self.data, self.starts[long], np.full(counts.sum(), size), counts)
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word, with A-Z in lower case."""
+        lengths = self.lengths
         chunks = np.ndarray(len(self.data) - _CHUNK + 1, "<u8", self.data.lower(), strides=(1,))
 
         def chunk_hashes(starts: np.ndarray, left: np.ndarray) -> np.ndarray:
