@@ -62,7 +62,7 @@ class Forest:
 
     @property
     def trees(self) -> int:
-        """How many trees it takes, by the extinction probability of the paths that a pair shares."""
+        """How many trees it takes, by the chance that all paths which a pair shares die out."""
         extra, whole = math.modf(self.branching)
         lost = 0.0
         for _ in range(200):
@@ -79,8 +79,8 @@ class Forest:
 def candidate_groups(sets: DataFrame, forest: Forest, work: Workspace) -> DataFrame:
     """Rows of ``group`` and ``set_id``, such that similar sets share a group.
 
-    ``sets`` has a row per distinct ``set_id``, with its ``roots`` and its ``sketch``. All trees grow
-    together, one level per pass; a set that is alone in its node drops out.
+    ``sets`` has a row per distinct ``set_id``, with its ``roots`` and its ``sketch``. All trees
+    grow together, one level per pass; a set that is alone in its node drops out.
     """
     roots = _with_size(project(sets, "set_id", node="explode(roots)"))
     level = work.keep(roots.join(sets.select("set_id", "sketch"), "set_id"))
@@ -106,7 +106,7 @@ def _with_size(members: DataFrame) -> DataFrame:
 
 
 def _children(forest: Forest) -> Sql:
-    """A row per child of a set's node: the path so far, a chosen token and the set's value of it."""
+    """A row per child of a set's node: the path so far, a chosen token and its value."""
     chosen = f"int({forest.branching}D + pmod(xxhash64(node), 1024) / 1024)"
     value = f"substring(sketch, 1 + int(pmod(xxhash64(node, choice), {SKETCH_TOKENS})), 1)"
     return f"explode(transform(sequence(1, {chosen}), choice -> xxhash64(node, choice, {value})))"
@@ -115,8 +115,8 @@ def _children(forest: Forest) -> Sql:
 def _mark_crowds(members: DataFrame, forest: Forest) -> DataFrame:
     """Compare every set with a random one of its node, the pivot, and mark any crowd around that.
 
-    The sets most like the pivot are the crowd's core. By the triangle inequality, all their partners
-    lie within a wider ring, the rest of the crowd. So the core need not branch any further.
+    The sets most like the pivot are the crowd's core. By the triangle inequality, all their
+    partners lie within a wider ring, the rest of the crowd. So the core need not branch again.
     """
     pivots = summarize(members, ["node"], pivot="min_by(sketch, xxhash64(node, set_id))")
     same = "substring(sketch, token, 1) = substring(pivot, token, 1)"

@@ -117,19 +117,21 @@ class Search:
             for leaf, inside in members.items():
                 reach = space.reach(self._norms, self.scores[:, -1])
                 asking = np.flatnonzero((steps[:, leaf] == step) & (distances[:, leaf] <= reach))
-                if len(asking):
-                    near = _squared_distances(centres[asking], points[inside]) <= reach[asking, None]
-                    self._verify(asking, ids[inside], vectors[inside], near, space.radius)
+                if not len(asking):
+                    continue
+                near = _squared_distances(centres[asking], points[inside]) <= reach[asking, None]
+                self._verify(asking, ids[inside], vectors[inside], near)
 
     def _verify(
-        self, rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray, near: np.ndarray, radius: float
+        self, rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray, near: np.ndarray
     ) -> None:
+        """Merge the ``near`` ones of some candidates into the best of the queries in ``rows``."""
         k = self.scores.shape[1]
         near &= self._ids[rows, None] != ids
         self.verified += int(near.sum())
         rough = np.where(near, self._vectors[rows] @ vectors.T, -np.inf)
         least = np.partition(np.hstack([self.scores[rows], rough]), -k, axis=1)[:, -k]
-        least -= _ROUNDING * radius * self._norms[rows]
+        least -= _ROUNDING * np.linalg.norm(vectors, axis=1).max() * self._norms[rows]
         query, candidate = np.nonzero(near & (rough >= least[:, None]))
 
         # Summing in one fixed order gives equal vectors equal scores, so that ties are ties.

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.llm.arrays import bounds, from_lists, owners, run_sums, to_lists
+from tallyport.llm.arrays import from_lists, owners, run_sums, to_lists
 from tallyport.llm.tasks import on_texts
 from tallyport.operators.frames import project, summarize
 from tallyport.operators.joins import attach
@@ -106,7 +106,7 @@ class LanguageIdentifier:
             return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(False)).cast(_GUESS)
         table, weights = self.embeddings, self.weights
         if len(self.languages) < len(weights):
-            # Averaging is linear, so the narrower of the two layers can be the one that is averaged.
+            # Averaging is linear, so it can be done in the narrower of the two layers.
             table, weights = table @ weights, np.eye(len(self.languages))
         columns = np.pad(np.vstack([table.T, self.learned]), [(0, 0), (0, 1)]).copy(order="C")
         names, calibration = np.array([*self.languages, UNDETERMINED]), self.calibration

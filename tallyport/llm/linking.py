@@ -29,8 +29,8 @@ def linked_sets(
 ) -> DataFrame:
     """For each set, as ``node``, the lowest set that links within its groups connect it to.
 
-    ``groups`` has ``group``, ``set_id`` and ``n_shingles``, and ``contents`` has the ``shingles`` of
-    each ``set_id``. Sets that are their own ``root`` have no row.
+    ``groups`` has ``group``, ``set_id`` and ``n_shingles``, and ``contents`` has the ``shingles``
+    of each ``set_id``. Sets that are their own ``root`` have no row.
     """
 
     def links_in(tiles: DataFrame) -> DataFrame:
@@ -62,8 +62,8 @@ def _with_strays(members: DataFrame, roots: DataFrame) -> DataFrame:
     labelled = derive(labelled, label="coalesce(root, set_id)")
     sizes = summarize(labelled, ["group", "label"], size="count(*)")
     largest = summarize(sizes, ["group"], crowd="min_by(label, struct(-size, label))")
-    united = attach(labelled, largest, ["group"], "inner")
-    return project(united, "crowd", "set_id", "label", "places", is_stray="label != crowd").distinct()
+    united = derive(attach(labelled, largest, ["group"], "inner"), is_stray="label != crowd")
+    return united.select("crowd", "set_id", "label", "places", "is_stray").distinct()
 
 
 def _strays_against_all(crowds: DataFrame, tile_size: int) -> DataFrame:

@@ -37,8 +37,9 @@ def find_near_duplicates(
     their whole sets reaches the forest's threshold, a tie included. ``component_id`` is the lowest
     id that links lead to, and the document that has it is ``kept``.
 
-    A null text or one without words is linked with nothing. Null and repeated ids are handed on, and
-    a component is null only if all its ids are. Other columns are ignored, and no rows give no rows.
+    A null text or one without words is linked with nothing. Null and repeated ids are handed on,
+    and a component is null only if all its ids are. Other columns are ignored, and no rows give no
+    rows.
     """
     with Workspace(docs.sparkSession) as work:
         classes = _classes(docs, forest, width, work)

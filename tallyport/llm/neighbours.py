@@ -38,7 +38,7 @@ _VECTORS_AT_ONCE = 1_024
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The ``table`` of all vectors by ``part``, and how many parts each cell of the ``tree`` has."""
+    """The ``table`` of all vectors by ``part``, and the number of parts of each cell."""
 
     space: Projection
     tree: KdTree
@@ -104,10 +104,10 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each query's ``k`` largest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    ``queries`` has ``vec_id`` and ``embedding``; those that could not be indexed get no rows. No row
-    is the neighbour of a query with its id, ties go to the lower id, and scores are exact. A query
-    id that repeats is searched once, with its greatest vector, while a repeated candidate is listed
-    each time. Other columns are ignored, and no queries or no candidates give no rows.
+    ``queries`` has ``vec_id`` and ``embedding``; those that could not be indexed get no rows. No
+    row is the neighbour of a query with its id, ties go to the lower id, and scores are exact. A
+    query id that repeats is searched once, with its greatest vector, while a repeated candidate is
+    listed each time. Other columns are ignored, and no queries or no candidates give no rows.
     """
     length = len(index.space.directions) - 1
     fitting = usable_vectors(queries).where(f"size(vector) = {length}")

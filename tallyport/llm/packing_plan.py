@@ -58,7 +58,7 @@ def fit_repeats(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Non-negative repeats of the ``patterns``, rows of bins, that come closest to ``counts``.
 
     This is Lawson and Hanson's active-set method. A bin's error is weighted by its size, because a
-    long piece left over costs more than a short one; bin 0, which pads patterns, counts for nothing.
+    long piece left over costs more than a short one; bin 0, which pads patterns, has no weight.
     """
     sizes = np.arange(len(counts))
     target = counts * sizes
@@ -106,7 +106,7 @@ def _fill_pattern(slots: list[np.ndarray], repeats: int, left: np.ndarray) -> It
 
 
 def _pack_best_fit(left: np.ndarray, layouts: list[Layout]) -> list[Layout]:
-    """Put the pieces ``left``, longest first, into the sequences with the least room that will do."""
+    """Put the pieces ``left``, longest first, into the tightest sequences that have room."""
     capacity, room = len(left) - 1, attrgetter("room")
     layouts = sorted(layouts, key=room)
     for length in np.flatnonzero(left)[::-1].tolist():

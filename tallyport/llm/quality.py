@@ -131,5 +131,5 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, least_score: float) -> DataFrame:
-    """The rows, with all their columns, to which ``score_quality`` gives ``least_score`` or more."""
+    """The rows, with all their columns, whose ``score_quality`` is ``least_score`` or more."""
     return docs.where(model.score("text") >= least_score)

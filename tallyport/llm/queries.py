@@ -72,7 +72,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
 
 
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The token pieces of ``docs`` with their checksums. The folder defaults to ``TOKENIZER_DIR``."""
+    """The token pieces of ``docs`` with checksums. The folder defaults to ``TOKENIZER_DIR``."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
     return derive(pieces, ids_crc32="crc32(ids)")
@@ -127,7 +127,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Place every piece of every document in a training sequence."""
     pieces = training_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
     return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)

@@ -47,14 +47,13 @@ class SecretLedger:
 
     def record(self, versions: DataFrame) -> int:
         """Scan the pairs of a ``text`` and a rule that the ledger lacks, and count them."""
-        blobs = project(versions, blob_id=_BLOB_ID, text="coalesce(text, '')")
+        texts = project(versions, blob_id=_BLOB_ID, text="coalesce(text, '')")
+        blobs = texts.dropDuplicates(["blob_id"])
         pending = f"array({', '.join(map(literal, self._rules))})"
         if _TABLE in self._store:
             seen = summarize(self._current(), ["blob_id"], seen="collect_set(rule_version)")
-            blobs = blobs.dropDuplicates(["blob_id"]).join(seen, "blob_id", "left")
+            blobs = blobs.join(seen, "blob_id", "left")
             pending = f"array_except({pending}, coalesce(seen, array()))"
-        else:
-            blobs = blobs.dropDuplicates(["blob_id"])
         with Workspace(self._store.spark) as work:
             scans = work.keep(_scan(derive(blobs, pending=pending), list(self._rules.values())))
             count = scans.count()
@@ -88,11 +87,8 @@ def _matches(rule: SecretRule) -> Sql:
 def _scan(blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
     """The ledger's entries for each blob's ``pending`` rules. No step here moves a blob again."""
     matches = case(*((f"version = {literal(rule.version)}", _matches(rule)) for rule in rules))
-    scans = project(
-        blobs,
-        "blob_id",
-        f"inline(transform(pending, version -> struct(version, {matches}))) AS (rule_version, found)",
-    )
+    each_rule = f"transform(pending, version -> struct(version, {matches}))"
+    scans = project(blobs, "blob_id", f"inline({each_rule}) AS (rule_version, found)")
     pair = ["blob_id", "rule_version"]
     placed = derive(
         project(scans, *pair, "posexplode_outer(found) AS (match_no, match)"),
@@ -134,7 +130,7 @@ def redact_secrets(
 ) -> DataFrame:
     """All rows and columns of ``docs``, with ``marker`` in place of each secret.
 
-    Secrets that touch or overlap share a marker. Texts without one, null ones too, stay as they are.
+    Secrets that touch or overlap share a marker. Other texts, null ones too, stay as they are.
     """
     found = find_secrets(docs, ledger, [f"{key} AS {name}" for name, key in ROW_KEY.items()])
     edits = found.where("size(spans) > 0").dropDuplicates(list(ROW_KEY))

@@ -58,7 +58,8 @@ def _bags(texts: Sequence[bytes]) -> Bags:
     kinds = [np.split(words.hashes(), bounds(words.counts)[1:-1])]
     for stems in map(words.beginnings, _STEM_BYTES):
         kinds.append(np.split(~stems.hashes(), bounds(stems.counts)[1:-1]))
-    terms, counts = zip(*(np.unique(np.concatenate(own), return_counts=True) for own in zip(*kinds)))
+    by_text = map(np.concatenate, zip(*kinds))
+    terms, counts = zip(*(np.unique(own, return_counts=True) for own in by_text))
     sizes = np.array([*map(len, terms)])
     brevity = (_USUAL_WORDS / (words.counts + _EXTRA_WORDS)) ** 0.25
     values = np.sqrt(np.concatenate(counts)) * np.repeat(brevity, sizes)
@@ -138,12 +139,12 @@ def fit_toxicity(
         terms, evidence = _choose_terms(sample, max_terms)
         fields = "terms array<int>, values array<float>"
         known = on_texts("text", lambda texts: _bags(texts).among(terms).to_arrow(), fields)
-        rows = sample.select("doc_id", "label", F.inline(F.array(known))).orderBy("doc_id").toArrow()
+        rows = sample.select("doc_id", "label", F.inline(F.array(known))).toArrow()
 
     factors = np.random.default_rng(0).normal(0, 0.1, (rank, len(terms)))
     model = FactorizationMachine(terms, np.zeros(1), np.zeros(len(terms)), factors)
     if len(rows):
-        _train(model, rows, evidence, steps)
+        _train(model, rows.sort_by("doc_id"), evidence, steps)
     return model
 
 
@@ -163,7 +164,8 @@ def _choose_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.nda
         evidence=f"abs(sum(label) - {share}D * count(*)) / {spread}",
     )
     telling, common = (
-        counted.orderBy(F.desc(merit), "term").limit(max_terms // 2) for merit in ("evidence", "texts")
+        counted.orderBy(F.desc(merit), "term").limit(max_terms // 2)
+        for merit in ("evidence", "texts")
     )
     chosen = telling.union(common).toArrow()
     terms, firsts = np.unique(chosen["term"].to_numpy(), return_index=True)

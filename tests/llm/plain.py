@@ -74,7 +74,9 @@ def contamination(texts: Iterable[str | None], items: Iterable[tuple]) -> list[t
 
 def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
     """The kind, start and end of what the base rules find, by start."""
-    assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
+    assign = (
+        r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
+    )
     rules = ("assign", assign, 12), ("access", "(AKIA[A-Z0-9]+)", 18), ("hex", "([0-9a-f]+)", 16)
     spans = [
         (kind, *match.span())

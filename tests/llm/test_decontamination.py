@@ -20,7 +20,9 @@ QUESTION = prose("question", 13, "xyz")
 
 
 def benchmark(spark, items):
-    return frame(spark, "item_id bigint, text string", items).selectExpr("*", "0 AS hash", "0 AS words")
+    return frame(spark, "item_id bigint, text string", items).selectExpr(
+        "*", "0 AS hash", "0 AS words"
+    )
 
 
 def test_hits_equal_brute_force_for_items_of_any_length(spark):
@@ -32,7 +34,9 @@ def test_hits_equal_brute_force_for_items_of_any_length(spark):
 
     items = list(enumerate(babble(words) for words in (0, 3, 4, 6, 6, 12, 13, 14, 40)))
     items += [items[1], (20, items[1][1]), (None, "b b"), (21, None), (22, "?!"), (23, "solo")]
-    texts = [babble(draw.randrange(40)) + draw.choice(items[:9])[1][2 * (n % 2) :] for n in range(200)]
+    texts = [
+        babble(draw.randrange(40)) + draw.choice(items[:9])[1][2 * (n % 2) :] for n in range(200)
+    ]
     texts += [None, "", "Solo", items[8][1] * 5_000]
     docs, expected = corpus(spark, enumerate(texts)), contamination(texts, items)
 
@@ -57,7 +61,10 @@ def test_exactly_a_twentieth_is_contaminated(spark):
 
 def test_passages_are_cut_out_and_the_rest_stays_as_written(spark):
     cases = [
-        (f"  Before, É: {QUESTION.title()}! After; {QUESTION} {QUESTION}", "  Before, É: |After; |"),
+        (
+            f"  Before, É: {QUESTION.title()}! After; {QUESTION} {QUESTION}",
+            "  Before, É: |After; |",
+        ),
         (f"{QUESTION} end", "|end"),
         *((text, text) for text in (None, "", "...", QUESTION.rpartition(" ")[0])),
     ]

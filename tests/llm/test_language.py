@@ -13,12 +13,18 @@ SCHEMA = "text string, lang string"
 
 
 def lessons(spark, *more):
-    rows = [(prose((lang, n), 30, letters), lang) for lang, letters in ALPHABETS.items() for n in range(60)]
+    rows = [
+        (prose((lang, n), 30, letters), lang)
+        for lang, letters in ALPHABETS.items()
+        for n in range(60)
+    ]
     return frame(spark, SCHEMA, [*rows, *more])
 
 
 def test_odd_texts_get_their_stated_results(spark):
-    model = fit_language_identifier(lessons(spark, (None, "aa"), ("x", None), ("42", "zz")), steps=3_000)
+    model = fit_language_identifier(
+        lessons(spark, (None, "aa"), ("x", None), ("42", "zz")), steps=3_000
+    )
     long = prose(1, 50, ALPHABETS["aa"]) + " " + prose(2, 150_000, ALPHABETS["bb"])
     short = prose(3, 20, ALPHABETS["cc"]).upper()
     rows = [(1, None), (2, ""), (3, "12 ?! 😀"), (4, long), (None, short), (6, short), (6, short)]
@@ -51,7 +57,9 @@ def test_a_rare_language_has_its_share_of_the_sample(spark):
     common = [(prose(n, 20), "aa") for n in range(1_000)]
     model = fit_language_identifier(lessons(spark, *common), max_rows=30, dimensions=2, steps=500)
     assert model.languages == tuple(ALPHABETS)
-    assert bag(identify_languages(corpus(spark, [(1, "где же")]), model), "lang_pred") == {("cc",): 1}
+    assert bag(
+        identify_languages(corpus(spark, [(1, "где же")]), model), "lang_pred"
+    ) == {("cc",): 1}
 
 
 def test_a_model_that_learned_nothing_determines_nothing(spark):
@@ -61,5 +69,7 @@ def test_a_model_that_learned_nothing_determines_nothing(spark):
 
 
 def test_held_out_sample_documents_are_identified(spark, sample):
-    guesses = document_languages(spark, sample).join(read_table(spark, sample, "documents"), "doc_id")
+    guesses = document_languages(spark, sample).join(
+        read_table(spark, sample, "documents"), "doc_id"
+    )
     assert guesses.where("held_out").selectExpr("avg(int(lang_pred = lang))").first()[0] > 0.98

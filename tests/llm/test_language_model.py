@@ -66,7 +66,9 @@ def sequential_gibbs(training: list[str], texts: list[str]) -> list[float]:
 @pytest.mark.parametrize("customers", [1, 2, 30, 256, 257, 2_000])
 @pytest.mark.parametrize("urge", [0.01, 5, 3_000])
 def test_tables_follow_the_law_of_the_restaurant(customers, urge):
-    drawn = CONTEXT.draw_tables(np.full(20_000, customers), np.array(urge), np.random.default_rng(0))
+    drawn = CONTEXT.draw_tables(
+        np.full(20_000, customers), np.array(urge), np.random.default_rng(0)
+    )
     law = table_law(customers, CONTEXT.discount, urge)
     mean = law @ np.arange(len(law))
     assert 1 <= drawn.min() and drawn.max() <= customers
@@ -78,7 +80,9 @@ def test_tables_follow_the_law_of_the_restaurant(customers, urge):
 def test_sharded_sweeps_agree_with_the_sequential_sampler(spark):
     training = [prose(n, 25, "ab") + " the end" for n in range(80)]
     texts = [training[0], prose("new", 60, "abc"), "the end the end"]
-    model = fit_language_model(corpus(spark, enumerate(training)), CONTEXT, PARENT, block_bytes=2_000)
+    model = fit_language_model(
+        corpus(spark, enumerate(training)), CONTEXT, PARENT, block_bytes=2_000
+    )
     scores = records(score_texts(corpus(spark, enumerate(texts)), model, 100).orderBy("doc_id"))
     assert model.franchise.shards > 4
     expected = sequential_gibbs(training, texts)

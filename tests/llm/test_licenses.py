@@ -35,14 +35,26 @@ NOTICES = [
     (MIT.replace("conditions:", "conditions. " + "Some prose. " * 9), "", "none"),
     (GNU.format("General Public License", "3"), "GPL-3.0-or-later", "copyleft"),
     (GNU.format("Lesser General Public License", "2.1"), "LGPL-2.1-or-later", "copyleft"),
-    ("This work is licensed under the GNU General Public Licence, version 2.", "GPL-2.0-only", "copyleft"),
+    (
+        "This work is licensed under the GNU General Public Licence, version 2.",
+        "GPL-2.0-only",
+        "copyleft",
+    ),
     ("It is subject to the terms of the Mozilla Public License, v. 2.0.", "MPL-2.0", "copyleft"),
     ("// SPDX-License-Identifier: MIT OR Apache-2.0", "Apache-2.0,MIT", "permissive"),
-    ("Licensed under CC BY-NC-SA 4.0. Released under CC BY 3.0.", "CC-BY-3.0,CC-BY-NC-SA-4.0", "restricted"),
+    (
+        "Licensed under CC BY-NC-SA 4.0. Released under CC BY 3.0.",
+        "CC-BY-3.0,CC-BY-NC-SA-4.0",
+        "restricted",
+    ),
     ("menu | home |\nRELEASED UNDER THE MIT LICENSE. " * 2, "MIT", "permissive"),
     ("This file is not licensed under the MIT License.", "", "none"),
     ("I like the Apache License, Version 2.0. Er kommt mit.", "", "none"),
-    (prose(1, 200_000) + ". It is released into the public domain", "LicenseRef-Public-Domain", "public_domain"),
+    (
+        prose(1, 200_000) + ". It is released into the public domain",
+        "LicenseRef-Public-Domain",
+        "public_domain",
+    ),
     ("", "", "none"),
     (None, "", "none"),
 ]
@@ -60,11 +72,15 @@ def test_notices_are_recognised_by_their_sentences_in_order(spark):
 def test_unknown_sentences_are_reported_for_every_row(spark):
     text = "Hello. You need a license from us to print this. All rights reserved."
     scanned = records(scan_licenses(corpus(spark, [(None, text)] * 2)))
-    assert [(row["doc_id"], row["sentences"]) for row in scanned] == [(None, ["Unknown", "AllRights"])] * 2
+    assert [(row["doc_id"], row["sentences"]) for row in scanned] == [
+        (None, ["Unknown", "AllRights"])
+    ] * 2
 
 
 def test_rules_use_only_known_sentences():
-    assert {name for rule in RULES + FALLBACK_RULES for name in rule.sentences.split()} <= {*SENTENCES}
+    assert {
+        name for rule in RULES + FALLBACK_RULES for name in rule.sentences.split()
+    } <= {*SENTENCES}
 
 
 @pytest.mark.side_by_side

@@ -32,7 +32,9 @@ def recall(found, expected: list[tuple]) -> float:
 @pytest.mark.side_by_side
 def test_recall_over_many_cells_with_uneven_norms_and_one_very_common_vector(spark):
     draw = np.random.default_rng(0)
-    matrix = draw.normal(size=(12, 16))[draw.integers(0, 12, 1_500)] + draw.normal(0, 0.3, (1_500, 16))
+    matrix = draw.normal(size=(12, 16))[draw.integers(0, 12, 1_500)] + draw.normal(
+        0, 0.3, (1_500, 16)
+    )
     matrix *= draw.uniform(0.5, 1, (1_500, 1))
     matrix[::3] = 1.5 * matrix[0]
     rows = list(enumerate(matrix.tolist()))
@@ -57,10 +59,14 @@ def test_the_stopping_test_spares_most_of_well_clustered_vectors():
     draw = np.random.default_rng(0)
     matrix = np.repeat(draw.normal(size=(100, 32)), 40, axis=0) + draw.normal(0, 0.1, (4_000, 32))
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    space, ids = Projection(draw.normal(size=(33, 8)), 1.0, chi_square_quantile(0.99, 8)), np.arange(4_000)
+    space, ids = Projection(
+        draw.normal(size=(33, 8)), 1.0, chi_square_quantile(0.99, 8)
+    ), np.arange(4_000)
     search = Search(ids[::40], matrix[::40], np.full(100, -np.inf), 10)
     search.run(ids, matrix, space, leaf_size=32)
-    expected = np.reshape([row[2] for row in brute_force(list(enumerate(matrix)), 40, 10)], (100, 10))
+    expected = np.reshape(
+        [row[2] for row in brute_force(list(enumerate(matrix)), 40, 10)], (100, 10)
+    )
     assert np.isin(search.neighbours, expected).mean() > 0.97
     assert search.verified < 0.05 * 100 * 4_000
 

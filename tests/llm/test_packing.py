@@ -33,7 +33,7 @@ def plain_pieces(rows, file: str, capacity: int) -> list[tuple]:
 
 
 def sequences_used(packed: list[dict], capacity: int) -> int:
-    """The number of sequences, after checking that each is filled from 0 without gap or overflow."""
+    """The number of sequences, after checking that none has a gap or overflows."""
     filled = defaultdict(int)
     for row in sorted(packed, key=lambda row: row["offset"]):
         assert row["offset"] == filled[row["sequence_id"]]
@@ -73,7 +73,9 @@ def test_usual_lengths_are_packed_with_almost_no_padding(median, scale):
 
 
 def test_fitted_repeats_meet_the_conditions_of_a_minimum():
-    patterns = np.array([[6, 0, 0], [5, 1, 0], [4, 2, 0], [4, 1, 1], [3, 3, 0], [3, 2, 1], [2, 2, 2]])
+    patterns = np.array(
+        [[6, 0, 0], [5, 1, 0], [4, 2, 0], [4, 1, 1], [3, 3, 0], [3, 2, 1], [2, 2, 2]]
+    )
     counts, sizes = np.array([0, 3, 0, 40, 25, 9, 1]), np.arange(7)
     columns = np.array([np.bincount(pattern, minlength=7) * sizes for pattern in patterns])
     repeats = fit_repeats(patterns, counts)
@@ -82,7 +84,9 @@ def test_fitted_repeats_meet_the_conditions_of_a_minimum():
 
 
 @pytest.mark.side_by_side
-@pytest.mark.parametrize(("name", "by_word"), [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("name", "by_word"), [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)]
+)
 def test_pieces_hold_the_tokenizer_s_ids_of_any_text(spark, name, by_word):
     awkward = "It's ΟΔΟΣ é ́x\xa0y z\x1c\0 <|endoftext|>😀 İ 12.5\r\n\t'll 　 "
     texts = [None, "", " \n", awkward, "a " * 63, "a " * 64, prose(1, 20_000), "x" * 3_000]

@@ -36,7 +36,9 @@ QUERIES = [
 
 def write_folder(spark, folder: Path, **tables: list[tuple]) -> str:
     for name, schema in SCHEMAS.items():
-        pq.write_table(frame(spark, schema, tables.get(name, [])).toArrow(), folder / f"{name}.parquet")
+        pq.write_table(
+            frame(spark, schema, tables.get(name, [])).toArrow(), folder / f"{name}.parquet"
+        )
     return str(folder)
 
 

@@ -16,7 +16,9 @@ def junk(seed: object, words: int) -> str:
 
 def test_the_vote_equals_brute_force_over_several_blocks():
     draw = np.random.default_rng(0)
-    vectors, voters = (v / np.linalg.norm(v, axis=1)[:, None] for v in draw.normal(size=(2, 300, 6)))
+    vectors, voters = (
+        v / np.linalg.norm(v, axis=1)[:, None] for v in draw.normal(size=(2, 300, 6))
+    )
     labels = draw.integers(0, 2, 300).astype(float)
     nearest = [np.argsort(-voters @ vector)[:5] for vector in vectors]
     expected = [np.average(labels[n], weights=voters[n] @ v) for v, n in zip(vectors, nearest)]
@@ -34,7 +36,9 @@ def test_odd_texts_get_their_stated_results(spark):
     model = fit_quality(docs, frame(spark, LABELS, [(n, int(n % 4 > 0)) for n in range(80)]))
     spoiled = f"{prose(1, 2_000)} {junk(2, 150_000)}"
     odd = corpus(spark, [(1, None), (2, ""), (3, spoiled), *[(None, prose("new", 30))] * 2])
-    assert bag(score_quality(odd, model)) == bag([(1, 0.75), (2, 0.75), (3, 0), (None, 1), (None, 1)])
+    assert bag(score_quality(odd, model)) == bag(
+        [(1, 0.75), (2, 0.75), (3, 0), (None, 1), (None, 1)]
+    )
     assert bag(drop_low_quality(odd, model, 0.75)) == bag(odd.where("NOT doc_id <=> 3"))
     assert score_quality(corpus(spark, []), model).collect() == []
 

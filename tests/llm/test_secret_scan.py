@@ -26,7 +26,9 @@ FRAGMENTS = [
 
 def spans_by_key(found) -> dict:
     listed = ((row.pop("spans"), *row.values()) for row in records(found))
-    return {tuple(key): [(s["kind"], s["start"], s["end"]) for s in spans] for spans, *key in listed}
+    return {
+        tuple(key): [(s["kind"], s["start"], s["end"]) for s in spans] for spans, *key in listed
+    }
 
 
 def test_spans_equal_those_of_a_plain_scan(spark):
@@ -53,13 +55,17 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path):
 
     stricter = ledger(*BASE_RULES[:2], replace(BASE_RULES[2], least_length=17))
     assert stricter.record(later) == 3
-    assert bag(find_secrets(later, stricter, ["path"]).where("size(spans) > 0"), "path") == {("b",): 1}
+    assert bag(
+        find_secrets(later, stricter, ["path"]).where("size(spans) > 0"), "path"
+    ) == {("b",): 1}
     assert HEX not in str(stricter.entries().collect())
 
 
 def test_redaction_leaves_everything_else_and_nothing_to_find(spark):
     key = "-----BEGIN RSA PRIVATE KEY-----\nTUFERVVQ\n-----END RSA PRIVATE KEY-----"
-    tokens = ["ghp_" + "Z" * 36, "xoxb-1-" + "Z" * 10, "AIza" + "Z" * 35, "eyJZZZZZZZZ." * 2 + "Z" * 8]
+    tokens = [
+        "ghp_" + "Z" * 36, "xoxb-1-" + "Z" * 10, "AIza" + "Z" * 35, "eyJZZZZZZZZ." * 2 + "Z" * 8
+    ]
     cases = [
         (None, f'😀 token = "{HEX}" é', '😀 token = "[REDACTED]" é'),
         (None, f"{ACCESS}{HEX}", "[REDACTED]"),
@@ -69,7 +75,9 @@ def test_redaction_leaves_everything_else_and_nothing_to_find(spark):
         *((3, text, text) for text in (None, "", "password = short")),
     ]
     before, after = (
-        corpus(spark, [(case[0], case[side]) for case in cases]).selectExpr("*", "length(text) AS n_chars")
+        corpus(spark, [(case[0], case[side]) for case in cases]).selectExpr(
+            "*", "length(text) AS n_chars"
+        )
         for side in (1, 2)
     )
     redacted = redact_secrets(before)
@@ -83,5 +91,7 @@ def test_the_sample_s_findings_equal_those_of_a_plain_scan(spark, sample):
         counts = (listed.count(rule.kind) for rule in BASE_RULES)
         return doc_id, *counts, sha256(listed.encode()).hexdigest(), listed
 
-    expected = (row(doc["doc_id"], secret_spans(doc["text"])) for doc in read_table(sample, "documents"))
+    expected = (
+        row(doc["doc_id"], secret_spans(doc["text"])) for doc in read_table(sample, "documents")
+    )
     assert bag(secret_findings(spark, sample)) == bag(expected)

@@ -65,6 +65,8 @@ def test_gradients_equal_finite_differences():
 def test_held_out_toxic_sample_documents_rank_above_the_others(spark, sample):
     scores = toxicity_scores(spark, sample).join(read_table(spark, sample, "labels"), "doc_id")
     unseen = records(scores.where("held_out"))
-    harmless, toxic = ([row["score"] for row in unseen if row["toxic"] == label] for label in (0, 1))
+    harmless, toxic = (
+        [row["score"] for row in unseen if row["toxic"] == label] for label in (0, 1)
+    )
     assert np.greater.outer(toxic, harmless).mean() > 0.85
     assert np.mean(np.array(harmless) >= 0.7) < 0.02
