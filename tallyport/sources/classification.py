@@ -1,8 +1,10 @@
 """Products and their master tariff codes, from the classification system's HTML exports."""
 
+from html.entities import html5
+
 from pyspark.sql import DataFrame
 
-from tallyport.functions.sql import Sql, case, literal, substitute
+from tallyport.functions.sql import Sql, bind, case, literal, substitute
 from tallyport.functions.text import empty_to_null, normalize_product, trim_space
 from tallyport.operators.frames import derive, project, spread
 
@@ -14,24 +16,41 @@ _PAGE = ("export_id", "country", "exported_at")
 _TAG_END = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>"""
 _HIDDEN = r"(?is)<(?:!--.*?--|script\b.*?</script\s*)>"
 _TABLE_START = rf"(?i)<table\b{_TAG_END}"
-_TABLE_END = r"(?i)</table\s*>"
+_BEFORE_TABLE_TAG = r"(?i)<(?=/?table\b)"
 _ROW_START = rf"(?i)<tr\b{_TAG_END}"
 _CELL_START = rf"<t[dh]\b{_TAG_END}"
 _CELL_END = r"(?:</?t[dhr]\b|\z)"
 _TAG = rf"</?[A-Za-z]{_TAG_END}"
 
-# Spark has no function for HTML entities, but it ships this library and can call it.
+# Spark has no function for numbered entities, but it ships this library and can call it.
 _UNESCAPE = "'org.apache.commons.text.StringEscapeUtils', 'unescapeHtml4'"
 
+# HTML's named entities as one text to search in. A few old names may go without their semicolon.
+_NAMED_ENTITIES = "".join(f" {name} {characters}" for name, characters in html5.items())
+_OLD_NAMES = sorted((name for name in html5 if not name.endswith(";")), reverse=True)
+_ENTITY = rf"\A&(#\d+;?|#[xX]\p{{XDigit}}+;?|\w+;|{'|'.join(_OLD_NAMES)})"
+
 
 def _split(text: Sql, pattern: str, limit: int = -1) -> Sql:
     return f"split({text}, {literal(pattern)}, {limit})"
 
 
 def _first_table(html: Sql) -> Sql:
-    """The markup inside the page's first table, or null if it has none."""
+    """The markup inside the page's first table, or null if it has none.
+
+    A table that is nested in it loses its tags, and so becomes text of the cell that holds it.
+    """
     after_start = f"get({_split(substitute(html, _HIDDEN), _TABLE_START, 2)}, 1)"
-    return f"get({_split(after_start, _TABLE_END, 2)}, 0)"
+    pieces = _split(f"concat('table>', {after_start})", _BEFORE_TABLE_TAG)
+    depth = "seen.depth + if(startswith(piece, '/'), -1, 1)"
+    markup = "concat('<', piece)"
+    kept = case(
+        (f"{depth} = 1", markup), (f"{depth} > 1", substitute(markup, _TAG)), otherwise="''"
+    )
+    step = f"named_struct('depth', {depth}, 'markup', concat(seen.markup, {kept}))"
+    closed = "seen.depth = 0 AND seen.markup != ''"
+    start = "named_struct('depth', 0, 'markup', '')"
+    return f"aggregate({pieces}, {start}, (seen, piece) -> if({closed}, seen, {step})).markup"
 
 
 def _cell(row: Sql, number: int) -> Sql:
@@ -41,9 +60,15 @@ def _cell(row: Sql, number: int) -> Sql:
 
 
 def _cell_text(text: Sql) -> Sql:
-    decoded = f"try_reflect({_UNESCAPE}, replace({text}, '&apos;', '&#39;'))"
-    plain = case((f"contains({text}, '&')", f"coalesce({decoded}, {text})"), otherwise=text)
-    return trim_space(plain)
+    """``text`` trimmed, after decoding each entity in it once. An unknown entity stays."""
+    numbered = f"try_reflect({_UNESCAPE}, concat('&', btrim(entity, ';'), ';'))"
+    named = f"regexp_extract({literal(_NAMED_ENTITIES)}, concat(' ', entity, ' ([^ ]+)'))"
+    meaning = case(("startswith(entity, '#')", numbered), ("entity != ''", named))
+    replaced = "if(meaning != '', concat(meaning, substring(part, length(entity) + 2)), part)"
+    entity = f"regexp_extract(part, {literal(_ENTITY)})"
+    part = bind("entity", entity, bind("meaning", meaning, replaced))
+    decoded = f"array_join(transform({_split(text, '(?=&)')}, part -> {part}), '')"
+    return trim_space(case((f"contains({text}, '&')", decoded), otherwise=text))
 
 
 def read_classification(pages: DataFrame) -> DataFrame:
@@ -52,16 +77,16 @@ def read_classification(pages: DataFrame) -> DataFrame:
     Rows and cells are found by their opening tags alone, since HTML lets a page omit closing ones.
     """
     rows = project(spread(pages), *_PAGE, f"posexplode({_split(_first_table('html'), _ROW_START)})")
+    place = ("export_id", "row_no", "country", "exported_at")
     untagged = project(
-        rows.where("pos > 1"),
-        "export_id",
-        "pos - 1 AS row_no",
-        "country",
-        "exported_at",
-        product_no=_cell("col", _PRODUCT_CELL),
-        master_hts=_cell("col", _MASTER_CODE_CELL),
+        derive(rows.where("pos > 1"), row_no="pos - 1"),
+        *place,
+        cells=f"array({_cell('col', _PRODUCT_CELL)}, {_cell('col', _MASTER_CODE_CELL)})",
     )
-    texts = derive(untagged, **{cell: _cell_text(cell) for cell in ("product_no", "master_hts")})
+    # As a generator, the decoding is not repeated in every filter and column that uses it.
+    both = "named_struct('product_no', texts[0], 'master_hts', texts[1])"
+    decoded = bind("texts", f"transform(cells, cell -> {_cell_text('cell')})", both)
+    texts = project(untagged, *place, f"inline(array({decoded}))")
     return derive(
         texts.where("product_no != ''"),
         product_no=normalize_product("product_no"),
