@@ -3,7 +3,7 @@
 from tallyport.functions.sql import Sql, case, literal, matches
 from tallyport.schemas import MONEY, MONEY_SUM, RATE
 
-_NUMBER_TEXT = r" *[+-]?\d+(\.\d+)?([eE][+-]?0*\d{1,4})? *"
+_NUMBER_TEXT = r" *[+-]?\d+(\.\d+)?([eE][+-]?\d+)? *"
 _WHOLE_UNITS = r"\A[\h\v]*+([+-]?\d++)(?:\.[^.]*+|[\h\v]*+)\z"
 
 
@@ -14,7 +14,10 @@ def is_number(text: Sql) -> Sql:
 
 def to_number(text: Sql, kind: str = MONEY) -> Sql:
     """Number text as type ``kind``, rounded half up. Junk and overflow become null."""
-    return case((is_number(text), f"try_cast({text} AS {kind})"))
+    # A double tells at no cost that an exponent is absurd, where a decimal would spell it out.
+    size = f"abs(try_cast({text} AS double))"
+    plain = case((f"{size} = 0", "'0'"), (f"{size} < 1e38", text))
+    return case((is_number(text), f"try_cast({plain} AS {kind})"))
 
 
 def truncate_quantity(text: Sql) -> Sql:

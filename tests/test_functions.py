@@ -35,11 +35,14 @@ TEXT_CASES = {
         " -12.5 ": Decimal("-12.5"),
         "+1.5E+2": 150,
         "0.00005": Decimal("0.0001"),
-        "1e-9999": 0,
+        **dict.fromkeys(["1e-9999", "1e-10000", "-1e-999999999", "1e-" + "9" * 30, "0e99999"], 0),
+        **dict.fromkeys(["1e10000", "1e999999999", "1e2147483647", "1e" + "9" * 30]),
+        "0." + "0" * 10_000 + "25e10001": Decimal("2.5"),
         "1e12": None,
         "999999999999.99995": None,
         **dict.fromkeys(JUNK),
     },
+    numbers.is_number: {"1e10000": True, "1e-10000": True, "1e": False},
     numbers.truncate_quantity: {
         " 2.96 ": 2,
         "\t-3\n": -3,
