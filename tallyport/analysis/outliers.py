@@ -8,7 +8,7 @@ from tallyport.functions.taxes import in_invoice_currency, in_local_currency
 from tallyport.functions.text import hts_level, normalize_currency, normalize_product
 from tallyport.operators.frames import derive, project, summarize
 from tallyport.operators.joins import attach
-from tallyport.operators.quantiles import lower_median
+from tallyport.operators.quantiles import lower_median, lower_quantiles
 from tallyport.plans.pairs import ENTRY_KEY, INVOICE_KEY
 from tallyport.profiles import PROFILES, CountryProfile, by_country
 from tallyport.storage.scratch import materialize
@@ -68,11 +68,7 @@ def score_entries(parsed: DataFrame, threshold: float = 3.5) -> DataFrame:
     ``unusual`` if that one exceeds ``threshold``.
     """
     entries = materialize(_entry_traits(parsed))
-    # Traits have three decimals and a narrow range, which bounds the percentile's buffer.
-    quartiles = {
-        f"{t}_quartiles": f"percentile({t}, array(0.25, 0.5, 0.75))" for t in _LEAST_SPREAD
-    }
-    compared = attach(entries, summarize(entries, ["country"], **quartiles), ["country"], "inner")
+    compared = attach(entries, _quartiles(entries), ["country"])
 
     def z_score(trait: str) -> Sql:
         low, median, high = (f"{trait}_quartiles[{index}]" for index in range(3))
@@ -95,6 +91,17 @@ def score_entries(parsed: DataFrame, threshold: float = 3.5) -> DataFrame:
     )
 
 
+def _quartiles(entries: DataFrame) -> DataFrame:
+    """One row per country, with an array of the three quartiles of each trait."""
+    traits = entries.unpivot("country", list(_LEAST_SPREAD), "trait", "amount").dropna()
+    found = lower_quantiles(traits, ["country", "trait"], "amount", low=25, middle=50, high=75)
+    arrays = {
+        f"{trait}_quartiles": f"max(if(trait = '{trait}', array(low, middle, high), NULL))"
+        for trait in _LEAST_SPREAD
+    }
+    return summarize(found, ["country"], **arrays)
+
+
 def _taxes_in_invoice_currency(profile: CountryProfile) -> Sql:
     if profile.tax_formula is in_invoice_currency:
         return "double(duty + vat)"
@@ -136,7 +143,7 @@ def _entry_traits(parsed: DataFrame) -> DataFrame:
         line_count="sum(lines)",
         line_amount="cast(sum(net) AS decimal(26,4))",
         value="round(log10(1 + sum(gross)), 3)",
-        tax_burden="if(sum(taxed) > 0, round(least(sum(taxes) / sum(taxed), 100D), 3), NULL)",
+        tax_burden="if(sum(taxed) > 0, round(double(sum(taxes) / sum(taxed)), 3), NULL)",
         origin_rarity="round(double(sum(origin_bits * lines)) / sum(lines), 3)",
         product_rarity="round(double(sum(product_bits * lines)) / sum(lines), 3)",
     )

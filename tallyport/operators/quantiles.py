@@ -1,17 +1,20 @@
-"""Exact medians of groups of any size."""
+"""Exact quantiles of groups of any size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallyport.operators.frames import project, summarize
+from tallyport.functions.sql import any_of
+from tallyport.operators.frames import summarize
 from tallyport.operators.joins import attach
 from tallyport.operators.windows import running_total
 from tallyport.storage.scratch import materialize
 
 
-def lower_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Each group's ``size`` and ``median``: its middle value, or the lower of the two.
+def lower_quantiles(
+    rows: DataFrame, keys: Sequence[str], column: str, /, **percents: int
+) -> DataFrame:
+    """Each group's ``size``, and the lowest values that so many ``percents`` of it do not exceed.
 
     ``column`` is not null. Spark's exact percentile keeps all of a group's values in one buffer and
     returns a double; this walks a histogram instead and keeps the column's type.
@@ -19,8 +22,18 @@ def lower_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
     histogram = materialize(summarize(rows, [*keys, column], copies="count(*)"))
     sizes = summarize(histogram, keys, size="sum(copies)")
     reached = running_total(histogram, keys, [column], "copies", "reached")
-    middle = attach(reached, sizes, keys, "inner", nulls_match=True).where(
-        "(reached - copies) * 2 < size AND size <= reached * 2"
+    crossings = {
+        name: f"size * {percent:d} BETWEEN (reached - copies) * 100 + 1 AND reached * 100"
+        for name, percent in percents.items()
+    }
+    found = attach(reached, sizes, keys, "inner", nulls_match=True).where(
+        any_of(crossings.values())
     )
-    # The checkpoint forgets this join's partitioning, so that attaching the medians can be split.
-    return materialize(project(middle, *keys, "size", median=column))
+    quantiles = {name: f"min(if({test}, {column}, NULL))" for name, test in crossings.items()}
+    # The checkpoint forgets this join's partitioning, so that attaching the result can be split.
+    return materialize(summarize(found, [*keys, "size"], **quantiles))
+
+
+def lower_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Each group's ``size`` and ``median``: its middle value, or the lower of the two."""
+    return lower_quantiles(rows, keys, column, median=50)
