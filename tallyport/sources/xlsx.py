@@ -7,10 +7,9 @@ import io
 import posixpath
 import re
 import zipfile
-import zlib
 from collections.abc import Collection, Iterable, Iterator
 from itertools import islice
-from xml.etree.ElementTree import Element, ParseError, iterparse
+from xml.etree.ElementTree import Element, iterparse
 
 import pyarrow as pa
 
@@ -32,9 +31,7 @@ ROW_SCHEMA = pa.schema(
 MAX_ROWS, MAX_COLUMNS = 1_048_576, 16_384
 
 _ROWS_PER_BATCH = 4096
-_ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ParseError, EOFError, OSError, RuntimeError)
-_MALFORMED = (LookupError, ValueError)
+_ESCAPED_CHARACTERS = re.compile(r"(?:_x[0-9A-Fa-f]{4}_)+")
 
 
 def decode_workbooks(
@@ -52,7 +49,10 @@ def decode_workbooks(
             try:
                 while some := list(islice(rows, _ROWS_PER_BATCH)):
                     decoded.append(pa.RecordBatch.from_pylist(some, ROW_SCHEMA))
-            except _DAMAGE + _MALFORMED as error:
+            except MemoryError:
+                raise
+            except Exception as error:
+                # Each decompressor and parser has errors of its own, and none may stop the job.
                 decoded, file["error"] = [], f"{type(error).__name__}: {error}"
             yield from decoded or [pa.RecordBatch.from_pylist([file], ROW_SCHEMA)]
 
@@ -94,7 +94,8 @@ def _sheet_rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> Iter
                 value = "".join(map(_rich_text, cell.findall(namespace + "is")))
             else:
                 value = cell.findtext(namespace + "v")
-                value = strings[int(value)] if value and kind == "s" else value
+                if value and kind in ("s", "str"):
+                    value = strings[int(value)] if kind == "s" else _unescape(value)
             if value:
                 values[column_no] = value
                 if kind in ("n", "d"):
@@ -126,12 +127,21 @@ def _rich_text(item: Element) -> str:
     for child in item:
         name = _local(child.tag)
         if name == "t" and child.text:
-            text += _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), child.text)
+            text += _unescape(child.text)
         elif name == "r":
             text += _rich_text(child)
     return text
 
 
+def _unescape(text: str) -> str:
+    """Decode each ``_xHHHH_``, a UTF-16 code unit. Half of a pair becomes a replacement mark."""
+
+    def decode(escapes: re.Match) -> str:
+        return bytes.fromhex(re.sub("[_x]", "", escapes[0])).decode("utf-16-be", "replace")
+
+    return _ESCAPED_CHARACTERS.sub(decode, text)
+
+
 def _column_number(address: str) -> int:
     number = 0
     for letter in address.rstrip("0123456789"):

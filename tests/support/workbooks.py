@@ -2,6 +2,7 @@
 
 import html
 import io
+import random
 import re
 import zipfile
 from collections.abc import Iterable, Mapping, Sequence
@@ -54,6 +55,24 @@ def _row(row_no: int, values: Sequence) -> str:
     return f'<row r="{row_no}">{cells}</row>'
 
 
+def damaged_copies(content: bytes, count: int) -> dict[str, bytes]:
+    """Copies of a workbook in each compression, with made-up damage inside the first member."""
+    chance, copies = random.Random(3), {}
+    for number in range(count):
+        method = (zipfile.ZIP_LZMA, zipfile.ZIP_BZIP2, zipfile.ZIP_DEFLATED)[number % 3]
+        packed = io.BytesIO()
+        with zipfile.ZipFile(io.BytesIO(content)) as old, zipfile.ZipFile(
+            packed, "w", method
+        ) as new:
+            for name in old.namelist():
+                new.writestr(name, old.read(name))
+            first = new.infolist()[0]
+        packed.seek(len(first.FileHeader()) + chance.randrange(first.compress_size // 2))
+        packed.write(chance.randbytes(16))
+        copies[f"damaged-{number}.xlsx"] = packed.getvalue()
+    return copies
+
+
 def workbook_file(name: str, content: bytes, day: int = 1) -> dict:
     return {"file_name": name, "modified_at": datetime(2021, 8, day), "content": content}
 
