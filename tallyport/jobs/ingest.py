@@ -58,7 +58,7 @@ def ingest_pages(files: DataFrame, store: Store) -> None:
 def ingest_rates(files: DataFrame, store: Store) -> None:
     """Replace ``tariffs`` and ``special_tariffs`` by the rates in the workbook ``files``."""
     sheets = materialize(tariff_sheets.read_tariff_sheets(files))
-    _refuse(tariff_sheets.unusable_sheets(sheets))
+    _refuse(tariff_sheets.unusable_sheets(sheets), store)
     store.replace(
         tariffs=conform(tariff_sheets.general_rates(sheets), "tariffs"),
         special_tariffs=conform(tariff_sheets.special_rates(sheets), "special_tariffs"),
@@ -78,7 +78,7 @@ def ingest_sheets(
     """
     wanted = {column: column for column in INPUT_TABLES[table]} | dict(headers or {})
     sheets = materialize(workbooks.read_sheets(files, [sheet], header_row=1))
-    _refuse(workbooks.unusable_sheets(sheets, workbooks.lacking_headers(wanted.values())))
+    _refuse(workbooks.unusable_sheets(sheets, workbooks.lacking_headers(wanted.values())), store)
     columns = {
         column: (workbooks.time_under if column in SHEET_TABLES[table] else workbooks.under)(header)
         for column, header in wanted.items()
@@ -96,8 +96,14 @@ def _highest(store: Store, table: str, column: str) -> int:
     return (store.read(table).selectExpr(f"max({column})").first()[0] or 0) if table in store else 0
 
 
-def _refuse(unusable: DataFrame) -> None:
+def _refuse(unusable: DataFrame, store: Store) -> None:
     """A table that is replaced whole must not silently lose the rows of a sheet."""
-    faults = project(unusable, fault="concat_ws(': ', file_name, sheet, reason)")
-    if first := faults.take(_FAULTS_SHOWN):
-        raise InputError("\n".join(row.fault for row in first))
+    if unusable.isEmpty():
+        return
+    store.replace(unusable_sheets=unusable)
+    faults = project(
+        store.read("unusable_sheets"), fault="concat_ws(': ', file_name, sheet, reason)"
+    )
+    (location,) = store.locations("unusable_sheets")
+    heading = f"{faults.count()} unusable sheets, all listed in {location}, among them:"
+    raise InputError("\n".join([heading, *(row.fault for row in faults.take(_FAULTS_SHOWN))]))

@@ -1,8 +1,5 @@
 """Folders of files as DataFrames, one row per file."""
 
-from urllib.parse import unquote
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyport.operators.frames import derive, project, stack
@@ -29,11 +26,19 @@ def workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     Spark lists files of no bytes but gives no row for them. They are added, to be seen as damaged.
     """
     files = _as_workbooks(spark.read.load(folder, **_WORKBOOK_FILES))
-    names = [unquote(location.rpartition("/")[2]) for location in files.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+    name = "url_decode(replace(substring_index(value, '/', -1), '+', '%2B'))"
+    listed = project(_listing(files), file_name=name)
     return stack(files, derive(attach(listed, files, ["file_name"], "anti"), content="X''"))
 
 
+def _listing(files: DataFrame) -> DataFrame:
+    """The addresses in Spark's own listing of ``files``, without copying them through Python."""
+    spark, listing = files.sparkSession, files._jdf.inputFiles()
+    addresses = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listing)
+    texts = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(addresses, texts).toDF(), spark)
+
+
 def stream_workbook_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The .xlsx files that land in ``folder``, as a stream in the form of a workbook table."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)

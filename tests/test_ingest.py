@@ -111,3 +111,11 @@ def test_a_sheet_without_a_needed_header_replaces_nothing(spark, tmp_path, capsy
     ) == 2
     assert "a.xlsx: S: no header mapped_origin" in capsys.readouterr().err
     assert "origin_map" not in Store(spark, str(tmp_path / "data"))
+
+
+def test_every_unusable_sheet_is_counted_and_listed(spark, tmp_path, capsys):
+    files = {f"{number} a+b.xlsx": b"" for number in range(25)}
+    assert ingest(tmp_path, ["ingest-sheets", "origin_map"], files) == 2
+    assert "25 unusable sheets" in capsys.readouterr().err
+    listed = Store(spark, str(tmp_path / "data")).read("unusable_sheets")
+    assert bag(listed, "file_name") == bag(zip(files))
