@@ -82,6 +82,11 @@ _ARGUMENTS = {
     "--url": {"required": True, "help": "JDBC address of the seller's database"},
     "--table": {"required": True, "help": "name of the invoice table there"},
     "--properties": {"type": Path, "help": "JSON file of connection properties and credentials"},
+    "--columns": {
+        "nargs": "+", "type": column_and_header, "default": [], "metavar": "COLUMN=NAME_THERE"
+    },
+    "--split-column": {"default": "row_id", "help": "integer column to divide the reading by"},
+    "--connections": {"type": int, "default": 16, "help": "with 1, no split column is needed"},
     "--every": {"help": "batch interval, such as '5 minutes'; by default stop once caught up"},
     "--files-per-batch": {"type": int, "default": 1000},
     "--save": {"help": "new folder to write the whole result to, as Parquet"},
@@ -95,6 +100,9 @@ _ARGUMENTS = {
     "stream": {"choices": list(_STREAMS)},
     "query": {"choices": list(QUERIES), "metavar": "QUERY"},
 }
+_DATABASE_ARGUMENTS = (
+    "--url", "--table", "--properties", "--columns", "--split-column", "--connections"
+)
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
@@ -164,11 +172,13 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return refresh.entry_changes(before, store.read("lines")).groupBy("outcome").count()
 
 
-@_command("snapshot", "--url", "--table", "--properties", "--data")
+@_command("snapshot", *_DATABASE_ARGUMENTS, "--data")
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
     """Copy the seller's invoice table from its database."""
     properties = json.loads(args.properties.read_text()) if args.properties else {}
-    source = DatabaseTable(args.url, args.table, properties)
+    source = DatabaseTable(
+        args.url, args.table, properties, args.split_column, args.connections, dict(args.columns)
+    )
     intake.snapshot_invoices(source, Store(spark, args.data))
 
 

@@ -5,15 +5,16 @@ from pyspark.sql import DataFrame
 from tallyport.plans import shipments
 from tallyport.schemas import conform
 from tallyport.sources import classification, exports, tariff_sheets, workbooks
-from tallyport.sources.database import DatabaseTable
+from tallyport.sources.database import DatabaseTable, as_invoices
 from tallyport.storage.scratch import materialize
 from tallyport.storage.store import Store
 
 
 def snapshot_invoices(source: DatabaseTable | DataFrame, store: Store) -> DataFrame:
     """Copy the seller's invoice table whole, so that later jobs need not query it again."""
-    rows = source.read(store.spark) if isinstance(source, DatabaseTable) else source
-    store.replace(invoices=conform(rows, "invoices"))
+    if isinstance(source, DatabaseTable):
+        source = as_invoices(source.read(store.spark), source.columns)
+    store.replace(invoices=conform(source, "invoices"))
     return store.read("invoices")
 
 

@@ -5,27 +5,38 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyport.functions.sql import Sql, substitute
+from tallyport.operators.frames import derive, project
+from tallyport.operators.windows import number_rows
+from tallyport.schemas import INPUT_TABLES, InputError
+from tallyport.storage.scratch import materialize_pass
+
 
 @dataclass(frozen=True)
 class DatabaseTable:
     """Where a database table is. Credentials belong in ``properties``, which is never printed.
 
-    ``split_column`` is an integer column whose range is divided among ``connections`` readers.
+    ``split_column`` is an integer column whose range is divided among ``connections`` readers;
+    without one, a single connection reads the table. ``columns`` gives the database's name of each
+    invoice column that it does not call by that column's own name.
     """
 
     url: str = field(repr=False)
     table: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    split_column: str = "row_id"
+    split_column: str | None = "row_id"
     connections: int = 16
+    columns: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The whole table, with its column names in lower case."""
+        """The whole table as it is."""
         options = {"fetchsize": "10000", **self.properties}
-        column = self.split_column
+        if self.split_column is None or self.connections == 1:
+            return spark.read.jdbc(self.url, self.table, properties=options)
+        column = self.columns.get(self.split_column, self.split_column)
         extent = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {self.table}) e"
         lowest, highest = spark.read.jdbc(self.url, extent, properties=options).first()
-        rows = spark.read.jdbc(
+        return spark.read.jdbc(
             self.url,
             self.table,
             column=column,
@@ -34,4 +45,60 @@ class DatabaseTable:
             numPartitions=self.connections,
             properties=options,
         )
-        return rows.toDF(*(name.lower() for name in rows.columns))
+
+
+def as_invoices(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The seller's ``rows``, read once, under the names and types of the invoice table.
+
+    ``columns`` maps those names to the seller's, in any case. A value that its type cannot hold
+    exactly is an error. Without a ``row_id``, rows are numbered in the order of their content, so
+    the same rows always get the same numbers.
+    """
+    schema, types = INPUT_TABLES["invoices"], {name.lower(): kind for name, kind in rows.dtypes}
+    sources = {name: columns.get(name, name).lower() for name in schema}
+    if "row_id" not in {*columns, *types}:
+        del sources["row_id"]
+    unknown = [f"{name} is no invoice column" for name in columns if name not in schema]
+    _refuse(unknown + [f"{name} is missing" for name in sources.values() if name not in types])
+
+    fetched = materialize_pass(project(rows, **{n: f"`{source}`" for n, source in sources.items()}))
+    typed = {name: _converted(name, kind, schema[name]) for name, kind in fetched.dtypes}
+    losses = {
+        name: f"count({name}) - count_if({_same(name, kind, typed[name])})"
+        for name, kind in fetched.dtypes
+        if schema[name] != "string"
+    }
+    lost = project(fetched, **losses).first().asDict().items()
+    _refuse([f"{n} values of {name} do not fit {schema[name]}" for name, n in lost if n])
+
+    invoices = project(fetched, **typed)
+    if "row_id" in sources:
+        return invoices
+    copies = derive(invoices, everything="true", copy="monotonically_increasing_id()")
+    numbered = number_rows(copies, ["everything"], [*sources, "copy"], "row_id")
+    return derive(numbered, row_id="bigint(row_id)").select(*schema)
+
+
+def _refuse(faults: list[str]) -> None:
+    if faults:
+        raise InputError("table invoices: " + "; ".join(faults))
+
+
+def _converted(column: str, kind: str, wanted: str) -> Sql:
+    """Dates become ``yyyyMMdd``, and floating-point codes become their plain digits."""
+    if wanted == "string" and kind.startswith(("date", "timestamp")):
+        return f"date_format({column}, 'yyyyMMdd')"
+    if wanted == "string" and kind in ("float", "double"):
+        digits = substitute(f"string({_exact(column)})", r"\.?0*\z")
+        return f"if({_same(column, kind, _exact(column))}, {digits}, string({column}))"
+    return f"try_cast({_exact(column) if kind == 'float' else column} AS {wanted})"
+
+
+def _exact(number: Sql) -> Sql:
+    return f"try_cast(string({number}) AS decimal(38,18))"
+
+
+def _same(column: str, kind: str, converted: Sql) -> Sql:
+    if kind == "string":
+        return f"{converted} = {_exact(column)}"
+    return f"try_cast({converted} AS {kind}) = {column}"

@@ -3,16 +3,18 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pytest
 
+from tallyport import cli
 from tallyport.jobs import intake
 from tallyport.queries import sources
 from tallyport.schemas import EXPORT_COLUMNS, INPUT_TABLES, OLDER_EXPORT_COLUMNS, InputError
-from tallyport.sources.database import DatabaseTable
+from tallyport.sources.database import DatabaseTable, as_invoices
 from tallyport.sources.folders import workbook_folder
 from tallyport.sources.tables import Tables
 from tallyport.storage.store import Store
 from tests.support.frames import bag, records
 from tests.support.tables import arrow_table, invoiced, page, read_table, write_tables
 from tests.support.workbooks import (
+    damaged_copies,
     export_file,
     plain_export_lines,
     plain_sheets,
@@ -53,6 +55,17 @@ def test_cells_are_decoded_however_they_are_stored(spark, tmp_path, store):
     )
 
 
+def test_escaped_characters_are_decoded_in_every_kind_of_text(spark, tmp_path, store):
+    escaped = "_x2013__x000D__xD83D__xDE00_ _x005F_x0041_ _xD800_"
+    row = (
+        f'<row><c t="s"><v>0</v></c><c t="str"><v>{escaped}</v></c>'
+        f'<c t="inlineStr"><is><t>{escaped}</t></is></c></row>'
+    )
+    content = workbook({"S": row}, [f"<t>{escaped}</t>"])
+    files = table(spark, tmp_path, "declaration_workbooks", [workbook_file("f", content)])
+    assert bag(intake.load_cells(files, store), "cell_value") == {("–\r😀 _x0041_ \ufffd",): 3}
+
+
 def test_a_damaged_file_in_a_folder_gives_no_cells_and_is_listed(spark, tmp_path, store):
     long_sheet = [[n] for n in range(5000)]
     whole = workbook({"S": long_sheet})
@@ -64,6 +77,7 @@ def test_a_damaged_file_in_a_folder_gives_no_cells_and_is_listed(spark, tmp_path
         "late.XLSX": workbook({"S": long_sheet, "T": "<row><c>"}),
         "dangling.xlsx": workbook({"S": '<row><c t="s"><v>5</v></c></row>'}),
         "huge.xlsx": workbook({"S": '<row><c r="ZZZZZZZZ1"><v>5</v></c></row>'}),
+        **damaged_copies(whole, 12),
         "notes.txt": b"not a workbook",
     }
     (tmp_path / "files").mkdir()
@@ -217,6 +231,64 @@ def test_classification_pages_are_read_despite_untidy_markup(spark, tmp_path, st
     assert bag(store.read("pages_without_table")) == bag([(2, "PE", datetime(2021, 7, 1))])
 
 
+def test_a_nested_table_is_text_of_its_cell_and_all_entities_decode(spark, tmp_path, store):
+    note = "<TABLE><tr><td>no<table><tr><td>te</td></tr></table></td></tr></TABLE>"
+    listed = page(
+        [
+            ("A", f"1</td><td>{note}"),
+            ("B&AMP;C&num;OPT", f"2{note}"),
+            ("C&amp&bogus;&NotEqualTilde;&#x1F600;&", "3&period;0&#99999999;"),
+        ]
+    )
+    listed["html"] += page([("LATER", "4")])["html"]
+    read = intake.load_classification(
+        table(spark, tmp_path, "classification_pages", [listed]), store
+    )
+    assert bag(read, "row_no", "product_no", "master_hts") == bag(
+        [(1, "A", "1"), (2, "B&C", "2note"), (3, "C&&bogus;\u2242\u0338😀&", "3.0&#99999999;")]
+    )
+
+
+def test_a_table_with_its_own_names_and_types_and_no_row_id_is_copied(spark, tmp_path):
+    source = spark.range(7).selectExpr(
+        "int(id DIV 2) AS DOC",
+        "DATE '2021-07-05' AS POSTED",
+        "8471300000D AS CODE",
+        "2.5D AS QUANTITY",
+        "1234.5678D AS NET",
+        "float(0.1) AS UNIT_PRICE",
+        "nullif(id DIV 2, 0) AS INVOICE_TOTAL",
+        *(
+            f"'x' AS {name}"
+            for name in "COUNTRY PRODUCT_NO DELIVERY_ID ORIGIN INCOTERM CURRENCY".split()
+        ),
+    )
+    # An in-memory database inside Spark's own process; it opens no port.
+    url = "jdbc:derby:memory:own;create=true"
+    source.write.jdbc(url, "sales")
+    command = ["snapshot", "--url", url, "--table", "sales", "--data", str(tmp_path), "--columns"]
+    command += ["invoice_no=doc", "invoice_date=Posted", "hts=CODE", "line_amount=net"]
+
+    snapshots = []
+    for reading in (["--connections=1"], ["--connections=3", "--split-column=doc"]):
+        assert cli.main([*command, *reading]) == 0
+        snapshots.append(Tables(spark, str(tmp_path))["invoices"])
+    assert bag(snapshots[0]) == bag(snapshots[1])
+    assert bag(snapshots[0], "row_id", "invoice_no") == bag((n + 1, str(n // 2)) for n in range(7))
+    assert bag(snapshots[0], "invoice_date", "hts", "quantity", "line_amount", "unit_price") == {
+        ("20210705", "8471300000", "2.5", Decimal("1234.5678"), Decimal("0.1")): 7
+    }
+
+
+def test_a_value_that_would_change_stops_the_snapshot(spark):
+    rows = spark.createDataFrame(arrow_table("invoices", [invoiced()] * 2))
+    changed = rows.selectExpr("*", "0.00001D AS tiny", "'n/a' AS junk")
+    with pytest.raises(InputError, match="2 values of line_amount .*; 2 values of unit_price"):
+        as_invoices(changed, {"line_amount": "tiny", "unit_price": "junk"})
+    with pytest.raises(InputError, match="price is no invoice column; absent is missing"):
+        as_invoices(changed, {"price": "tiny", "hts": "absent"})
+
+
 def test_a_database_table_is_copied_unchanged(spark, store):
     rows = [
         invoiced(row_id=n**3, currency=" US Dollar ", origin="", hts=None, product_no="ñ")
