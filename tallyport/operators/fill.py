@@ -8,6 +8,10 @@ from tallyport.functions.sql import Sql
 from tallyport.operators.frames import derive, project, summarize
 from tallyport.operators.skew import group_limit
 from tallyport.operators.windows import BEFORE_HERE, UP_TO_HERE, over
+from tallyport.storage.scratch import materialize
+
+# However low the group limit is, so many summaries make a block, which keeps the levels few.
+_LEAST_SUMMARIES_PER_BLOCK = 256
 
 
 def last_value(column: str, position: str) -> Sql:
@@ -22,27 +26,52 @@ def forward_fill(
 
     ``within`` names the file and ``position`` is an integer that is unique in it; neither is null.
     Files are cut into blocks of consecutive positions. A one-row summary per block tells each block
-    what is carried into it, so the rows are shuffled once and no task holds a whole file. Gaps
-    between positions are allowed; very wide ones only make for more summaries.
+    what is carried into it, so the rows are shuffled once and no task holds a whole file. If a file
+    is so long or its positions so far apart that it has too many summaries, these are cut into
+    blocks in their turn.
 
     Rows before position ``start`` hand their values down, but are neither shuffled nor returned.
     """
+    files = summarize(rows, [within], low=f"min({position})", high=f"max({position})")
+    if start is not None:
+        files = files.where(f"high >= {start}")
+    lowest, span = files.selectExpr("min(low)", "max(double(high) - low)").first()
+    needed = rows.where(f"{position} >= {lowest or 0}")
     size = group_limit(rows.sparkSession)
-    block = ["_block", within]
+    return _fill_in_blocks(needed, columns, within, position, UP_TO_HERE, size, span or 0, start)
+
+
+def _fill_in_blocks(
+    rows: DataFrame,
+    columns: Sequence[str],
+    within: str,
+    position: str,
+    frame: str,
+    size: int,
+    span: float,
+    start: int | None = None,
+) -> DataFrame:
+    """Give each row the last values in its window ``frame``. No file is longer than ``span``."""
+    number = f"_{position}_block"
+    block = [number, within]
     offset = f"({position} - {start or 0})"
-    blocks = derive(rows, _block=f"({offset} - pmod({offset}, {size})) DIV {size}")
-    carried = {column: f"_carried_{column}" for column in columns}
+    blocks = derive(rows, **{number: f"({offset} - pmod({offset}, {size})) DIV {size}"})
 
     endings = summarize(blocks, block, **{c: last_value(c, position) for c in columns})
-    earlier_blocks = over([within], ["_block"], BEFORE_HERE)
-    openings = project(
-        endings, *block, **{carried[c]: f"last({c}, true) {earlier_blocks}" for c in columns}
-    )
+    most = max(size, _LEAST_SUMMARIES_PER_BLOCK)
+    if span / size > most:
+        openings = _fill_in_blocks(
+            materialize(endings), columns, within, number, BEFORE_HERE, most, span / size
+        )
+    else:
+        earlier_blocks = over([within], [number], BEFORE_HERE)
+        openings = derive(endings, **{c: f"last({c}, true) {earlier_blocks}" for c in columns})
+    carried = project(openings, *block, **{f"_carried_{c}": c for c in columns})
 
     wanted = blocks if start is None else blocks.where(f"{position} >= {start}")
-    earlier_rows = over(block, [position], UP_TO_HERE)
-    filled = {c: f"coalesce(last({c}, true) {earlier_rows}, {carried[c]})" for c in columns}
+    in_block = over(block, [position], frame)
+    filled = {c: f"coalesce(last({c}, true) {in_block}, _carried_{c})" for c in columns}
     return project(
-        wanted.join(openings.hint("shuffle_hash"), block),
+        wanted.join(carried.hint("shuffle_hash"), block),
         **{column: filled.get(column, column) for column in rows.columns},
     )
