@@ -12,9 +12,6 @@ from tallyport.operators.joins import attach
 from tallyport.plans.pairs import ENTRY_KEY
 from tallyport.storage.scratch import materialize
 
-# Below this length, a difference of one letter is more likely another firm than a slip.
-_SHORTEST_WITH_TYPOS = 8
-
 _LATIN_LETTERS = map(chr, range(0xC0, 0x250))
 _UNACCENTED = {
     letter: base
@@ -29,12 +26,13 @@ def name_key(name: Sql) -> Sql:
     return substitute(f"translate(lower({name}), {accented}, {plain})", r"[^\p{L}\p{N}]")
 
 
-def resolve_firms(filled: DataFrame) -> DataFrame:
+def resolve_firms(filled: DataFrame, shortest_with_typos: int = 8) -> DataFrame:
     """One row per spelling of ``end_user``, with its firm and the firm's commonest spelling.
 
     Spellings that differ only in case, accents, spacing or punctuation are one firm. So are longer
     names that differ by a dropped letter other than the last, which may tell legal forms apart. Any
     other slip of one letter counts only at the same street address, since it may be another firm.
+    In a name of fewer than ``shortest_with_typos`` letters and digits, no difference is a slip.
     """
     uses = summarize(
         filled.where(present("end_user")), ["end_user", "end_user_2"], lines="count(*)"
@@ -43,7 +41,7 @@ def resolve_firms(filled: DataFrame) -> DataFrame:
     uses = materialize(derive(uses, key=key, address=name_key("end_user_2")))
 
     names = derive(
-        uses.where(f"length(key) >= {_SHORTEST_WITH_TYPOS}"), digits=substitute("key", r"\D")
+        uses.where(f"length(key) >= {shortest_with_typos:d}"), digits=substitute("key", r"\D")
     )
     slips = stack(
         _one_letter_apart(names, "digits").where(

@@ -5,11 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallyport.functions.sql import Sql
-from tallyport.operators.frames import derive
+from tallyport.operators.frames import derive, project, stack, summarize
+from tallyport.operators.joins import attach
+from tallyport.storage.scratch import materialize_pass
 
 # A text is short while its length to the power of the edits stays within this.
 _DELETION_BUDGET = 1024
 
+# A segment is crowded if more texts than this have it on each side.
+_CROWD = 16
+
 
 def near_pairs(
     left: DataFrame,
@@ -21,25 +26,53 @@ def near_pairs(
 ) -> DataFrame:
     """Join the rows of equal ``keys`` whose texts are at most ``edits`` apart; adds ``distance``.
 
-    Both sides are expanded into signatures that any two such texts must share, so an equi-join
-    finds every match, perhaps more than once. Short texts share what is left after deleting up to
-    ``edits`` characters. That is too many signatures for long texts; there, one of ``edits + 1``
-    segments of the right text must appear untouched, at about its own place, in the left one.
+    A pair may appear more than once.
     """
-    longest = int(_DELETION_BUDGET ** (1 / edits))
+    candidates = candidate_pairs(left, right, keys, left_text, right_text, edits)
+    measured = derive(candidates, distance=f"levenshtein({left_text}, {right_text}, {edits})")
+    return measured.where("distance >= 0")
 
-    def signed(rows: DataFrame, text: Sql, slack: int) -> DataFrame:
-        short = f"if(length(_text) <= {longest}, {_deletions('_text', edits)}, array())"
-        segments = _segments("_text", edits + 1, slack)
-        long = f"if(length(_text) > {longest - edits}, {segments}, array())"
-        signatures = f"explode(concat({short}, {long}))"
-        return derive(derive(rows, _text=text), _signature=signatures).drop("_text")
 
-    candidates = signed(left, left_text, edits).join(
-        signed(right, right_text, 0), [*keys, "_signature"]
+def candidate_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_text: Sql,
+    right_text: Sql,
+    edits: int,
+) -> DataFrame:
+    """Join the rows on signatures that any two texts at most ``edits`` apart must share.
+
+    Short texts share what is left after deleting up to ``edits`` characters. That is too many
+    signatures for long texts; there, one of ``edits + 1`` segments of the right text must appear
+    untouched, at about its own place, in the left one. A crowded segment, such as a common prefix,
+    tells nothing. It is cut out of the texts that have it, and their rests are matched instead.
+    """
+    longest = max(int(_DELETION_BUDGET ** (1 / edits)), edits)
+    slacks, shared = (edits, 0), [*keys, "_shared"]
+    sides = derive(left, _text=left_text, _shared="0L"), derive(
+        right, _text=right_text, _shared="0L"
     )
-    measured = derive(candidates, distance=f"levenshtein({left_text}, {right_text}, {edits})")
-    return measured.where("distance >= 0").drop("_signature")
+    found = []
+    while True:
+        short, long = [], []
+        for rows, slack in zip(sides, slacks):
+            own = rows.drop("_text", "_shared").columns
+            variants = f"explode({_deletions('_text', edits)}) AS _variant"
+            fitting = rows.where(f"length(_text) <= {longest + slack}")
+            short.append(project(fitting, *own, "_shared", variants))
+            cuts = f"inline({_cuts('_text', edits + 1, slack)}) AS (_shared, _text)"
+            long.append(project(rows.where(f"length(_text) > {longest - slack}"), *own, cuts))
+
+        counts = (
+            summarize(rows, shared, size="count(*)").where(f"size > {_CROWD}") for rows in long
+        )
+        crowded = materialize_pass(next(counts).join(next(counts), shared, "semi"))
+        found.append(short[0].join(short[1], [*shared, "_variant"]))
+        found.append(attach(long[0], crowded, shared, "anti").drop("_text").join(long[1], shared))
+        if crowded.isEmpty():
+            return stack(*found).drop("_shared", "_variant", "_text")
+        sides = [materialize_pass(attach(rows, crowded, shared, "semi")) for rows in long]
 
 
 def _deletions(text: Sql, edits: int) -> Sql:
@@ -51,11 +84,16 @@ def _deletions(text: Sql, edits: int) -> Sql:
     return variants
 
 
-def _segments(text: Sql, count: int, slack: int) -> Sql:
-    """The pieces of ``text`` at the ``count`` segments of any text up to ``slack`` edits away."""
-    start, end = f"int(i * n DIV {count})", f"int((i + 1) * n DIV {count})"
-    piece = f"concat_ws(':', n, i, substring({text}, {start} + shift + 1, {end} - {start}))"
-    shifts = f"transform(sequence(-{slack}, {slack}), shift -> {piece})"
-    pieces = f"flatten(transform(sequence(0, {count - 1}), i -> {shifts}))"
+def _cuts(text: Sql, count: int, slack: int) -> Sql:
+    """The ways to cut out of ``text`` one of the ``count`` segments of a text ``slack`` edits away.
+
+    Each is a hash of the segment and of what was ``_shared`` before, and the rest of the text.
+    """
+    start, end = f"int(i * n DIV {count}) + shift", f"int((i + 1) * n DIV {count}) + shift"
+    segment = f"substring({text}, {start} + 1, {end} - ({start}))"
+    rest = f"concat(left({text}, {start}), substring({text}, {end} + 1))"
+    shifts = f"filter(sequence(-{slack}, {slack}), shift -> {start} >= 0)"
+    cuts = f"transform({shifts}, shift -> struct(xxhash64(_shared, n, i, {segment}), {rest}))"
+    segments = f"flatten(transform(sequence(0, {count - 1}), i -> {cuts}))"
     lengths = f"sequence(length({text}) - {slack}, length({text}) + {slack})"
-    return f"array_distinct(flatten(transform({lengths}, n -> {pieces})))"
+    return f"array_distinct(flatten(transform({lengths}, n -> {segments})))"
