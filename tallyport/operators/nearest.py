@@ -108,12 +108,11 @@ def _pair_crowded(points: DataFrame, keys: Sequence[str], half: int, shifted: bo
 
     members = attach(shown, project(placed, *level, "_part"), level, "inner")
     around = _around_parts(placed, keys)
-    partners = _only_nearest(stack(placed, around), keys).where(f"_copies = {half}")
-    surplus = attach(copies.where(f"_copy >= {half}"), partners, level, "inner")
+    facing = attach(points, _facing_values(stack(placed, around), keys), level, "inner")
     return stack(
         _pair_parts(stack(derive(members, unsure=f"_copy = {half}"), around), keys),
-        _pair_copies(surplus, keys),
-    )
+        _pair_facing_runs(materialize(facing), keys),
+    ).distinct()
 
 
 def _around_parts(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -129,8 +128,11 @@ def _around_parts(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
     return project(around, *part, "inline(array_compact(outside))", unsure="true")
 
 
-def _only_nearest(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The values whose nearest value on the other side, their ``_partner``, is not tied."""
+def _facing_values(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The values for which the other side is nearer in one direction, at the value ``_partner``.
+
+    ``_rival`` is the distance to the other side in the opposite direction, if it has points there.
+    """
 
     def other_side(order: Sql) -> Sql:
         window = over([*keys, "_part"], [order], BEFORE_HERE)
@@ -142,15 +144,35 @@ def _only_nearest(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
         ("_below IS NULL OR _above - value < value - _below", "_above"),
         ("_above IS NULL OR _above - value > value - _below", "_below"),
     )
-    return project(flanked, *keys, "value", "_copies", _partner=partner).where(present("_partner"))
+    facing = project(
+        flanked.where(present("_copies")),
+        *keys,
+        "value",
+        _partner=partner,
+        _rival=f"_above - _below - abs(value - {partner})",
+    )
+    return facing.where(present("_partner"))
+
 
+def _pair_facing_runs(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Two one-sided runs that face each other pair off from their border outwards, however long.
 
-def _pair_copies(copies: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Two values that are each other's partner pair off copy by copy, however many they have."""
-    spans = derive(copies, _low="least(value, _partner)", gap="abs(value - _partner)")
+    That ends with the first pair which a rival beyond either run could equal.
+    """
+    run = [*keys, "_partner", "_is_below"]
+    points = derive(points, _is_below="value < _partner")
+    borders = summarize(points, run, _border="least(max(value), _partner)")
+    ranked = number_rows(points, run, ["abs(value - _partner)", "id"], "_rank")
     ids = {name: f"max({own})" for name, own in _OWN_IDS.items()}
-    pairs = summarize(spans, [*keys, "_low", "gap", "_copy"], **ids)
-    return materialize(pairs.where(present(*ids)).drop("_low", "_copy"))
+    pairs = summarize(
+        attach(ranked, borders, run, "inner"),
+        [*keys, "_border", "_rank"],
+        gap="max(value) - min(value)",
+        _rival="min(_rival)",
+        **ids,
+    )
+    certain = pairs.where(f"{present(*ids)} AND (_rival IS NULL OR gap < _rival)")
+    return materialize(project(certain, *keys, "gap", *ids))
 
 
 def _unpaired(points: DataFrame, pairs: DataFrame) -> DataFrame:

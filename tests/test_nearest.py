@@ -78,6 +78,7 @@ def test_awkward_keys_are_paired_exactly(spark, settings, limit):
         "copies": [(0, True)] * 60 + [(chance.randrange(-40, 40), False) for _ in range(35)],
         "heaps": [(0, True)] * 70 + [(2, False)] * 50 + [(-3, False)] * 45 + [(1, False)] * 2,
         "tied heaps": [(0, True)] * 45 + [(2, False)] * 30 + [(-2, False)] * 30,
+        "runs": [(n + 9 * (n // 25) ** 2, n // 25 % 2 == 0) for n in range(125)],
         "one side": [(n, False) for n in range(50)],
         "single": [(-5, True), (7, False)],
     }
@@ -102,6 +103,16 @@ def test_two_huge_heaps_of_copies_take_only_a_few_passes(spark, settings, monkey
     assert sum(call.args[0].sparkSession is spark for call in passes.call_args_list) in (1, 2)
 
 
+def test_sides_whose_amounts_do_not_overlap_take_one_pass(spark, settings, monkeypatch):
+    settings(GROUP_LIMIT_SETTING, 10)
+    passes = Mock(wraps=nearest.materialize_pass)
+    monkeypatch.setattr(nearest, "materialize_pass", passes)
+    points = project(spark.range(4000), "id", key="sign(id + 1)", value="id", is_left="id < 2000")
+    pairs = pair_by_nearest(points, ["key"])
+    assert bag(pairs, "left_id", "right_id") == bag((n, 3999 - n) for n in range(2000))
+    assert sum(call.args[0].sparkSession is spark for call in passes.call_args_list) == 1
+
+
 @pytest.mark.side_by_side
 def test_the_period_s_lines_are_paired_as_by_brute_force(spark, rough):
     groups = defaultdict(list)
