@@ -55,13 +55,19 @@ def predict(lines: DataFrame, store: Store) -> DataFrame:
     """Add ``predicted_heading`` and ``confidence``. Each distinct description is scored once."""
     keyed = derive(lines, text=_FOLDED, _digest=f"unhex(sha2({_FOLDED}, 256))")
     clues = _clues(project(keyed, "text", "_digest").distinct()).drop("text")
+    rules = store.read("rules")
     decisions = summarize(
-        attach(clues, store.read("rules"), ["clue"], "inner"),
+        attach(clues.where("clue != ''"), rules, ["clue"], "inner"),
         ["_digest"],
         _best="min(struct(-reliability AS rank, heading))",
     )
+    decided = attach(keyed, decisions, ["_digest"])
+    # Joining the empty clue would send every text to one task, so its one rule is applied here.
+    if usual := rules.where("clue = ''").first():
+        fallback = f"struct({-usual.reliability}D AS rank, {literal(usual.heading)} AS heading)"
+        decided = derive(decided, _best=f"if(text IS NULL, NULL, least(_best, {fallback}))")
     return project(
-        attach(keyed, decisions, ["_digest"]),
+        decided,
         *lines.columns,
         predicted_heading="_best.heading",
         confidence="coalesce(-_best.rank, 0D)",

@@ -128,7 +128,9 @@ _MONITOR_IN_SYSTEM = ("85285220000F", "84714900200J")
 _PROCESSOR_IN_SYSTEM = ("84715010900N", "84714900200J")
 
 # The codes that Chile taxes by shipping reference.
-_CHILE_SPECIAL = "84439930 84439990 84717000 84718000 85044000 85285230 90138000"
+_CHILE_SPECIAL = (
+    "84439930", "84439990", "84717000", "84718000", "85044000", "85285230", "90138000"
+)
 
 ARGENTINA = CountryProfile(
     "AR",
@@ -153,7 +155,7 @@ CHILE = CountryProfile(
         "line_qty": WITHIN_TEN,
         "unit_price": _PRICE_WITHIN_THREE_PERCENT,
     },
-    special_codes=tuple(_CHILE_SPECIAL.split()),
+    special_codes=_CHILE_SPECIAL,
     dominant_origin=True,
 )
 COLOMBIA = CountryProfile(
