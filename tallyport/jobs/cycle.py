@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyport.functions.sql import literal
 from tallyport.functions.verdicts import DIFFERENT, SHIPMENT_COMPLETE
-from tallyport.jobs.publishing import publish, report_name, store_audit
+from tallyport.jobs.publishing import publish, read_reports, store_audit
 from tallyport.jobs.staging import STAGING_INPUTS, StagedAudit, stage_inputs
 from tallyport.operators.frames import project, stack, summarize, values
 from tallyport.plans.line_report import any_verdict
@@ -71,9 +71,9 @@ def cycle_summary(workspace: Workspace, profiles: Profiles = PROFILES) -> DataFr
         },
     }
     rows = (
-        project(published.read(report_name(audience, country, report)), "country", **tests)
-        for country in countries
+        project(scan, "country", **tests)
         for (audience, report), tests in counted.items()
+        for scan in read_reports(published, [(audience, country, report) for country in countries])
     )
     start, end = Period.parse(workspace.staged.notes["period"]).bounds
     return summarize(

@@ -7,7 +7,7 @@ that orders all files, so the table does not depend on the order in which they a
 from pyspark.sql import DataFrame
 
 from tallyport.functions.numbers import to_number
-from tallyport.functions.sql import Sql, present
+from tallyport.functions.sql import Sql, literal, present
 from tallyport.operators.frames import project, summarize
 from tallyport.operators.joins import attach
 from tallyport.plans.declarations import filled_lines
@@ -55,16 +55,20 @@ def _merge(declarations: DataFrame, files: DataFrame, store: Store, revision: Re
     )
 
     offered = project(lines.where(has_entry), *_FILING).distinct()
-    known = store.read("filings") if "filings" in store else offered.limit(0)
-    revision.append("filings", attach(offered, known, _FILING, "anti"))
+    known = offered.limit(0)
+    if "filings" in store:
+        # Entry numbers rise with time, so their bounds let the scan skip nearly all stored rows.
+        bounds = offered.selectExpr("min(entry_no)", "max(entry_no)").first()
+        known = store.read("filings").where(
+            "entry_no BETWEEN {} AND {}".format(*map(literal, bounds))
+        )
+    revision.append("filings", attach(offered, known, _FILING, "anti").orderBy("entry_no"))
 
     latest = summarize(offered, ENTRY_KEY, arrival="max(arrival)")
     rivals = attach(known, latest, ENTRY_KEY, "semi")
     compared = attach(latest, summarize(rivals, ENTRY_KEY, stored="max(arrival)"), ENTRY_KEY)
     winners = compared.where("stored IS NULL OR arrival > stored")
-    # Entry numbers rise with time, so in this order later corrections touch only a few files.
-    current = attach(lines, winners, _FILING, "semi").repartitionByRange(*ENTRY_KEY, "row_id")
-    revision.merge("lines", current, ENTRY_KEY)
+    revision.merge("lines", attach(lines, winners, _FILING, "semi"), ENTRY_KEY)
 
 
 def current_filings(store: Store) -> DataFrame:

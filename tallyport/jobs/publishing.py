@@ -1,27 +1,32 @@
 """Auditing countries into typed tables, and publishing those as files for people."""
 
+from collections.abc import Iterable
 from itertools import product
 
 from pyspark.sql import DataFrame
 
 from tallyport.concurrency import run_together
-from tallyport.functions.sql import literal
-from tallyport.functions.text import BLANK, fill_blank
-from tallyport.operators.frames import project, stack, summarize, values
-from tallyport.plans.line_report import broker_view, country_layout
+from tallyport.functions.sql import Sql, literal
+from tallyport.functions.text import BLANK
+from tallyport.functions.verdicts import INVOICE_FAULTS
+from tallyport.operators.frames import derive, project, stack, summarize, values
+from tallyport.plans.line_report import any_verdict, broker_view, country_layout
 from tallyport.plans.monthly import MonthlyAudit
 from tallyport.plans.period import Period
 from tallyport.plans.scorecards import digest, scorecard
-from tallyport.profiles import Profiles, country_codes
+from tallyport.profiles import Profiles, country_codes, in_countries
 from tallyport.schemas import InputError
 from tallyport.storage.scratch import materialize
-from tallyport.storage.store import Store
+from tallyport.storage.store import Revision, Store
 
 AUDIENCES = ("full", "broker")
 
 # The reports, with the order of the rows in each of their files.
 REPORTS = {"lines": ("entry_no", "declared_row_id"), "shipments": ("received_at", "delivery_id")}
 
+# How the basic report shows a missing value.
+BASIC_BLANK = "-"
+
 # This much of a stored report makes one published file of roughly 100,000 rows.
 _STORED_BYTES_PER_FILE = 8 << 20
 
@@ -42,14 +47,33 @@ def report_name(audience: str, country: str, report: str) -> str:
     return f"{audience}/{country}/{report}"
 
 
-def as_spreadsheet(report: DataFrame) -> DataFrame:
-    """``report`` as text, with the word ``Blank`` for every missing value."""
-    return project(report, **{column: fill_blank(f"string({column})") for column in report.columns})
+def _replace_sheets(
+    revision: Revision, names: list[str], rows: DataFrame, order: Iterable[str], blank: str = BLANK
+) -> None:
+    """Write each row, as text, to the table among ``names`` that its column ``_table`` names."""
+    texts = {column: f"coalesce(string({column}), {literal(blank)})" for column in rows.columns}
+    sort_keys = {f"_by_{column}": column for column in order}
+    revision.replace_csv(names, project(rows, **texts, **sort_keys), list(sort_keys))
+
 
+def _addressed(rows: DataFrame, report: str, audiences: dict[str, Sql]) -> DataFrame:
+    """Each row once for every audience whose condition it meets, with the name of its table."""
+    tables = (
+        f"if({shown}, concat_ws('/', {literal(audience)}, country, {literal(report)}), NULL)"
+        for audience, shown in audiences.items()
+    )
+    return derive(rows, _table=f"explode(array({', '.join(tables)}))").where("_table IS NOT NULL")
 
-def _in_files(audited: Store, report: str, country: str) -> DataFrame:
-    files = 1 + audited.size(report, [country]) // _STORED_BYTES_PER_FILE
-    return audited.read(report, [country]).coalesce(files).sortWithinPartitions(*REPORTS[report])
+
+def _in_files(audited: Store, report: str, countries: Iterable[str]) -> DataFrame:
+    return stack(
+        *(
+            audited.read(report, [c]).coalesce(
+                1 + audited.size(report, [c]) // _STORED_BYTES_PER_FILE
+            )
+            for c in countries
+        )
+    )
 
 
 def publish(audited: Store, published: Store, profiles: Profiles) -> None:
@@ -62,33 +86,69 @@ def publish(audited: Store, published: Store, profiles: Profiles) -> None:
         raise InputError(f"cannot publish audits of different periods together: {sorted(periods)}")
 
     with published.revise() as revision:
-        for profile in profiles:
-            lines, shipments = (_in_files(audited, report, profile.code) for report in REPORTS)
-            editions = {"full": country_layout(lines, profile), "broker": broker_view(lines)}
-            for audience, shown in editions.items():
-                for report, rows in zip(REPORTS, (shown, shipments)):
-                    name = report_name(audience, profile.code, report)
-                    revision.replace_csv(name, as_spreadsheet(rows))
+        _publish_lines(audited, revision, profiles)
+        shipments = _in_files(audited, "shipments", countries)
+        _publish_to_all(revision, "shipments", shipments, countries, REPORTS["shipments"])
 
         scores = materialize(scorecard(broker_view(audited.read("lines", countries)), profiles))
+        _publish_to_all(revision, "scorecard", scores.coalesce(1), countries, ["check_no"])
         notices = digest(scores, Period.parse(periods.pop()))
         revision.replace_parts("scorecards", scores, "country", countries)
         revision.replace_parts("digests", notices, "country", countries)
         revision.notes |= {country: audited.notes[country] for country in countries}
 
 
+def _publish_lines(audited: Store, revision: Revision, profiles: Profiles) -> None:
+    """One write for the brokers' reports and the full ones like them, and one for the others."""
+    lines = _in_files(audited, "lines", country_codes(profiles))
+    wide = [profile for profile in profiles if profile.special_codes]
+    shown = {"full": in_countries(wide), "broker": f"NOT {any_verdict(INVOICE_FAULTS)}"}
+    names = [report_name("broker", profile.code, "lines") for profile in profiles]
+    names += [report_name("full", profile.code, "lines") for profile in wide]
+    _replace_sheets(revision, names, _addressed(lines, "lines", shown), REPORTS["lines"])
+
+    if narrow := [profile for profile in profiles if not profile.special_codes]:
+        lines = country_layout(_in_files(audited, "lines", country_codes(narrow)), narrow[0])
+        names = [report_name("full", profile.code, "lines") for profile in narrow]
+        rows = _addressed(lines, "lines", {"full": "true"})
+        _replace_sheets(revision, names, rows, REPORTS["lines"])
+
+
+def _publish_to_all(
+    revision: Revision, report: str, rows: DataFrame, countries: list[str], order: Iterable[str]
+) -> None:
+    names = [report_name(*edition, report) for edition in product(AUDIENCES, countries)]
+    _replace_sheets(
+        revision, names, _addressed(rows, report, dict.fromkeys(AUDIENCES, "true")), order
+    )
+
+
+def publish_basic(report: DataFrame, store: Store, profiles: Profiles) -> None:
+    """Replace the countries' rows of ``basic_lines``, then each one's sheet ``basic/<country>``."""
+    countries = country_codes(profiles)
+    with store.revise() as revision:
+        revision.replace_parts("basic_lines", report, "country", countries)
+    with store.revise() as revision:
+        rows = derive(
+            _in_files(store, "basic_lines", countries), _table="concat('basic/', country)"
+        )
+        names, order = [f"basic/{c}" for c in countries], ("invoice_number_gts", "invoice_row_id")
+        _replace_sheets(revision, names, rows, order, BASIC_BLANK)
+
+
+def read_reports(published: Store, editions: Iterable[tuple[str, str, str]]) -> list[DataFrame]:
+    """The rows of each (audience, country, report), with their ``audience`` and ``report``."""
+    folders = {"audience": -4, "report": -2}
+    named = {name: f"split_part(_metadata.file_path, '/', {at})" for name, at in folders.items()}
+    scans = published.read_alike([report_name(*edition) for edition in editions])
+    return [derive(rows, **named) for rows in scans]
+
+
 def published_totals(published: Store, profiles: Profiles) -> DataFrame:
     """Read every published report back, and count its rows and those without an invoice."""
     keys = ["audience", "country", "report"]
     editions = list(product(AUDIENCES, country_codes(profiles), REPORTS))
-    rows = (
-        project(
-            published.read(report_name(*edition)),
-            "invoice_number_gts",
-            **dict(zip(keys, map(literal, edition))),
-        )
-        for edition in editions
-    )
+    rows = (scan.select(*keys, "invoice_number_gts") for scan in read_reports(published, editions))
     return summarize(
         stack(*rows, values(published.spark, keys, editions)),
         keys,

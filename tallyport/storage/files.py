@@ -28,13 +28,9 @@ class Folder:
         return self._system.getContentSummary(self._path(name)).getLength()
 
     def children(self, name: str) -> list[str]:
-        """The base names of what folder ``name`` holds."""
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(name))]
-
-    def last_match(self, pattern: str) -> str | None:
-        """The base name of the last file, in name order, that matches a glob pattern."""
-        found = self._system.globStatus(self._path(pattern))
-        return found[len(found) - 1].getPath().getName() if found else None
+        """The base names of what folder ``name`` holds, if it exists."""
+        entries = self._system.listStatus(self._path(name)) if self.exists(name) else []
+        return [entry.getPath().getName() for entry in entries]
 
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""

@@ -1,7 +1,6 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import re
-import tempfile
 import uuid
 from functools import partial
 
@@ -13,15 +12,17 @@ from tallyport.concurrency import run_together
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder.
 
-    Only a single-machine session may go without the setting. On a cluster a local folder would be
-    lost with its executor, so the missing setting is an error there.
+    Without the setting it lies in the session's warehouse. On a cluster a local folder would be
+    lost with its executor, so there the warehouse must then be on a shared file system.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tallyport-"))
+        if folder is None:
+            folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/tallyport-checkpoints"
+            if folder.startswith("file:") and not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

@@ -4,25 +4,29 @@ Spark writes every new edition of a table to a new folder. Only when all of a jo
 succeeded does one small manifest, ``_editions/<number>.json``, make them current together. Nothing
 is overwritten or deleted, so readers of an earlier edition are never disturbed. A store has one
 writer at a time; the later of two overlapping writers fails.
+
+Appending, merging and accumulating write only the new rows, as a layer that readers fold into the
+earlier ones. Layers of similar size are combined now and then, so that they stay few and a row is
+rewritten only a logarithmic number of times.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyport.concurrency import ActionPool
-from tallyport.functions.sql import Sql
-from tallyport.operators.frames import derive, project, summarize
-from tallyport.operators.joins import attach
+from tallyport.functions.sql import Sql, case, literal
+from tallyport.operators.frames import derive, project, stack, summarize
 from tallyport.schemas import InputError, ddl
 from tallyport.storage.files import Folder
-from tallyport.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -35,25 +39,43 @@ _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue":
 # A spreadsheet holds 1,048,576 rows, one of which is the header.
 _ROWS_PER_SHEET = 1_048_575
 
+_LAYERS_BEFORE_COMBINING = 6
+_BYTES_PER_COMBINED_FILE = 32 << 20
+
+# Holds a folder per edition of the CSV tables, so that a table's own folder never holds two.
+_SHEETS = "editions"
+
 
 class _Table(NamedTuple):
-    """A table's entry in the manifest. ``paths`` are its folders or files within the store."""
+    """A table's entry in the manifest. ``paths`` are its folders within the store, oldest first.
+
+    Rows with equal ``keys`` are either folded by ``measures``, or a layer hides the earlier rows
+    whose keys are in the folder that ``hides`` names for it.
+    """
 
     file_format: str
     schema: str
     paths: list[str]
+    keys: Sequence[str] = ()
+    hides: Mapping[str, str] = {}
+    measures: Mapping[str, Sql] = {}
 
 
 def _in_parts(path: str, parts: Sequence[object]) -> bool:
     return path.endswith(tuple(f"/part={part}" for part in parts))
 
 
+def _manifest_name(edition: int) -> str:
+    return f"_editions/{edition:010}.json"
+
+
 class Store:
     """The named tables in one folder, as they were when the store was opened or last revised."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.folder = Folder(spark, location)
+        self.edition = 0
         self._refresh()
 
     def __contains__(self, name: str) -> bool:
@@ -61,25 +83,33 @@ class Store:
 
     def read(self, name: str, parts: Sequence[object] | None = None) -> DataFrame:
         """The rows of table ``name``, or only some ``parts`` of a table that is kept in parts."""
-        return self._scan(self._select(name, parts))
+        return self._fold(self._select(name, parts))
+
+    def read_alike(self, names: Sequence[str]) -> list[DataFrame]:
+        """The rows of several tables that are written whole, in one scan per list of columns."""
+        alike: dict[str, _Table] = {}
+        for table in map(self._select, names):
+            alike.setdefault(table.schema, table._replace(paths=[])).paths.extend(table.paths)
+        return [self._scan(table) for table in alike.values()]
 
     def size(self, name: str, parts: Sequence[object] | None = None) -> int:
         """The stored bytes of what ``read`` would return."""
         return sum(map(self.folder.size, self._select(name, parts).paths))
 
     def locations(self, name: str) -> list[str]:
-        """The folders and files that make up table ``name`` now."""
+        """The folders that make up table ``name`` now."""
         return [self.folder.locate(path) for path in self._select(name).paths]
 
     def superseded(self) -> list[str]:
         """The folders that no current table uses, for a retention job to delete while none runs."""
-        folders = []
-        for name, table in self.tables.items():
-            used = {path.removeprefix(f"{name}/").split("/")[0] for path in table.paths}
-            folders += (
-                f"{name}/{child}" for child in self.folder.children(name) if child not in used
-            )
-        return sorted(map(self.folder.locate, folders))
+        tables = self.tables.values()
+        paths = (path for table in tables for path in (*table.paths, *table.hides.values()))
+        used = {path.partition("/part=")[0] for path in paths}
+        editions = self.folder.children(_SHEETS)
+        folders = {f"{_SHEETS}/{edition}/{name}" for edition in editions for name in self.tables}
+        for name in self.tables:
+            folders.update(f"{name}/{child}" for child in self.folder.children(name))
+        return sorted(map(self.folder.locate, filter(self.folder.exists, folders - used)))
 
     def replace(self, **tables: DataFrame) -> None:
         """Replace the named tables, all at once."""
@@ -99,15 +129,20 @@ class Store:
             "tables": {name: table._asdict() for name, table in tables.items()},
             "notes": self.notes | revision.notes,
         }
-        name = f"_editions/{self.edition + 1:010}.json"
+        name = _manifest_name(self.edition + 1)
         self.folder.create_text(name, json.dumps(manifest, indent=1))
         self.edition, self.tables, self.notes = self.edition + 1, tables, manifest["notes"]
         log.info("committed %s to %s", ", ".join(revision.writes), self.folder.locate(name))
 
     def _refresh(self) -> None:
-        latest = self.folder.last_match("_editions/*.json")
-        manifest = json.loads(self.folder.read_text(f"_editions/{latest}")) if latest else {}
-        self.edition = int(latest.removesuffix(".json")) if latest else 0
+        # Editions are numbered without gaps, so the latest is found without listing them all.
+        while self.folder.exists(_manifest_name(self.edition + 1)):
+            step = 1
+            while self.folder.exists(_manifest_name(self.edition + 2 * step)):
+                step *= 2
+            self.edition += step
+        text = self.folder.read_text(_manifest_name(self.edition)) if self.edition else "{}"
+        manifest = json.loads(text)
         self.tables = {name: _Table(**table) for name, table in manifest.get("tables", {}).items()}
         self.notes: dict[str, Any] = manifest.get("notes", {})
 
@@ -119,6 +154,27 @@ class Store:
             paths=[path for path in table.paths if parts is None or _in_parts(path, parts)]
         )
 
+    def _fold(self, table: _Table) -> DataFrame:
+        """The rows that the layers of ``table`` amount to."""
+        if table.measures and len(table.paths) > 1:
+            return summarize(self._scan(table), table.keys, **table.measures)
+        if not any(path in table.hides for path in table.paths[1:]):
+            return self._scan(table)
+
+        layers, hidden = [], []
+        for age, path in enumerate(table.paths):
+            layers.append(derive(self._scan(table._replace(paths=[path])), _layer=str(age)))
+            if age and path in table.hides:
+                keys = {f"_hidden_{key}": key for key in table.keys}
+                hidden.append(project(self._hidden_keys(table, [path]), **keys, _below=str(age)))
+        same_key = " AND ".join(f"{key} <=> _hidden_{key}" for key in table.keys)
+        is_hidden = F.expr(f"{same_key} AND _layer < _below")
+        return stack(*layers).join(stack(*hidden), is_hidden, "anti").drop("_layer")
+
+    def _hidden_keys(self, table: _Table, layers: Sequence[str]) -> DataFrame:
+        paths = [table.hides[layer] for layer in layers if layer in table.hides]
+        return self._scan(table._replace(paths=paths)).select(*table.keys).distinct()
+
     def _scan(self, table: _Table) -> DataFrame:
         if not table.paths:
             return self.spark.createDataFrame([], table.schema).limit(0)
@@ -144,25 +200,40 @@ class Revision:
         """Make ``rows`` the whole table, in a folder per value of column ``by`` if it is given."""
         self._start(name, lambda: self._write(name, rows, by))
 
-    def replace_csv(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` of text the whole table, as files that a spreadsheet opens.
+    def replace_csv(self, names: Sequence[str], rows: DataFrame, order: Sequence[str] = ()) -> None:
+        """Make ``rows`` the whole tables ``names``, as files that a spreadsheet opens.
 
-        People browse for these without the manifest, so the folder appears only once it is whole.
+        A row goes to the table that its column ``_table`` names. Each file is sorted by the columns
+        ``order``, which are not written; all others are text. People browse for these files without
+        the manifest, so a table's folder appears only once it is whole, and holds one edition.
         """
-
-        def write() -> _Table:
-            draft, path = f"_drafts/{uuid.uuid4().hex}", self._new_path(name)
-            marked = rows.withColumnRenamed(rows.columns[0], _BYTE_ORDER_MARK + rows.columns[0])
-            marked.write.option("maxRecordsPerFile", _ROWS_PER_SHEET).csv(
-                self._store.folder.locate(draft),
+        folder, columns = self._store.folder, rows.drop("_table", *order).columns
+        draft, edition = f"_drafts/{uuid.uuid4().hex}", self._new_path(_SHEETS)
+        number = case(*((f"_table = {literal(name)}", str(no)) for no, name in enumerate(names)))
+
+        def write_all() -> None:
+            ordered = derive(
+                rows, _table=number
+            ).sortWithinPartitions("_table", *order).drop(*order)
+            marked = ordered.withColumnRenamed(columns[0], _BYTE_ORDER_MARK + columns[0])
+            marked.write.partitionBy("_table").option("maxRecordsPerFile", _ROWS_PER_SHEET).csv(
+                folder.locate(draft),
                 ignoreLeadingWhiteSpace=False,
                 ignoreTrailingWhiteSpace=False,
                 **_CSV,
             )
-            self._store.folder.put_in_place(draft, path)
-            return _Table("csv", ddl(dict(rows.dtypes)), [path])
 
-        self._start(name, write)
+        def put_in_place(number: int) -> _Table:
+            written.result()
+            part, path = f"{draft}/_table={number}", f"{edition}/{names[number]}"
+            if not folder.exists(part):
+                folder.create_text(f"{part}/empty.csv", f"{_BYTE_ORDER_MARK}{','.join(columns)}\n")
+            folder.put_in_place(part, path)
+            return _Table("csv", ddl(dict.fromkeys(columns, "string")), [path])
+
+        written = self._pool.start(write_all)
+        for no, name in enumerate(names):
+            self._start(name, partial(put_in_place, no))
 
     def replace_parts(self, name: str, rows: DataFrame, by: str, parts: Sequence[object]) -> None:
         """Replace the rows whose column ``by`` is one of ``parts``, such as countries or months."""
@@ -175,29 +246,39 @@ class Revision:
 
         self._start(name, write)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows`` to the table."""
+    def share_parts(
+        self, name: str, source: str, parts: Sequence[object], columns: Sequence[str]
+    ) -> None:
+        """Make some ``parts`` and ``columns`` of the changed table ``source`` a table as well."""
 
-        def write() -> _Table:
-            fresh = self._write(name, rows)
-            return fresh._replace(paths=self._paths(name) + fresh.paths)
+        def share() -> _Table:
+            schema = dict(self.written(source).select(*columns).dtypes)
+            paths = [path for path in self.writes[source].result().paths if _in_parts(path, parts)]
+            return _Table("parquet", ddl(schema), paths)
 
-        self._start(name, write)
+        self._start(name, share)
+
+    def written(self, name: str, parts: Sequence[object] | None = None) -> DataFrame:
+        """Wait for the change to table ``name``, and read it as it will be once committed."""
+        table = self.writes[name].result()
+        paths = [path for path in table.paths if parts is None or _in_parts(path, parts)]
+        return self._store._fold(table._replace(paths=paths))
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add ``rows`` to the table."""
+        self._start(name, lambda: self._add_layer(name, self._write(name, rows)))
 
     def merge(
         self, name: str, rows: DataFrame, keys: Sequence[str], outdated: DataFrame | None = None
     ) -> None:
-        """Put ``rows`` in place of the stored rows that have their keys, or those of ``outdated``.
-
-        Only the files that hold such a key are rewritten.
-        """
+        """Put ``rows`` in place of the stored rows with their keys, or those of ``outdated``."""
 
         def write() -> _Table:
-            fresh = self._write(name, rows)
-            if not self._paths(name):
-                return fresh
-            stale = self._store._scan(fresh) if outdated is None else outdated
-            return fresh._replace(paths=self._without(name, stale, keys) + fresh.paths)
+            fresh = stale = self._write(name, rows)
+            if outdated is not None and self._paths(name):
+                stale = self._write(name, outdated.select(*keys).distinct())
+            hides = {fresh.paths[0]: stale.paths[0]}
+            return self._add_layer(name, fresh._replace(keys=list(keys), hides=hides))
 
         self._start(name, write)
 
@@ -209,28 +290,39 @@ class Revision:
         Each of ``measures`` aggregates the column of its own name, in a way that can be repeated on
         its own results, as a sum or a maximum can.
         """
-        folded = summarize(rows, keys, **measures)
-        if name in self._store:
-            arrived = materialize(folded)
-            stored = attach(self._store.read(name), arrived, keys, "semi", nulls_match=True)
-            folded = summarize(stored.unionByName(arrived), keys, **measures)
-        self.merge(name, folded, keys)
-
-    def _without(self, name: str, stale: DataFrame, keys: Sequence[str]) -> list[str]:
-        """The paths of a copy of the table that lacks the keys of ``stale``."""
-        stale = stale.select(*keys).distinct()
-        file = "substring_index(_metadata.file_path, '/', -2)"
-        located = project(self._store.read(name), *keys, file=file)
-        marked = attach(located, derive(stale, hit="true"), keys, nulls_match=True)
-        touched, untouched = [], []
-        for row in summarize(marked, ["file"], hit="max(hit)").collect():
-            (touched if row.hit else untouched).append(f"{name}/{row.file}")
-        if not touched:
-            return self._paths(name)
-
-        mixed = self._store._scan(self._store.tables[name]._replace(paths=touched))
-        survivors = attach(mixed, stale, keys, "anti", nulls_match=True)
-        return untouched + self._write(name, survivors).paths
+
+        def write() -> _Table:
+            fresh = self._write(name, summarize(rows, keys, **measures))
+            return self._add_layer(name, fresh._replace(keys=list(keys), measures=measures))
+
+        self._start(name, write)
+
+    def _add_layer(self, name: str, layer: _Table) -> _Table:
+        """The table with one more layer. One that the later ones outweigh is merged with them."""
+        below = self._store.tables.get(name, layer._replace(paths=[]))
+        if below.keys and layer.keys and below.keys != layer.keys:
+            raise ValueError(f"table {name} is kept by {below.keys}, not by {layer.keys}")
+        table = layer._replace(
+            paths=below.paths + layer.paths,
+            keys=layer.keys or below.keys,
+            hides={**below.hides, **layer.hides},
+            measures=layer.measures or below.measures,
+        )
+        if len(table.paths) <= _LAYERS_BEFORE_COMBINING:
+            return table
+        sizes = [self._store.folder.size(path) for path in table.paths]
+        light = [age for age, size in enumerate(sizes[:-1]) if size <= sum(sizes[age + 1 :])]
+        if not light:
+            return table
+
+        older, newer = table.paths[: light[0]], table.paths[light[0] :]
+        files = 1 + sum(sizes[light[0] :]) // _BYTES_PER_COMBINED_FILE
+        rows = self._store._fold(table._replace(paths=newer)).coalesce(files)
+        (combined,) = self._write(name, rows).paths
+        hides = {path: table.hides[path] for path in older if path in table.hides}
+        if older and table.hides:
+            (hides[combined],) = self._write(name, self._store._hidden_keys(table, newer)).paths
+        return table._replace(paths=[*older, combined], hides=hides)
 
     def _write(self, name: str, rows: DataFrame, by: str | None = None) -> _Table:
         path = self._new_path(name)

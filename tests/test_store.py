@@ -1,4 +1,5 @@
 import csv
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -50,19 +51,56 @@ def test_only_the_named_parts_are_replaced_even_by_nothing(spark, store):
     assert store.read("t", ["B"]).dtypes == store.read("t").dtypes
 
 
-def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
+def test_a_merge_replaces_all_rows_of_its_keys(spark, tmp_path):
     store = Store(spark, str(tmp_path / "a folder, with ñ"))
     for rows in ([("a", 1), ("a", 2), ("b", 3), (None, 4)], [("c", 5)]):
         with store.revise() as revision:
             revision.append("t", frame(spark, SCHEMA, rows).coalesce(1))
-    before = set(store.read("t").inputFiles())
     for _ in range(2):
         with store.revise() as revision:
             revision.merge("t", frame(spark, SCHEMA, [("a", 7), (None, 8), ("d", 9)]), ["key"])
     assert bag(reopened(store).read("t")) == bag(
         [("a", 7), ("b", 3), (None, 8), ("c", 5), ("d", 9)]
     )
-    assert len(before & set(store.read("t").inputFiles())) == 1
+
+
+@pytest.mark.side_by_side
+def test_a_merge_writes_its_own_rows_and_no_stored_one(spark, store):
+    store.replace(t=spark.range(0, 40_000, 1, 16).selectExpr("id AS key", "0 AS value"))
+    with store.revise() as revision:
+        revision.merge(
+            "t", spark.range(0, 40_000, 400).selectExpr("id AS key", "1 AS value"), ["key"]
+        )
+    assert bag(store.read("t"), "value") == {(0,): 39_900, (1,): 100}
+    assert spark.read.parquet(store.folder.locate("t"), recursiveFileLookup=True).count() == 40_100
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("history", [0, 20_000])
+def test_layers_stay_few_and_exact_over_many_batches(spark, store, history):
+    chance, keys = random.Random(1), [None, *map(str, range(12))]
+    latest = {str(n): n for n in range(history)}
+    totals, log = dict(latest), list(latest.items())
+    store.replace(**dict.fromkeys(("latest", "totals", "log"), frame(spark, SCHEMA, log)))
+    oldest = store.locations("latest")
+    for batch in range(16):
+        gone, *changed = chance.sample(keys, 3)
+        rows = frame(spark, SCHEMA, [(key, batch) for key in changed])
+        with store.revise() as revision:
+            revision.merge(
+                "latest", rows, ["key"], frame(spark, "key string", zip([gone, *changed]))
+            )
+            revision.accumulate("totals", rows, ["key"], value="sum(value)")
+            revision.append("log", rows)
+        latest.pop(gone, None)
+        for key in changed:
+            latest[key], totals[key] = batch, totals.get(key, 0) + batch
+            log.append((key, batch))
+        assert max(len(store.locations(name)) for name in store.tables) <= 6
+
+    for name, expected in {"latest": latest.items(), "totals": totals.items(), "log": log}.items():
+        assert bag(reopened(store).read(name)) == bag(expected)
+    assert (store.locations("latest")[:1] == oldest) == (history > 0)
 
 
 def test_rows_accumulate_per_key(spark, store):
@@ -78,7 +116,8 @@ def test_csv_keeps_any_text(spark, store):
     ]
     rows = list(zip(texts, reversed(texts)))
     with store.revise() as revision:
-        revision.replace_csv("t", frame(spark, "a string, b string", rows).coalesce(1))
+        sheet = frame(spark, "a string, b string", rows).selectExpr("*", "'t' AS _table")
+        revision.replace_csv(["t"], sheet.coalesce(1))
     assert bag(store.read("t")) == bag(rows)
 
     (file,) = Path(store.locations("t")[0]).glob("*.csv")
@@ -88,10 +127,10 @@ def test_csv_keeps_any_text(spark, store):
 
 
 def test_a_half_written_report_never_appears_in_its_folder(spark, store):
-    failing = spark.range(9).where("assert_true(id < 8) IS NULL").selectExpr("string(id) AS id")
+    failing = spark.range(9).where("assert_true(id < 8) IS NULL")
     with pytest.raises(PySparkException), store.revise() as revision:
-        revision.replace_csv("report", failing)
-    assert not store.folder.exists("report")
+        revision.replace_csv(["t"], failing.selectExpr("string(id) AS id", "'t' AS _table"))
+    assert store.folder.children("") == ["_drafts"]
 
 
 def test_a_table_that_was_never_written_is_an_error(store):
@@ -102,5 +141,15 @@ def test_a_table_that_was_never_written_is_an_error(store):
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_checkpoint_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    settings = {"spark.sql.warehouse.dir": "file:/here"}
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))
+        checkpoint_folder(SimpleNamespace(sparkContext=context, conf=settings))
+
+
+def test_without_that_setting_checkpoints_go_to_a_shared_warehouse():
+    chosen = [None]
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:/house"})
+    assert checkpoint_folder(session) == "hdfs:/house/tallyport-checkpoints"
