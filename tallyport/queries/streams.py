@@ -1,13 +1,13 @@
 """The streaming jobs, caught up on the stored tables as if these had landed in ``batches``.
 
-Every call starts from nothing. To follow a live folder and resume after a stop, start the jobs in
-``tallyport.streaming`` on a ``Landing`` of your own.
+A call with the ``target`` and ``batches`` of an earlier one resumes where that stopped. To follow a
+live folder, start the jobs in ``tallyport.streaming`` on a ``Landing`` of your own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyport.queries.wiring import output_folder
 from tallyport.sources.tables import Tables
-from tallyport.storage.scratch import scratch_folder
 from tallyport.storage.store import Store
 from tallyport.streaming import intake, invoices, receipts
 from tallyport.streaming.landing import Landing, consecutive_loads
@@ -15,8 +15,8 @@ from tallyport.streaming.landing import Landing, consecutive_loads
 BATCHES = 2
 
 
-def _fresh(spark: SparkSession) -> tuple[Landing, Store]:
-    folder = scratch_folder(spark, "stream")
+def _open(spark: SparkSession, target: str | None) -> tuple[Landing, Store]:
+    folder = output_folder(spark, target)
     return Landing(spark, f"{folder}/landing"), Store(spark, f"{folder}/output")
 
 
@@ -25,58 +25,67 @@ def _replay(tables: Tables, landing: Landing, batches: int, *names: str) -> list
 
 
 def stream_declaration_intake(
-    spark: SparkSession, data_dir: str, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, target: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Load export workbooks as they land, appending their cleaned lines exactly once."""
-    landing, store = _fresh(spark)
+    landing, store = _open(spark, target)
     streams = _replay(Tables(spark, data_dir), landing, batches, "declaration_workbooks")
     intake.start_declaration_intake(*streams, store).awaitTermination()
     return store.read("lines")
 
 
-def stream_invoice_balance(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_invoice_balance(
+    spark: SparkSession, data_dir: str, target: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Keep a running balance of declared against invoiced amount per invoice."""
-    tables, (landing, store) = Tables(spark, data_dir), _fresh(spark)
+    tables, (landing, store) = Tables(spark, data_dir), _open(spark, target)
     sides = {
         "declarations": tables["declarations"].select(*invoices.BALANCED_COLUMNS, "source_file"),
         "invoices": tables["invoices"].select(*invoices.BALANCED_COLUMNS),
     }
-    for loads in zip(*(consecutive_loads(rows, "row_id", batches) for rows in sides.values())):
+    divided = (consecutive_loads(rows, "row_id", batches) for rows in sides.values())
+    for number, loads in enumerate(zip(*divided)):
         for side, rows in zip(sides, loads):
-            landing.deliver(side, rows)
+            landing.deliver(side, rows, f"load-{number}")
         invoices.start_invoice_balance(*map(landing.stream, sides), store).awaitTermination()
     return invoices.invoice_balances(store)
 
 
-def stream_invoice_faults(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_invoice_faults(
+    spark: SparkSession, data_dir: str, target: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Flag faults on invoice lines as they are posted."""
-    tables, (landing, store) = Tables(spark, data_dir), _fresh(spark)
+    tables, (landing, store) = Tables(spark, data_dir), _open(spark, target)
     streams = _replay(tables, landing, batches, "invoices")
     invoices.start_invoice_faults(*streams, tables["tariffs"], store).awaitTermination()
     return store.read("faults")
 
 
-def stream_first_receipts(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_first_receipts(
+    spark: SparkSession, data_dir: str, target: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Keep one current record per delivery from both logistics streams."""
-    landing, store = _fresh(spark)
+    landing, store = _open(spark, target)
     streams = _replay(Tables(spark, data_dir), landing, batches, "shipments_a", "shipments_b")
     receipts.start_first_receipts(*streams, store).awaitTermination()
     return store.read("receipts")
 
 
-def stream_daily_receipts(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_daily_receipts(
+    spark: SparkSession, data_dir: str, target: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Count received shipments per country and day, despite repeated and late notices."""
-    landing, store = _fresh(spark)
+    landing, store = _open(spark, target)
     streams = _replay(Tables(spark, data_dir), landing, batches, "shipments_b")
     receipts.start_daily_receipts(*streams, store).awaitTermination()
     return store.read("days")
 
 
 def stream_shipment_invoicing(
-    spark: SparkSession, data_dir: str, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, target: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Track which received deliveries still lack an invoice."""
-    landing, store = _fresh(spark)
+    landing, store = _open(spark, target)
     streams = _replay(Tables(spark, data_dir), landing, batches, "shipments_b", "invoices")
     receipts.start_shipment_invoicing(*streams, store).awaitTermination()
     return receipts.received_deliveries(store)

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current between monthly audits.
 
 None has a watermark: papers arrive months late in this trade, and a late row must still count.
-Their state therefore grows with the number of keys, which suits the RocksDB state store.
+Their state therefore grows with the number of keys, and is kept in RocksDB.
 """

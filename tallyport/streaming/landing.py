@@ -1,5 +1,6 @@
 """Folders in which the files of an input table land, and replaying a stored table through one."""
 
+import uuid
 from collections.abc import Iterator
 from itertools import pairwise
 from math import ceil
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tallyport.schemas import INPUT_TABLES, ddl
 from tallyport.sources.folders import ANY_FILE_AGE
 from tallyport.sources.tables import Tables
+from tallyport.storage.files import Folder
 
 
 class Landing:
@@ -17,15 +19,21 @@ class Landing:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._folder = str(folder).rstrip("/")
+        self._folder = Folder(spark, folder)
 
     def stream(self, table: str) -> DataFrame:
         """The rows of ``table`` as they land. Each batch takes all the files that are new."""
-        return self._reader(table).parquet(f"{self._folder}/{table}")
+        return self._reader(table).parquet(self._folder.locate(table))
 
-    def deliver(self, table: str, rows: DataFrame) -> None:
-        """Let ``rows`` land as new files. Columns that they lack are read as null."""
-        rows.write.mode("append").parquet(f"{self._folder}/{table}")
+    def deliver(self, table: str, rows: DataFrame, load: str | None = None) -> None:
+        """Let ``rows`` land all at once, unless a ``load`` of this name has landed before.
+
+        Columns that they lack are read as null.
+        """
+        draft, place = f"_drafts/{uuid.uuid4().hex}", f"{table}/{load or uuid.uuid4().hex}"
+        if not self._folder.exists(place):
+            rows.write.parquet(self._folder.locate(draft))
+            self._folder.put_in_place(draft, place)
 
     def replay(self, tables: Tables, table: str, batches: int) -> DataFrame:
         """Stream a stored table in about ``batches`` batches, to load history step by step.
@@ -33,16 +41,17 @@ class Landing:
         A folder of enough files is read where it is; any other table is first divided into files.
         """
         rows, (location, *elsewhere) = tables[table], tables.locations(table)
-        files = len(rows.inputFiles())
+        files = self.spark.read.load(location, format="binaryFile").count()
         if elsewhere or files < max(batches, 2):
             files = batches * ceil(self.spark.sparkContext.defaultParallelism / batches)
-            self.deliver(table, rows.repartition(files))
-            location = f"{self._folder}/{table}"
+            self.deliver(table, rows.repartition(files), "history")
+            location = self._folder.locate(table)
         reader = self._reader(table).option("maxFilesPerTrigger", ceil(files / batches))
         return reader.parquet(location)
 
     def _reader(self, table: str) -> DataStreamReader:
-        return self.spark.readStream.schema(ddl(INPUT_TABLES[table])).options(**ANY_FILE_AGE)
+        reader = self.spark.readStream.schema(ddl(INPUT_TABLES[table]))
+        return reader.options(recursiveFileLookup=True, **ANY_FILE_AGE)
 
 
 def consecutive_loads(rows: DataFrame, column: str, loads: int) -> Iterator[DataFrame]:

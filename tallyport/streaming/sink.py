@@ -6,11 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyport.schemas import InputError
+from tallyport.session import default_settings
 from tallyport.storage.store import Revision, Store
 
 # Spark's record of the stream, without which it would number its batches from 0 again.
 _PROGRESS = "_progress"
 
+# State is never evicted. So it is kept on disk, and a batch saves only what it changed.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start(
     stream: DataFrame,
@@ -38,4 +47,5 @@ def start(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=store.folder.locate(_PROGRESS))
+    with default_settings(stream.sparkSession, STATE_ON_DISK):
+        return writer.start(checkpointLocation=store.folder.locate(_PROGRESS))

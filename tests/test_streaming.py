@@ -9,12 +9,12 @@ from tallyport import cli
 from tallyport.queries import streams
 from tallyport.sources.tables import Tables
 from tallyport.storage.store import Store
-from tallyport.streaming import invoices, receipts
+from tallyport.streaming import invoices, receipts, sink
 from tallyport.streaming.landing import Landing, consecutive_loads
 from tests.support.frames import bag
 from tests.support.plain import fill_down, plain_date, plain_number
-from tests.support.tables import arrow_table, declared, invoiced, read_table, tariff
-from tests.support.workbooks import export_file, plain_export_lines
+from tests.support.tables import arrow_table, declared, invoiced, read_table, tariff, write_tables
+from tests.support.workbooks import damaged_copies, export_file, plain_export_lines
 
 
 @pytest.fixture(params=["unbroken", "stopped before each commit", "stopped after each commit"])
@@ -186,7 +186,8 @@ def test_workbooks_are_loaded_from_a_folder_as_they_land(spark, tmp_path):
     content = export_file(
         "", [declared(entry_date=None), declared(), declared(entry_date=None)]
     )["content"]
-    for landed in ({"a.xlsx": content, "cut.xlsx": content[:99]}, {"b.xlsx": content}):
+    damaged = {"cut.xlsx": content[:99], **damaged_copies(content, 6)}
+    for landed in ({"a.xlsx": content, **damaged}, {"b.xlsx": content}):
         for name, data in landed.items():
             (inbox / name).write_bytes(data)
         assert cli.main(["stream-exports", "--files", str(inbox), "--out", out]) == 0
@@ -196,7 +197,7 @@ def test_workbooks_are_loaded_from_a_folder_as_they_land(spark, tmp_path):
         (f"{n}.xlsx", row) for n in "ab" for row in (4, 5)
     )
     assert bag(store.read("rejected_lines"), "row_no", "reason") == {(3, "missing"): 2}
-    assert bag(store.read("rejected_files"), "file_name") == bag([("cut.xlsx",)])
+    assert bag(store.read("rejected_files"), "file_name") == bag(zip(damaged))
 
 
 def test_the_sample_workbooks_stream_in_whole(spark, sample):
@@ -224,6 +225,22 @@ def test_a_table_of_many_files_is_replayed_where_it_is(spark, tmp_path, store):
     assert not (tmp_path / "landing").exists()
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("query", [streams.stream_invoice_balance, streams.stream_invoice_faults])
+def test_a_query_that_is_run_again_on_its_target_doubles_nothing(spark, tmp_path, query):
+    folder = write_tables(tmp_path, declarations=[declared()] * 4, invoices=[invoiced()] * 4)
+    first = bag(query(spark, folder, str(tmp_path / "out")))
+    assert first and bag(query(spark, folder, str(tmp_path / "out"))) == first
+
+
+@pytest.mark.side_by_side
+def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
+    folder = write_tables(tmp_path, shipments_b=[notice("2021-07-05")])
+    streams.stream_daily_receipts(spark, folder, str(tmp_path / "out"))
+    assert list((tmp_path / "out").rglob("*.changelog"))
+    assert not any(spark.conf.get(name, None) for name in sink.STATE_ON_DISK)
+
+
 def test_a_stream_that_lost_its_progress_refuses_to_start(spark, tmp_path, store):
     with store.revise() as revision:
         revision.notes["batch"] = 3
