@@ -7,7 +7,7 @@ from tallyport.functions.verdicts import DIFFERENT
 from tallyport.operators.frames import derive, project, stack, summarize, values
 from tallyport.operators.joins import attach
 from tallyport.plans.declarations import AUDITED_COLUMNS, clean_lines, filled_lines
-from tallyport.plans.line_report import any_verdict, line_report
+from tallyport.plans.line_report import any_verdict
 from tallyport.plans.lookups import map_origin
 from tallyport.plans.monthly import MonthlyAudit
 from tallyport.plans.pairs import ENTRY_KEY, INVOICE_KEY, align_lines
@@ -20,9 +20,10 @@ from tallyport.storage.store import Store
 def rebuild_report(tables: Tables, store: Store) -> None:
     """Audit all countries afresh, and keep the staged inputs that later updates start from."""
     audit = MonthlyAudit(tables)
+    declared, invoiced = audit.sides()
     with store.revise() as revision:
-        revision.replace("declared", audit.sides[0])
-        revision.replace("lines", audit.lines)
+        revision.replace("declared", declared)
+        revision.replace("lines", audit.report_on(align_lines(declared, invoiced)))
         revision.notes["month"] = str(audit.period.month)
 
 
@@ -74,9 +75,7 @@ def _audit_entries(audit: MonthlyAudit, declared: DataFrame, entries: DataFrame)
         return marked.where(f"needed OR {whole_country}").drop("needed")
 
     sides = materialize_all(needed(declared), needed(audit.classified))
-    lines = line_report(
-        align_lines(*sides), audit.tables["tariffs"], audit.special_tariffs, PROFILES
-    )
+    lines = audit.report_on(align_lines(*sides))
     return attach(lines, entries, ENTRY_KEY, "semi", nulls_match=True)
 
 

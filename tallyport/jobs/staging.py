@@ -1,19 +1,22 @@
 """Staging: raw exports, invoices and classification pages become the tables that audits read."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.functions.sql import literal
-from tallyport.operators.frames import project, stack, summarize
-from tallyport.plans import declarations
+from tallyport.functions.sql import Sql, case, literal
+from tallyport.operators.frames import derive, project, stack, summarize
+from tallyport.plans import declarations, invoices
+from tallyport.plans.lookups import map_origin
 from tallyport.plans.monthly import MonthlyAudit
 from tallyport.plans.period import Period
-from tallyport.profiles import PROFILES, Profiles, in_countries
+from tallyport.profiles import PROFILES, Profiles, country_codes, in_countries
 from tallyport.sources.tables import Tables
+from tallyport.storage.scratch import materialize
 from tallyport.storage.store import Store
 
 log = logging.getLogger(__name__)
@@ -23,33 +26,64 @@ STAGED_TABLES = ("declarations_all", "declarations_period", "invoices_all", "inv
 
 _EXPORT_ROWS_PER_FINDINGS_FILE = 1_000_000
 
+# The declared lines are stored in parts: by country, apart for the period, and the undated ones.
+_OTHER_COUNTRIES, _UNDATED, _IN_PERIOD = "other", "undated", "-period"
+
+_REJECTED = ("row_id", "source_file", "country", "entry_no")
+
 
 def stage_inputs(
     tables: Tables, store: Store, month: date | None = None, run_id: str | None = None
 ) -> Period:
-    """Replace the four staged tables and the quarantine of undated lines, all at once."""
+    """Replace the four staged tables and the quarantine of undated lines, all at once.
+
+    The exports are filled and written once. Both tables of declared lines are parts of that write.
+    """
     tables.require(*STAGING_INPUTS)
-    raw = MonthlyAudit(tables, month=month)
+    raw, countries = MonthlyAudit(tables, month=month), [*country_codes(), _OTHER_COUNTRIES]
+    recent, columns = _period_parts(countries), [*declarations.STAGED_COLUMNS, "in_period"]
     with store.revise() as revision:
-        revision.replace("invoices_all", raw.invoiced)
-        revision.replace("rejected_declarations", _rejected(raw))
-        revision.replace("declarations_all", _staged(raw))
-        recent = _staged(raw, raw.period.first_row)
-        revision.replace("declarations_period", recent.where("in_period"))
-        revision.replace("invoices_period", raw.classified)
+        revision.replace_parts("invoices_all", raw.invoiced, "country", country_codes())
+        revision.replace_parts(
+            "export_rows", _export_rows(raw), _part(), [*countries, *recent, _UNDATED]
+        )
+        revision.share_parts("declarations_all", "export_rows", countries + recent, columns)
+        revision.share_parts("declarations_period", "export_rows", recent, columns)
+
+        masters = materialize(raw.master_codes)
+        invoiced = invoices.classify(
+            raw.invoiced_for(revision.written("export_rows", recent)), masters
+        )
+        revision.replace_parts("invoices_period", invoiced, "country", country_codes())
+        undated = revision.written("export_rows", [_UNDATED])
+        undated = project(undated, *_REJECTED, entry_date="faulty_date").distinct()
+        revision.replace("rejected_declarations", declarations.undated_lines(undated))
         revision.notes.update(period=str(raw.period), run_id=run_id)
     log.info("staged the period %s", raw.period)
     return raw.period
 
 
-def _staged(raw: MonthlyAudit, first_row: int | None = None) -> DataFrame:
-    filled = raw.filled(*declarations.STAGED_COLUMNS, first_row=first_row)
-    return declarations.stage_declarations(filled, raw.tables["origin_map"], raw.period)
+def _export_rows(raw: MonthlyAudit) -> DataFrame:
+    """The staged lines, and among them the undated ones with the text of their ``faulty_date``."""
+    filled = derive(raw.filled(*declarations.STAGED_COLUMNS), faulty_date="entry_date")
+    return derive(
+        map_origin(declarations.clean_values(filled), raw.tables["origin_map"]),
+        in_period=raw.period.covers("entry_date"),
+        faulty_date="if(entry_date IS NULL, faulty_date, NULL)",
+    )
+
 
+def _part() -> Sql:
+    country = f"if({in_countries()}, country, {literal(_OTHER_COUNTRIES)})"
+    return case(
+        ("entry_date IS NULL", literal(_UNDATED)),
+        ("in_period", f"concat({country}, {literal(_IN_PERIOD)})"),
+        otherwise=country,
+    )
 
-def _rejected(raw: MonthlyAudit) -> DataFrame:
-    """Where the undated lines are. Filling three columns again costs less than a checkpoint."""
-    return declarations.undated_lines(raw.filled("country", "entry_no", "entry_date"))
+
+def _period_parts(countries: Sequence[str]) -> list[str]:
+    return [country + _IN_PERIOD for country in countries]
 
 
 def staged_totals(store: Store) -> DataFrame:
@@ -72,8 +106,11 @@ def stage_declarations(tables: Tables, store: Store) -> DataFrame:
     tables.require("declarations", "origin_map")
     raw = MonthlyAudit(tables)
     with store.revise() as revision:
-        revision.replace("rejected_declarations", _rejected(raw))
-        return _staged(raw)
+        # Filling three columns again costs less than a checkpoint of all.
+        undated = declarations.undated_lines(raw.filled(*_REJECTED, "entry_date"))
+        revision.replace("rejected_declarations", undated)
+        filled = raw.filled(*declarations.STAGED_COLUMNS)
+        return declarations.stage_declarations(filled, tables["origin_map"], raw.period)
 
 
 def validate_declarations(tables: Tables, store: Store) -> DataFrame:
@@ -93,11 +130,12 @@ class StagedAudit(MonthlyAudit):
 
     def __init__(self, staged: Store, tables: Tables, profiles: Profiles = PROFILES):
         super().__init__(tables, profiles)
-        self._staged = {name: staged.read(name) for name in STAGED_TABLES}
+        parts = [*country_codes(profiles), *_period_parts(country_codes(profiles))]
+        self._staged = {name: staged.read(name, parts) for name in STAGED_TABLES}
         self._period = Period.parse(staged.notes["period"])
 
     def declared(self, *columns: str) -> DataFrame:
-        """Staged ``columns`` and the entry date; a line with two mapped origins appears twice."""
+        """Staged ``columns`` and entry dates of the audited countries, once per mapped origin."""
         return project(self._staged["declarations_all"], *dict.fromkeys((*columns, "entry_date")))
 
     @cached_property
@@ -110,8 +148,6 @@ class StagedAudit(MonthlyAudit):
         """The staged invoice lines of all dates."""
         return self._staged["invoices_all"]
 
-    @cached_property
-    def sides(self) -> list[DataFrame]:
+    def sides(self, *columns: str) -> list[DataFrame]:
         """The audited countries' rows of the two staged tables of the period."""
-        names = ("declarations_period", "invoices_period")
-        return [self._staged[name].where(in_countries(self.profiles)) for name in names]
+        return [self._staged["declarations_period"], self._staged["invoices_period"]]

@@ -48,17 +48,15 @@ def match_lines(
     if not re.fullmatch(r"\d{4}(0[1-9]|1[0-2])", month):
         raise ValueError(f"the month must be written yyyyMM, not {month!r}")
 
-    filled = fill_headers(project(declarations, *STAGED_COLUMNS), INVOICE_KEY)
-    declared = derive(
-        parse_values(filled),
-        country=declared_country("country"),
-        product_no=before_last("product_no", " "),
-    ).where(in_countries(profiles))
     invoiced = derive(
         invoices.where(f"{in_countries(profiles)} AND contains(invoice_date, {literal(month)})"),
         product_no=before_last("product_no", "#"),
         quantity=to_number("quantity"),
     )
+    filled = fill_headers(project(declarations, *STAGED_COLUMNS), INVOICE_KEY)
+    filled = derive(filled, country=declared_country("country")).where(in_countries(profiles))
+    of_month = attach(filled, project(invoiced, *INVOICE_KEY).distinct(), INVOICE_KEY, "semi")
+    declared = derive(parse_values(of_month), product_no=before_last("product_no", " "))
     declared = materialize(project(declared, *LINE_KEY, "entry_no", **DECLARED_SIDE))
     cleared = attach(invoiced, project(declared, *INVOICE_KEY).distinct(), INVOICE_KEY, "semi")
     matched = fan_out(

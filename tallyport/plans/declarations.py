@@ -56,8 +56,8 @@ def undated_lines(filled: DataFrame) -> DataFrame:
     return derive(rejected, reason="if(entry_date IS NULL, 'missing', 'bad_date')")
 
 
-def clean_lines(filled: DataFrame) -> DataFrame:
-    """The dated lines with product and tariff code normalised, still one row per ``row_id``.
+def clean_values(filled: DataFrame) -> DataFrame:
+    """The lines with their values parsed, and product and tariff code normalised.
 
     A line without a product is kept under the product ``Blank``, so that it shows in the report.
     """
@@ -65,7 +65,12 @@ def clean_lines(filled: DataFrame) -> DataFrame:
         "product_no": fill_blank(normalize_product("product_no")),
         "hts": empty_to_null("hts"),
     }
-    return project(dated_lines(filled), **{c: cleaned.get(c, c) for c in filled.columns})
+    return project(parse_values(filled), **{c: cleaned.get(c, c) for c in filled.columns})
+
+
+def clean_lines(filled: DataFrame) -> DataFrame:
+    """The dated lines with clean values, still one row per ``row_id``."""
+    return clean_values(filled).where("entry_date IS NOT NULL")
 
 
 def stage_declarations(filled: DataFrame, origin_map: DataFrame, period: Period) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from tallyport.plans import declarations, invoices, shipments
 from tallyport.plans.line_report import broker_view, line_report
 from tallyport.plans.lookups import map_origin, master_codes
-from tallyport.plans.pairs import align_lines
+from tallyport.plans.pairs import PAIRING_COLUMNS, align_lines
 from tallyport.plans.period import Period, find_period
 from tallyport.profiles import PROFILES, Profiles, in_countries
 from tallyport.sources.classification import read_classification
 from tallyport.sources.tables import Tables
-from tallyport.storage.scratch import materialize_all
+from tallyport.storage.scratch import materialize, materialize_all
 
 
 class MonthlyAudit:
@@ -79,22 +79,31 @@ class MonthlyAudit:
         """The rows of ``invoiced_in_period`` with their master codes."""
         return invoices.classify(self.invoiced_in_period, self.master_codes)
 
-    @cached_property
-    def sides(self) -> list[DataFrame]:
-        """The audited countries' staged declared and invoiced lines of the period."""
-        lines = self.declared_in_period(*declarations.AUDITED_COLUMNS)
-        declared = map_origin(lines.where(in_countries(self.profiles)), self.tables["origin_map"])
-        return materialize_all(declared, self.classified)
+    def sides(self, *columns: str) -> list[DataFrame]:
+        """The audited countries' staged declared and invoiced lines of the period.
 
-    @cached_property
-    def pairs(self) -> DataFrame:
-        """The period's declared and invoiced lines, aligned one to one."""
-        return align_lines(*self.sides)
+        If ``columns`` are named, the sides have only those and what pairing needs.
+        """
+        wanted = {*PAIRING_COLUMNS, "master_hts", *(columns or declarations.AUDITED_COLUMNS)}
+        lines = self.declared_in_period(*(c for c in declarations.AUDITED_COLUMNS if c in wanted))
+        lines = map_origin(lines.drop(*{*lines.columns} - wanted), self.tables["origin_map"])
+        declared, masters = materialize_all(lines, self.master_codes)
+        invoiced = invoices.classify(self.invoiced_for(declared), masters)
+        invoiced = materialize(invoiced.drop(*{*invoiced.columns} - wanted))
+        return [declared.where(in_countries(self.profiles)), invoiced]
+
+    def pairs(self, *columns: str) -> DataFrame:
+        """The ``sides`` with these ``columns``, or with all, aligned one to one."""
+        return align_lines(*self.sides(*columns))
+
+    def report_on(self, pairs: DataFrame) -> DataFrame:
+        """The line report of ``pairs``."""
+        return line_report(pairs, self.tables["tariffs"], self.special_tariffs, self.profiles)
 
     @cached_property
     def lines(self) -> DataFrame:
         """The full line report."""
-        return line_report(self.pairs, self.tables["tariffs"], self.special_tariffs, self.profiles)
+        return self.report_on(self.pairs())
 
     @cached_property
     def broker_lines(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tallyport.functions.numbers import percent_to_fraction
 from tallyport.functions.sql import Sql
 from tallyport.operators.alignment import pair_by_position
-from tallyport.operators.frames import project
+from tallyport.operators.frames import derive, project
 
 INVOICE_KEY = ["country", "invoice_no"]
 ENTRY_KEY = ["country", "entry_no"]
@@ -55,26 +55,30 @@ NUMBER_PAIRS = [f"{field}_{side}" for field in _SHARED_NUMBERS for side in ("gts
 
 _ENTRY = ("entry_no", "end_user", "entry_date")
 
+# The columns of each side that decide how its lines are paired.
+PAIRING_COLUMNS = ("row_id", *LINE_KEY, "origin", "quantity")
+
 
 def align_lines(declared: DataFrame, invoiced: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Pair staged lines one to one within each (country, invoice, product).
 
     Where a product repeats, both sides are ordered by origin and quantity and equal positions pair.
     Every line with a whole key appears exactly once. ``scope`` names further key columns that keep
-    separate audits apart, such as the month.
+    separate audits apart, such as the month. Beyond ``PAIRING_COLUMNS`` and the master code, the
+    sides may lack any column; the pairs then lack the fields that are made from it.
     """
     keys = [*scope, *LINE_KEY]
     pairs = pair_by_position(
-        project(declared, *keys, *_ENTRY, "ship_ref", **DECLARED_SIDE),
-        project(invoiced, *keys, "master_hts", **INVOICE_SIDE),
+        _available(declared, *keys, *_ENTRY, "ship_ref", **DECLARED_SIDE),
+        _available(invoiced, *keys, "master_hts", **INVOICE_SIDE),
         keys,
         ["country_origin_cusres", "line_qty_cusres", "declared_row_id"],
         ["country_origin_gts", "line_qty_gts", "invoice_row_id", "master_hts"],
     )
-    return project(
-        pairs,
+    return _available(
+        derive(pairs, occurrence="int(occurrence)"),
         *keys,
-        "int(occurrence) AS occurrence",
+        "occurrence",
         "declared_row_id",
         "invoice_row_id",
         *_ENTRY,
@@ -84,3 +88,10 @@ def align_lines(declared: DataFrame, invoiced: DataFrame, scope: Sequence[str] =
         *DECLARED_CHARGES,
         "ship_ref",
     )
+
+
+def _available(lines: DataFrame, *kept: str, **fields: Sql) -> DataFrame:
+    """Those of the columns and ``fields`` whose source ``lines`` has."""
+    fields = {name: name for name in kept} | fields
+    possible = {*lines.columns, *map(percent_to_fraction, lines.columns)}
+    return project(lines, **{name: sql for name, sql in fields.items() if sql in possible})

@@ -7,11 +7,11 @@ from tallyport.functions.sql import one_of
 from tallyport.functions.text import normalize_delivery_id, strip_leading_zeros
 from tallyport.functions.verdicts import shipment_status
 from tallyport.operators.frames import derive, project
-from tallyport.operators.joins import fan_out
+from tallyport.operators.joins import attach, fan_out
 from tallyport.plans.pairs import INVOICE_KEY
 from tallyport.plans.period import Period
 from tallyport.profiles import PROFILES, Profiles, country_from_name, in_countries
-from tallyport.storage.scratch import materialize_all
+from tallyport.storage.scratch import materialize
 
 DELIVERY_KEY = ["country", "delivery_id"]
 
@@ -86,9 +86,9 @@ def shipment_report(
         bill="airway_bill",
         declared_no="invoice_no",
     )
-    with_invoice, headers = materialize_all(
-        fan_out(received, deliveries.distinct(), DELIVERY_KEY), headers.distinct()
-    )
+    with_invoice = materialize(fan_out(received, deliveries.distinct(), DELIVERY_KEY))
+    invoices = project(with_invoice, *INVOICE_KEY).distinct()
+    headers = materialize(attach(headers, invoices, INVOICE_KEY, "semi").distinct())
     traced = fan_out(with_invoice, headers, INVOICE_KEY)
     return project(
         traced,

@@ -1,11 +1,16 @@
-"""The audits and what they publish."""
+"""The audits and what they publish.
+
+A country's audit starts from the raw tables, or from what ``stage_inputs`` wrote at ``staged``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyport.jobs import cycle, publishing
 from tallyport.jobs.cycle import Workspace
+from tallyport.jobs.staging import StagedAudit
 from tallyport.plans import basic, scorecards
 from tallyport.plans.line_report import country_layout
+from tallyport.plans.monthly import MonthlyAudit
 from tallyport.profiles import (
     ARGENTINA,
     BASIC_PROFILES,
@@ -15,61 +20,71 @@ from tallyport.profiles import (
     PERU,
     PROFILES,
     CountryProfile,
-    Profiles,
     country_codes,
 )
 from tallyport.queries.wiring import DEFAULT_MONTH, open_audit, open_store, output_folder
 from tallyport.sources.tables import Tables
+from tallyport.storage.store import Store
 
 
-def _audit_and_publish(
-    spark: SparkSession, data_dir: str, target: str | None, profiles: Profiles
-) -> Workspace:
-    workspace = Workspace(spark, output_folder(spark, target))
-    publishing.store_audit(open_audit(spark, data_dir, profiles), workspace.audited)
-    publishing.publish(workspace.audited, workspace.published, profiles)
+def _audit_and_publish(audit: MonthlyAudit, target: str | None) -> Workspace:
+    workspace = Workspace(audit.tables.spark, output_folder(audit.tables.spark, target))
+    publishing.store_audit(audit, workspace.audited)
+    publishing.publish(workspace.audited, workspace.published, audit.profiles)
     return workspace
 
 
 def _reconcile(
-    spark: SparkSession, data_dir: str, target: str | None, profile: CountryProfile
+    tables: Tables, target: str | None, staged: str | None, profile: CountryProfile
 ) -> DataFrame:
-    workspace = _audit_and_publish(spark, data_dir, target, [profile])
+    if staged is None:
+        audit = MonthlyAudit(tables, [profile])
+    else:
+        audit = StagedAudit(Store(tables.spark, staged), tables, [profile])
+    workspace = _audit_and_publish(audit, target)
     return country_layout(workspace.audited.read("lines", [profile.code]), profile)
 
 
-def _stored_by_country(
-    report: DataFrame, target: str | None, name: str, profiles: Profiles = PROFILES
-) -> DataFrame:
+def _stored_by_country(report: DataFrame, target: str | None, name: str) -> DataFrame:
     store = open_store(report.sparkSession, target)
     with store.revise() as revision:
-        revision.replace_parts(name, report, "country", country_codes(profiles))
+        revision.replace_parts(name, report, "country", country_codes())
     return store.read(name)
 
 
-def reconcile_ar(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def reconcile_ar(
+    spark: SparkSession, data_dir: str, target: str | None = None, staged: str | None = None
+) -> DataFrame:
     """Audit and publish Argentina: dotted codes, two known code pairs and one rate override."""
-    return _reconcile(spark, data_dir, target, ARGENTINA)
+    return _reconcile(Tables(spark, data_dir), target, staged, ARGENTINA)
 
 
-def reconcile_cl(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def reconcile_cl(
+    spark: SparkSession, data_dir: str, target: str | None = None, staged: str | None = None
+) -> DataFrame:
     """Audit and publish Chile: special rates, dominant origins and tolerances of 3%."""
-    return _reconcile(spark, data_dir, target, CHILE)
+    return _reconcile(Tables(spark, data_dir), target, staged, CHILE)
 
 
-def reconcile_co(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def reconcile_co(
+    spark: SparkSession, data_dir: str, target: str | None = None, staged: str | None = None
+) -> DataFrame:
     """Audit and publish Colombia: taxes in local money, and no VAT on low-priced computers."""
-    return _reconcile(spark, data_dir, target, COLOMBIA)
+    return _reconcile(Tables(spark, data_dir), target, staged, COLOMBIA)
 
 
-def reconcile_mx(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def reconcile_mx(
+    spark: SparkSession, data_dir: str, target: str | None = None, staged: str | None = None
+) -> DataFrame:
     """Audit and publish Mexico: VAT and totals in local money, and totals summed per invoice."""
-    return _reconcile(spark, data_dir, target, MEXICO)
+    return _reconcile(Tables(spark, data_dir), target, staged, MEXICO)
 
 
-def reconcile_pe(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def reconcile_pe(
+    spark: SparkSession, data_dir: str, target: str | None = None, staged: str | None = None
+) -> DataFrame:
     """Audit and publish Peru: eight-digit codes, and no tolerance on duty and VAT."""
-    return _reconcile(spark, data_dir, target, PERU)
+    return _reconcile(Tables(spark, data_dir), target, staged, PERU)
 
 
 def reconcile_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +117,7 @@ def shipment_completeness(
 
 def publish_reports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish all countries' reports, in full and for the broker, and count what was written."""
-    workspace = _audit_and_publish(spark, data_dir, target, PROFILES)
+    workspace = _audit_and_publish(open_audit(spark, data_dir), target)
     return publishing.published_totals(workspace.published, PROFILES)
 
 
@@ -126,4 +141,6 @@ def reconcile_basic(
     tables = Tables(spark, data_dir)
     matched = basic.match_lines(tables["declarations"], tables["invoices"], month)
     report = basic.basic_report(matched, tables["origin_map"], tables["tariffs"])
-    return _stored_by_country(report, target, "basic_lines", BASIC_PROFILES)
+    store = open_store(spark, target)
+    publishing.publish_basic(report, store, BASIC_PROFILES)
+    return store.read("basic_lines")

@@ -22,24 +22,25 @@ def _period_lines(audit: MonthlyAudit, *columns: str) -> tuple[DataFrame, DataFr
 
 def align_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair the period's declared and invoiced lines one to one by position."""
-    return open_audit(spark, data_dir).pairs
+    return open_audit(spark, data_dir).pairs()
 
 
 def compare_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade product, origin, incoterm and currency on every aligned pair."""
     fields = ("product_number", "country_origin", "incoterms", "currency")
-    return comparisons.grade_pairs(align_lines(spark, data_dir), fields, SameText())
+    pairs = open_audit(spark, data_dir).pairs("incoterm", "currency")
+    return comparisons.grade_pairs(pairs, fields, SameText())
 
 
 def compare_absolute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade the amounts of every aligned pair with a tolerance of 10, flagging invoiced zeros."""
-    pairs = align_lines(spark, data_dir)
+    pairs = open_audit(spark, data_dir).pairs(*_PRICES)
     return comparisons.grade_pairs(pairs, _PRICES, PRICE_WITHIN_TEN, round_amount)
 
 
 def compare_relative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade the amounts of every aligned pair with a tolerance of 3% of their mean."""
-    pairs = align_lines(spark, data_dir)
+    pairs = open_audit(spark, data_dir).pairs(*_PRICES)
     return comparisons.grade_pairs(pairs, _PRICES, WITHIN_THREE_PERCENT, round_amount)
 
 
@@ -50,18 +51,18 @@ def compare_classification(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def origin_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each origin's share of a Chilean entry's invoiced amount, and whether it dominates."""
-    pairs = open_audit(spark, data_dir, [CHILE]).pairs
+    pairs = open_audit(spark, data_dir, [CHILE]).pairs("entry_no", "line_amount")
     return entries.origin_shares(pairs.where("entry_no IS NOT NULL"), ["entry_no"])
 
 
 def tolerance_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many line amounts tighter or looser tolerances would flag."""
-    return gaps.tolerance_sensitivity(align_lines(spark, data_dir))
+    return gaps.tolerance_sensitivity(open_audit(spark, data_dir).pairs("line_amount"))
 
 
 def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how large the differences between the two sides are, per country and field."""
-    return gaps.gap_quantiles(align_lines(spark, data_dir))
+    return gaps.gap_quantiles(open_audit(spark, data_dir).pairs(*_PRICES))
 
 
 def unmatched_lines(spark: SparkSession, data_dir: str) -> DataFrame:

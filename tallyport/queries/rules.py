@@ -9,39 +9,42 @@ from tallyport.plans.pairs import ENTRY_KEY, INVOICE_KEY
 from tallyport.profiles import ARGENTINA, CHILE, COLOMBIA, MEXICO
 from tallyport.queries.wiring import open_audit
 
+_TAX_BASE = ("hts", "line_amount", "fee", "fx")
+
 
 def attach_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the rates of each of the period's invoice lines, and the tariff they come from."""
     audit = open_audit(spark, data_dir)
-    return rules.rate_sources(
-        audit.pairs, audit.tables["tariffs"], audit.special_tariffs, audit.profiles
-    )
+    pairs = audit.pairs("hts", "ship_ref")
+    return rules.rate_sources(pairs, audit.tables["tariffs"], audit.special_tariffs, audit.profiles)
 
 
 def override_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the Argentine lines taxed at the declared code's rates, with the taxes either way."""
     audit = open_audit(spark, data_dir, [ARGENTINA])
-    return rules.overridden_taxes(audit.pairs, audit.tables["tariffs"], audit.profiles)
+    return rules.overridden_taxes(audit.pairs(*_TAX_BASE), audit.tables["tariffs"], audit.profiles)
 
 
 def vat_exemption(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the Colombian lines that are exempt from VAT, with the VAT waived and any paid."""
     audit = open_audit(spark, data_dir, [COLOMBIA])
-    return rules.waived_vat(audit.pairs, audit.tables["tariffs"], audit.profiles)
+    pairs = audit.pairs(*_TAX_BASE, "unit_price", "vat")
+    return rules.waived_vat(pairs, audit.tables["tariffs"], audit.profiles)
 
 
 def dominant_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the Chilean entries in which one origin stands for all lines."""
-    winners = entries.dominant_origins(open_audit(spark, data_dir, [CHILE]).pairs, ENTRY_KEY)
-    return project(winners, *ENTRY_KEY, "winner.*")
+    pairs = open_audit(spark, data_dir, [CHILE]).pairs("entry_no", "line_amount")
+    return project(entries.dominant_origins(pairs, ENTRY_KEY), *ENTRY_KEY, "winner.*")
 
 
 def declared_invoice_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the shares of its total that the lines of each Mexican invoice declare."""
-    pairs = open_audit(spark, data_dir, [MEXICO]).pairs
+    pairs = open_audit(spark, data_dir, [MEXICO]).pairs("invoice_total")
     return entries.declared_totals(pairs.where("declared_row_id IS NOT NULL"), INVOICE_KEY)
 
 
 def end_users_per_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the end users of each of the period's entries, as the line report does."""
-    return entries.end_users_per_entry(open_audit(spark, data_dir).pairs, ENTRY_KEY)
+    pairs = open_audit(spark, data_dir).pairs("entry_no", "end_user")
+    return entries.end_users_per_entry(pairs, ENTRY_KEY)

@@ -1,14 +1,20 @@
 """Work stays spread out when one group holds a third of the rows, and scans stay narrow."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
+from tallyport.operators import fill
 from tallyport.operators.alignment import pair_by_position
 from tallyport.operators.fill import forward_fill
 from tallyport.operators.frames import project
+from tallyport.operators.fuzzy import candidate_pairs
 from tallyport.operators.skew import GROUP_LIMIT_SETTING
 from tallyport.operators.windows import number_rows
+from tallyport.plans import monthly
+from tallyport.plans.pairs import PAIRING_COLUMNS
+from tallyport.queries.catalog import QUERIES
 from tallyport.queries.wiring import open_audit
 from tallyport.storage.scratch import materialize
 from tests.support.frames import bag
@@ -36,6 +42,38 @@ def test_one_long_file_is_filled_by_many_tasks(skewed):
     assert largest_share(forward_fill(skewed, ["value"], "key", "id")) < 0.15
 
 
+def test_no_window_holds_a_whole_file_of_far_apart_positions(spark, settings, monkeypatch):
+    settings(GROUP_LIMIT_SETTING, 500)
+    levels = Mock(wraps=fill.summarize)
+    monkeypatch.setattr(fill, "summarize", levels)
+    rows = project(
+        spark.range(ROWS),
+        file="'a'",
+        place="id * 20000",
+        value="nullif(id * int(id % 7000 = 1), 0)",
+    )
+    filled = forward_fill(rows, ["value"], "file", "place")
+    assert bag(filled, "value") == bag((n - (n - 1) % 7000 if n else None,) for n in range(ROWS))
+
+    _, *blocked = (
+        call.args for call in levels.call_args_list if call.args[0].sparkSession is spark
+    )
+    sizes = [bag(blocks, *key) for blocks, key in blocked]
+    assert max(len(sizes[-1]), *(max(level.values()) for level in sizes)) <= 500
+
+
+def test_long_codes_with_a_common_prefix_are_not_all_compared(spark):
+    def codes(name: str, start: int):
+        return project(
+            spark.range(start, start + 600),
+            "0 AS key",
+            **{name: "concat(repeat('A', 24), left(md5(string(id)), 12))"},
+        )
+
+    found = bag(candidate_pairs(codes("a", 0), codes("b", 595), ["key"], "a", "b", 2), "a", "b")
+    assert sum(a == b for a, b in found) == 5 and found.total() < 3_600
+
+
 def test_one_large_group_is_numbered_by_many_tasks(skewed):
     assert largest_share(number_rows(skewed, ["key"], ["value", "id"], "place")) < 0.15
 
@@ -54,3 +92,45 @@ def test_the_period_s_lines_are_read_without_older_rows_or_other_columns(spark,
     assert re.findall(r"(\w+):", columns) == [
         "row_id", "source_file", "country", "entry_date", "hts"
     ]
+
+
+NEEDED_COLUMNS = {
+    "compare_exact": "incoterm currency",
+    "compare_absolute": "line_amount unit_price",
+    "compare_relative": "line_amount unit_price",
+    "approx_gap_quantiles": "line_amount unit_price",
+    "tolerance_sensitivity": "line_amount",
+    "origin_share": "entry_no line_amount",
+    "dominant_origin": "entry_no line_amount",
+    "attach_tariff": "hts ship_ref",
+    "override_rates": "hts line_amount fee fx",
+    "vat_exemption": "hts line_amount fee fx unit_price vat",
+    "declared_invoice_total": "invoice_total",
+    "end_users_per_entry": "entry_no end_user",
+}
+
+
+@pytest.mark.parametrize("name", NEEDED_COLUMNS)
+def test_a_narrow_query_scans_only_its_own_columns(spark, sample, monkeypatch, name):
+    class Paired(Exception):
+        """Ends the query once both sides are planned."""
+
+    own, scanned = spark.newSession(), set()
+
+    def only_here(original, stand_in):
+        return lambda *frames: (stand_in if frames[0].sparkSession is own else original)(*frames)
+
+    def note_scans(*sides):
+        plans = (side._jdf.queryExecution().sparkPlan().toString() for side in sides)
+        for columns in re.findall(r"FileScan parquet \[(row_id.*?)\]", "".join(plans)):
+            scanned.update(re.findall(r"(\w+)#", columns))
+        raise Paired
+
+    stand_ins = {
+        "materialize": lambda f: f, "materialize_all": lambda *f: f, "align_lines": note_scans
+    }
+    for function, stand_in in stand_ins.items():
+        monkeypatch.setattr(monthly, function, only_here(getattr(monthly, function), stand_in))
+    with pytest.raises(Paired):
+        QUERIES[name](own, sample)
+    assert scanned == {*PAIRING_COLUMNS, "source_file", "entry_date", *NEEDED_COLUMNS[name].split()}
