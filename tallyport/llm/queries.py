@@ -180,3 +180,17 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         items_sha256="sha2(array_join(sort_array(cast(items AS array<string>)), ','), 256)",
         contaminated="contaminated",
     )
+
+
+QUERIES = (
+    document_languages,
+    near_duplicate_classes,
+    document_licenses,
+    toxicity_scores,
+    language_model_scores,
+    packed_pieces,
+    secret_findings,
+    embedding_neighbours,
+    quality_scores,
+    benchmark_contamination,
+)

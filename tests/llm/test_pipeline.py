@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from tallyport.llm import queries
+from tallyport.llm.__main__ import main
 from tallyport.llm.workspace import keep
 from tests.llm.plain import corpus, prose
 from tests.support.frames import bag, frame
@@ -19,19 +20,6 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "embeddings": "vec_id bigint, embedding array<float>",
 }
-QUERIES = [
-    queries.document_languages,
-    queries.near_duplicate_classes,
-    queries.document_licenses,
-    queries.toxicity_scores,
-    queries.language_model_scores,
-    queries.packed_pieces,
-    queries.secret_findings,
-    queries.embedding_neighbours,
-    queries.quality_scores,
-    queries.benchmark_contamination,
-    corpus_pipeline.run,
-]
 
 
 def write_folder(spark, folder: Path, **tables: list[tuple]) -> str:
@@ -82,6 +70,12 @@ def test_the_sample_keeps_its_good_documents_once(spark, sample):
     assert quality[0,] < 5 and quality[1,] > 0.8 * bag(labels, "quality")[1,]
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_an_empty_result(spark, tmp_path, query):
     assert query(spark, write_folder(spark, tmp_path)).collect() == []
+
+
+def test_a_query_is_saved_from_the_command_line(spark, tmp_path):
+    folder = write_folder(spark, tmp_path, documents=[(1, "Released under CC0.", None)])
+    main(["document_licenses", "--data", folder, "--save", f"{folder}/saved"])
+    assert bag(spark.read.parquet(f"{folder}/saved"), "licenses") == {("CC0-1.0",): 1}
