@@ -1,7 +1,9 @@
 """Documents as token ids, cut into pieces that fit into a training sequence."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
+from itertools import batched, islice
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +17,7 @@ from tallyport.llm.tasks import Rows, in_slices, map_rows, utf8
 ID_TYPE = np.dtype("<u4")
 
 _MOST_REMEMBERED_WORDS = 600_000
+_WORDS_PER_CALL = 256
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
@@ -24,8 +27,8 @@ def token_pieces(
     """Each text's ids and then ``end_id``, in pieces of ``capacity`` ids and a last shorter one.
 
     A row has ``doc_id``, ``piece`` from 0, the ``start`` of the piece in its document, its
-    ``length`` and its ``ids`` as little-endian 32-bit integers. ``tokenizer_file`` is a JSON file of
-    the ``tokenizers`` library, which only the submitting machine needs. Set ``by_word`` if that
+    ``length`` and its ``ids`` as little-endian 32-bit integers. ``tokenizer_file`` is a JSON file
+    of the ``tokenizers`` library, which only the submitting machine needs. Set ``by_word`` if that
     tokenizer drops white space and never merges across it: each distinct word is then encoded once.
 
     A null or empty text is just ``end_id``. Null and repeated ids are handed on, other columns are
@@ -51,24 +54,27 @@ class _TextEncoder:
 class _WordEncoder(_TextEncoder):
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._known: dict[bytes, bytes] = {}
+        self._known: dict[bytes, bytearray] = defaultdict(bytearray)
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        """Looking up a new word leaves an empty entry, which is filled before it is read."""
         if len(self._known) > _MOST_REMEMBERED_WORDS:
             self._known.clear()
-        split = [text.split() for text in texts]
-        new = list(set().union(*split).difference(self._known))
-        for start in range(0, len(new), 1_024):
-            self._learn(new[start : start + 1_024])
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _learn(self, words: list[bytes]) -> None:
-        decoded = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
+        before = len(self._known)
+        entries = [list(map(self._known.__getitem__, text.split())) for text in texts]
+        new = islice(reversed(self._known.items()), len(self._known) - before)
+        for some in batched(new, _WORDS_PER_CALL):
+            self._fill(*zip(*some))
+        return [b"".join(own) for own in entries]
+
+    def _fill(self, words: Sequence[bytes], entries: Sequence[bytearray]) -> None:
+        spaced = [" " + word.decode(errors="replace") for word in words]
+        encoding = self._tokenizer.encode("".join(spaced), add_special_tokens=False)
         ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        sizes = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(words))
-        edges = (bounds(sizes) * ID_TYPE.itemsize).tolist()
-        self._known.update(zip(words, (ids[start:end] for start, end in zip(edges, edges[1:]))))
+        starts = [start for start, _ in encoding.offsets]
+        edges = (np.searchsorted(starts, bounds([*map(len, spaced)])) * ID_TYPE.itemsize).tolist()
+        for entry, start, end in zip(entries, edges, edges[1:]):
+            entry += ids[start:end]
 
 
 def _cut(rows: Rows, definition: str, capacity: int, end_id: int, by_word: bool) -> Rows:
