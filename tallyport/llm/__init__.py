@@ -9,9 +9,9 @@ otherwise, all of them treat odd input alike:
 * other columns, whatever their names, are ignored by reports and handed on unchanged by filters.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# Executors then need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import tallyport
+
+# Executors then need no copy of the library.
+cloudpickle.register_pickle_by_value(tallyport)
