@@ -57,9 +57,8 @@ def test_a_rare_language_has_its_share_of_the_sample(spark):
     common = [(prose(n, 20), "aa") for n in range(1_000)]
     model = fit_language_identifier(lessons(spark, *common), max_rows=30, dimensions=2, steps=500)
     assert model.languages == tuple(ALPHABETS)
-    assert bag(
-        identify_languages(corpus(spark, [(1, "где же")]), model), "lang_pred"
-    ) == {("cc",): 1}
+    guesses = identify_languages(corpus(spark, [(1, "где же")]), model)
+    assert bag(guesses, "lang_pred") == {("cc",): 1}
 
 
 def test_a_model_that_learned_nothing_determines_nothing(spark):

@@ -71,16 +71,13 @@ def test_notices_are_recognised_by_their_sentences_in_order(spark):
 @pytest.mark.side_by_side
 def test_unknown_sentences_are_reported_for_every_row(spark):
     text = "Hello. You need a license from us to print this. All rights reserved."
-    scanned = records(scan_licenses(corpus(spark, [(None, text)] * 2)))
-    assert [(row["doc_id"], row["sentences"]) for row in scanned] == [
-        (None, ["Unknown", "AllRights"])
-    ] * 2
+    first, second = records(scan_licenses(corpus(spark, [(None, text)] * 2)))
+    assert first == second and first["sentences"] == ["Unknown", "AllRights"]
 
 
 def test_rules_use_only_known_sentences():
-    assert {
-        name for rule in RULES + FALLBACK_RULES for name in rule.sentences.split()
-    } <= {*SENTENCES}
+    used = {name for rule in RULES + FALLBACK_RULES for name in rule.sentences.split()}
+    assert used <= set(SENTENCES)
 
 
 @pytest.mark.side_by_side

@@ -59,9 +59,8 @@ def test_the_stopping_test_spares_most_of_well_clustered_vectors():
     draw = np.random.default_rng(0)
     matrix = np.repeat(draw.normal(size=(100, 32)), 40, axis=0) + draw.normal(0, 0.1, (4_000, 32))
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    space, ids = Projection(
-        draw.normal(size=(33, 8)), 1.0, chi_square_quantile(0.99, 8)
-    ), np.arange(4_000)
+    space = Projection(draw.normal(size=(33, 8)), 1.0, chi_square_quantile(0.99, 8))
+    ids = np.arange(4_000)
     search = Search(ids[::40], matrix[::40], np.full(100, -np.inf), 10)
     search.run(ids, matrix, space, leaf_size=32)
     expected = np.reshape(

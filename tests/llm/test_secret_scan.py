@@ -55,9 +55,8 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path):
 
     stricter = ledger(*BASE_RULES[:2], replace(BASE_RULES[2], least_length=17))
     assert stricter.record(later) == 3
-    assert bag(
-        find_secrets(later, stricter, ["path"]).where("size(spans) > 0"), "path"
-    ) == {("b",): 1}
+    found = find_secrets(later, stricter, ["path"]).where("size(spans) > 0")
+    assert bag(found, "path") == {("b",): 1}
     assert HEX not in str(stricter.entries().collect())
 
 
