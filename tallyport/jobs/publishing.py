@@ -66,14 +66,11 @@ def _addressed(rows: DataFrame, report: str, audiences: dict[str, Sql]) -> DataF
 
 
 def _in_files(audited: Store, report: str, countries: Iterable[str]) -> DataFrame:
-    return stack(
-        *(
-            audited.read(report, [c]).coalesce(
-                1 + audited.size(report, [c]) // _STORED_BYTES_PER_FILE
-            )
-            for c in countries
-        )
-    )
+    def of_country(country: str) -> DataFrame:
+        files = 1 + audited.size(report, [country]) // _STORED_BYTES_PER_FILE
+        return audited.read(report, [country]).coalesce(files)
+
+    return stack(*map(of_country, countries))
 
 
 def publish(audited: Store, published: Store, profiles: Profiles) -> None:
@@ -118,9 +115,8 @@ def _publish_to_all(
     revision: Revision, report: str, rows: DataFrame, countries: list[str], order: Iterable[str]
 ) -> None:
     names = [report_name(*edition, report) for edition in product(AUDIENCES, countries)]
-    _replace_sheets(
-        revision, names, _addressed(rows, report, dict.fromkeys(AUDIENCES, "true")), order
-    )
+    addressed = _addressed(rows, report, dict.fromkeys(AUDIENCES, "true"))
+    _replace_sheets(revision, names, addressed, order)
 
 
 def publish_basic(report: DataFrame, store: Store, profiles: Profiles) -> None:
@@ -128,11 +124,9 @@ def publish_basic(report: DataFrame, store: Store, profiles: Profiles) -> None:
     countries = country_codes(profiles)
     with store.revise() as revision:
         revision.replace_parts("basic_lines", report, "country", countries)
+    rows = derive(_in_files(store, "basic_lines", countries), _table="concat('basic/', country)")
+    names, order = [f"basic/{c}" for c in countries], ("invoice_number_gts", "invoice_row_id")
     with store.revise() as revision:
-        rows = derive(
-            _in_files(store, "basic_lines", countries), _table="concat('basic/', country)"
-        )
-        names, order = [f"basic/{c}" for c in countries], ("invoice_number_gts", "invoice_row_id")
         _replace_sheets(revision, names, rows, order, BASIC_BLANK)
 
 

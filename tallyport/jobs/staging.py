@@ -51,9 +51,8 @@ def stage_inputs(
         revision.share_parts("declarations_period", "export_rows", recent, columns)
 
         masters = materialize(raw.master_codes)
-        invoiced = invoices.classify(
-            raw.invoiced_for(revision.written("export_rows", recent)), masters
-        )
+        declared = revision.written("export_rows", recent)
+        invoiced = invoices.classify(raw.invoiced_for(declared), masters)
         revision.replace_parts("invoices_period", invoiced, "country", country_codes())
         undated = revision.written("export_rows", [_UNDATED])
         undated = project(undated, *_REJECTED, entry_date="faulty_date").distinct()

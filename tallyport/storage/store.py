@@ -212,10 +212,9 @@ class Revision:
         number = case(*((f"_table = {literal(name)}", str(no)) for no, name in enumerate(names)))
 
         def write_all() -> None:
-            ordered = derive(
-                rows, _table=number
-            ).sortWithinPartitions("_table", *order).drop(*order)
-            marked = ordered.withColumnRenamed(columns[0], _BYTE_ORDER_MARK + columns[0])
+            ordered = derive(rows, _table=number).sortWithinPartitions("_table", *order)
+            first = columns[0]
+            marked = ordered.drop(*order).withColumnRenamed(first, _BYTE_ORDER_MARK + first)
             marked.write.partitionBy("_table").option("maxRecordsPerFile", _ROWS_PER_SHEET).csv(
                 folder.locate(draft),
                 ignoreLeadingWhiteSpace=False,

@@ -60,10 +60,8 @@ def damaged_copies(content: bytes, count: int) -> dict[str, bytes]:
     chance, copies = random.Random(3), {}
     for number in range(count):
         method = (zipfile.ZIP_LZMA, zipfile.ZIP_BZIP2, zipfile.ZIP_DEFLATED)[number % 3]
-        packed = io.BytesIO()
-        with zipfile.ZipFile(io.BytesIO(content)) as old, zipfile.ZipFile(
-            packed, "w", method
-        ) as new:
+        packed, old = io.BytesIO(), zipfile.ZipFile(io.BytesIO(content))
+        with old, zipfile.ZipFile(packed, "w", method) as new:
             for name in old.namelist():
                 new.writestr(name, old.read(name))
             first = new.infolist()[0]

@@ -31,9 +31,8 @@ def test_duty_rollup(spark, tmp_path):
         declared(entry_date="30.6.2021", entry_no="E2", line_amount="0.00005", duty=None),
         declared(entry_date="31.6.2021"),
     ]
-    assert shown(
-        declarations.duty_rollup(spark, write_tables(tmp_path, declarations=lines))
-    ) == bag(
+    found = declarations.duty_rollup(spark, write_tables(tmp_path, declarations=lines))
+    assert shown(found) == bag(
         [
             ("heading", "PE", "2021-07-01", "1111", 1, 1, 1000, 104, None),
             ("heading", "PE", "2021-07-01", None, 1, 1, 1000, 104, None),
@@ -63,9 +62,8 @@ def test_entry_contents(spark, tmp_path):
         declared(end_user="Buyer", invoice_no="910"),
         declared(end_user="buyer", invoice_no="92", source_file="b"),
     ]
-    assert shown(
-        declarations.entry_contents(spark, write_tables(tmp_path, declarations=lines))
-    ) == bag(
+    found = declarations.entry_contents(spark, write_tables(tmp_path, declarations=lines))
+    assert shown(found) == bag(
         [("PE", "E0", 1, 1, 1, 0, None), ("PE", "E1", 3, 2, 3, 2, "910, 92")]
     )
 
@@ -80,9 +78,8 @@ def test_refiled_entries(spark, tmp_path):
         declared(source_file="a", duty="6"),
         declared(source_file="a", entry_no="E2"),
     ]
-    assert shown(
-        declarations.refiled_entries(spark, write_tables(tmp_path, declarations=lines))
-    ) == bag(
+    found = declarations.refiled_entries(spark, write_tables(tmp_path, declarations=lines))
+    assert shown(found) == bag(
         [
             ("PE", "E1", 2, "m", "z", 0, 1, -1000, -104, -217.36),
             ("PE", "E1", 3, "a", "m", 2, 2, 0, 6, 0),
@@ -136,9 +133,8 @@ def test_the_sample_of_entries(spark, tmp_path):
 def test_fx_outliers(spark, tmp_path):
     rates = ["96.999999", "97", "100", "101", "103", "200", "200", "0", "n/a"]
     lines = [declared(entry_no=rate, fx=rate) for rate in rates]
-    assert shown(
-        declarations.fx_outliers(spark, write_tables(tmp_path, declarations=lines))
-    ) == bag(
+    found = declarations.fx_outliers(spark, write_tables(tmp_path, declarations=lines))
+    assert shown(found) == bag(
         [
             ("PE", "2021-07-05", "96.999999", 96.999999, 100, 6, 0.96999999),
             ("PE", "2021-07-05", "200", 200, 100, 6, 2),

@@ -9,9 +9,8 @@ pytestmark = pytest.mark.side_by_side
 
 
 def receipt(delivery: str | None, time: str = "2021-07-05", **changes) -> dict:
-    return {
-        "country": "PE", "delivery_id": delivery, "received_at": time, "incoterm": "DAP"
-    } | changes
+    notice = {"country": "PE", "delivery_id": delivery, "received_at": time, "incoterm": "DAP"}
+    return notice | changes
 
 
 def test_airway_bill_check(spark, tmp_path):
@@ -104,9 +103,8 @@ def test_attach_tariff(spark, tmp_path):
         tariffs=[tariff(), tariff("CL", "84717000"), tariff("CL", "1", "0.06")],
         special_tariffs=[tariff("CL", code, "0", ship_ref="R1") for code in ("84717000", "1")],
     )
-    assert shown(
-        rules.attach_tariff(spark, folder), "product_no", "duty_rate_gts", "tariff"
-    ) == bag(
+    found = rules.attach_tariff(spark, folder)
+    assert shown(found, "product_no", "duty_rate_gts", "tariff") == bag(
         [
             ("listed", 0, "special"),
             ("unlisted", None, "special"),
@@ -155,8 +153,7 @@ def test_vat_exemption(spark, tmp_path):
         ],
         tariffs=[tariff("CO", computer, "0")],
     )
-    assert shown(
-        rules.vat_exemption(spark, folder), "product_no", "tariff_vat", "vat_cusres"
-    ) == bag(
+    found = rules.vat_exemption(spark, folder)
+    assert shown(found, "product_no", "tariff_vat", "vat_cusres") == bag(
         [("below", 190007.6, 217.36), ("unpriced", 190007.6, 217.36)]
     )
