@@ -13,6 +13,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# Holding back one in so many pieces of each length gives the left-over ones partners of all sizes.
+_RESERVE = 10
+
 
 class Layout(NamedTuple):
     """``repeats`` sequences, each with so many pieces of each length and some ``room`` left."""
@@ -31,18 +34,23 @@ def plan_layouts(histogram: np.ndarray, bins: int = 64, depth: int = 6) -> list[
 
     Every pattern of up to ``depth`` bins that fills a sequence gets a number of repeats, which is
     fitted to the histogram and rounded. The pieces that this leaves over are packed by best fit.
+    Of the plans with and without a reserve of pieces for that, the shorter is taken.
     """
     capacity = len(histogram) - 1
     bins = min(bins, capacity)
     bin_of = np.rint(np.arange(capacity + 1) * bins / capacity).astype(int)
     patterns = np.array([[*parts, *[0] * (depth - len(parts))] for parts in _sums(bins, depth)])
-    repeats = np.rint(fit_repeats(patterns, np.bincount(bin_of, histogram)))
 
-    left, layouts = histogram.copy(), []
-    for chosen in np.flatnonzero(repeats):
-        slots = [np.flatnonzero(bin_of == size) for size in patterns[chosen] if size]
-        layouts += _fill_pattern(slots, int(repeats[chosen]), left)
-    return _pack_best_fit(left, layouts)
+    def plan(reserve: np.ndarray | int) -> list[Layout]:
+        left, layouts = histogram - reserve, []
+        repeats = np.rint(fit_repeats(patterns, np.bincount(bin_of, left)))
+        for chosen in np.flatnonzero(repeats):
+            slots = [np.flatnonzero(bin_of == size) for size in patterns[chosen] if size]
+            layouts += _fill_pattern(slots, int(repeats[chosen]), left)
+        return _pack_best_fit(left + reserve, layouts)
+
+    plans = plan(0), plan(histogram // _RESERVE)
+    return min(plans, key=lambda layouts: sum(layout.repeats for layout in layouts))
 
 
 def _sums(total: int, terms: int, largest: int | None = None) -> Iterator[tuple[int, ...]]:
@@ -82,29 +90,39 @@ def fit_repeats(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _fill_pattern(slots: list[np.ndarray], repeats: int, left: np.ndarray) -> Iterator[Layout]:
-    """Take exact lengths out of ``left`` for a pattern, whose ``slots`` list their bin's lengths.
-
-    The last two slots are chosen together, to leave as little room as they can.
-    """
-    capacity = len(left) - 1
-    while repeats:
-        layout, spare = Layout(capacity, 1, Counter()), left.copy()
-        for slot, lengths in enumerate(slots, 1 - len(slots)):
-            lengths = lengths[(spare[lengths] > 0) & (lengths <= layout.room)]
-            if not len(lengths):
-                return
-            longest_up_to = np.maximum.accumulate(np.arange(capacity + 1) * (spare > 0))
-            room = layout.room - lengths
-            waste = {0: room, -1: room - longest_up_to[room]}.get(slot, 0 * room)
-            length = int(lengths[np.lexsort((-spare[lengths], waste))[0]])
-            layout = layout.adding(length, 1, 1)
-            spare[length] -= 1
+    """Take exact lengths out of ``left`` for a pattern, whose ``slots`` are bins of lengths."""
+    while repeats and (layout := _choose_lengths(slots, left.copy())):
         times = min(repeats, *(int(left[n]) // copies for n, copies in layout.pieces.items()))
-        left -= (left - spare) * times
+        for length, copies in layout.pieces.items():
+            left[length] -= copies * times
         repeats -= times
         yield layout._replace(repeats=times)
 
 
+def _choose_lengths(slots: list[np.ndarray], spare: np.ndarray) -> Layout | None:
+    """One sequence of the pattern, if the ``spare`` pieces still make a full one.
+
+    Each slot takes the most plentiful of the lengths that let the later slots leave the least room.
+    """
+    layout = Layout(len(spare) - 1, 1, Counter())
+    for slot in range(len(slots)):
+        lengths, *later = (options[spare[options] > 0] for options in slots[slot:])
+        if not all(map(len, later)):
+            return None
+        lengths = lengths[lengths + sum(options[0] for options in later) <= layout.room]
+        if not len(lengths):
+            return None
+        room = layout.room - lengths
+        if len(later) == 1:
+            waste = room - later[0][np.searchsorted(later[0], room, side="right") - 1]
+        else:
+            waste = (room - sum(options[-1] for options in later)).clip(min=0)
+        length = int(lengths[np.lexsort((-spare[lengths], waste))[0]])
+        layout = layout.adding(length, 1, 1)
+        spare[length] -= 1
+    return None if layout.room else layout
+
+
 def _pack_best_fit(left: np.ndarray, layouts: list[Layout]) -> list[Layout]:
     """Put the pieces ``left``, longest first, into the tightest sequences that have room."""
     capacity, room = len(left) - 1, attrgetter("room")
