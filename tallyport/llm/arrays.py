@@ -1,6 +1,7 @@
 """NumPy helpers for ragged data: one flat array, cut into runs of given sizes."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 
@@ -22,6 +23,15 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[is_first]
 
 
+def number(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``values`` in rising order, and the place of each value among them."""
+    codes, found = pd.factorize(values, size_hint=min(len(values), 1 << 18))
+    order = np.argsort(found)
+    places = np.empty(len(found), np.int32)
+    places[order] = np.arange(len(found), dtype=np.int32)
+    return found[order], places[codes]
+
+
 def find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The place of each ``wanted`` value in the rising array ``ordered``, or -1."""
     if not len(ordered):

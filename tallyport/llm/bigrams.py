@@ -4,25 +4,20 @@ from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 
-from tallyport.llm.arrays import bounds, mix
+from tallyport.llm.arrays import bounds, mix, number
 from tallyport.llm.tasks import in_slices
 from tallyport.llm.words import split_words
 
+Columns = list[np.ndarray]
+
 # The hash that ends each text, and is thereby the context of the next text's first word.
 BOUNDARY = 0
 
-_ENTRIES_BETWEEN_MERGES = 1 << 20
-
 
-def number(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``hashes`` in rising order, and the place of each hash among them."""
-    codes, found = pd.factorize(hashes, size_hint=len(hashes) // 4)
-    order = np.argsort(found)
-    places = np.empty(len(found), np.int32)
-    places[order] = np.arange(len(found), dtype=np.int32)
-    return found[order], places[codes]
+def pair_hashes(contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each pair of word hashes."""
+    return mix(mix(~contexts) + dishes)
 
 
 def add_up(places: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
@@ -41,9 +36,9 @@ class Tokens(NamedTuple):
         """The place of the token before each token."""
         return np.roll(self.places, 1)
 
-    def pairs(self) -> "PairCounts":
-        """Every token with its context, unmerged and in order."""
-        return PairCounts(self.words, self.contexts(), self.places, np.ones_like(self.places))
+    def pairs(self) -> Columns:
+        """The hash of each token's context, and its own."""
+        return [self.words[self.contexts()], self.words[self.places]]
 
 
 def tokenize(texts: Sequence[bytes]) -> Tokens:
@@ -64,55 +59,38 @@ class PairCounts(NamedTuple):
     dishes: np.ndarray
     counts: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each pair."""
-        return mix(mix(~self.words)[self.contexts] + self.words[self.dishes])
-
-    def take(self, rows: np.ndarray | slice) -> "PairCounts":
-        """Some of the pairs, with only the words that they use."""
-        used, places = number(np.concatenate([self.contexts[rows], self.dishes[rows]]))
-        return PairCounts(self.words[used], *np.split(places, 2), self.counts[rows])
-
-    def merged(self) -> "PairCounts":
-        """One entry per distinct pair, in the order of their hashes."""
-        hashes = self.hashes()
-        order = np.argsort(hashes)
-        starts = np.flatnonzero(np.append(True, np.diff(hashes[order]) != 0))
-        counts = np.add.reduceat(self.counts[order], starts, dtype=np.int64)
-        firsts = order[starts]
-        return PairCounts(self.words, self.contexts[firsts], self.dishes[firsts], counts)
-
-
-def sum_pairs(parts: Iterable[Sequence[np.ndarray]]) -> PairCounts:
-    """The sum of a stream of pair counts."""
+    def tally(self, tokens: np.ndarray, tables: np.ndarray) -> Columns:
+        """The words, with their pairs' ``tokens``, and ``tables`` as a context and as a dish."""
+        amounts = (self.dishes, tokens), (self.contexts, tables), (self.dishes, tables)
+        return [self.words, *(add_up(*amount, len(self.words)) for amount in amounts)]
 
-    def merge(held: list[Sequence[np.ndarray]]) -> PairCounts:
-        own_words, contexts, dishes, counts = zip(*held)
-        words, places = number(np.concatenate(own_words))
-        shifts = np.repeat(bounds([*map(len, own_words)])[:-1], [*map(len, counts)])
-        ends = (places[np.concatenate(end) + shifts] for end in (contexts, dishes))
-        return PairCounts(words, *ends, np.concatenate(counts)).merged()
 
-    return _fold(parts, merge)
+def numbered(contexts: np.ndarray, dishes: np.ndarray, counts: np.ndarray) -> PairCounts:
+    """Pairs of word hashes as places in the list of their words."""
+    words, places = number(np.concatenate([contexts, dishes]))
+    return PairCounts(words, *np.split(places, 2), counts)
 
 
-def sum_by_word(parts: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
-    """The sum of a stream of word hashes with columns of amounts, in the order of the hashes."""
+def sum_by_pair(contexts: np.ndarray, dishes: np.ndarray, counts: np.ndarray) -> Columns:
+    """Each distinct pair of word hashes with its total count, in the order of the pairs' hashes."""
+    hashes = pair_hashes(contexts, dishes)
+    order = np.argsort(hashes)
+    starts = np.flatnonzero(np.append(True, np.diff(hashes[order]) != 0))
+    firsts = order[starts]
+    return [
+        contexts[firsts], dishes[firsts], np.add.reduceat(counts[order], starts, dtype=np.int64)
+    ]
 
-    def merge(held: list[Sequence[np.ndarray]]) -> list[np.ndarray]:
-        hashes, *amounts = map(np.concatenate, zip(*held))
-        words, places = number(hashes)
-        return [words, *(add_up(places, amount, len(words)) for amount in amounts)]
 
-    return _fold(parts, merge)
+def sum_by_word(hashes: np.ndarray, *amounts: np.ndarray) -> Columns:
+    """Each distinct word hash, in rising order, with the total of each column of ``amounts``."""
+    words, places = number(hashes)
+    return [words, *(add_up(places, amount, len(words)) for amount in amounts)]
 
 
-def _fold[Part: Sequence](parts: Iterable[Part], merge: Callable[[list[Part]], Part]) -> Part:
-    """Merge now and then on the way, so that a key which every part has takes no extra memory."""
-    held, entries = [], 0
-    for part in parts:
-        if entries > _ENTRIES_BETWEEN_MERGES:
-            held, entries = [merge(held)], 0
-        held.append(part)
-        entries += len(part[-1]) + 64
-    return merge(held)
+def sum_stream(batches: Iterable[Columns], summed: Callable[..., Columns]) -> Columns:
+    """Add up batch by batch, so that a key which every batch has takes no extra memory."""
+    total = []
+    for batch in batches:
+        total = summed(*(map(np.concatenate, zip(total, batch)) if total else batch))
+    return total

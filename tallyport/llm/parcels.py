@@ -1,60 +1,66 @@
 """Integer arrays as compact binary values, so that a shuffle moves thousands of numbers per row."""
 
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import zstandard
 
-# An array's type, the bytes that its largest value needs, and its length.
-_HEADER = "<3sBQ"
+from tallyport.llm.arrays import number
+
+# Whether an array holds places in the dictionary, its type, its length, its least value, and the
+# bytes that its values need above that.
+_HEADER = "<?3sQQB"
 
 # A plane of more bytes than this is worth a code table of its own.
 _SMALL_PLANE = 256
 
 
 def pack(*arrays: np.ndarray) -> bytes:
-    """Flat ``arrays`` as one value. Bytes of equal rank are stored together, to compress well."""
-    size = sum(array.nbytes for array in arrays)
-    settings = zstandard.ZstdCompressionParameters.from_level(1, source_size=size + 1)
-    compressor, parts = zstandard.ZstdCompressor(compression_params=settings).compressobj(), []
-    for array in map(np.ascontiguousarray, arrays):
-        width = (int(array.view(f"u{array.itemsize}").max(initial=0)).bit_length() + 7) // 8
-        header = struct.pack(_HEADER, array.dtype.str.encode(), width, len(array))
-        parts.append(compressor.compress(header))
-        for plane in array.view(np.uint8).reshape(-1, array.itemsize).T[:width]:
-            parts.append(compressor.compress(plane.tobytes()))
-            if len(plane) > _SMALL_PLANE:
-                parts.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    """Flat ``arrays`` as one value. Bytes of equal rank are stored together, to compress well.
+
+    Hashes compress only in rising order. Other arrays of them become places in one such dictionary.
+    """
+    coded = [array.dtype == np.uint64 and (array[1:] < array[:-1]).any() for array in arrays]
+    words, places = np.empty(0, np.uint64), None
+    if any(coded):
+        words, places = number(np.concatenate([*compress(arrays, coded)]))
+    planes = [*_planes(words, False)]
+    for array, is_coded in zip(arrays, coded):
+        if is_coded:
+            array, places = places[: len(array)], places[len(array) :]
+        planes += _planes(array, is_coded)
+
+    compressor = zstandard.ZstdCompressor(level=1).compressobj(sum(map(len, planes)))
+    parts = []
+    for plane in planes:
+        parts.append(compressor.compress(plane))
+        if len(plane) > _SMALL_PLANE:
+            parts.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*parts, compressor.flush()])
 
 
+def _planes(array: np.ndarray, is_coded: bool) -> Iterator[bytes]:
+    unsigned = array.astype(f"<u{array.itemsize}")
+    least = unsigned.min() if len(array) else 0
+    unsigned -= least
+    width = (int(unsigned.max(initial=0)).bit_length() + 7) // 8
+    yield struct.pack(_HEADER, is_coded, array.dtype.str.encode(), len(array), least, width)
+    for plane in unsigned.view(np.uint8).reshape(-1, array.itemsize).T[:width]:
+        yield plane.tobytes()
+
+
 def unpack(parcel: bytes) -> list[np.ndarray]:
     """The arrays that ``pack`` was given."""
-    data = zstandard.ZstdDecompressor().decompressobj().decompress(parcel)
-    arrays, start = [], 0
+    data, arrays, start = zstandard.decompress(parcel), [], 0
     while start < len(data):
-        kind, width, length = struct.unpack_from(_HEADER, data, start)
-        array = np.zeros(length, kind.decode())
+        is_coded, kind, length, least, width = struct.unpack_from(_HEADER, data, start)
         start += struct.calcsize(_HEADER)
+        array = np.zeros(length, kind.decode())
         for plane in array.view(np.uint8).reshape(-1, array.itemsize).T[:width]:
             plane[:] = np.frombuffer(data, np.uint8, length, start)
             start += length
-        arrays.append(array)
-    return arrays
-
-
-def unpack_joined(parcels: Iterable[bytes]) -> list[np.ndarray]:
-    """The arrays of several like parcels, each joined end to end."""
-    return [np.concatenate(parts) for parts in zip(*map(unpack, parcels))]
-
-
-def by_shard(hashes: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
-    """The stretch of the rising ``hashes`` that each shard owns, for the shards that own any.
-
-    Shards own consecutive ranges. So their answers, joined in their order, line up with ``hashes``.
-    """
-    owner = (hashes >> 32) * np.uint64(shards) >> 32
-    starts = np.flatnonzero(np.diff(owner.astype(np.int64), prepend=-1)).tolist()
-    for start, end in zip(starts, [*starts[1:], len(hashes)]):
-        yield int(owner[start]), slice(start, end)
+        array.view(f"<u{array.itemsize}")[:] += least
+        arrays.append(arrays[0][array] if is_coded else array)
+    return arrays[1:]

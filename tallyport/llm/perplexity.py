@@ -4,7 +4,8 @@ Each block of texts asks the model's shards about its distinct words and word pa
 word costs one question per block. The answers come back in the order of the questions.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -13,23 +14,18 @@ from pyspark.sql import functions as F
 
 from tallyport.llm.arrays import distinct, find, run_sums
 from tallyport.llm.bigrams import Tokens, tokenize
-from tallyport.llm.parcels import by_shard, pack, unpack, unpack_joined
-from tallyport.llm.pitman_yor import (
-    BLOCK_BYTES,
-    MAIL,
-    Franchise,
-    LanguageModel,
-    Mail,
-    Topic,
-    deliver,
-    empty_shard,
-)
+from tallyport.llm.mail import MAIL, Inbox, Mail, Post, by_sender, deliver, records
+from tallyport.llm.parcels import pack, unpack
+from tallyport.llm.pitman_yor import BLOCK_BYTES, Franchise, LanguageModel, Topic, Totals
 from tallyport.llm.tasks import Rows, in_slices, map_rows, utf8
 from tallyport.llm.workspace import Workspace, keep
 from tallyport.operators.frames import derive
 
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
+# A model that is small for its corpus is copied, until it has a shard for every so many blocks.
+_BLOCKS_PER_SHARD = 4
+
 
 def score_texts(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per row of ``docs``, with the probability of its whole text.
@@ -42,16 +38,19 @@ def score_texts(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_
     A null or empty text is just its end. A model of no text gives every text probability 1. Null
     and repeated ids are handed on, other columns are ignored, and no rows give no rows.
     """
-    franchise, samples = model.franchise, model.samples
-    texts = docs.select(F.col("doc_id").cast("bigint"), utf8("text"))
+    franchise, texts = model.franchise, docs.select(F.col("doc_id").cast("bigint"), utf8("text"))
     with Workspace(docs.sparkSession) as work:
         blocks = map_rows(texts, partial(_pack_blocks, size=block_bytes), MAIL)
         blocks = work.keep(derive(blocks, to="monotonically_increasing_id()"))
-        questions = map_rows(blocks, partial(_ask, franchise=franchise), MAIL)
-        answer = partial(_answer, samples=len(samples))
-        answers = work.keep(deliver([model.table, questions], answer))
-        score = partial(_score_block, franchise=franchise, samples=samples)
-        scores = deliver([blocks, answers], score, _SCORES)
+        count = blocks.count()
+        copies = 1 + count // (_BLOCKS_PER_SHARD * franchise.shards)
+        post = Post(max(count, copies * franchise.shards), franchise.post.fan_out)
+        scorer = _Scorer(franchise, model.samples, post, copies)
+
+        addresses = f"explode(sequence(to * {copies}, (to + 1) * {copies} - 1))"
+        questions = post.relay(map_rows(blocks, scorer.ask, MAIL))
+        answers = work.keep(deliver([derive(model.table, to=addresses), questions], scorer.answer))
+        scores = deliver([blocks, post.relay(answers)], scorer.score, _SCORES)
         return keep(derive(scores, perplexity="pow(10, -score / n_tokens)"))
 
 
@@ -59,57 +58,63 @@ def _pack_blocks(rows: Rows, size: int) -> Iterator[Mail]:
     for block in in_slices(rows, size):
         ids, texts = zip(*block)
         names = np.array([(doc_id or 0, doc_id is None) for doc_id in ids], np.int64).T
-        yield Mail(0, Topic.TEXTS, 0, pack(*names, *tokenize(texts)))
-
-
-def _ask(blocks: Rows, franchise: Franchise) -> Iterator[Mail]:
-    for block in map(Mail._make, blocks):
-        tokens = Tokens(*unpack(block.parcel)[2:])
-        wanted = distinct(franchise.lookup_keys(tokens.pairs().hashes())), tokens.words
-        parts = [dict(by_shard(hashes, franchise.shards)) for hashes in wanted]
-        for shard in sorted({*parts[0], *parts[1]}):
-            asked = (hashes[part.get(shard, slice(0))] for hashes, part in zip(wanted, parts))
-            yield Mail(shard, Topic.QUESTION, block.to, pack(*asked))
-
-
-def _answer(shard: int, inbox: Iterator[Mail], samples: int) -> Iterator[Mail]:
-    tables = _with_zeros(*empty_shard(samples))
-    for mail in inbox:
-        content = unpack(mail.parcel)
-        if mail.topic == Topic.MODEL:
-            tables = _with_zeros(content[:3], content[3:])
-            continue
-        answer = []
-        for asked, (hashes, *columns) in zip(content, tables):
-            places = find(hashes, asked)
-            answer += (column[places] for column in columns)
-        yield Mail(mail.sender, Topic.ANSWER, shard, pack(*answer))
-
-
-def _with_zeros(*tables: Sequence[np.ndarray]) -> list[list[np.ndarray]]:
-    """End each column of amounts with a zero, which is where a hash that is not found points."""
-    return [[hashes, *(np.append(column, 0) for column in columns)] for hashes, *columns in tables]
-
-
-def _score_block(
-    _: int, inbox: Iterator[Mail], franchise: Franchise, samples: Sequence[tuple[int, int]]
-) -> Rows:
-    ids, unnamed, *block = unpack(next(inbox).parcel)
-    tokens = Tokens(*block)
-    pair_counts, pair_tables, counts, *seatings = unpack_joined(mail.parcel for mail in inbox)
-    _, pairs = np.unique(franchise.lookup_keys(tokens.pairs().hashes()), return_inverse=True)
-    contexts, dishes = tokens.contexts(), tokens.places
-
-    # A prediction is linear in the pair's own tables, so their mean can stand in for each sample's.
-    seated = pair_counts[pairs], pair_tables[pairs] / len(samples), counts[contexts]
-    chances = np.zeros(len(dishes))
-    for sample, totals in enumerate(samples):
-        context_tables, *in_parent = seatings[3 * sample : 3 * sample + 3]
-        from_parent = franchise.from_parent(*in_parent, totals)
-        chances += franchise.context.predict(*seated, context_tables[contexts], from_parent[dishes])
-
-    unigram = np.log10((counts + 1) / (franchise.tokens + franchise.vocabulary + 1))
-    per_token = counts.clip(max=1)[dishes], unigram[dishes], np.log10(chances / len(samples))
-    columns = np.ma.array(ids, mask=unnamed), tokens.sizes
-    columns += tuple(run_sums(values, tokens.sizes) for values in per_token)
-    return zip(*(column.tolist() for column in columns))
+        yield Mail(0, Topic.TEXTS, pack(*names, *tokenize(texts)), 0)
+
+
+@dataclass(frozen=True)
+class _Scorer:
+    """The three steps of scoring. Each shard has so many ``copies``, at consecutive addresses."""
+
+    franchise: Franchise
+    samples: tuple[Totals, ...]
+    post: Post
+    copies: int
+
+    def ask(self, blocks: Rows) -> Iterator[Mail]:
+        for block in map(Mail._make, blocks):
+            tokens = Tokens(*unpack(block.parcel)[2:])
+            copy = np.random.default_rng(block.to).integers(self.copies)
+            pairs = distinct(self.franchise.pair_keys(*tokens.pairs()))
+            for topic, keys in (Topic.PAIR_QUESTION, pairs), (Topic.WORD_QUESTION, tokens.words):
+                to = self.franchise.owners(keys) * self.copies + copy
+                yield from self.post.send(topic, block.to, to, keys)
+
+    def answer(self, shard: int, inbox: Inbox) -> Iterator[Mail]:
+        """Look each key up. One that is not found points at a zero that ends every column."""
+        lookups = {
+            Topic.PAIR_QUESTION: (Topic.PAIR_MODEL, 2, Topic.PAIR_ANSWER),
+            Topic.WORD_QUESTION: (Topic.WORD_MODEL, 1 + 3 * len(self.samples), Topic.WORD_ANSWER),
+        }
+        owned = {}
+        for topic, letters in inbox:
+            if topic not in lookups:
+                owned = {topic: unpack(next(letters).parcel)}
+                continue
+            part, width, reply = lookups[topic]
+            keys, *columns = owned.get(part, np.empty((1 + width, 0), np.int64))
+            for _, senders, asked in records(letters):
+                places = find(keys, asked)
+                answers = (np.append(column, 0)[places] for column in columns)
+                yield from self.post.send(reply, shard, senders, *answers)
+
+    def score(self, _: int, inbox: Inbox) -> Rows:
+        franchise, (_, (block,)) = self.franchise, next(inbox)
+        ids, unnamed, *content = unpack(block.parcel)
+        tokens = Tokens(*content)
+        _, pairs = np.unique(franchise.pair_keys(*tokens.pairs()), return_inverse=True)
+        (pair_counts, pair_tables), (counts, *seatings) = (by_sender(mail) for _, mail in inbox)
+        contexts, dishes = tokens.contexts(), tokens.places
+
+        # A prediction is linear in the pair's own tables, so their mean serves for every sample.
+        seated = pair_counts[pairs], pair_tables[pairs] / len(self.samples), counts[contexts]
+        chances = np.zeros(len(dishes))
+        for sample, totals in enumerate(self.samples):
+            context_tables, *in_parent = seatings[3 * sample : 3 * sample + 3]
+            from_parent = franchise.from_parent(*in_parent, totals)[dishes]
+            chances += franchise.context.predict(*seated, context_tables[contexts], from_parent)
+        chances /= len(self.samples)
+
+        unigram = np.log10((counts + 1) / (franchise.tokens + franchise.vocabulary + 1))
+        per_token = counts.clip(max=1)[dishes], unigram[dishes], np.log10(chances)
+        sums = (run_sums(values, tokens.sizes).tolist() for values in per_token)
+        return zip(np.ma.array(ids, mask=unnamed).tolist(), tokens.sizes.tolist(), *sums)

@@ -7,31 +7,35 @@ new dishes uniformly from the vocabulary and one unknown word.
 
 The model is a table of shards and never leaves the cluster. Each shard owns a range of word hashes
 and a range of pair hashes, so the restaurant of a very common word is spread over all of them.
-Tasks exchange their counts as parcels of arrays, which are far smaller than a row per pair.
 
 A sweep redraws the tables of every pair, then those of every word in the parent. As in Newman et
 al., "Distributed Algorithms for Topic Models" (2009), the restaurants' totals are held fixed during
 a sweep. Every draw is seeded by its sweep and shard, so a task that is run again repeats itself.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from enum import IntEnum, auto
 from functools import partial
-from itertools import groupby
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.llm.bigrams import PairCounts, add_up, sum_by_word, sum_pairs, tokenize
-from tallyport.llm.parcels import by_shard, pack, unpack, unpack_joined
+from tallyport.llm.bigrams import (
+    PairCounts,
+    numbered,
+    pair_hashes,
+    sum_by_pair,
+    sum_by_word,
+    sum_stream,
+    tokenize,
+)
+from tallyport.llm.mail import MAIL, Inbox, Mail, Post, by_sender, deliver, on_topics, records
+from tallyport.llm.parcels import pack, unpack
 from tallyport.llm.seating import Restaurant
-from tallyport.llm.tasks import Rows, in_slices, map_groups, map_rows, utf8
+from tallyport.llm.tasks import Rows, in_slices, map_rows, utf8
 from tallyport.llm.workspace import Workspace, keep
-from tallyport.operators.frames import stack
 
 # A task works on blocks of this much text, and the model has one shard per block.
 BLOCK_BYTES = 6 << 20
@@ -40,42 +44,24 @@ BLOCK_BYTES = 6 << 20
 # million is thereby taken for a seen one. Words always keep all 64 bits.
 _PAIR_BITS = 40
 
-MAIL = "to bigint, topic int, sender bigint, parcel binary, totals array<bigint>"
+Totals = tuple[int, int]
 
 
 class Topic(IntEnum):
     """What a parcel holds. A task receives its mail in this order."""
 
-    LONE_PAIRS = auto()  # Hashes of pairs seen once. Each has one table and needs no sampling.
-    REPEATED_PAIRS = auto()  # The counts of all other pairs.
+    LONE_PAIRS = auto()  # Keys of pairs seen once. Each has one table and needs no sampling.
+    PAIRS = auto()  # The counts of a block's pairs, or of a shard's other pairs.
     PAIR_TABLES = auto()  # Their tables after a sweep.
-    TALLY = auto()  # Words with their tokens, their tables as a context and as a dish.
+    TALLY = auto()  # Words with their tokens, and their tables as a context and as a dish.
     WORD_TABLES = auto()  # The same after a sweep, and their tables in the parent.
-    MODEL = auto()  # A finished shard.
     TEXTS = auto()  # A block to be scored.
-    QUESTION = auto()
-    ANSWER = auto()
-
-
-class Mail(NamedTuple):
-    """A parcel for a shard or block, with two amounts that are summed over all shards."""
-
-    to: int
-    topic: int
-    sender: int
-    parcel: bytes
-    totals: tuple[int, int] | None = None
-
-
-def deliver(
-    mail: Iterable[DataFrame], work: Callable[[int, Iterator[Mail]], Rows], schema: str = MAIL
-) -> DataFrame:
-    """Call ``work`` for each addressee with a stream of its mail, by topic and then by sender."""
-
-    def read(to: int, rows: Rows) -> Rows:
-        return work(to, (Mail(to, *row) for row in rows))
-
-    return map_groups(stack(*mail).select(*Mail._fields), read, schema, ["topic", "sender"])
+    PAIR_MODEL = auto()  # A finished shard's keys, their counts and their tables over all samples.
+    PAIR_QUESTION = auto()
+    PAIR_ANSWER = auto()
+    WORD_MODEL = auto()  # Its words and tokens, and their three kinds of tables in each sample.
+    WORD_QUESTION = auto()
+    WORD_ANSWER = auto()
 
 
 @dataclass(frozen=True)
@@ -84,32 +70,39 @@ class Franchise:
 
     context: Restaurant
     parent: Restaurant
-    shards: int
-    tokens: int
-    vocabulary: int
+    post: Post
+    tokens: int = 0
+    vocabulary: int = 0
 
-    def from_parent(
-        self, customers: np.ndarray, tables: np.ndarray, totals: tuple[int, int]
-    ) -> np.ndarray:
-        """The parent's probability of words with these customers and tables, out of ``totals``."""
-        return self.parent.predict(customers, tables, *totals, 1 / (self.vocabulary + 1))
+    @property
+    def shards(self) -> int:
+        """Into how many ranges the hashes are divided."""
+        return self.post.addressees
+
+    def owners(self, hashes: np.ndarray) -> np.ndarray:
+        """Each hash's shard. It rises with the hash, so answers by sender are in hash order."""
+        return ((hashes >> 32) * np.uint64(self.shards) >> 32).astype(np.int64)
+
+    def send(self, topic: Topic, sender: int, *columns: np.ndarray) -> Iterator[Mail]:
+        """Send each record to the owner of the hash in its first column."""
+        return self.post.send(topic, sender, self.owners(columns[0]), *columns)
 
-    def lookup_keys(self, pair_hashes: np.ndarray) -> np.ndarray:
-        """The leading bits of the hashes, by which the model knows its pairs."""
+    def pair_keys(self, contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
+        """The leading bits of the pairs' hashes, by which the model knows them."""
         spare = max(64 - _PAIR_BITS - self.shards.bit_length(), 0)
-        return pair_hashes >> spare << spare
+        return pair_hashes(contexts, dishes) >> spare << spare
+
+    def from_parent(self, customers: np.ndarray, tables: np.ndarray, totals: Totals) -> np.ndarray:
+        """The parent's probability of words with these customers and tables, out of ``totals``."""
+        return self.parent.predict(customers, tables, *totals, 1 / (self.vocabulary + 1))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``table`` of shards, and the parent's customers and tables in each sampled seating.
-
-    A shard holds its pairs' keys, counts and tables over all samples; then its words and their
-    counts; then per sample their tables as a context, and their customers and tables in the parent.
-    """
+    """The ``table`` of shards, and the parent's customers and tables in each sampled seating."""
 
     franchise: Franchise
-    samples: tuple[tuple[int, int], ...]
+    samples: tuple[Totals, ...]
     table: DataFrame
 
 
@@ -120,72 +113,71 @@ def fit_language_model(
     burn_in: int = 3,
     samples: int = 3,
     block_bytes: int = BLOCK_BYTES,
+    fan_out: int = 1_024,
 ) -> LanguageModel:
     """Seat every token of every ``text``, and keep ``samples`` seatings after ``burn_in`` sweeps.
 
-    A null or empty text is just its end, and a repeated row counts each time.
+    A null or empty text is just its end, and a repeated row counts each time. ``fan_out`` is the
+    most shards that a task writes to directly; it never changes a result.
     """
-    if burn_in < 1 or samples < 1:
-        raise ValueError("need at least one sweep of burn-in and one sample")
+    if burn_in < 1 or samples < 1 or fan_out < 2:
+        raise ValueError("need a sweep of burn-in, a sample and a fan-out of two")
     texts = docs.select(utf8("text").alias("text"))
-    shards = 1 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // block_bytes
+    post = Post(1 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // block_bytes, fan_out)
+    franchise = Franchise(context, parent, post)
 
     with Workspace(docs.sparkSession) as work:
-        pairs = map_rows(texts, partial(_mail_pairs, shards=shards, size=block_bytes), MAIL)
-        pairs = work.keep(deliver([pairs], partial(_count_pairs, shards=shards)))
-        words = work.keep(deliver([_on(pairs, Topic.TALLY)], _count_words))
-        franchise = Franchise(context, parent, shards, *_totals(words))
+        sent = post.relay(map_rows(texts, partial(_send_pairs, franchise, block_bytes), MAIL))
+        pairs = work.keep(deliver([sent], partial(_count_pairs, franchise)))
+        words = work.keep(deliver([post.relay(on_topics(pairs, Topic.TALLY))], _count_words))
+        tokens, vocabulary = _totals(words)
+        franchise = replace(franchise, tokens=tokens, vocabulary=vocabulary)
 
         seatings, totals = [], [(0, 0)]
         for number in range(burn_in + samples):
             sweep = _Sweep(franchise, number, totals[-1])
-            answers = [_on(seating, Topic.ANSWER) for seating in seatings[-1:]]
-            seated = deliver([_on(pairs, Topic.REPEATED_PAIRS), *answers], sweep.seat_pairs)
-            seatings.append(work.keep(deliver([words, seated], sweep.seat_words)))
+            answers = [post.relay(on_topics(last, Topic.WORD_ANSWER)) for last in seatings[-1:]]
+            seated = deliver([on_topics(pairs, Topic.PAIRS), *answers], sweep.seat_pairs)
+            seatings.append(work.keep(deliver([words, post.relay(seated)], sweep.seat_words)))
             totals.append(_totals(seatings[-1]))
 
-        parts = [_on(kept, Topic.PAIR_TABLES, Topic.WORD_TABLES) for kept in seatings[burn_in:]]
-        parts.append(_on(pairs, Topic.LONE_PAIRS, Topic.REPEATED_PAIRS))
-        table = keep(deliver(parts, partial(_finish_shard, franchise=franchise, samples=samples)))
+        parts = [on_topics(one, Topic.PAIR_TABLES, Topic.WORD_TABLES) for one in seatings[burn_in:]]
+        parts.append(on_topics(pairs, Topic.LONE_PAIRS, Topic.PAIRS))
+        table = keep(deliver(parts, partial(_finish_shard, franchise)))
         return LanguageModel(franchise, tuple(totals[-samples:]), table)
 
 
-def _on(mail: DataFrame, *topics: Topic) -> DataFrame:
-    return mail.where(F.col("topic").isin(*map(int, topics)))
-
-
-def _totals(mail: DataFrame) -> tuple[int, int]:
+def _totals(mail: DataFrame) -> Totals:
     return tuple(mail.selectExpr(*(f"coalesce(sum(totals[{i}]), 0)" for i in range(2))).first())
 
 
-def _mail_pairs(texts: Rows, shards: int, size: int) -> Iterator[Mail]:
-    for block in in_slices(texts, size):
-        pairs = tokenize([text for (text,) in block]).pairs().merged()
-        for shard, rows in by_shard(pairs.hashes(), shards):
-            yield Mail(shard, Topic.REPEATED_PAIRS, 0, pack(*pairs.take(rows)))
-
-
-def _mail_words(topic: Topic, sender: int, shards: int, *columns: np.ndarray) -> Iterator[Mail]:
-    for shard, rows in by_shard(columns[0], shards):
-        yield Mail(shard, topic, sender, pack(*(column[rows] for column in columns)))
-
-
-def _tally(pairs: PairCounts, tokens: np.ndarray, tables: np.ndarray) -> list[np.ndarray]:
-    amounts = (pairs.dishes, tokens), (pairs.contexts, tables), (pairs.dishes, tables)
-    return [pairs.words, *(add_up(*amount, len(pairs.words)) for amount in amounts)]
+def _send_pairs(franchise: Franchise, block_bytes: int, texts: Rows) -> Iterator[Mail]:
+    for block in in_slices(texts, block_bytes):
+        tokens = tokenize([text for (text,) in block])
+        pairs = sum_by_pair(*tokens.pairs(), np.ones_like(tokens.places))
+        checksum = int(tokens.words.sum() >> 1)
+        to = franchise.owners(franchise.pair_keys(*pairs[:2]))
+        yield from franchise.post.send(Topic.PAIRS, checksum, to, *pairs)
 
 
-def _count_pairs(shard: int, inbox: Iterator[Mail], shards: int) -> Iterator[Mail]:
-    pairs = sum_pairs(unpack(mail.parcel) for mail in inbox)
-    lone = pairs.counts == 1
-    yield Mail(shard, Topic.LONE_PAIRS, shard, pack(pairs.hashes()[lone]))
-    yield Mail(shard, Topic.REPEATED_PAIRS, shard, pack(*pairs.take(~lone)))
-    yield from _mail_words(Topic.TALLY, shard, shards, *_tally(pairs, pairs.counts, lone))
+def _count_pairs(franchise: Franchise, shard: int, inbox: Inbox) -> Iterator[Mail]:
+    _, letters = next(inbox)
+    pairs = sum_stream((batch[2:] for batch in records(letters)), sum_by_pair)
+    contexts, dishes, counts = pairs
+    lone = counts == 1
+    repeated = numbered(*(column[~lone] for column in pairs))
+    yield Mail(shard, Topic.LONE_PAIRS, pack(franchise.pair_keys(contexts[lone], dishes[lone])), 0)
+    yield Mail(shard, Topic.PAIRS, pack(*repeated), 0)
+    yield from franchise.send(Topic.TALLY, shard, *numbered(*pairs).tally(counts, lone))
 
 
-def _count_words(shard: int, inbox: Iterator[Mail]) -> Iterator[Mail]:
-    words, tokens, *tables = sum_by_word(unpack(mail.parcel) for mail in inbox)
-    yield Mail(shard, Topic.TALLY, shard, pack(words, tokens, *tables), (tokens.sum(), len(words)))
+def _count_words(shard: int, inbox: Inbox) -> Iterator[Mail]:
+    """One tally of what no sweep changes, which the shard receives again in each of them."""
+    _, letters = next(inbox)
+    words, tokens, *tables = sum_stream((batch[2:] for batch in records(letters)), sum_by_word)
+    here = np.full(len(words), shard)
+    parcel = pack(here, here, words, tokens, *tables)
+    yield Mail(shard, Topic.TALLY, parcel, totals=(tokens.sum(), len(words)))
 
 
 @dataclass(frozen=True)
@@ -194,65 +186,60 @@ class _Sweep:
 
     franchise: Franchise
     number: int
-    totals: tuple[int, int]
+    totals: Totals
 
-    def seat_pairs(self, shard: int, inbox: Iterator[Mail]) -> Iterator[Mail]:
+    def seat_pairs(self, shard: int, inbox: Inbox) -> Iterator[Mail]:
         """Redraw the tables of a shard's repeated pairs, and report them to their words."""
-        level, shards = self.franchise.context, self.franchise.shards
-        pairs = PairCounts(*unpack(next(inbox).parcel))
-        if answers := unpack_joined(mail.parcel for mail in inbox):
-            context_tables, *in_parent = answers
-            from_parent = self.franchise.from_parent(*in_parent, self.totals)
+        franchise, level = self.franchise, self.franchise.context
+        _, (own,) = next(inbox)
+        pairs = PairCounts(*unpack(own.parcel))
+        # The first sweep has no answers yet, and starts from the power law that the discount gives.
+        tables = np.rint(pairs.counts**level.discount).astype(np.int64)
+        for _, answers in inbox:
+            context_tables, *in_parent = by_sender(answers)
+            from_parent = franchise.from_parent(*in_parent, self.totals)
             urge = level.urge(context_tables[pairs.contexts], from_parent[pairs.dishes])
             tables = level.draw_tables(pairs.counts, urge, self._random(shard, 1))
-        else:
-            tables = np.rint(pairs.counts**level.discount).astype(np.int64)
-        yield Mail(shard, Topic.PAIR_TABLES, self.number, pack(tables))
-        yield from _mail_words(Topic.TALLY, shard, shards, *_tally(pairs, 0 * tables, tables))
-        yield from _mail_words(Topic.QUESTION, shard, shards, pairs.words)
+        yield Mail(shard, Topic.PAIR_TABLES, pack(tables), self.number)
+        yield from franchise.send(Topic.TALLY, shard, *pairs.tally(0 * tables, tables))
+        yield from franchise.send(Topic.WORD_QUESTION, shard, pairs.words)
 
-    def seat_words(self, shard: int, inbox: Iterator[Mail]) -> Iterator[Mail]:
+    def seat_words(self, shard: int, inbox: Inbox) -> Iterator[Mail]:
         """Redraw the parent's tables of a shard's words, and tell the pairs that use them."""
         level, vocabulary = self.franchise.parent, self.franchise.vocabulary
         urge = level.urge(max(self.totals[1], vocabulary), 1 / (vocabulary + 1))
-        for topic, letters in groupby(inbox, lambda mail: mail.topic):
+        for topic, letters in inbox:
             if topic == Topic.PAIR_TABLES:
                 yield from letters
             elif topic == Topic.TALLY:
-                words, tokens, *seating = sum_by_word(unpack(mail.parcel) for mail in letters)
-                seating.append(level.draw_tables(seating[1], urge, self._random(shard, 0)))
-                parcel, totals = pack(words, tokens, *seating), (seating[1].sum(), seating[2].sum())
-                yield Mail(shard, Topic.WORD_TABLES, self.number, parcel, totals)
+                tallies = (batch[2:] for batch in records(letters))
+                words, tokens, context_tables, customers = sum_stream(tallies, sum_by_word)
+                tables = level.draw_tables(customers, urge, self._random(shard, 0))
+                seating = context_tables, customers, tables
+                parcel, totals = pack(words, tokens, *seating), (customers.sum(), tables.sum())
+                yield Mail(shard, Topic.WORD_TABLES, parcel, self.number, totals)
             else:
-                for mail in letters:
-                    asked = np.searchsorted(words, *unpack(mail.parcel))
-                    yield Mail(mail.sender, Topic.ANSWER, shard, pack(*(c[asked] for c in seating)))
+                for _, senders, asked in records(letters):
+                    places = np.searchsorted(words, asked)
+                    answers = (column[places] for column in seating)
+                    yield from self.franchise.post.send(Topic.WORD_ANSWER, shard, senders, *answers)
 
     def _random(self, shard: int, level: int) -> np.random.Generator:
         return np.random.default_rng([self.number, level, shard])
 
 
-def _finish_shard(
-    shard: int, inbox: Iterator[Mail], franchise: Franchise, samples: int
-) -> Iterator[Mail]:
-    parcels = defaultdict(list)
-    for mail in inbox:
-        parcels[mail.topic].append(unpack(mail.parcel))
-    pairs, words = empty_shard(samples)
-
-    for (lone,), repeated in zip(parcels[Topic.LONE_PAIRS], parcels[Topic.REPEATED_PAIRS]):
-        repeated, once = PairCounts(*repeated), np.ones(len(lone), np.int64)
-        tables = sum(drawn for (drawn,) in parcels[Topic.PAIR_TABLES])
-        both = zip((lone, once, once * samples), (repeated.hashes(), repeated.counts, tables))
-        hashes, counts, tables = map(np.concatenate, both)
-        order = np.argsort(hashes, kind="stable")
-        pairs = [franchise.lookup_keys(hashes[order]), counts[order], tables[order]]
-    if seatings := parcels[Topic.WORD_TABLES]:
-        words = [*seatings[0][:2], *(column for seating in seatings for column in seating[2:])]
-    yield Mail(shard, Topic.MODEL, shard, pack(*pairs, *words))
-
-
-def empty_shard(samples: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """The columns of the pairs and of the words of a shard that owns none."""
-    hashes, amounts = np.empty(0, np.uint64), np.empty(0, np.int64)
-    return [hashes, amounts, amounts], [hashes, *[amounts] * (1 + 3 * samples)]
+def _finish_shard(franchise: Franchise, shard: int, inbox: Inbox) -> Iterator[Mail]:
+    parcels = {topic: [unpack(letter.parcel) for letter in letters] for topic, letters in inbox}
+    if samples := parcels.get(Topic.PAIR_TABLES):
+        [(lone,)], [(words, contexts, dishes, counts)] = (
+            parcels[topic] for topic in (Topic.LONE_PAIRS, Topic.PAIRS)
+        )
+        once = np.ones(len(lone), np.int64)
+        keys = np.append(lone, franchise.pair_keys(words[contexts], words[dishes]))
+        tables = np.append(once * len(samples), sum(drawn for (drawn,) in samples))
+        order = np.argsort(keys, kind="stable")
+        parcel = pack(keys[order], np.append(once, counts)[order], tables[order])
+        yield Mail(shard, Topic.PAIR_MODEL, parcel, 0)
+    if seatings := parcels.get(Topic.WORD_TABLES):
+        tables = (column for seating in seatings for column in seating[2:])
+        yield Mail(shard, Topic.WORD_MODEL, pack(*seatings[0][:2], *tables), 0)

@@ -4,13 +4,15 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pytest
 from hypothesis import given, strategies
 from hypothesis import settings as trials
 
 from tallyport.llm import corpus as rows
 from tallyport.llm.arrays import bounds, distinct, find, lowest_linked, run_sums
-from tallyport.llm.parcels import by_shard, pack, unpack
-from tallyport.llm.tasks import in_slices
+from tallyport.llm.mail import MAIL, Post, by_sender, deliver
+from tallyport.llm.parcels import pack, unpack
+from tallyport.llm.tasks import in_slices, map_rows
 from tallyport.llm.words import split_words
 from tallyport.llm.workspace import Workspace, keep
 from tallyport.operators.frames import project
@@ -39,18 +41,28 @@ def test_long_words_that_differ_anywhere_have_different_hashes():
 @trials(deadline=None, database=None)
 def test_a_parcel_gives_its_arrays_back(hashes, numbers):
     arrays = np.array(hashes, np.uint64), np.array(numbers * 9, np.int32), np.zeros(3, np.int64)
+    arrays += (np.sort(arrays[0]), arrays[0][::-2])
     assert [(a.dtype, a.tolist()) for a in unpack(pack(*arrays))] == [
         (a.dtype, a.tolist()) for a in arrays
     ]
 
 
-@given(HASHES, strategies.integers(1, 10**8))
-@trials(deadline=None, database=None)
-def test_shards_own_consecutive_stretches(hashes, shards):
-    ordered = distinct(np.array(hashes, np.uint64))
-    stretches = dict(by_shard(ordered, shards))
-    assert all(0 <= shard < shards for shard in stretches)
-    assert [h for shard in sorted(stretches) for h in ordered[stretches[shard]]] == list(ordered)
+@pytest.mark.side_by_side
+def test_relays_bring_every_record_home_in_order_and_in_few_parcels(spark):
+    post = Post(addressees=64, fan_out=4)
+
+    def write(senders):
+        for (sender,) in senders:
+            yield from post.send(1, sender, np.arange(192) % 64, 3 * sender + np.arange(192) // 64)
+
+    def read(to, inbox):
+        return [(to, by_sender(letters)[0].tolist()) for _, letters in inbox]
+
+    sent = map_rows(spark.range(64), write, MAIL)
+    relayed = keep(post.relay(sent))
+    received = deliver([relayed], read, "to bigint, numbers array<bigint>")
+    assert dict(received.collect()) == dict.fromkeys(range(64), list(range(192)))
+    assert max(sent.count(), relayed.count()) <= 64 * 4
 
 
 def test_runs_may_be_empty():

@@ -92,7 +92,9 @@ def test_sharded_sweeps_agree_with_the_sequential_sampler(spark):
 @pytest.mark.side_by_side
 def test_a_hand_worked_model_with_mostly_empty_shards(spark):
     training = corpus(spark, [(1, "a" * 20 + " b")])
-    model = fit_language_model(training, CONTEXT, PARENT, burn_in=1, samples=2, block_bytes=1)
+    model = fit_language_model(
+        training, CONTEXT, PARENT, burn_in=1, samples=2, block_bytes=1, fan_out=5
+    )
     unknown = (3 + 0.4 * 3) / 4 / (3 + 3)
     known = (1 - 0.4) / (3 + 3) + unknown
     seen, backed_off = (1 - 0.6 + 2.6 * known) / 3, 2.6 / 3
@@ -108,7 +110,7 @@ def test_counts_cover_odd_and_very_long_texts(spark):
     training = [None, "", "É é\0 x", "x " * 300_000 + "last", "twice", "twice"]
     texts = [*training, "LAST unseen"]
     model = fit_language_model(corpus(spark, enumerate(training)), burn_in=1, samples=1)
-    scores = score_texts(corpus(spark, enumerate(texts)), model).orderBy("doc_id")
+    scores = score_texts(corpus(spark, enumerate(texts)), model, block_bytes=1).orderBy("doc_id")
     found = scores.select("n_tokens", "n_known", "base_score").collect()
     assert np.array(found) == pytest.approx(np.array(unigram_scores(texts, training)))
 

@@ -1,13 +1,17 @@
 """The stages together, and every query on empty tables."""
 
+import subprocess
+import sys
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 
 import corpus_pipeline
 from tallyport.llm import queries
 from tallyport.llm.__main__ import main
+from tallyport.llm.mail import Post
 from tallyport.llm.workspace import keep
 from tests.llm.plain import corpus, prose
 from tests.support.frames import bag, frame
@@ -79,3 +83,8 @@ def test_a_query_is_saved_from_the_command_line(spark, tmp_path):
     folder = write_folder(spark, tmp_path, documents=[(1, "Released under CC0.", None)])
     main(["document_licenses", "--data", folder, "--save", f"{folder}/saved"])
     assert bag(spark.read.parquet(f"{folder}/saved"), "licenses") == {("CC0-1.0",): 1}
+
+
+def test_executors_need_no_copy_of_the_library():
+    script = "import pickle, sys; sys.modules['tallyport'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(Post(9, 2)), check=True)
