@@ -14,6 +14,14 @@ RECOMMENDED_SETTINGS = {
     # Spares wide report rows a sort wherever the other side of a join is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The steps of an audit share much generated code, which these let Spark compile only once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Spark describes a plan anew after each of its stages, and the reports' plans are long.
+    "spark.sql.ui.explainMode": "simple",
+    # Otherwise reports of one file per country would all be written by a single task.
+    "spark.sql.unionOutputPartitioning": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -15,11 +15,7 @@ QUICK_JVM = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m"
 QUICK_SESSION = {
     "spark.buffer.pageSize": "1m",
     "spark.default.parallelism": "2",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "3000",
-    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.shuffle.partitions": "4",
-    "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "10",
 }
 
