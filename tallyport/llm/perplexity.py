@@ -19,13 +19,16 @@ from tallyport.llm.parcels import pack, unpack
 from tallyport.llm.pitman_yor import BLOCK_BYTES, Franchise, LanguageModel, Topic, Totals
 from tallyport.llm.tasks import Rows, in_slices, map_rows, utf8
 from tallyport.llm.workspace import Workspace, keep
-from tallyport.operators.frames import derive
+from tallyport.operators.frames import derive, stack
 
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 # A model that is small for its corpus is copied, until it has a shard for every so many blocks.
 _BLOCKS_PER_SHARD = 4
 
+# The blocks take turns in so many waves, and only one wave's mail is on disk at a time.
+_WAVES = 2
+
 
 def score_texts(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per row of ``docs``, with the probability of its whole text.
@@ -48,10 +51,14 @@ def score_texts(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_
         scorer = _Scorer(franchise, model.samples, post, copies)
 
         addresses = f"explode(sequence(to * {copies}, (to + 1) * {copies} - 1))"
-        questions = post.relay(map_rows(blocks, scorer.ask, MAIL))
-        answers = work.keep(deliver([derive(model.table, to=addresses), questions], scorer.answer))
-        scores = deliver([blocks, post.relay(answers)], scorer.score, _SCORES)
-        return keep(derive(scores, perplexity="pow(10, -score / n_tokens)"))
+        shards, scores = derive(model.table, to=addresses), []
+        for wave in range(_WAVES):
+            some = blocks.where(f"pmod(xxhash64(to), {_WAVES}) = {wave}")
+            questions = post.relay(map_rows(some, scorer.ask, MAIL))
+            with Workspace(docs.sparkSession) as passing:
+                answers = post.relay(passing.keep(deliver([shards, questions], scorer.answer)))
+                scores.append(work.keep(deliver([some, answers], scorer.score, _SCORES)))
+        return keep(derive(stack(*scores), perplexity="pow(10, -score / n_tokens)"))
 
 
 def _pack_blocks(rows: Rows, size: int) -> Iterator[Mail]:

@@ -134,12 +134,14 @@ def fit_language_model(
         franchise = replace(franchise, tokens=tokens, vocabulary=vocabulary)
 
         seatings, totals = [], [(0, 0)]
-        for number in range(burn_in + samples):
-            sweep = _Sweep(franchise, number, totals[-1])
-            answers = [post.relay(on_topics(last, Topic.WORD_ANSWER)) for last in seatings[-1:]]
-            seated = deliver([on_topics(pairs, Topic.PAIRS), *answers], sweep.seat_pairs)
-            seatings.append(work.keep(deliver([words, post.relay(seated)], sweep.seat_words)))
-            totals.append(_totals(seatings[-1]))
+        with Workspace(docs.sparkSession) as burned:
+            for number in range(burn_in + samples):
+                sweep = _Sweep(franchise, number, totals[-1])
+                answers = [post.relay(on_topics(last, Topic.WORD_ANSWER)) for last in seatings[-1:]]
+                seated = deliver([on_topics(pairs, Topic.PAIRS), *answers], sweep.seat_pairs)
+                seating = deliver([words, post.relay(seated)], sweep.seat_words)
+                seatings.append((burned if number < burn_in else work).keep(seating))
+                totals.append(_totals(seatings[-1]))
 
         parts = [on_topics(one, Topic.PAIR_TABLES, Topic.WORD_TABLES) for one in seatings[burn_in:]]
         parts.append(on_topics(pairs, Topic.LONE_PAIRS, Topic.PAIRS))
