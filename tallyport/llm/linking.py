@@ -3,14 +3,17 @@
 A task compares all sets of one bounded tile and returns only a forest that spans their links. A
 group too large for a tile is dealt into random tiles first. That connects nearly all of a crowd of
 copies, since each tree deals it differently. Sets that are connected already need no comparison, so
-only the strays that remain are then held against the whole crowd, again tile by tile.
+only the strays that remain are then held against the whole crowd, again tile by tile. Before
+that, counting the shingles that only one set has rules out crowds that merely share a template.
 """
 
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyport.llm.arrays import lowest_linked
 from tallyport.llm.shingles import overlaps
@@ -52,7 +55,8 @@ def linked_sets(
     crowds = work.keep(_with_strays(divided, roots))
     if crowds.where("is_stray").isEmpty():
         return roots
-    further = work.keep(links_in(_strays_against_all(crowds, tile_size)))
+    grids = work.keep(_open_questions(crowds, contents, threshold))
+    further = work.keep(links_in(_in_tiles(grids, tile_size)))
     return roots if further.isEmpty() else lowest_connected(stack(roots, further), "node", "root")
 
 
@@ -63,25 +67,56 @@ def _with_strays(members: DataFrame, roots: DataFrame) -> DataFrame:
     sizes = summarize(labelled, ["group", "label"], size="count(*)")
     largest = summarize(sizes, ["group"], crowd="min_by(label, struct(-size, label))")
     united = derive(attach(labelled, largest, ["group"], "inner"), is_stray="label != crowd")
-    return united.select("crowd", "set_id", "label", "places", "is_stray").distinct()
+    return united.select("crowd", "set_id", "label", "n_shingles", "places", "is_stray").distinct()
 
 
-def _strays_against_all(crowds: DataFrame, tile_size: int) -> DataFrame:
-    """A grid of tiles per crowd, in which each stray fills a row and each set a column."""
-    grids = summarize(
-        crowds,
-        ["crowd"],
-        height=f"ceil(sum(if(is_stray, places, 0)) / {tile_size})",
-        width=f"ceil(sum(places) / {tile_size})",
+def _open_questions(crowds: DataFrame, contents: DataFrame, threshold: float) -> DataFrame:
+    """Two grids per crowd, whose rows and columns cross wherever a stray may still have a link.
+
+    A shingle that no other set has is in no intersection. At threshold t, a linked set has at most
+    a share of 1 - t of those, and the smaller of two linked sets at most (1 - t) / (1 + t).
+    """
+    in_crowds = contents.join(crowds, "set_id", "semi")
+    uses = in_crowds.select("set_id", F.explode_outer(_as_lists("shingles")).alias("shingle"))
+    unshared = summarize(uses, ["shingle"], sets="count(*)", set_id="min(set_id)").where("sets = 1")
+    counted = attach(crowds, summarize(unshared, ["set_id"], own="count(*)"), ["set_id"])
+
+    own, allowed = "coalesce(own, 0)", f"(1 - {threshold}BD) * n_shingles"
+    linkable = counted.where(f"{own} <= {allowed}")
+    roles = derive(linkable, may_be_smaller=f"{own} * (1 + {threshold}BD) <= {allowed}")
+    grids = (
+        "xxhash64(crowd, 1), is_stray AND may_be_smaller, true",
+        "xxhash64(crowd, 2), is_stray AND NOT may_be_smaller, may_be_smaller AND NOT is_stray",
+    )
+    sides = f"stack(2, {', '.join(grids)}) AS (grid, in_rows, in_columns)"
+    return project(roles, "set_id", "label", "places", sides).where("in_rows OR in_columns")
+
+
+def _as_lists(shingles: str) -> Column:
+    def unpacked(contents: pa.Array) -> pa.Array:
+        sets = [np.frombuffer(content, np.int64) for content in contents.to_pylist()]
+        return pa.array(sets, pa.list_(pa.int64()))
+
+    return F.arrow_udf(unpacked, "array<bigint>")(shingles)
+
+
+def _in_tiles(members: DataFrame, tile_size: int) -> DataFrame:
+    """Cut each grid into tiles. A set fills one whole row of them, or one whole column, or both."""
+    shapes = summarize(
+        members,
+        ["grid"],
+        height=f"ceil(sum(if(in_rows, places, 0)) / {tile_size})",
+        width=f"ceil(sum(if(in_columns, places, 0)) / {tile_size})",
     )
     row, column = (f"pmod(xxhash64(set_id), {side}) + 1" for side in ("height", "width"))
-    in_row = f"transform(sequence(1L, width), x -> xxhash64(crowd, {row}, x))"
-    in_column = f"transform(sequence(1L, height), y -> xxhash64(crowd, y, {column}))"
+    across = f"transform(sequence(1L, width), x -> xxhash64(grid, {row}, x))"
+    down = f"transform(sequence(1L, height), y -> xxhash64(grid, y, {column}))"
+    tiles = f"array_union(if(in_rows, {across}, array()), if(in_columns, {down}, array()))"
     return project(
-        attach(crowds, grids.where("height > 0"), ["crowd"], "inner"),
+        attach(members, shapes.where("height > 0 AND width > 0"), ["grid"], "inner"),
         "set_id",
         "label",
-        tile=f"explode(array_union({in_column}, if(is_stray, {in_row}, array())))",
+        tile=f"explode({tiles})",
     )
 
 
