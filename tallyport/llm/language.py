@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyport.llm.arrays import from_lists, owners, run_sums, to_lists
-from tallyport.llm.tasks import on_texts
+from tallyport.llm.tasks import in_small_batches, on_texts
 from tallyport.operators.frames import project, summarize
 from tallyport.operators.joins import attach
 
@@ -134,7 +134,8 @@ def identify_languages(docs: DataFrame, model: LanguageIdentifier) -> DataFrame:
     that is rejected keeps its language but is not ``accepted``. Null and repeated ids are handed
     on, other columns are ignored, and no rows give no rows.
     """
-    return docs.select("doc_id", model.guess("text").alias("guess")).select("doc_id", "guess.*")
+    guessed = in_small_batches(docs).select("doc_id", model.guess("text").alias("guess"))
+    return guessed.select("doc_id", "guess.*")
 
 
 def fit_language_identifier(

@@ -16,12 +16,27 @@ from pyspark.sql import Column, DataFrame
 
 from tallyport.llm.arrays import from_lists, mix, owners, places_in_run, to_lists
 from tallyport.llm.corpus import labelled_sample
-from tallyport.llm.tasks import on_texts
+from tallyport.llm.tasks import (
+    Rows,
+    in_slices,
+    in_small_batches,
+    map_groups,
+    map_rows,
+    on_texts,
+    release_memory,
+    utf8,
+)
 from tallyport.llm.words import split_words
+from tallyport.llm.workspace import Workspace
 
 _BUCKETS_PER_KIND = 512
+_TERMS = 2 * _BUCKETS_PER_KIND
 _TEXTS_PER_BLOCK = 128
 
+# Each of these tasks returns a square matrix of the terms, as rows.
+_FITTING_TASKS = 4
+_ROWS = "term bigint, products binary"
+
 # In a word's shape, letters and digits stand for their class, and signs for themselves.
 _SHAPES = bytes.maketrans(
     (string.ascii_uppercase + string.digits + string.ascii_lowercase).encode()
@@ -49,9 +64,27 @@ def _term_matrix(texts: Sequence[bytes]) -> np.ndarray:
     return np.sqrt(matrix / np.maximum(words.counts, 1)[:, None], dtype=np.float32)
 
 
-def _term_lists(texts: Sequence[bytes]) -> pa.Array:
-    matrix = _term_matrix(texts)
-    return to_lists(matrix.ravel(), np.full(len(texts), matrix.shape[1]))
+def _term_products(texts: Rows) -> Rows:
+    """The rows of the product of a partition's term matrix with itself."""
+    products = np.zeros((_TERMS, _TERMS))
+    for some in in_slices(texts):
+        matrix = _term_matrix([text for (text,) in some]).astype(float)
+        products += matrix.T @ matrix
+    return ((term, row.tobytes()) for term, row in enumerate(products) if row.any())
+
+
+def _add_rows(term: int, rows: Rows) -> Rows:
+    yield term, sum(np.frombuffer(row) for (row,) in rows).tobytes()
+
+
+def _latent_basis(sample: DataFrame, dimensions: int) -> np.ndarray:
+    """The leading right singular vectors of the term matrix, which itself is never collected."""
+    parts = map_rows(sample.select(utf8("text")).coalesce(_FITTING_TASKS), _term_products, _ROWS)
+    products = np.zeros((_TERMS, _TERMS))
+    for term, row in map_groups(parts, _add_rows, _ROWS).collect():
+        products[term] = np.frombuffer(row)
+    strengths, directions = np.linalg.eigh(products)
+    return directions[:, np.flatnonzero(strengths > 1e-9)[::-1][:dimensions]]
 
 
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -109,14 +142,18 @@ def fit_quality(
     ``labels`` has ``doc_id`` and ``label``, 1 for good and 0 for bad; see ``labelled_sample`` for
     odd labels. What is broadcast is bounded by ``max_rows`` times ``dimensions``.
     """
-    terms = on_texts("text", _term_lists, "array<float>").alias("terms")
-    sample = labelled_sample(docs, labels, max_rows).select("doc_id", "label", terms)
-    sample = sample.toArrow().sort_by("doc_id")
-    matrix = np.array(from_lists(sample["terms"])).reshape(-1, 2 * _BUCKETS_PER_KIND)
-
-    _, directions = np.linalg.eigh((matrix.T @ matrix).astype(float))
-    basis = directions[:, ::-1][:, : min(dimensions, len(matrix))].copy()
-    space = basis, _unit_rows(matrix @ basis), sample["label"].to_numpy()
+    with Workspace(docs.sparkSession) as work:
+        sample = work.keep(labelled_sample(docs, labels, max_rows))
+        basis = _latent_basis(sample, dimensions)
+        release_memory()
+
+        def placed(texts: Sequence[bytes]) -> pa.Array:
+            vectors = _unit_rows(_term_matrix(texts) @ basis)
+            return to_lists(vectors.ravel(), np.full(len(texts), basis.shape[1]))
+
+        vector = on_texts("text", placed, "array<double>").alias("vector")
+        voters = sample.select("doc_id", "label", vector).toArrow().sort_by("doc_id")
+    space = basis, np.array(from_lists(voters["vector"])), voters["label"].to_numpy()
     return QualityModel(docs.sparkSession.sparkContext.broadcast(space), neighbours)
 
 
@@ -127,9 +164,9 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     one half. Neighbours that tie for the last place all vote. Null and repeated ids are handed on,
     other columns are ignored, and no rows give no rows.
     """
-    return docs.select("doc_id", model.score("text").alias("score"))
+    return in_small_batches(docs).select("doc_id", model.score("text").alias("score"))
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, least_score: float) -> DataFrame:
     """The rows, with all their columns, whose ``score_quality`` is ``least_score`` or more."""
-    return docs.where(model.score("text") >= least_score)
+    return in_small_batches(docs).where(model.score("text") >= least_score)

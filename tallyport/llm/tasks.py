@@ -18,6 +18,18 @@ SLICE_BYTES = 1 << 19
 # What a row counts besides its bytes, so that a slice of empty texts is bounded too.
 _BYTES_PER_ROW = 256
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(frame: DataFrame) -> DataFrame:
+    """``frame``, after lowering its session's Arrow batch size unless that has been chosen.
+
+    Both an executor and its Python worker hold a batch, and the work needs only a slice at a time.
+    """
+    if frame.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        frame.sparkSession.conf.set(_BATCH_SETTING, "4m")
+    return frame
+
 
 def in_slices(rows: Rows, size: int = SLICE_BYTES) -> Iterator[list[tuple]]:
     """Consecutive lists of rows whose binary values add up to about ``size``. No row is cut."""
@@ -42,7 +54,9 @@ def on_texts(text: Column | str, work: Callable[[list[bytes]], pa.Array], kind:
 
     def over_batch(texts: pa.Array) -> pa.Array:
         slices = in_slices((value.as_py(),) for value in texts)
-        return pa.concat_arrays([work([value for (value,) in rows]) for rows in slices])
+        results = [work([value for (value,) in rows]) for rows in slices]
+        release_memory()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(over_batch, kind)(utf8(text))
 
@@ -60,8 +74,9 @@ def map_rows(frame: DataFrame, work: Callable[[Rows], Rows], schema: str) -> Dat
         )
         for some in in_slices(work(rows)):
             yield pa.record_batch([list(column) for column in zip(*some)], schema=arrow_fields)
+        release_memory()
 
-    return frame.mapInArrow(over_partition, fields)
+    return in_small_batches(frame).mapInArrow(over_partition, fields)
 
 
 def map_groups(
@@ -78,3 +93,9 @@ def map_groups(
             yield from work(value, (row[1:] for row in members))
 
     return map_rows(frame.repartition(key).sortWithinPartitions(key, *order), over_groups, schema)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A long-lived process would otherwise keep its peak."""
+    for pool in pa.default_memory_pool(), pa.system_memory_pool():
+        pool.release_unused()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyport.llm.arrays import bounds, find, from_lists, owners, run_sums, to_lists
 from tallyport.llm.corpus import labelled_sample
-from tallyport.llm.tasks import on_texts
+from tallyport.llm.tasks import in_small_batches, on_texts
 from tallyport.llm.words import SPACE_AND_SIGNS, split_words
 from tallyport.llm.workspace import Workspace
 from tallyport.operators.frames import summarize
@@ -118,7 +118,7 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     one half. Equal texts get equal scores. Null and repeated ids are handed on, other columns are
     ignored, and no rows give no rows.
     """
-    return docs.select("doc_id", model.score("text").alias("score"))
+    return in_small_batches(docs).select("doc_id", model.score("text").alias("score"))
 
 
 def fit_toxicity(
