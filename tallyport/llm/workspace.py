@@ -10,8 +10,13 @@ from tallyport.storage.scratch import scratch_folder
 # Once a table is written nothing reads the shuffles behind it, so Spark may drop them at once.
 _DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-# A row may hold megabytes, so the writer must look at its buffers often and keep them small.
-_WRITE_OPTIONS = {"parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 1}
+# A row may hold megabytes, and large rows may follow small ones. Left to its own estimate, the
+# writer would build huge pages, and its compressors would keep native buffers of that size.
+_WRITE_OPTIONS = {
+    "parquet.block.size": 16 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 64,
+}
 
 
 def keep(frame: DataFrame) -> DataFrame:
