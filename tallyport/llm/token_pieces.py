@@ -1,9 +1,9 @@
 """Documents as token ids, cut into pieces that fit into a training sequence."""
 
-from collections import defaultdict
+import re
 from collections.abc import Sequence
 from functools import partial
-from itertools import batched, islice
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyport.llm.arrays import bounds
+from tallyport.llm.arrays import bounds, find, number, places_in_run, run_sums
 from tallyport.llm.tasks import Rows, in_slices, map_rows, utf8
+from tallyport.llm.words import split_words
 
 ID_TYPE = np.dtype("<u4")
 
-_MOST_REMEMBERED_WORDS = 600_000
+_SLICE_BYTES = 1 << 20
+_MOST_REMEMBERED_IDS = 8 << 20
 _WORDS_PER_CALL = 256
+_SIGN_AFTER_LETTER = re.compile(rb"[.,;:!?](?<=[A-Za-z].)")
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
@@ -29,7 +32,8 @@ def token_pieces(
     A row has ``doc_id``, ``piece`` from 0, the ``start`` of the piece in its document, its
     ``length`` and its ``ids`` as little-endian 32-bit integers. ``tokenizer_file`` is a JSON file
     of the ``tokenizers`` library, which only the submitting machine needs. Set ``by_word`` if that
-    tokenizer drops white space and never merges across it: each distinct word is then encoded once.
+    tokenizer ignores case and white space, and merges neither across white space nor a letter with
+    a punctuation mark. A task then encodes each distinct word once, which is several times faster.
 
     A null or empty text is just ``end_id``. Null and repeated ids are handed on, other columns are
     ignored, and no rows give no rows.
@@ -45,45 +49,67 @@ class _TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+    def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         encode = partial(self._tokenizer.encode, add_special_tokens=False)
-        encodings = (encode(text.decode(errors="replace")) for text in texts)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+        return [np.array(encode(text.decode(errors="replace")).ids, ID_TYPE) for text in texts]
 
 
 class _WordEncoder(_TextEncoder):
+    """Remembers, by the words' rising hashes, where their ids start in one array and how many."""
+
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._known: dict[bytes, bytearray] = defaultdict(bytearray)
-
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        """Looking up a new word leaves an empty entry, which is filled before it is read."""
-        if len(self._known) > _MOST_REMEMBERED_WORDS:
-            self._known.clear()
-        before = len(self._known)
-        entries = [list(map(self._known.__getitem__, text.split())) for text in texts]
-        new = islice(reversed(self._known.items()), len(self._known) - before)
-        for some in batched(new, _WORDS_PER_CALL):
-            self._fill(*zip(*some))
-        return [b"".join(own) for own in entries]
-
-    def _fill(self, words: Sequence[bytes], entries: Sequence[bytearray]) -> None:
+        self._forget()
+        # The tokenizer sees each word once. Its own cache would only stay behind in the worker.
+        if resize_cache := getattr(self._tokenizer.model, "_resize_cache", None):
+            resize_cache(0)
+
+    def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        if len(self._ids) + len(self._hashes) > _MOST_REMEMBERED_IDS:
+            self._forget()
+        words = split_words([_SIGN_AFTER_LETTER.sub(rb" \g<0>", text) for text in texts])
+        hashes, places = number(words.hashes())
+        examples = np.empty(len(hashes), np.intp)
+        examples[places] = np.arange(len(places))
+        if (new := find(self._hashes, hashes) < 0).any():
+            spans = (column[examples[new]].tolist() for column in (words.starts, words.lengths))
+            self._learn(hashes[new], [words.data[at : at + size] for at, size in zip(*spans)])
+
+        known = find(self._hashes, hashes)
+        starts, sizes = (column[known][places] for column in self._spans)
+        ids = self._ids[np.repeat(starts, sizes) + places_in_run(sizes)]
+        return np.split(ids, bounds(run_sums(sizes, words.counts))[1:-1])
+
+    def _forget(self) -> None:
+        self._hashes, self._spans = np.empty(0, np.uint64), np.empty((2, 0), np.int32)
+        self._ids = np.empty(0, ID_TYPE)
+
+    def _learn(self, hashes: np.ndarray, words: Sequence[bytes]) -> None:
+        parts = map(self._encode_words, batched(words, _WORDS_PER_CALL))
+        ids, sizes = map(np.concatenate, zip(*parts))
+        places, starts = np.searchsorted(self._hashes, hashes), len(self._ids) + bounds(sizes)[:-1]
+        self._hashes = np.insert(self._hashes, places, hashes)
+        self._spans = [
+            np.insert(old, places, new) for old, new in zip(self._spans, (starts, sizes))
+        ]
+        self._ids = np.append(self._ids, ids)
+
+    def _encode_words(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words end to end, and how many each has, from a single call."""
         spaced = [" " + word.decode(errors="replace") for word in words]
         encoding = self._tokenizer.encode("".join(spaced), add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
         starts = [start for start, _ in encoding.offsets]
-        edges = (np.searchsorted(starts, bounds([*map(len, spaced)])) * ID_TYPE.itemsize).tolist()
-        for entry, start, end in zip(entries, edges, edges[1:]):
-            entry += ids[start:end]
+        edges = np.searchsorted(starts, bounds([*map(len, spaced)]))
+        return np.array(encoding.ids, ID_TYPE), np.diff(edges)
 
 
 def _cut(rows: Rows, definition: str, capacity: int, end_id: int, by_word: bool) -> Rows:
-    encoder, end = None, np.array(end_id, ID_TYPE).tobytes()
-    for some in in_slices(rows):
+    encoder = None
+    for some in in_slices(rows, _SLICE_BYTES):
         encoder = encoder or (_WordEncoder if by_word else _TextEncoder)(definition)
         doc_ids, texts = zip(*some)
         for doc_id, encoded in zip(doc_ids, encoder.encode(texts)):
-            ids = np.frombuffer(encoded + end, ID_TYPE)
+            ids = np.append(encoded, ID_TYPE.type(end_id))
             for piece, start in enumerate(range(0, len(ids), capacity)):
                 part = ids[start : start + capacity]
                 yield doc_id, piece, start, len(part), part.tobytes()

@@ -1,5 +1,6 @@
 import math
 import os
+import random
 from collections import Counter, defaultdict
 from zlib import crc32
 
@@ -89,6 +90,7 @@ def test_fitted_repeats_meet_the_conditions_of_a_minimum():
 )
 def test_pieces_hold_the_tokenizer_s_ids_of_any_text(spark, name, by_word):
     awkward = "It's ΟΔΟΣ é ́x\xa0y z\x1c\0 <|endoftext|>😀 İ 12.5\r\n\t'll 　 "
+    awkward += "".join(random.Random(0).choices("aAsSé\u0301\u0344\u2003'.,!?<|1 ", k=20_000))
     texts = [None, "", " \n", awkward, "a " * 63, "a " * 64, prose(1, 20_000), "x" * 3_000]
     rows = [*enumerate(texts), (None, "twice"), (None, "twice")]
     pieces = token_pieces(corpus(spark, rows), tokenizer_file(name), 64, 1, by_word)
