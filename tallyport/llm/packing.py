@@ -36,7 +36,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     spark = pieces.sparkSession
     boxed = project(pieces.drop("sequence_id", "offset"), piece="struct(*)", length="int(length)")
     numbering = {"part": "spark_partition_id()", "row_no": "monotonically_increasing_id()"}
-    rows = keep(derive(boxed.sortWithinPartitions("length"), **numbering))
+    # Lengths come in no rising order, which would lead any Parquet writer to build huge pages.
+    rows = keep(derive(boxed.sortWithinPartitions(F.hash("length"), "length"), **numbering))
 
     # A run is the pieces of one length in one part; their numbers are consecutive.
     runs = summarize(rows, ["part", "length"], first_row="min(row_no)", size="count(*)")
