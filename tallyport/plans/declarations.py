@@ -86,7 +86,11 @@ def find_faulty_cells(declarations: DataFrame, origin_map: DataFrame) -> DataFra
     }
     tests["entry_date"].append((f"{parse_day_first('entry_date')} IS NULL", "bad_date"))
     tests["origin"] = [("origin IS NOT NULL AND mapped IS NULL", "unmapped")]
-    tests |= {column: [(f"NOT {is_number(column)}", "bad_number")] for column in EXPORT_NUMBERS}
+    for column, kind in EXPORT_NUMBERS.items():
+        tests[column] = [
+            (f"NOT {is_number(column)}", "bad_number"),
+            (f"{column} IS NOT NULL AND {to_number(column, kind)} IS NULL", "overflow"),
+        ]
 
     def finding(column: str, problem: str) -> str:
         fields = f"{literal(column)} AS column_name, {literal(problem)} AS problem"

@@ -16,6 +16,11 @@ SELECT row_id, source_file, column_name,
         WHEN column_name = 'origin' THEN if(
             raw_value IN (SELECT origin FROM origin_map WHERE mapped_origin IS NOT NULL), NULL, 'unmapped')
         WHEN NOT regexp_full_match(raw_value, ' *[+-]?\d+(\.\d+)?([eE][+-]?\d+)? *') THEN 'bad_number'
+        WHEN TRY_CAST(raw_value AS DOUBLE) = 0 THEN NULL
+        WHEN CASE
+            WHEN column_name = 'fx' THEN TRY_CAST(raw_value AS DECIMAL(12, 6)) IS NULL
+            WHEN column_name IN ('vat_pct', 'duty_pct') THEN TRY_CAST(raw_value AS DECIMAL(7, 4)) IS NULL
+            ELSE TRY_CAST(raw_value AS DECIMAL(16, 4)) IS NULL END THEN 'overflow'
     END AS problem,
     raw_value
 FROM cells
