@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyport.analysis import findings
+from tallyport.analysis import causes, findings
 from tallyport.queries.wiring import open_audit
+from tallyport.storage.scratch import materialize
 
 
 def discrepancy_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -11,6 +12,13 @@ def discrepancy_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.discrepancies(open_audit(spark, data_dir).lines)
 
 
+def explain_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every difference its likely cause, to single out the real misdeclarations."""
+    audit = open_audit(spark, data_dir)
+    pairs = materialize(audit.pairs())
+    return causes.explain_differences(pairs, audit.report_on(pairs))
+
+
 def tax_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the duty and VAT that each entry of the period underpaid or overpaid."""
     return findings.tax_exposure(open_audit(spark, data_dir).broker_lines)
