@@ -17,7 +17,7 @@ from tallyport.sources.exports import as_declarations, read_export_sheets, rejec
 from tallyport.storage.scratch import materialize
 from tallyport.storage.store import Revision, Store
 
-_FILING = [*ENTRY_KEY, "arrival"]
+FILING_KEY = [*ENTRY_KEY, "arrival"]
 
 
 def _arrival(modified_at: Sql = "NULL", last_row: Sql = "NULL") -> Sql:
@@ -28,23 +28,31 @@ def _arrival(modified_at: Sql = "NULL", last_row: Sql = "NULL") -> Sql:
     )
 
 
+def loaded_arrivals(declarations: DataFrame) -> DataFrame:
+    """The ``arrival`` of each file of raw declared lines, which goes by its highest ``row_id``."""
+    return summarize(declarations, ["source_file"], arrival=_arrival(last_row="max(row_id)"))
+
+
+def workbook_arrivals(workbooks: DataFrame) -> DataFrame:
+    """The ``arrival`` of each workbook: after all loaded rows, by time and then by name."""
+    named = project(workbooks, "modified_at", source_file="file_name")
+    return project(named, "source_file", arrival=_arrival(modified_at="modified_at"))
+
+
 def merge_declarations(declarations: DataFrame, store: Store) -> None:
     """Merge raw declared lines, whose files are ordered by their highest ``row_id``."""
-    files = summarize(declarations, ["source_file"], arrival=_arrival(last_row="max(row_id)"))
     with store.revise() as revision:
-        _merge(declarations, files, store, revision)
+        _merge(declarations, loaded_arrivals(declarations), store, revision)
 
 
 def merge_workbooks(workbooks: DataFrame, store: Store) -> None:
     """Merge export workbooks, which follow all loaded rows and are ordered by time and name."""
     sheets = materialize(read_export_sheets(workbooks))
-    named = project(workbooks, "modified_at", source_file="file_name")
-    files = project(named, "source_file", arrival=_arrival(modified_at="modified_at"))
     with store.revise() as revision:
         revision.merge(
             "rejected_files", rejected_exports(sheets), ["file_name"], outdated=workbooks
         )
-        _merge(as_declarations(sheets), files, store, revision)
+        _merge(as_declarations(sheets), workbook_arrivals(workbooks), store, revision)
 
 
 def _merge(declarations: DataFrame, files: DataFrame, store: Store, revision: Revision) -> None:
@@ -54,7 +62,7 @@ def _merge(declarations: DataFrame, files: DataFrame, store: Store, revision: Re
         "lines_without_entry", lines.where(f"NOT {has_entry}"), ["arrival"], outdated=files
     )
 
-    offered = project(lines.where(has_entry), *_FILING).distinct()
+    offered = project(lines.where(has_entry), *FILING_KEY).distinct()
     known = offered.limit(0)
     if "filings" in store:
         # Entry numbers rise with time, so their bounds let the scan skip nearly all stored rows.
@@ -62,13 +70,13 @@ def _merge(declarations: DataFrame, files: DataFrame, store: Store, revision: Re
         known = store.read("filings").where(
             "entry_no BETWEEN {} AND {}".format(*map(literal, bounds))
         )
-    revision.append("filings", attach(offered, known, _FILING, "anti").orderBy("entry_no"))
+    revision.append("filings", attach(offered, known, FILING_KEY, "anti").orderBy("entry_no"))
 
     latest = summarize(offered, ENTRY_KEY, arrival="max(arrival)")
     rivals = attach(known, latest, ENTRY_KEY, "semi")
     compared = attach(latest, summarize(rivals, ENTRY_KEY, stored="max(arrival)"), ENTRY_KEY)
     winners = compared.where("stored IS NULL OR arrival > stored")
-    revision.merge("lines", attach(lines, winners, _FILING, "semi"), ENTRY_KEY)
+    revision.merge("lines", attach(lines, winners, FILING_KEY, "semi"), ENTRY_KEY)
 
 
 def current_filings(store: Store) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyport.functions.sql import literal
-from tallyport.jobs import backfill, filings, masters, refresh
+from tallyport.jobs import backfill, corrections, filings, masters, refresh
 from tallyport.queries.wiring import open_store
 from tallyport.sources.tables import Tables
 from tallyport.streaming.landing import consecutive_loads
@@ -52,6 +52,11 @@ def refresh_line_report(spark: SparkSession, data_dir: str, target: str | None =
     return refresh.entry_changes(before, store.read("lines"))
 
 
+def track_corrections(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Audit the period again with the corrected filings, and say what became of each finding."""
+    return corrections.track_corrections(Tables(spark, data_dir), open_store(spark, target))
+
+
 def backfill_scorecards(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Audit every declared month and keep the scorecards as a history."""
     return backfill.backfill_scorecards(Tables(spark, data_dir), open_store(spark, target))
