@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyport.jobs import (
     backfill,
+    corrections,
     cycle,
     filings,
     ingest,
@@ -25,8 +26,8 @@ from tallyport.jobs import (
     staging,
 )
 from tallyport.jobs.cycle import Workspace
-from tallyport.profiles import country_codes, profiles_of
-from tallyport.queries.audit import reconcile_basic
+from tallyport.profiles import BASIC_PROFILES, country_codes, profiles_of
+from tallyport.queries.audit import publish_basic_reports, publish_scorecards
 from tallyport.queries.catalog import QUERIES
 from tallyport.schemas import InputError
 from tallyport.session import build_session
@@ -74,6 +75,7 @@ _ARGUMENTS = {
     "--files": {"required": True, "help": "folder of the files to read"},
     "--landing": {"required": True, "help": "folder with a subfolder of Parquet files per table"},
     "--countries": {"nargs": "+", "choices": country_codes(), "default": country_codes()},
+    "--only": {"nargs": "+", "choices": country_codes(BASIC_PROFILES), "help": "these countries"},
     "--run-id": {"help": "name of the run to resume; by default a fingerprint of the inputs"},
     "--month": {"required": True, "type": year_and_month, "metavar": "YYYY-MM"},
     "--period": {"type": year_and_month, "metavar": "YYYY-MM", "help": "by default the latest"},
@@ -148,10 +150,25 @@ def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     return workspace.published.read("digests", args.countries).drop("html_rows").orderBy("country")
 
 
-@_command("basic", "--data", "--out", "--month")
+@_command("scorecards", "--data", "--out", "--countries")
+def _scorecards(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Deliver the scorecards and notices, leaving the reports as they are."""
+    scores = publish_scorecards(spark, args.data, args.out, args.countries)
+    return scores.orderBy("country", "check_no")
+
+
+@_command("corrections", "--data", "--out")
+def _corrections(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Audit the period again with the corrected filings, and follow up its findings."""
+    findings = corrections.track_corrections(Tables(spark, args.data), Store(spark, args.out))
+    return findings.groupBy("country", "status").count().orderBy("country", "status")
+
+
+@_command("basic", "--data", "--out", "--month", "--only")
 def _basic(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the basic audit of one month's invoices."""
-    report = reconcile_basic(spark, args.data, args.out, f"{args.month:%Y%m}")
+    countries = args.only or country_codes(BASIC_PROFILES)
+    report = publish_basic_reports(spark, args.data, args.out, f"{args.month:%Y%m}", countries)
     return report.groupBy("country").count().orderBy("country")
 
 
@@ -182,6 +199,13 @@ def _snapshot(spark: SparkSession, args: Namespace) -> None:
     intake.snapshot_invoices(source, Store(spark, args.data))
 
 
+@_command("ingest-invoices", "--files", "--columns", "--data")
+def _ingest_invoices(spark: SparkSession, args: Namespace) -> None:
+    """Replace the invoices by a Parquet copy of the seller's table, whatever its column names."""
+    rows = spark.read.parquet(args.files)
+    intake.import_invoices(rows, dict(args.columns), Store(spark, args.data))
+
+
 @_command("ingest-exports", "--files", "--data")
 def _ingest_exports(spark: SparkSession, args: Namespace) -> None:
     """Append new export workbooks to the declarations."""

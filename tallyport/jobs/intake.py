@@ -1,5 +1,7 @@
 """Jobs that turn one raw source into a stored table, and set aside what they cannot use."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from tallyport.plans import shipments
@@ -13,11 +15,19 @@ from tallyport.storage.store import Store
 def snapshot_invoices(source: DatabaseTable | DataFrame, store: Store) -> DataFrame:
     """Copy the seller's invoice table whole, so that later jobs need not query it again."""
     if isinstance(source, DatabaseTable):
-        source = as_invoices(source.read(store.spark), source.columns)
+        return import_invoices(source.read(store.spark), source.columns, store)
     store.replace(invoices=conform(source, "invoices"))
     return store.read("invoices")
 
 
+def import_invoices(rows: DataFrame, columns: Mapping[str, str], store: Store) -> DataFrame:
+    """Replace the invoice table by ``rows`` that have the seller's own ``columns`` and types.
+
+    A missing column or a value that would change is an error, and leaves the earlier table.
+    """
+    return snapshot_invoices(as_invoices(rows, columns), store)
+
+
 def load_cells(files: DataFrame, store: Store) -> DataFrame:
     """Store every cell of the workbook ``files``, and list the ``unreadable_files``."""
     rows = materialize(workbooks.read_sheets(files))

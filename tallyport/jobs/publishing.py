@@ -10,10 +10,11 @@ from tallyport.functions.sql import Sql, literal
 from tallyport.functions.text import BLANK
 from tallyport.functions.verdicts import INVOICE_FAULTS
 from tallyport.operators.frames import derive, project, stack, summarize, values
+from tallyport.plans.basic import ROW_IDS
 from tallyport.plans.line_report import any_verdict, broker_view, country_layout
 from tallyport.plans.monthly import MonthlyAudit
 from tallyport.plans.period import Period
-from tallyport.plans.scorecards import digest, scorecard
+from tallyport.plans.scorecards import COUNTED_VERDICTS, digest, notice_field, notice_page, scorecard
 from tallyport.profiles import Profiles, country_codes, in_countries
 from tallyport.schemas import InputError
 from tallyport.storage.scratch import materialize
@@ -48,12 +49,19 @@ def report_name(audience: str, country: str, report: str) -> str:
 
 
 def _replace_sheets(
-    revision: Revision, names: list[str], rows: DataFrame, order: Iterable[str], blank: str = BLANK
+    revision: Revision,
+    names: list[str],
+    rows: DataFrame,
+    order: Iterable[str],
+    blank: str = BLANK,
+    hidden: Iterable[str] = (),
+    beside: str | None = None,
 ) -> None:
     """Write each row, as text, to the table among ``names`` that its column ``_table`` names."""
-    texts = {column: f"coalesce(string({column}), {literal(blank)})" for column in rows.columns}
+    shown = rows.drop(*hidden).columns
+    texts = {column: f"coalesce(string({column}), {literal(blank)})" for column in shown}
     sort_keys = {f"_by_{column}": column for column in order}
-    revision.replace_csv(names, project(rows, **texts, **sort_keys), list(sort_keys))
+    revision.replace_csv(names, project(rows, **texts, **sort_keys), list(sort_keys), beside)
 
 
 def _addressed(rows: DataFrame, report: str, audiences: dict[str, Sql]) -> DataFrame:
@@ -87,14 +95,45 @@ def publish(audited: Store, published: Store, profiles: Profiles) -> None:
         shipments = _in_files(audited, "shipments", countries)
         _publish_to_all(revision, "shipments", shipments, countries, REPORTS["shipments"])
 
-        scores = materialize(scorecard(broker_view(audited.read("lines", countries)), profiles))
-        _publish_to_all(revision, "scorecard", scores.coalesce(1), countries, ["check_no"])
-        notices = digest(scores, Period.parse(periods.pop()))
-        revision.replace_parts("scorecards", scores, "country", countries)
-        revision.replace_parts("digests", notices, "country", countries)
+        broker_lines = broker_view(audited.read("lines", countries))
+        _publish_scores(revision, broker_lines, Period.parse(periods.pop()), profiles)
         revision.notes |= {country: audited.notes[country] for country in countries}
 
 
+def publish_scorecards(audit: MonthlyAudit, published: Store) -> None:
+    """Replace the audited countries' scorecards and notices, beside reports that stay untouched."""
+    with published.revise() as revision:
+        _publish_scores(revision, audit.broker_lines, audit.period, audit.profiles)
+
+
+def _publish_scores(
+    revision: Revision, broker_lines: DataFrame, period: Period, profiles: Profiles
+) -> None:
+    """A country has 14 scores and one notice, however many lines it has."""
+    countries = country_codes(profiles)
+    scores = materialize(scorecard(broker_lines, profiles)).coalesce(1)
+    notices = digest(scores, period)
+    _publish_to_all(revision, "scorecard", scores, countries, ["check_no"], beside="lines")
+    revision.replace_parts("scorecards", scores, "country", countries)
+    revision.replace_parts("digests", notices, "country", countries)
+    for notice in notices.collect():
+        name = report_name("broker", notice.country, "notice")
+        revision.replace_page(name, notice_page(notice), beside="lines")
+
+
+def published_scorecards(published: Store, profiles: Profiles) -> DataFrame:
+    """Read the brokers' scorecards back, with the week and the period that their notices show."""
+
+    def read(report: str) -> DataFrame:
+        names = [report_name("broker", country, report) for country in country_codes(profiles)]
+        return stack(*published.read_alike(names))
+
+    counts = {column: f"bigint({column})" for column in (*COUNTED_VERDICTS, "total_rows")}
+    scores = project(read("scorecard"), "country", "criterion", check_no="int(check_no)", **counts)
+    shown = {name: notice_field("value", name) for name in ("country", "week", "label")}
+    return scores.join(project(read("notice"), **shown), "country", "left")
+
+
 def _publish_lines(audited: Store, revision: Revision, profiles: Profiles) -> None:
     """One write for the brokers' reports and the full ones like them, and one for the others."""
     lines = _in_files(audited, "lines", country_codes(profiles))
@@ -112,11 +151,16 @@ def _publish_lines(audited: Store, revision: Revision, profiles: Profiles) -> No
 
 
 def _publish_to_all(
-    revision: Revision, report: str, rows: DataFrame, countries: list[str], order: Iterable[str]
+    revision: Revision,
+    report: str,
+    rows: DataFrame,
+    countries: list[str],
+    order: Iterable[str],
+    beside: str | None = None,
 ) -> None:
     names = [report_name(*edition, report) for edition in product(AUDIENCES, countries)]
     addressed = _addressed(rows, report, dict.fromkeys(AUDIENCES, "true"))
-    _replace_sheets(revision, names, addressed, order)
+    _replace_sheets(revision, names, addressed, order, beside=beside)
 
 
 def publish_basic(report: DataFrame, store: Store, profiles: Profiles) -> None:
@@ -127,7 +171,12 @@ def publish_basic(report: DataFrame, store: Store, profiles: Profiles) -> None:
     rows = derive(_in_files(store, "basic_lines", countries), _table="concat('basic/', country)")
     names, order = [f"basic/{c}" for c in countries], ("invoice_number_gts", "invoice_row_id")
     with store.revise() as revision:
-        _replace_sheets(revision, names, rows, order, BASIC_BLANK)
+        _replace_sheets(revision, names, rows, order, BASIC_BLANK, hidden=ROW_IDS)
+
+
+def published_basic(store: Store, profiles: Profiles) -> DataFrame:
+    """Read the countries' basic sheets back, with every cell as its text."""
+    return stack(*store.read_alike([f"basic/{country}" for country in country_codes(profiles)]))
 
 
 def read_reports(published: Store, editions: Iterable[tuple[str, str, str]]) -> list[DataFrame]:

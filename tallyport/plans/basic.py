@@ -35,7 +35,7 @@ from tallyport.storage.scratch import materialize
 PLACES = 2
 
 _HEAD = ("country", "entry_no", "invoice_date")
-_ROW_IDS = ("invoice_row_id", "declared_row_id")
+ROW_IDS = ("invoice_row_id", "declared_row_id")
 
 
 def match_lines(
@@ -62,7 +62,7 @@ def match_lines(
     matched = fan_out(
         project(cleared, *LINE_KEY, "invoice_date", **INVOICE_SIDE), declared, LINE_KEY
     )
-    return project(matched, *_ROW_IDS, *_HEAD, *TEXT_PAIRS, *NUMBER_PAIRS, *DECLARED_CHARGES)
+    return project(matched, *ROW_IDS, *_HEAD, *TEXT_PAIRS, *NUMBER_PAIRS, *DECLARED_CHARGES)
 
 
 def basic_report(
@@ -86,5 +86,5 @@ def basic_report(
     verdicts = {
         check.column: same_and_present(check.invoiced, check.other) for check in FIELD_CHECKS
     }
-    columns = (*_HEAD, *TEXT_PAIRS[:2], *check_columns(), "fee", *_ROW_IDS)
+    columns = (*_HEAD, *TEXT_PAIRS[:2], *check_columns(), "fee", *ROW_IDS)
     return project(rounded, **{column: verdicts.get(column, column) for column in columns})

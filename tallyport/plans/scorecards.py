@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from datetime import date
+from html import escape
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tallyport.functions import verdicts
 from tallyport.functions.dates import iso_week, period_label
-from tallyport.functions.sql import literal
+from tallyport.functions.sql import Sql, literal
 from tallyport.operators.frames import project, stack, summarize, values
 from tallyport.plans.period import Period
 from tallyport.profiles import CHECKS, PROFILES, Profiles, country_codes
@@ -26,6 +27,22 @@ COUNTED_VERDICTS = {
 # One check in the broker's notice: its name, then the equal, different and blank counts.
 _HTML_ROW = "<tr> <td>%s</td> <td>%d</td><td>%d</td><td>%d</td></tr>"
 
+_NOTICE_PAGE = """<!DOCTYPE html>
+<html lang="en">
+<head><meta charset="utf-8"><title>Customs audit: {country}</title></head>
+<body>
+<h1>Customs audit: <span id="country">{country}</span></h1>
+<p>Week: <span id="week">{week}</span></p>
+<p>Period: <span id="label">{label}</span></p>
+<p>Lines audited: <span id="total_rows">{total_rows}</span></p>
+<table border="1">
+<tr><th>CRITERIO</th><th>QTY EQUAL</th><th>QTY DIFFERENT</th><th>QTY BLANKS IN CUSRES</th></tr>
+{html_rows}
+</table>
+</body>
+</html>
+"""
+
 
 def scorecard(
     broker_lines: DataFrame, profiles: Profiles = PROFILES, months: Sequence[date] | None = None
@@ -75,3 +92,15 @@ def digest(scores: DataFrame, period: Period) -> DataFrame:
         total_rows="total_rows",
         html_rows="html_rows",
     )
+
+
+def notice_page(notice: Row) -> str:
+    """One row of the ``digest`` as a page that a browser opens. What is unknown stays empty."""
+    shown = {name: "" if v is None else escape(str(v)) for name, v in notice.asDict().items()}
+    return _NOTICE_PAGE.format_map(shown | {"html_rows": notice.html_rows})
+
+
+def notice_field(page: Sql, name: str) -> Sql:
+    """The text that a ``notice_page`` shows for the digest's column ``name``, or null."""
+    pattern = f'<span id="{name}">([^<]*)</span>'
+    return f"nullif(regexp_extract({page}, {literal(pattern)}, 1), '')"

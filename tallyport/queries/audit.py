@@ -3,6 +3,8 @@
 A country's audit starts from the raw tables, or from what ``stage_inputs`` wrote at ``staged``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyport.jobs import cycle, publishing
@@ -20,9 +22,12 @@ from tallyport.profiles import (
     PERU,
     PROFILES,
     CountryProfile,
+    Profiles,
     country_codes,
+    profiles_of,
 )
 from tallyport.queries.wiring import DEFAULT_MONTH, open_audit, open_store, output_folder
+from tallyport.schemas import InputError
 from tallyport.sources.tables import Tables
 from tallyport.storage.store import Store
 
@@ -52,6 +57,14 @@ def _stored_by_country(report: DataFrame, target: str | None, name: str) -> Data
     return store.read(name)
 
 
+def _publish_basic(tables: Tables, target: str | None, month: str, profiles: Profiles) -> Store:
+    matched = basic.match_lines(tables["declarations"], tables["invoices"], month, profiles)
+    report = basic.basic_report(matched, tables["origin_map"], tables["tariffs"], profiles)
+    store = open_store(tables.spark, target)
+    publishing.publish_basic(report, store, profiles)
+    return store
+
+
 def reconcile_ar(
     spark: SparkSession, data_dir: str, target: str | None = None, staged: str | None = None
 ) -> DataFrame:
@@ -121,6 +134,19 @@ def publish_reports(spark: SparkSession, data_dir: str, target: str | None = Non
     return publishing.published_totals(workspace.published, PROFILES)
 
 
+def publish_scorecards(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    countries: Sequence[str] = tuple(country_codes()),
+) -> DataFrame:
+    """Deliver each country's scorecard and notice beside its broker's reports."""
+    audit = open_audit(spark, data_dir, profiles_of(countries))
+    published = Workspace(spark, output_folder(spark, target)).published
+    publishing.publish_scorecards(audit, published)
+    return publishing.published_scorecards(published, audit.profiles)
+
+
 def audit_cycle(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Run or resume the whole monthly cycle for five countries, and summarise its outputs."""
     workspace = Workspace(spark, output_folder(spark, target))
@@ -138,9 +164,20 @@ def reconcile_basic(
     spark: SparkSession, data_dir: str, target: str | None = None, month: str = DEFAULT_MONTH
 ) -> DataFrame:
     """Write, per country, the basic audit of one month's invoices on 13 exact checks."""
-    tables = Tables(spark, data_dir)
-    matched = basic.match_lines(tables["declarations"], tables["invoices"], month)
-    report = basic.basic_report(matched, tables["origin_map"], tables["tariffs"])
-    store = open_store(spark, target)
-    publishing.publish_basic(report, store, BASIC_PROFILES)
+    store = _publish_basic(Tables(spark, data_dir), target, month, BASIC_PROFILES)
     return store.read("basic_lines")
+
+
+def publish_basic_reports(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    month: str = DEFAULT_MONTH,
+    countries: Sequence[str] = tuple(country_codes(BASIC_PROFILES)),
+) -> DataFrame:
+    """Publish the basic audit as a spreadsheet per country, with '-' for blanks."""
+    if others := sorted({*countries} - {*country_codes(BASIC_PROFILES)}):
+        raise InputError(f"the basic audit does not cover {', '.join(others)}")
+    profiles = [profile for profile in BASIC_PROFILES if profile.code in countries]
+    store = _publish_basic(Tables(spark, data_dir), target, month, profiles)
+    return publishing.published_basic(store, profiles)

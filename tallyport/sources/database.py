@@ -98,7 +98,13 @@ def _exact(number: Sql) -> Sql:
     return f"try_cast(string({number}) AS decimal(38,18))"
 
 
+def _significant_digits(number: Sql) -> Sql:
+    """What rounding changes, at whatever decimal place it happens."""
+    digits = substitute(f"string({number})", r"[eE].*|\D")
+    return f"trim(BOTH '0' FROM {digits})"
+
+
 def _same(column: str, kind: str, converted: Sql) -> Sql:
     if kind == "string":
-        return f"{converted} = {_exact(column)}"
+        return f"{_significant_digits(converted)} = {_significant_digits(column)}"
     return f"try_cast({converted} AS {kind}) = {column}"

@@ -3,7 +3,8 @@
 Spark writes every new edition of a table to a new folder. Only when all of a job's writes have
 succeeded does one small manifest, ``_editions/<number>.json``, make them current together. Nothing
 is overwritten or deleted, so readers of an earlier edition are never disturbed. A store has one
-writer at a time; the later of two overlapping writers fails.
+writer at a time; the later of two overlapping writers fails. The one exception is a table that
+must lie beside an unchanged neighbour: its earlier edition moves to an archive to make room.
 
 Appending, merging and accumulating write only the new rows, as a layer that readers fold into the
 earlier ones. Layers of similar size are combined now and then, so that they stay few and a row is
@@ -34,7 +35,11 @@ log = logging.getLogger(__name__)
 _BYTE_ORDER_MARK = "\ufeff"
 
 _CSV = {"header": True, "escape": '"', "lineSep": "\n"}
-_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue": "\x00"}}
+_READ_OPTIONS = {
+    "parquet": {},
+    "csv": {**_CSV, "multiLine": True, "nullValue": "\x00"},
+    "text": {"wholetext": True},
+}
 
 # A spreadsheet holds 1,048,576 rows, one of which is the header.
 _ROWS_PER_SHEET = 1_048_575
@@ -45,6 +50,9 @@ _BYTES_PER_COMBINED_FILE = 32 << 20
 # Holds a folder per edition of the CSV tables, so that a table's own folder never holds two.
 _SHEETS = "editions"
 
+# Keeps the tables that had to make room for a new edition beside an unchanged neighbour.
+_ARCHIVE = "_archive"
+
 
 class _Table(NamedTuple):
     """A table's entry in the manifest. ``paths`` are its folders within the store, oldest first.
@@ -65,6 +73,10 @@ def _in_parts(path: str, parts: Sequence[object]) -> bool:
     return path.endswith(tuple(f"/part={part}" for part in parts))
 
 
+def _new_draft() -> str:
+    return f"_drafts/{uuid.uuid4().hex}"
+
+
 def _manifest_name(edition: int) -> str:
     return f"_editions/{edition:010}.json"
 
@@ -107,7 +119,7 @@ class Store:
         used = {path.partition("/part=")[0] for path in paths}
         editions = self.folder.children(_SHEETS)
         folders = {f"{_SHEETS}/{edition}/{name}" for edition in editions for name in self.tables}
-        for name in self.tables:
+        for name in (*self.tables, _ARCHIVE):
             folders.update(f"{name}/{child}" for child in self.folder.children(name))
         return sorted(map(self.folder.locate, filter(self.folder.exists, folders - used)))
 
@@ -195,20 +207,28 @@ class Revision:
         self._pool = pool
         self.writes: dict[str, Future[_Table]] = {}
         self.notes: dict[str, Any] = {}
+        self._edition = self._new_path(_SHEETS)
 
     def replace(self, name: str, rows: DataFrame, by: str | None = None) -> None:
         """Make ``rows`` the whole table, in a folder per value of column ``by`` if it is given."""
         self._start(name, lambda: self._write(name, rows, by))
 
-    def replace_csv(self, names: Sequence[str], rows: DataFrame, order: Sequence[str] = ()) -> None:
+    def replace_csv(
+        self,
+        names: Sequence[str],
+        rows: DataFrame,
+        order: Sequence[str] = (),
+        beside: str | None = None,
+    ) -> None:
         """Make ``rows`` the whole tables ``names``, as files that a spreadsheet opens.
 
         A row goes to the table that its column ``_table`` names. Each file is sorted by the columns
         ``order``, which are not written; all others are text. People browse for these files without
         the manifest, so a table's folder appears only once it is whole, and holds one edition.
+        With ``beside="lines"``, table ``a/b/scores`` lies next to the current table ``a/b/lines``.
         """
         folder, columns = self._store.folder, rows.drop("_table", *order).columns
-        draft, edition = f"_drafts/{uuid.uuid4().hex}", self._new_path(_SHEETS)
+        draft, paths = _new_draft(), [self._browsed_path(name, beside) for name in names]
         number = case(*((f"_table = {literal(name)}", str(no)) for no, name in enumerate(names)))
 
         def write_all() -> None:
@@ -224,16 +244,27 @@ class Revision:
 
         def put_in_place(number: int) -> _Table:
             written.result()
-            part, path = f"{draft}/_table={number}", f"{edition}/{names[number]}"
+            part, path = f"{draft}/_table={number}", paths[number]
             if not folder.exists(part):
                 folder.create_text(f"{part}/empty.csv", f"{_BYTE_ORDER_MARK}{','.join(columns)}\n")
-            folder.put_in_place(part, path)
+            self._deliver(part, path)
             return _Table("csv", ddl(dict.fromkeys(columns, "string")), [path])
 
         written = self._pool.start(write_all)
         for no, name in enumerate(names):
             self._start(name, partial(put_in_place, no))
 
+    def replace_page(self, name: str, html: str, beside: str | None = None) -> None:
+        """Make a page that a browser opens the one row of table ``name``, placed like a CSV one."""
+        draft, path = _new_draft(), self._browsed_path(name, beside)
+
+        def write() -> _Table:
+            self._store.folder.create_text(f"{draft}/index.html", html)
+            self._deliver(draft, path)
+            return _Table("text", "value string", [path])
+
+        self._start(name, write)
+
     def replace_parts(self, name: str, rows: DataFrame, by: str, parts: Sequence[object]) -> None:
         """Replace the rows whose column ``by`` is one of ``parts``, such as countries or months."""
 
@@ -329,6 +360,21 @@ class Revision:
         writer.parquet(self._store.folder.locate(path))
         return _Table("parquet", ddl(dict(rows.dtypes)), [path])
 
+    def _browsed_path(self, name: str, beside: str | None) -> str:
+        """This revision's folder for ``name``, unless it must join a neighbour that stays put."""
+        parent, _, own = name.rpartition("/")
+        neighbour = f"{parent}/{beside}"
+        if beside and neighbour not in self.writes:
+            if current := self._paths(neighbour) or self._paths(name):
+                return f"{current[0].rpartition('/')[0]}/{own}"
+        return f"{self._edition}/{name}"
+
+    def _deliver(self, draft: str, path: str) -> None:
+        folder = self._store.folder
+        if folder.exists(path):
+            folder.put_in_place(path, f"{self._new_path(_ARCHIVE)}/{path}")
+        folder.put_in_place(draft, path)
+
     def _new_path(self, name: str) -> str:
         return f"{name}/{self._store.edition + 1:010}-{uuid.uuid4().hex[:8]}"
 

@@ -15,6 +15,8 @@ pytestmark = pytest.mark.side_by_side
 # A command, the table that it writes, and the rows that the inputs below give it.
 COMMANDS = [
     ("basic --data {data} --month 2021-07", "basic_lines", 1),
+    ("basic --data {data} --month 2021-07 --only PE", "basic/PE", 1),
+    ("corrections --data {data}", "lines", 1),
     ("backfill --data {data} --months 2021-07", "scorecards", 70),
     ("refresh --data {data} --source-file a.xlsx", "lines", 1),
     ("load exports --files {files}", "lines", 1),
@@ -54,3 +56,21 @@ def test_faulty_cells_are_written_in_a_folder_per_export(spark, tmp_path):
     assert bag(second, "column_name", "problem", "raw_value") == bag(
         [("entry_no", "missing", None), ("origin", "unmapped", "XX")]
     )
+
+
+def test_numbers_that_do_not_fit_their_column_are_listed_as_overflow(spark, tmp_path):
+    lines = [
+        declared(fee="1e10000", vat_pct="999.99995", fx="1000000"),
+        declared(fee="1e-10000", vat_pct="999.99994", duty="999999999999.9999"),
+        declared(duty="-999999999999.99995", vat="1e", fee=None, fx="0e99999999999"),
+    ]
+    found = validate_declarations(spark, write_tables(tmp_path, declarations=lines))
+    assert bag(found, "row_id", "column_name", "problem") == bag(
+        [
+            (1, "fee", "overflow"),
+            (1, "vat_pct", "overflow"),
+            (1, "fx", "overflow"),
+            (3, "duty", "overflow"),
+            (3, "vat", "bad_number"),
+        ]
+    )

@@ -9,6 +9,7 @@ from tests.support.tables import write_tables
 ROWS_WITHOUT_DATA = {
     "audit_cycle": 5,
     "publish_reports": 20,
+    "publish_scorecards": 70,
     "scorecard": 70,
     "scorecard_digest": 5,
     "tolerance_sensitivity": 50,
