@@ -67,10 +67,15 @@ SENTENCES = {
     "Version4": r"4\.0",
 }
 
+# Normalising turns any run of other signs, such as "_" or a line break, into one space.
+_ALPHANUMERIC = r"\p{L}\p{N}"
+
 # A sentence without any of these stems is ordinary prose, and is not compared with the above.
 LEGAL_STEMS = (
     "licen|copyright|rights|permi[st]|redistribut|warrant|domain|software|terms|commons"
-    r"|gpl|bsd|apache|\b(?:(?-i:MIT)|mpl|epl|cc0|cc[ -]by)\b"
+    f"|gpl|bsd|apache|(?<![{_ALPHANUMERIC}])"
+    f"(?:(?-i:MIT)|[me]pl(?:v?2)?|cc0|cc[^{_ALPHANUMERIC}]++(?:by|attribution))"
+    f"(?![{_ALPHANUMERIC}])"
 )
 
 # From the least to the most restrictive.

@@ -59,6 +59,26 @@ NOTICES = [
     (None, "", "none"),
 ]
 
+SPELLINGS = {
+    "MPL-2.0": ["MPLv2", "MPL2", "MPL 2.0"],
+    "EPL-2.0": ["EPL2.0", "EPLv2.0", "EPL v2"],
+    "MIT": ["MIT", "Expat License"],
+    "Apache-2.0": ["Apache2", "Apache 2.0"],
+    "BSD-2-Clause": ["Simplified BSD"],
+    "BSD-3-Clause": ["BSD 3 Clause"],
+    "CC0-1.0": ["CC0 1.0", "Creative Commons Zero"],
+    **{
+        f"{name}-{scope}": [name.replace("-", joint) + words for joint in "v "]
+        for name in ("AGPL-3.0", "LGPL-2.1", "LGPL-3.0", "GPL-2.0", "GPL-3.0")
+        for scope, words in [("only", ""), ("or-later", " or later")]
+    },
+    **{
+        f"CC-BY{terms}-{version}": [f"CC {by}{terms} {version}" for by in ("BY", "Attribution")]
+        for terms in ("", "-SA", "-ND", "-NC", "-NC-SA", "-NC-ND")
+        for version in ("3.0", "4.0")
+    },
+}
+
 
 @pytest.mark.side_by_side
 def test_notices_are_recognised_by_their_sentences_in_order(spark):
@@ -68,6 +88,21 @@ def test_notices_are_recognised_by_their_sentences_in_order(spark):
     )
 
 
+@pytest.mark.side_by_side
+def test_every_licence_name_is_recognised_without_another_legal_word(spark):
+    assert set(SPELLINGS) == {rule.license for rule in RULES if rule.needs_grant}
+    cases = [
+        (f"Released under {spelling.replace(' ', gap)}.", name)
+        for name, spellings in SPELLINGS.items()
+        for spelling in spellings
+        for gap in (" ", "-", "_", "\n * ")
+    ]
+    scanned = scan_licenses(corpus(spark, enumerate(text for text, _ in cases)))
+    assert bag(scanned, "doc_id", "array_join(licenses, ',')") == bag(
+        enumerate(name for _, name in cases)
+    )
+
+
 @pytest.mark.side_by_side
 def test_unknown_sentences_are_reported_for_every_row(spark):
     text = "Hello. You need a license from us to print this. All rights reserved."
