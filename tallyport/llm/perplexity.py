@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyport.llm.arrays import distinct, find, run_sums
-from tallyport.llm.bigrams import Tokens, tokenize
+from tallyport.llm.bigrams import Tokens, pair_hashes, tokenize
 from tallyport.llm.mail import MAIL, Inbox, Mail, Post, by_sender, deliver, records
 from tallyport.llm.parcels import pack, unpack
 from tallyport.llm.pitman_yor import BLOCK_BYTES, Franchise, LanguageModel, Topic, Totals
@@ -81,7 +81,7 @@ class _Scorer:
         for block in map(Mail._make, blocks):
             tokens = Tokens(*unpack(block.parcel)[2:])
             copy = np.random.default_rng(block.to).integers(self.copies)
-            pairs = distinct(self.franchise.pair_keys(*tokens.pairs()))
+            pairs = distinct(pair_hashes(*tokens.pairs()))
             for topic, keys in (Topic.PAIR_QUESTION, pairs), (Topic.WORD_QUESTION, tokens.words):
                 to = self.franchise.owners(keys) * self.copies + copy
                 yield from self.post.send(topic, block.to, to, keys)
@@ -108,7 +108,7 @@ class _Scorer:
         franchise, (_, (block,)) = self.franchise, next(inbox)
         ids, unnamed, *content = unpack(block.parcel)
         tokens = Tokens(*content)
-        _, pairs = np.unique(franchise.pair_keys(*tokens.pairs()), return_inverse=True)
+        _, pairs = np.unique(pair_hashes(*tokens.pairs()), return_inverse=True)
         (pair_counts, pair_tables), (counts, *seatings) = (by_sender(mail) for _, mail in inbox)
         contexts, dishes = tokens.contexts(), tokens.places
 

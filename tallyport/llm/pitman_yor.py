@@ -40,10 +40,6 @@ from tallyport.llm.workspace import Workspace, keep
 # A task works on blocks of this much text, and the model has one shard per block.
 BLOCK_BYTES = 6 << 20
 
-# Within its shard, a pair is looked up by so many bits of its hash. About one unseen pair in two
-# million is thereby taken for a seen one. Words always keep all 64 bits.
-_PAIR_BITS = 40
-
 Totals = tuple[int, int]
 
 
@@ -87,11 +83,6 @@ class Franchise:
         """Send each record to the owner of the hash in its first column."""
         return self.post.send(topic, sender, self.owners(columns[0]), *columns)
 
-    def pair_keys(self, contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
-        """The leading bits of the pairs' hashes, by which the model knows them."""
-        spare = max(64 - _PAIR_BITS - self.shards.bit_length(), 0)
-        return pair_hashes(contexts, dishes) >> spare << spare
-
     def from_parent(self, customers: np.ndarray, tables: np.ndarray, totals: Totals) -> np.ndarray:
         """The parent's probability of words with these customers and tables, out of ``totals``."""
         return self.parent.predict(customers, tables, *totals, 1 / (self.vocabulary + 1))
@@ -158,7 +149,7 @@ def _send_pairs(franchise: Franchise, block_bytes: int, texts: Rows) -> Iterator
         tokens = tokenize([text for (text,) in block])
         pairs = sum_by_pair(*tokens.pairs(), np.ones_like(tokens.places))
         checksum = int(tokens.words.sum() >> 1)
-        to = franchise.owners(franchise.pair_keys(*pairs[:2]))
+        to = franchise.owners(pair_hashes(*pairs[:2]))
         yield from franchise.post.send(Topic.PAIRS, checksum, to, *pairs)
 
 
@@ -168,7 +159,7 @@ def _count_pairs(franchise: Franchise, shard: int, inbox: Inbox) -> Iterator[Mai
     contexts, dishes, counts = pairs
     lone = counts == 1
     repeated = numbered(*(column[~lone] for column in pairs))
-    yield Mail(shard, Topic.LONE_PAIRS, pack(franchise.pair_keys(contexts[lone], dishes[lone])), 0)
+    yield Mail(shard, Topic.LONE_PAIRS, pack(pair_hashes(contexts[lone], dishes[lone])), 0)
     yield Mail(shard, Topic.PAIRS, pack(*repeated), 0)
     yield from franchise.send(Topic.TALLY, shard, *numbered(*pairs).tally(counts, lone))
 
@@ -237,7 +228,7 @@ def _finish_shard(franchise: Franchise, shard: int, inbox: Inbox) -> Iterator[Ma
             parcels[topic] for topic in (Topic.LONE_PAIRS, Topic.PAIRS)
         )
         once = np.ones(len(lone), np.int64)
-        keys = np.append(lone, franchise.pair_keys(words[contexts], words[dishes]))
+        keys = np.append(lone, pair_hashes(words[contexts], words[dishes]))
         tables = np.append(once * len(samples), sum(drawn for (drawn,) in samples))
         order = np.argsort(keys, kind="stable")
         parcel = pack(keys[order], np.append(once, counts)[order], tables[order])

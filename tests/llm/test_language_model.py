@@ -6,6 +6,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
+from tallyport.llm.bigrams import pair_hashes, tokenize
 from tallyport.llm.perplexity import score_texts
 from tallyport.llm.pitman_yor import fit_language_model
 from tallyport.llm.queries import language_model_scores
@@ -115,6 +116,17 @@ def test_counts_cover_odd_and_very_long_texts(spark):
     assert np.array(found) == pytest.approx(np.array(unigram_scores(texts, training)))
 
 
+@pytest.mark.side_by_side
+def test_an_unseen_pair_does_not_take_the_counts_of_one_with_a_similar_hash(spark):
+    seen, unseen = "w156 w397", "w2899 w1435"
+    first, second = (pair_hashes(*tokenize([text.encode()]).pairs())[1] for text in (seen, unseen))
+    assert 0 < first ^ second < 1 << 17
+    training = corpus(spark, enumerate([seen] * 50 + ["w2899", "w1435", "other"]))
+    model = fit_language_model(training, burn_in=1, samples=1)
+    similar, plain = records(score_texts(corpus(spark, [(1, unseen), (2, "w2899 other")]), model))
+    assert similar["score"] == pytest.approx(plain["score"])
+
+
 @pytest.mark.side_by_side
 def test_a_model_of_no_text_is_never_surprised(spark):
     model = fit_language_model(corpus(spark, []), burn_in=1, samples=1)
