@@ -3,6 +3,8 @@
 Each term has a weight of its own and a short vector, and each pair of terms in a text adds the
 product of their vectors (Rendle, "Factorization Machines", 2010). So two words that are harmless
 apart, such as an adjective and the name of a group, can count together.
+
+Every term is hashed into a table of fixed size, so no term has to compete for a place in the model.
 """
 
 from collections.abc import Sequence
@@ -11,15 +13,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.llm.arrays import bounds, find, from_lists, owners, run_sums, to_lists
+from tallyport.llm.arrays import bounds, distinct, from_lists, number, owners, run_sums, to_lists
 from tallyport.llm.corpus import labelled_sample
 from tallyport.llm.tasks import in_small_batches, on_texts
 from tallyport.llm.words import SPACE_AND_SIGNS, split_words
 from tallyport.llm.workspace import Workspace
-from tallyport.operators.frames import summarize
+
+# Terms that fall into the same bucket share its weight and factors.
+_BUCKETS = 1 << 20
 
 # A word's beginnings of so many bytes are further terms, which its inflections and compounds share.
 _STEM_BYTES = (4, 6, 8)
@@ -32,20 +37,20 @@ _CONVINCING = 6.0
 
 _TEXTS_PER_STEP = 128
 
+# Texts are near copies if this share of their min-hashes agree, which are compared band by band.
+_NEAR_COPY, _MIN_HASHES, _BANDS = 0.7, 64, 16
+
+# The buckets of one text and their values.
+_Text = tuple[np.ndarray, np.ndarray]
+
 
 class Bags(NamedTuple):
-    """The distinct terms of several texts and their values, in runs of the given ``sizes``."""
+    """The distinct term buckets of several texts and their values, in runs of ``sizes``."""
 
     terms: np.ndarray
     values: np.ndarray
     sizes: np.ndarray
 
-    def among(self, known: np.ndarray) -> "Bags":
-        """Only the terms in the rising array ``known``, each replaced by its place there."""
-        places = find(known, self.terms).astype(np.int32)
-        found = places >= 0
-        return Bags(places[found], self.values[found], run_sums(found.astype(np.intp), self.sizes))
-
     def to_arrow(self) -> pa.Array:
         """A struct of the two lists per text."""
         lists = [to_lists(column, self.sizes) for column in (self.terms, self.values)]
@@ -58,19 +63,18 @@ def _bags(texts: Sequence[bytes]) -> Bags:
     kinds = [np.split(words.hashes(), bounds(words.counts)[1:-1])]
     for stems in map(words.beginnings, _STEM_BYTES):
         kinds.append(np.split(~stems.hashes(), bounds(stems.counts)[1:-1]))
-    by_text = map(np.concatenate, zip(*kinds))
+    by_text = ((np.concatenate(own) % _BUCKETS).astype(np.int32) for own in zip(*kinds))
     terms, counts = zip(*(np.unique(own, return_counts=True) for own in by_text))
     sizes = np.array([*map(len, terms)])
     brevity = (_USUAL_WORDS / (words.counts + _EXTRA_WORDS)) ** 0.25
     values = np.sqrt(np.concatenate(counts)) * np.repeat(brevity, sizes)
-    return Bags(np.concatenate(terms).view(np.int64), values.astype(np.float32), sizes)
+    return Bags(np.concatenate(terms), values.astype(np.float32), sizes)
 
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """The rising hashes of the ``terms``, each with a weight and a column of ``factors``."""
+    """A weight and a column of ``factors`` for each bucket of terms."""
 
-    terms: np.ndarray
     bias: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
@@ -79,12 +83,12 @@ class FactorizationMachine:
         """The probability that a text is toxic."""
 
         def scores(texts: Sequence[bytes]) -> pa.Array:
-            return pa.array(self.probabilities(_bags(texts).among(self.terms)))
+            return pa.array(self.probabilities(_bags(texts)))
 
         return on_texts(text, scores, "double")
 
     def probabilities(self, bags: Bags) -> np.ndarray:
-        """The machine's output for bags of places in ``terms``."""
+        """The machine's output for bags of places in ``weights``."""
         return self._output(bags, self._vectors(bags))
 
     def gradients(self, bags: Bags, labels: np.ndarray) -> list[np.ndarray]:
@@ -93,7 +97,8 @@ class FactorizationMachine:
         errors = (self._output(bags, vectors) - labels) / len(labels)
         partners = run_sums(vectors, bags.sizes).take(text, axis=1) - vectors
         pulls = errors[text] * bags.values, *(partners * (errors[text] * _unit_values(bags)))
-        by_weight, *by_factor = (np.bincount(bags.terms, pull, len(self.terms)) for pull in pulls)
+        buckets = len(self.weights)
+        by_weight, *by_factor = (np.bincount(bags.terms, pull, buckets) for pull in pulls)
         return [errors.sum(), by_weight, np.reshape(by_factor, self.factors.shape)]
 
     def _vectors(self, bags: Bags) -> np.ndarray:
@@ -125,57 +130,66 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = 20_000,
-    max_terms: int = 4_096,
     rank: int = 8,
     steps: int = 1_000,
 ) -> FactorizationMachine:
-    """Learn ``max_terms`` terms, with ``rank`` factors each, from at most ``max_rows`` documents.
+    """Learn a weight and ``rank`` factors for every term of at most ``max_rows`` documents.
 
     ``labels`` has ``doc_id`` and ``label``, 1 for toxic and 0 for harmless; see ``labelled_sample``
-    for odd labels.
+    for odd labels. Near copies with the same label together weigh as much as one text.
     """
     with Workspace(docs.sparkSession) as work:
         sample = work.keep(labelled_sample(docs, labels, max_rows))
-        terms, evidence = _choose_terms(sample, max_terms)
         fields = "terms array<int>, values array<float>"
-        known = on_texts("text", lambda texts: _bags(texts).among(terms).to_arrow(), fields)
-        rows = sample.select("doc_id", "label", F.inline(F.array(known))).toArrow()
+        bags = on_texts("text", lambda texts: _bags(texts).to_arrow(), fields)
+        rows = sample.select("doc_id", "label", F.inline(F.array(bags))).toArrow()
 
-    factors = np.random.default_rng(0).normal(0, 0.1, (rank, len(terms)))
-    model = FactorizationMachine(terms, np.zeros(1), np.zeros(len(terms)), factors)
+    weights, factors = np.zeros(_BUCKETS, np.float32), np.zeros((rank, _BUCKETS), np.float32)
+    model = FactorizationMachine(np.zeros(1), weights, factors)
     if len(rows):
-        _train(model, rows.sort_by("doc_id"), evidence, steps)
+        order = np.argsort(rows["doc_id"].to_numpy())
+        texts = [*zip(from_lists(rows["terms"]), from_lists(rows["values"]))]
+        _train(model, [texts[i] for i in order], rows["label"].to_numpy()[order], steps)
     return model
 
 
-def _choose_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that say most about the label, and the most common, which may matter in pairs.
-
-    Each comes with its evidence: by how many standard deviations its texts' labels are unusual.
+def _near_copies(texts: Sequence[_Text], labels: np.ndarray) -> list[np.ndarray]:
+    """The places of all texts, in groups that have the same label and nearly the same terms."""
+    marks = np.arange(0, _BUCKETS, _BUCKETS // _MIN_HASHES)
+    rings = (np.append(terms, terms[0] if len(terms) else 0) for terms, _ in texts)
+    sketches = np.array([ring[np.searchsorted(ring[:-1], marks)] for ring in rings])
+    leaders = np.arange(len(texts))
+    for band in np.split(sketches, _BANDS, axis=1):
+        keys = np.column_stack([labels, band])
+        _, firsts, places = np.unique(keys, axis=0, return_index=True, return_inverse=True)
+        alike = (sketches == sketches[firsts[places]]).mean(axis=1) >= _NEAR_COPY
+        np.minimum(leaders, firsts[places], out=leaders, where=alike)
+    while (leaders != leaders[leaders]).any():
+        leaders = leaders[leaders]
+    order = np.argsort(leaders, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(leaders[order])) + 1)
+
+
+def _evidence(
+    texts: Sequence[_Text], groups: Sequence[np.ndarray], labels: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each bucket's number of groups, and by how many standard deviations their labels stand out.
+
+    Counted by texts instead, every word of a much copied text would seem to prove its label.
     """
-    share = sample.agg(F.avg("label")).first()[0] or 0.0
-    spread = f"sqrt((count(*) + 2) * {max(share * (1 - share), 1e-9)}D)"
-    fields = "terms array<bigint>, values array<float>"
-    bags = on_texts("text", lambda texts: _bags(texts).to_arrow(), fields)
-    counted = summarize(
-        sample.select("label", F.explode_outer(bags.terms).alias("term")).dropna(),
-        ["term"],
-        texts="count(*)",
-        evidence=f"abs(sum(label) - {share}D * count(*)) / {spread}",
-    )
-    telling, common = (
-        counted.orderBy(F.desc(merit), "term").limit(max_terms // 2)
-        for merit in ("evidence", "texts")
-    )
-    chosen = telling.union(common).toArrow()
-    terms, firsts = np.unique(chosen["term"].to_numpy(), return_index=True)
-    return terms, chosen["evidence"].to_numpy()[firsts]
+    counts, toxic, share = np.zeros(_BUCKETS), np.zeros(_BUCKETS), labels.mean()
+    for group, label in zip(groups, labels):
+        terms = distinct(np.concatenate([texts[i][0] for i in group]))
+        counts[terms] += 1
+        toxic[terms] += label
+    spread = np.sqrt((counts + 2) * max(share * (1 - share), 1e-9))
+    return counts, np.abs(toxic - share * counts) / spread
 
 
 def _train(
     model: FactorizationMachine,
-    rows: pa.Table,
-    evidence: np.ndarray,
+    texts: Sequence[_Text],
+    labels: np.ndarray,
     steps: int,
     learning_rate: float = 0.1,
     weight_ridge: float = 0.02,
@@ -186,20 +200,51 @@ def _train(
     A weight's penalty soars as its term's evidence falls. So the many harmless words of a text
     cannot add up to a score, however few labels there are.
     """
-    texts = [*zip(from_lists(rows["terms"]), from_lists(rows["values"]))]
-    labels, random = rows["label"].to_numpy(), np.random.default_rng(0)
-    ridges = 0, weight_ridge / (evidence / _CONVINCING).clip(0.01, 1) ** 6, factor_ridge
-    parameters = model.bias, model.weights, model.factors
-    moments = [np.zeros((2, *values.shape)) for values in parameters]
+    groups, random = _near_copies(texts, labels), np.random.default_rng(0)
+    labels, copies = labels[[group[0] for group in groups]], np.array([*map(len, groups)])
+    counts, evidence = _evidence(texts, groups, labels)
+    weight_ridges = weight_ridge / (evidence / _CONVINCING).clip(0.01, 1) ** 6
+
+    # A bucket's weight and factors lie side by side, so that a step fetches them at once.
+    table = np.zeros((_BUCKETS, 1 + len(model.factors)), np.float32)
+    table[counts > 0, 1:] = random.normal(0, 0.1, (np.count_nonzero(counts), len(model.factors)))
+    of_bias, of_table = _Adam(model.bias[:, None]), _Adam(table)
 
     for step in range(1, steps + 1):
-        batch = random.choice(len(texts), min(len(texts), _TEXTS_PER_STEP), replace=False)
-        places, amounts = zip(*(texts[i] for i in batch))
-        sizes = np.array([*map(len, places)])
-        bags = Bags(np.concatenate(places, dtype=np.intp), np.concatenate(amounts), sizes)
-        slopes = model.gradients(bags, labels[batch])
-        for values, slope, (mean, square), ridge in zip(parameters, slopes, moments, ridges):
-            mean += (slope - mean) * max(0.1, 1 / step)
-            square += (slope**2 - square) * max(0.005, 1 / step)
-            pace = learning_rate * (1 - step / steps) / (np.sqrt(square) + 1e-4)
-            values[:] = (values - pace * mean) / (1 + pace * ridge / len(texts))
+        batch = random.choice(len(groups), min(len(groups), _TEXTS_PER_STEP), replace=False)
+        drawn = zip(batch, random.integers(copies[batch]))
+        terms, amounts = zip(*(texts[groups[group][member]] for group, member in drawn))
+        buckets, places = number(np.concatenate(terms))
+        bags = Bags(places.astype(np.intp), np.concatenate(amounts), np.array([*map(len, terms)]))
+        columns = table.take(buckets, axis=0).T.copy()
+        part = FactorizationMachine(model.bias.astype(np.float32), columns[0], columns[1:])
+        by_bias, *by_column = part.gradients(bags, labels[batch].astype(np.float32))
+
+        ridges = np.full(columns.T.shape, factor_ridge / len(groups), np.float32)
+        ridges[:, 0] = weight_ridges[buckets] / len(groups)
+        rate = learning_rate * (1 - step / steps)
+        of_bias.move(step, [0], by_bias, rate, 0)
+        of_table.move(step, buckets, np.vstack(by_column).T.astype(np.float32, "C"), rate, ridges)
+    model.weights[:], model.factors[:] = table[:, 0], table[:, 1:].T
+
+
+class _Adam:
+    """Moves some rows of ``values`` at a time. A row pays the ridge of the steps that it missed."""
+
+    def __init__(self, values: np.ndarray):
+        self._state = values, np.zeros_like(values), np.zeros_like(values)
+        self._moves, self._last_step = np.zeros((2, len(values)), np.float32)
+
+    def move(
+        self, step: int, rows: ArrayLike, slopes: ArrayLike, rate: float, ridges: ArrayLike
+    ) -> None:
+        moves, waited = self._moves[rows] + 1, step - self._last_step[rows]
+        self._moves[rows], self._last_step[rows] = moves, step
+        values, mean, square = (whole.take(rows, axis=0) for whole in self._state)
+        mean += (slopes - mean) * np.maximum(0.1, 1 / moves)[:, None]
+        square += (slopes**2 - square) * np.maximum(0.005, 1 / moves)[:, None]
+        pace = rate / (np.sqrt(square) + 1e-4)
+        values = (values - pace * mean) / (1 + pace * ridges * waited[:, None])
+        for whole, part in zip(self._state, (values, mean, square)):
+            # Left to fade, a value would become a subnormal number, which is very slow to work on.
+            whole[rows] = part * (np.abs(part) > 1e-12)

@@ -17,7 +17,7 @@ REMARKS = [("vile martians", 1), ("vile weather", 0), ("lovely martians", 0), ("
 def test_only_factors_learn_what_pairs_of_terms_mean(spark, rank, accuracy):
     docs = corpus(spark, [(n, f"{prose(n, 4)} {REMARKS[n % 4][0]}") for n in range(800)])
     labels = frame(spark, LABELS, [(n, REMARKS[n % 4][1]) for n in range(600)])
-    model = fit_toxicity(docs, labels, max_terms=64, rank=rank, steps=400)
+    model = fit_toxicity(docs, labels, rank=rank, steps=400)
     unseen = records(score_toxicity(docs.where("doc_id >= 600"), model))
     right = np.mean([(row["score"] > 0.5) == REMARKS[row["doc_id"] % 4][1] for row in unseen])
     assert accuracy[0] <= right <= accuracy[1]
@@ -38,6 +38,20 @@ def test_odd_texts_get_their_stated_results(spark):
     assert score_toxicity(corpus(spark, []), model).collect() == []
 
 
+@pytest.mark.side_by_side
+def test_many_near_copies_of_a_long_text_do_not_crowd_out_the_insults(spark):
+    # Made up for the test: twenty insults, each rarer than any word of the copied text.
+    insults, long = [f"{letter}oaf" for letter in "abcdefghijklmnopqrst"], prose("copied", 3_000)
+    rows = [(n, prose(n, 20) + f" {insults[n // 4 % 20]}" * (n % 4 == 0)) for n in range(2_400)]
+    copies = [(-n, f"{long} copy{n}") for n in range(1, 101)]
+    marks = [(n, int(n < 0 or n % 4 == 0)) for n in range(-100, 2_000)]
+    docs = corpus(spark, rows + copies)
+    model = fit_toxicity(docs, frame(spark, LABELS, marks), steps=300)
+    scores = score_toxicity(docs.where("doc_id >= 2000"), model)
+    verdicts = bag(scores, "doc_id % 4 = 0", "score >= 0.7")
+    assert verdicts[True, True] >= 95 and verdicts[False, True] == 0
+
+
 @pytest.mark.side_by_side
 def test_a_model_without_labels_is_undecided(spark):
     docs = corpus(spark, [(1, "some words")])
@@ -47,7 +61,7 @@ def test_a_model_without_labels_is_undecided(spark):
 def test_gradients_equal_finite_differences():
     draw = np.random.default_rng(0)
     parameters = draw.normal(size=1), draw.normal(size=5), draw.normal(size=(3, 5))
-    model = FactorizationMachine(np.arange(5), *parameters)
+    model = FactorizationMachine(*parameters)
     texts = Bags(np.array([0, 1, 4, 1, 2]), draw.random(5), np.array([3, 0, 2]))
     labels = np.array([1.0, 0.0, 0.0])
 
