@@ -32,8 +32,8 @@ def token_pieces(
     A row has ``doc_id``, ``piece`` from 0, the ``start`` of the piece in its document, its
     ``length`` and its ``ids`` as little-endian 32-bit integers. ``tokenizer_file`` is a JSON file
     of the ``tokenizers`` library, which only the submitting machine needs. Set ``by_word`` if that
-    tokenizer ignores case and white space, and merges neither across white space nor a letter with
-    a punctuation mark. A task then encodes each distinct word once, which is several times faster.
+    tokenizer ignores white space, and merges neither across white space nor a letter with a
+    punctuation mark. A task then encodes each distinct word once, which is several times faster.
 
     A null or empty text is just ``end_id``. Null and repeated ids are handed on, other columns are
     ignored, and no rows give no rows.
@@ -68,7 +68,8 @@ class _WordEncoder(_TextEncoder):
         if len(self._ids) + len(self._hashes) > _MOST_REMEMBERED_IDS:
             self._forget()
         words = split_words([_SIGN_AFTER_LETTER.sub(rb" \g<0>", text) for text in texts])
-        hashes, places = number(words.hashes())
+        # Even a tokenizer that lowers all other text tells its special tokens by their case.
+        hashes, places = number(words.hashes(keep_case=True))
         examples = np.empty(len(hashes), np.intp)
         examples[places] = np.arange(len(places))
         if (new := find(self._hashes, hashes) < 0).any():

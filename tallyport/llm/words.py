@@ -29,10 +29,10 @@ class Words(NamedTuple):
         counts = run_sums(long.astype(np.intp), self.counts)
         return Words(self.data, self.starts[long], np.full(counts.sum(), size), counts)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, with A-Z in lower case."""
-        lengths = self.lengths
-        chunks = np.ndarray(len(self.data) - _CHUNK + 1, "<u8", self.data.lower(), strides=(1,))
+    def hashes(self, keep_case: bool = False) -> np.ndarray:
+        """A 64-bit hash of each word, with A-Z in lower case unless ``keep_case`` is set."""
+        lengths, data = self.lengths, self.data if keep_case else self.data.lower()
+        chunks = np.ndarray(len(data) - _CHUNK + 1, "<u8", data, strides=(1,))
 
         def chunk_hashes(starts: np.ndarray, left: np.ndarray) -> np.ndarray:
             content = mix(chunks[starts] & _CHUNK_MASKS[np.minimum(left, _CHUNK)])

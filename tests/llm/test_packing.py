@@ -97,6 +97,16 @@ def test_pieces_hold_the_tokenizer_s_ids_of_any_text(spark, name, by_word):
     assert bag(pieces) == bag(plain_pieces(rows, tokenizer_file(name), 64))
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_words_that_differ_only_in_case_keep_their_own_ids(spark, partitions):
+    texts = ["<|endoftext|>", "<|ENDOFTEXT|>", "a<|StartOfText|> a<|startoftext|>"]
+    rows = [*enumerate([*texts, "J\u030c j\u030c"])]
+    docs = corpus(spark, rows).repartition(partitions)
+    pieces = token_pieces(docs, tokenizer_file(), 64, 1, by_word=True)
+    assert bag(pieces) == bag(plain_pieces(rows, tokenizer_file(), 64))
+
+
 @pytest.mark.side_by_side
 def test_sequences_give_back_every_document(spark):
     rows = [(n, prose(n % 70, n % 70)) for n in range(200)] + [(None, "hot")] * 100
