@@ -18,7 +18,9 @@ _SERIAL_RANGE = "-693593 AND 2958465"
 
 def parse_day_first(text: Sql) -> Sql:
     """The date in ``5.7.2021`` or ``05.07.2021``."""
-    iso = substitute(text, _DAY_FIRST, "$3-$2-$1")
+    month = f"substring_index(substring_index({text}, '.', 2), '.', -1)"
+    year, day = (f"substring_index({text}, '.', {end})" for end in (-1, 1))
+    iso = f"concat({year}, '-', {month}, '-', {day})"
     return case((matches(text, _DAY_FIRST), f"try_cast({iso} AS date)"))
 
 

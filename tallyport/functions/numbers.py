@@ -4,6 +4,7 @@ from tallyport.functions.sql import Sql, case, literal, matches
 from tallyport.schemas import MONEY, MONEY_SUM, RATE
 
 _NUMBER_TEXT = r" *[+-]?\d+(\.\d+)?([eE][+-]?\d+)? *"
+_SHORT_NUMBER = r"\d{1,18}+(?:\.\d{1,18}+)?+"
 _WHOLE_UNITS = r"\A[\h\v]*+([+-]?\d++)(?:\.[^.]*+|[\h\v]*+)\z"
 
 
@@ -17,7 +18,10 @@ def to_number(text: Sql, kind: str = MONEY) -> Sql:
     # A double tells at no cost that an exponent is absurd, where a decimal would spell it out.
     size = f"abs(try_cast({text} AS double))"
     plain = case((f"{size} = 0", "'0'"), (f"{size} < 1e38", text))
-    return case((is_number(text), f"try_cast({plain} AS {kind})"))
+    return case(
+        (matches(text, _SHORT_NUMBER), f"try_cast({text} AS {kind})"),
+        (is_number(text), f"try_cast({plain} AS {kind})"),
+    )
 
 
 def truncate_quantity(text: Sql) -> Sql:

@@ -41,7 +41,8 @@ def filled_lines(declarations: DataFrame, *columns: str, first_row: int | None =
 def parse_values(lines: DataFrame) -> DataFrame:
     """Give the entry date and the numbers among the columns their types; faulty text is null."""
     parsed = {column: to_number(column, kind) for column, kind in EXPORT_NUMBERS.items()}
-    parsed["entry_date"] = parse_day_first("entry_date")
+    # As a generator, the parsing is not repeated in every filter on the date.
+    parsed["entry_date"] = f"explode(array({parse_day_first('entry_date')}))"
     return project(lines, **{column: parsed.get(column, column) for column in lines.columns})
 
 

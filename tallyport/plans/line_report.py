@@ -61,10 +61,27 @@ def line_report(
     from all pairs, including those that the report then leaves out for having no declared invoice
     or another kind of document.
     """
+    priced = priced_lines(pairs, tariffs, special_tariffs, profiles, scope)
+    return grade_lines(priced, profiles, scope)
+
+
+def priced_lines(
+    pairs: DataFrame,
+    tariffs: DataFrame,
+    special_tariffs: DataFrame | None,
+    profiles: Profiles,
+    scope: Sequence[str] = (),
+) -> DataFrame:
+    """The first half of ``line_report``, materialised: the values that depend on one pair alone."""
     priced = price_pairs(pairs, tariffs, special_tariffs, profiles)
     columns = [*scope, *REPORT_COLUMNS]
-    needed = materialize(project(priced, *(c for c in priced.columns if c in columns)))
-    audited = add_entry_values(needed, profiles, scope).where(
+    return materialize(project(priced, *(c for c in priced.columns if c in columns)))
+
+
+def grade_lines(priced: DataFrame, profiles: Profiles, scope: Sequence[str] = ()) -> DataFrame:
+    """The second half: the values of whole entries and invoices, and then the verdicts."""
+    columns = [*scope, *REPORT_COLUMNS]
+    audited = add_entry_values(priced, profiles, scope).where(
         any_of(f"startswith(invoice_number_cusres, {literal(kind)})" for kind in AUDITED_DOCUMENTS)
     )
     derived = {

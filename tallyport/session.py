@@ -1,27 +1,33 @@
 """A Spark session with the settings that suit the audit. Results never depend on them."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# These matter most for the reports' wide rows, and can be set in a session that is already running.
+REPORT_SETTINGS = {
+    # Spares wide report rows a sort wherever the other side of a join is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Lets equal stages share their generated code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Spark describes a plan anew after each of its stages, and the reports' plans are long.
+    "spark.sql.ui.explainMode": "simple",
+    # Otherwise reports of one file per country would all be written by a single task.
+    "spark.sql.unionOutputPartitioning": "false",
+}
+
 RECOMMENDED_SETTINGS = {
+    **REPORT_SETTINGS,
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Spares wide report rows a sort wherever the other side of a join is measured to be small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The steps of an audit share much generated code, which these let Spark compile only once.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "3000",
-    "spark.sql.codegen.useIdInClassName": "false",
-    # Spark describes a plan anew after each of its stages, and the reports' plans are long.
-    "spark.sql.ui.explainMode": "simple",
-    # Otherwise reports of one file per country would all be written by a single task.
-    "spark.sql.unionOutputPartitioning": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -47,3 +53,8 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def report_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, ``REPORT_SETTINGS`` hold also in a session that was built elsewhere."""
+    return default_settings(spark, REPORT_SETTINGS)

@@ -5,10 +5,12 @@ from datetime import datetime
 
 import pytest
 
+from tallyport.plans import pairs
 from tallyport.queries.updates import track_corrections
 from tallyport.schemas import HEADER_COLUMNS
 from tallyport.storage.store import Store
 from tests.support.frames import bag
+from tests.support.spies import calls_in
 from tests.support.tables import (
     declared,
     invoiced,
@@ -124,3 +126,20 @@ def test_the_counts_equal_those_of_two_separate_audits(spark, rough, tmp_path):
     expected = [(*key, sources[key[:2]], before[key], after[key]) for key in before | after]
     assert before != after
     assert bag(track_corrections(spark, rough).drop("status")) == bag(expected)
+
+
+def test_only_the_invoices_that_corrections_touch_are_paired_twice(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        declarations=[entry(1), entry(2, invoice_no="91"), *map(entry, range(3, 9))],
+        invoices=[invoiced(invoice_no=f"9{number}") for number in range(1, 9)],
+        tariffs=[tariff()],
+        classification_pages=[page([("P1", "11112222")])],
+        declaration_workbooks=[export_file("a.xlsx", [entry(1, invoice_no="92")], day=1)],
+    )
+    with calls_in(spark, pairs, "pair_by_position") as pairings:
+        findings = track_corrections(spark, folder)
+    # E1 moves to another invoice, which frees the only line of the first one for E2.
+    assert set(bag(findings, "entry_no", "status")) == {("E2", "fixed")}
+    paired = sum((bag(call[0], "invoice_no") for call in pairings), Counter())
+    assert paired == bag((f"9{number}",) for number in (1, 1, *range(1, 9)))
