@@ -7,24 +7,31 @@ from tallyport.functions.verdicts import DIFFERENT
 from tallyport.operators.frames import derive, project, stack, summarize, values
 from tallyport.operators.joins import attach
 from tallyport.plans.declarations import AUDITED_COLUMNS, clean_lines, filled_lines
+from tallyport.plans.invoices import classify
 from tallyport.plans.line_report import any_verdict
 from tallyport.plans.lookups import map_origin
 from tallyport.plans.monthly import MonthlyAudit
 from tallyport.plans.pairs import ENTRY_KEY, INVOICE_KEY, align_lines
 from tallyport.profiles import PROFILES, in_countries
+from tallyport.session import report_settings
 from tallyport.sources.tables import Tables
-from tallyport.storage.scratch import materialize, materialize_all
+from tallyport.storage.scratch import materialize, materialize_all, materialize_pass
 from tallyport.storage.store import Store
 
 
 def rebuild_report(tables: Tables, store: Store) -> None:
     """Audit all countries afresh, and keep the staged inputs that later updates start from."""
-    audit = MonthlyAudit(tables)
-    declared, invoiced = audit.sides()
-    with store.revise() as revision:
+    _rebuild(MonthlyAudit(tables), store)
+
+
+def _rebuild(audit: MonthlyAudit, store: Store) -> None:
+    with report_settings(store.spark), store.revise() as revision:
+        revision.replace("master_codes", audit.master_codes)
+        revision.notes["month"] = str(audit.period.month)
+        audit.master_codes = revision.written("master_codes")
+        declared, invoiced = audit.sides()
         revision.replace("declared", declared)
         revision.replace("lines", audit.report_on(align_lines(declared, invoiced)))
-        revision.notes["month"] = str(audit.period.month)
 
 
 def apply_export(tables: Tables, store: Store, source_file: str) -> None:
@@ -35,16 +42,23 @@ def apply_export(tables: Tables, store: Store, source_file: str) -> None:
     """
     audit = MonthlyAudit(tables)
     if store.notes.get("month") != str(audit.period.month):
-        rebuild_report(tables, store)
+        _rebuild(audit, store)
         return
+    if "master_codes" in store:
+        audit.master_codes = store.read("master_codes")
+    with report_settings(store.spark):
+        _merge_export(audit, store, source_file)
+
 
+def _merge_export(audit: MonthlyAudit, store: Store, source_file: str) -> None:
+    tables = audit.tables
     from_file = f"source_file = {literal(source_file)}"
     export = clean_lines(filled_lines(tables["declarations"].where(from_file), *AUDITED_COLUMNS))
     audited = export.where(f"{in_countries()} AND {audit.period.covers('entry_date')}")
     arrived = materialize(map_origin(audited, tables["origin_map"]))
     stored = store.read("declared")
     declared = stack(stored.where(f"NOT {from_file}"), arrived)
-    entries = materialize(_affected_entries(declared, stack(stored.where(from_file), arrived)))
+    entries = _affected_entries(declared, stack(stored.where(from_file), arrived))
     with store.revise() as revision:
         file = values(tables.spark, ["source_file"], [[source_file]])
         revision.merge("declared", arrived, ["source_file"], outdated=file)
@@ -52,29 +66,38 @@ def apply_export(tables: Tables, store: Store, source_file: str) -> None:
         revision.merge("lines", lines, ENTRY_KEY, outdated=entries)
 
 
+def _keys(lines: DataFrame, *columns: str) -> DataFrame:
+    """The distinct ``columns``, written out: knowing that they are few, Spark broadcasts them."""
+    return materialize_pass(project(lines, *columns).distinct())
+
+
 def _affected_entries(declared: DataFrame, changed: DataFrame) -> DataFrame:
     """The entries whose report rows may differ because of the ``changed`` lines.
 
     A line shifts the pairing and totals of its whole invoice. Lines without an entry number are
     always affected: they share their entry with every invoice line that has no declared partner.
     """
-    neighbours = attach(declared, project(changed, "invoice_no").distinct(), ["invoice_no"], "semi")
+    neighbours = attach(declared, _keys(changed, "invoice_no"), ["invoice_no"], "semi")
     lines = stack(changed, neighbours, declared.where("entry_no IS NULL"))
-    return project(lines, *ENTRY_KEY).distinct()
+    return _keys(lines, *ENTRY_KEY)
 
 
 def _audit_entries(audit: MonthlyAudit, declared: DataFrame, entries: DataFrame) -> DataFrame:
     """The report rows of ``entries``, for which all lines of their invoices must be paired."""
     members = attach(declared, entries, ENTRY_KEY, "semi", nulls_match=True)
-    invoices = project(members, *INVOICE_KEY).distinct()
+    invoices = _keys(members, *INVOICE_KEY)
     unnumbered = entries.where("entry_no IS NULL").take(len(PROFILES))
     whole_country = one_of("country", [entry.country for entry in unnumbered])
 
     def needed(lines: DataFrame) -> DataFrame:
+        if not unnumbered:
+            return attach(lines, invoices, INVOICE_KEY, "semi")
         marked = attach(lines, derive(invoices, needed="true"), INVOICE_KEY)
         return marked.where(f"needed OR {whole_country}").drop("needed")
 
-    sides = materialize_all(needed(declared), needed(audit.classified))
+    # The entries' own invoices are declared in the period, so only a whole country needs that test.
+    invoiced = needed(audit.invoiced_in_period if unnumbered else audit.invoiced)
+    sides = materialize_all(needed(declared), classify(invoiced, audit.master_codes))
     lines = audit.report_on(align_lines(*sides))
     return attach(lines, entries, ENTRY_KEY, "semi", nulls_match=True)
 

@@ -8,12 +8,14 @@ from decimal import ROUND_HALF_EVEN, Decimal
 import pytest
 
 from tallyport.jobs import backfill, filings, masters
+from tallyport.plans import monthly
 from tallyport.queries import lookups, sources, updates
 from tallyport.schemas import INPUT_TABLES, ddl
 from tallyport.sources.tables import Tables
 from tallyport.storage.store import Store
 from tests.support.frames import bag, records
 from tests.support.plain import fill_down, plain_number
+from tests.support.spies import calls_in
 from tests.support.tables import (
     arrow_table,
     declared,
@@ -202,6 +204,23 @@ def test_a_refreshed_report_equals_a_full_run(spark, tmp_path, arrival):
     assert bag(Store(spark, str(tmp_path / "out")).read("lines")) == full_run
 
 
+def test_an_update_does_not_parse_the_classification_again(spark, tmp_path):
+    new = {"invoice_no": "92", "product_no": "P2"}
+    folder = write_tables(
+        tmp_path / "in",
+        declarations=[declared(), declared(entry_no="E2", source_file="b.xlsx", **new)],
+        invoices=[invoiced(), invoiced(**new), invoiced(invoice_no="93")],
+        tariffs=[tariff()],
+        classification_pages=[page([("P1", "11112222"), ("P2", "33334444")])],
+    )
+    with calls_in(spark, monthly, "read_classification") as parsings:
+        changes = updates.refresh_line_report(spark, folder, str(tmp_path / "out"))
+    assert bag(changes, "entry_no", "outcome") == bag([("E1", "unchanged"), ("E2", "added")])
+    full_run = bag(row.values() for row in run_statement(folder, "reconcile_all"))
+    assert bag(Store(spark, str(tmp_path / "out")).read("lines")) == full_run
+    assert len(parsings) == 1
+
+
 def test_the_sample_s_newest_file_can_be_applied_twice(spark, rough, tmp_path):
     full_run = bag(row.values() for row in run_statement(rough, "reconcile_all"))
     outcomes = []
