@@ -86,7 +86,7 @@ def shipment_report(
         bill="airway_bill",
         declared_no="invoice_no",
     )
-    with_invoice = materialize(fan_out(received, deliveries.distinct(), DELIVERY_KEY))
+    with_invoice = materialize(fan_out(received, materialize(deliveries.distinct()), DELIVERY_KEY))
     invoices = project(with_invoice, *INVOICE_KEY).distinct()
     headers = materialize(attach(headers, invoices, INVOICE_KEY, "semi").distinct())
     traced = fan_out(with_invoice, headers, INVOICE_KEY)
